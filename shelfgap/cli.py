@@ -18,7 +18,7 @@ from shelfgap.plans.extracts.indices import BadFeedError
 from shelfgap.plans.quality import acceptance
 from shelfgap.plans.quality.documents import FULL_REPORT_KEYS, RequiredKeys, check_documents
 from shelfgap.plans.reports import document
-from shelfgap.session import build_session, checkpoint
+from shelfgap.session import build_session, materialize
 from shelfgap.sources.json_files import read_documents
 from shelfgap.sources.store import MissingTableError, Table
 
@@ -84,7 +84,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         result.write.parquet(save)
         result = spark.read.parquet(save)
     elif is_check:
-        result = checkpoint(result)
+        result = materialize(result)
     (result.orderBy("passed") if is_check else result).show(show, truncate=60)
     return CHECK_FAILED if is_check and not result.where(~F.col("passed")).isEmpty() else OK
 

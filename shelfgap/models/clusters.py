@@ -18,7 +18,8 @@ def assign_clusters(profiles: DataFrame, count: int = CLUSTER_COUNT) -> DataFram
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0).cast("long"))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    model = KMeans(k=count, maxIter=MAX_ITERATIONS, seed=SEED).fit(vectors)
+    # Spark's block solver fails when it finds fewer distinct starting points than clusters.
+    model = KMeans(k=count, maxIter=MAX_ITERATIONS, seed=SEED, solver="row").fit(vectors)
     return model.transform(vectors).select(*profiles.columns, F.col("prediction").cast("long").alias("cluster_id"))
 
 

@@ -16,7 +16,7 @@ from shelfgap.models import classifier, clusters, early_warning, forecast, proxi
 from shelfgap.models.profiles import movement_profiles
 from shelfgap.models.training import load_model, report_metrics, save_model
 from shelfgap.plans.marts.star import load
-from shelfgap.session import checkpoint, output_folder
+from shelfgap.session import materialize, output_folder
 from shelfgap.sources import files
 from shelfgap.sources.store import Table
 
@@ -45,7 +45,7 @@ def commodity_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, last_week: date = PROFILE_END
 ) -> DataFrame:
     """Group the commodities whose prices move alike, and write the groups' `cluster_centres`."""
-    profiles = checkpoint(movement_profiles(load(spark, data_dir, "fact_commodities"), last_week))
+    profiles = materialize(movement_profiles(load(spark, data_dir, "fact_commodities"), last_week))
     assigned = clusters.assign_clusters(profiles)
     table = Table(spark, output_folder(spark, out_dir), "cluster_centres")
     return clusters.with_distances(assigned, table.replace(clusters.cluster_centres(assigned)))
@@ -53,7 +53,7 @@ def commodity_clusters(
 
 def exposure_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn commodity exposure from product names, to cover the products that have no category."""
-    cases = checkpoint(classifier.examples(load(spark, data_dir, "food_products")))
+    cases = materialize(classifier.examples(load(spark, data_dir, "food_products")))
     folder = files.join(output_folder(spark, out_dir), "exposure_classifier")
     return _score_as_saved(classifier, classifier.train(cases), cases, folder)
 
@@ -63,7 +63,7 @@ def squeeze_early_warning(
 ) -> DataFrame:
     """Predict which pairs of category and commodity will be squeezed three months ahead."""
     inputs = [load(spark, data_dir, name) for name in ("fact_commodities", "fact_inflation", "category_bridge")]
-    cases = checkpoint(early_warning.examples(*inputs))
+    cases = materialize(early_warning.examples(*inputs))
     model, held_out = early_warning.train(cases, holdout_start), cases.where(F.col("date") >= holdout_start)
     folder = files.join(output_folder(spark, out_dir), "squeeze_early_warning")
     return _score_as_saved(early_warning, model, held_out, folder)
@@ -74,7 +74,7 @@ def inflation_forecast(
 ) -> DataFrame:
     """Forecast every category's yearly inflation three months ahead from its history and its input costs."""
     inputs = [load(spark, data_dir, name) for name in ("fact_inflation", "fact_commodities", "category_bridge")]
-    cases = checkpoint(forecast.examples(*inputs))
+    cases = materialize(forecast.examples(*inputs))
     model, held_out = forecast.train(cases, holdout_start), cases.where(F.col("date") >= holdout_start)
     folder = files.join(output_folder(spark, out_dir), "inflation_forecast")
     return _score_as_saved(forecast, model, held_out, folder)

@@ -23,7 +23,7 @@ from shelfgap.models.profiles import PROFILE_WEEKS
 from shelfgap.models.solvers import best_partners
 from shelfgap.operators.latest import newest
 from shelfgap.operators.skew import salted_join
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 
 MIN_CORRELATION = 0.9
 SETTLED_CORRELATION = 0.99
@@ -39,10 +39,10 @@ COMPARISONS_PER_ROW = 1000
 def closest_proxies(profiles: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """Each commodity's best found `proxy` and their exact `correlation`, if that is at least 0.9."""
     signature = _signatures(tables=1, bits=COPY_BITS)[0]
-    signed = checkpoint(profiles.select("commodity", "profile", signature.alias("signature")))
-    settled = checkpoint(_near_copies(signed))
+    signed = materialize(profiles.select("commodity", "profile", signature.alias("signature")))
+    settled = materialize(_near_copies(signed))
     marked = signed.join(settled, "commodity", "left")
-    marked = checkpoint(marked.select(*signed.columns, F.col("proxy").isNull().alias("seeking")))
+    marked = materialize(marked.select(*signed.columns, F.col("proxy").isNull().alias("seeking")))
     found = _search_buckets(marked, _cheapest_bits(marked), tile_rows)
     best = newest(settled.unionByName(found), ["commodity"], ["correlation", "proxy"])
     return best.withColumn("correlation", F.least("correlation", F.lit(1.0)))
@@ -108,7 +108,7 @@ def _search_buckets(marked: DataFrame, bits: int, tile_rows: int) -> DataFrame:
         return pd.DataFrame({"commodity": names[seekers], "proxy": names[partners], "correlation": products})
 
     bucket = ["table", "bucket"]
-    hashed = checkpoint(marked.withColumn("signature", _signatures(tables_needed(bits), bits)))
+    hashed = materialize(marked.withColumn("signature", _signatures(tables_needed(bits), bits)))
     members = hashed.select("commodity", "profile", "seeking", F.posexplode("signature").alias(*bucket))
     sizes = _bucket_sizes(members, *bucket).where(F.col("seekers") > 0)
 

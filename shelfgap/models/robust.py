@@ -16,7 +16,7 @@ from shelfgap.operators.latest import newest
 from shelfgap.operators.merge import stack
 from shelfgap.operators.skew import salted_join
 from shelfgap.plans.marts.pressure import with_finite_changes
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 
 MIN_POINTS = 12
 BLOCK_POINTS = 50_000
@@ -33,7 +33,7 @@ def robust_pass_through(pressure: DataFrame, block_points: int = BLOCK_POINTS) -
     sizes, blocks = _blocks(pressure, block_points)
     # Points are kept only where further steps will need them.
     shared = [F.when(F.col("blocks") > 1, F.col(name)).alias(name) for name in ("xs", "ys")]
-    blocks = checkpoint(blocks.select("commodity", "block", "blocks", fit("xs", "ys").alias("fit"), *shared))
+    blocks = materialize(blocks.select("commodity", "block", "blocks", fit("xs", "ys").alias("fit"), *shared))
     single = blocks.where(F.col("blocks") == 1).select("commodity", "fit.*")
     slope = F.col("line")[0] / F.col("scale")
     return (
@@ -52,8 +52,8 @@ def robust_pass_through(pressure: DataFrame, block_points: int = BLOCK_POINTS) -
 def _blocks(pressure: DataFrame, block_points: int) -> tuple[DataFrame, DataFrame]:
     """The commodities that can be fitted, and their blocks of points with x centred and scaled."""
     x, point = F.col("commodity_yoy_pct"), ["inflation_category", "date"]
-    points = checkpoint(with_finite_changes(pressure).select("commodity", *point, x, "yoy_inflation_pct"))
-    sizes = checkpoint(
+    points = materialize(with_finite_changes(pressure).select("commodity", *point, x, "yoy_inflation_pct"))
+    sizes = materialize(
         points.groupBy("commodity")
         .agg(F.count("*").alias("point_count"), F.avg(x).alias("centre"), (F.max(x) - F.min(x)).alias("scale"))
         .where((F.col("point_count") >= MIN_POINTS) & (F.col("scale") > 0))
@@ -95,7 +95,7 @@ def _fit_across_blocks(blocks: DataFrame) -> list[DataFrame]:
             .withColumn("loss", F.col("sums")[0])
         )
         best = newest(candidates, ["commodity"], [-F.nanvl("loss", F.lit(np.inf)), -F.col("candidate")])
-        best = checkpoint(best.withColumn("lines", propose("line", "sums")))
+        best = materialize(best.withColumn("lines", propose("line", "sums")))
         improving = F.col("loss") < F.col("loss_before") * (1 - TOLERANCE)
         finished.append(best.where(~improving).select("commodity", "line", "loss"))
         state = best.where(improving).select(*state.columns)

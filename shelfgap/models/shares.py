@@ -19,7 +19,7 @@ from shelfgap.models.training import without_noise
 from shelfgap.operators.merge import stack
 from shelfgap.operators.skew import salted_join
 from shelfgap.plans.marts.pressure import PAIR, with_finite_changes
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 
 MIN_MONTHS = 12
 WORKING_SET = 200
@@ -28,12 +28,12 @@ CATEGORY = ["inflation_category"]
 
 def cost_share_fit(pressure: DataFrame, working_set: int = WORKING_SET) -> DataFrame:
     """Per category and commodity: its share, at least 0, in the least-squares fit of the inflation rate."""
-    columns = checkpoint(_columns(pressure))
+    columns = materialize(_columns(pressure))
     no_shares = F.create_map().cast("map<string,double>")
     offers = columns.withColumns({"shares": no_shares, "residual": F.col("shelf"), "error": F.lit(np.inf)})
     finished = []
     while True:
-        fits = checkpoint(_fit(_most_promising(offers, working_set)))
+        fits = materialize(_fit(_most_promising(offers, working_set)))
         improving = (F.col("width") > working_set) & (F.col("error") < F.col("error_before") * (1 - TOLERANCE))
         finished.append(fits.where(~improving).select(*CATEGORY, "shares", "intercept", "error"))
         pending = fits.where(improving).select(*CATEGORY, "shares", "residual", "error")
@@ -53,7 +53,7 @@ def _columns(pressure: DataFrame) -> DataFrame:
     """One row per pair, with its centred `costs` and the `shelf` rates over the category's complete months."""
     points = with_finite_changes(pressure).select(*PAIR, "date", "commodity_yoy_pct", "yoy_inflation_pct")
     history = F.sort_array(F.collect_list(F.struct(*points.columns[2:])))
-    pairs = checkpoint(points.groupBy(*PAIR).agg(history.alias("history")))
+    pairs = materialize(points.groupBy(*PAIR).agg(history.alias("history")))
     widths = pairs.groupBy(*CATEGORY).agg(F.count("*").alias("width"))
     complete = (
         pairs.select(*CATEGORY, F.explode("history.date").alias("date"))

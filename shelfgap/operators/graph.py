@@ -8,7 +8,7 @@ on a smaller graph than the last. No node's neighbours are ever gathered in one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -30,13 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("a") != F.col("b"))
-    return checkpoint(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return checkpoint(offers.groupBy("node").agg(F.min("offer")["name"].alias("component")))
+    return materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("component")))
 
 
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

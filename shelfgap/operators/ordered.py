@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.evaluation import once
 from shelfgap.operators.skew import PIECE_ROWS, one_in
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 
 # At most 2 ** CUT_BITS - 1 cuts are made, which bounds everything broadcast here.
 CUT_BITS = 14
@@ -64,9 +64,9 @@ def with_row_number(
 ) -> DataFrame:
     """Add `name`, which numbers each group's rows from 1. Without keys, all rows are one group.
 
-    The rows are checkpointed first, because cutting, counting and numbering must all see the same ones.
+    The rows are materialized first, because cutting, counting and numbering must all see the same ones.
     """
-    stable = checkpoint(rows if keys else rows.withColumn("_all", F.lit(0)))
+    stable = materialize(rows if keys else rows.withColumn("_all", F.lit(0)))
     keys = list(keys) or ["_all"]
     pieces = _pieces(stable, keys, order, piece_rows)
     earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.operators.graph import connected_components
 from shelfgap.operators.skew import salted_join
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 
 
 def bridge_components(bridge: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def bridge_components(bridge: DataFrame) -> DataFrame:
         F.concat(F.lit("commodity:"), "commodity").alias("b"),
     )
     parts = F.split("node", ":", 2)
-    members = checkpoint(
+    members = materialize(
         connected_components(links).select(parts[0].alias("kind"), parts[1].alias("label"), "component")
     )
     is_commodity = F.col("kind") == "commodity"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.defaults import COUNTRY, RUN_DATE, TOP_PRODUCT_COUNT
 from shelfgap.plans.extracts import indices, prices, products, rates
-from shelfgap.session import checkpoint, output_folder
+from shelfgap.session import materialize, output_folder
 from shelfgap.sources.feeds import read_feed
 from shelfgap.sources.schemas import PRODUCT_ATTRIBUTES
 from shelfgap.sources.store import Table
@@ -94,7 +94,7 @@ def cpi_rejects(
 ) -> DataFrame:
     """Count what becomes of every landed index observation, and put the dropped ones in `cpi_quarantine`."""
     responses, series = read_feed(spark, data_dir, "cpi_responses"), read_table(spark, data_dir, "cpi_series")
-    items = checkpoint(indices.judged_items(responses, series, run_date))
+    items = materialize(indices.judged_items(responses, series, run_date))
     rejected = items.where(F.col("outcome") != "accepted").withColumnRenamed("outcome", "reason")
     Table(spark, output_folder(spark, out_dir), "cpi_quarantine").replace(rejected)
     return items.groupBy("response_id", "outcome").agg(F.count("*").alias("item_count"))

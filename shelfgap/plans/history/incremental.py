@@ -11,7 +11,7 @@ from shelfgap.operators.latest import newest
 from shelfgap.operators.merge import touched_by
 from shelfgap.plans.history.merges import PRICE_KEY
 from shelfgap.plans.marts.facts import PRICE_LAGS, price_rows, with_price_metrics
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 from shelfgap.sources.schemas import ARRIVAL
 from shelfgap.sources.store import Table
 
@@ -40,7 +40,7 @@ def apply_new_loads(table: Table, prices: DataFrame) -> DataFrame:
     """
     applied = table.note()["applied"]
     loads = price_rows(prices).where(_beyond(applied))
-    incoming = checkpoint(newest(loads, PRICE_KEY, ARRIVAL))
+    incoming = materialize(newest(loads, PRICE_KEY, ARRIVAL))
     values = F.struct(*METRICS, *ARRIVAL)
     affected = touched_by(table.read(), incoming, ["commodity"])
     # Both sides hold one row per week, so one shuffle by commodity serves the merge and the windows.
@@ -52,7 +52,7 @@ def apply_new_loads(table: Table, prices: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*ARRIVAL, "price_usd")).alias("winner"), F.max("previous").alias("previous"))
         .select(*PRICE_KEY, "winner.*", "previous")
     )
-    changes = checkpoint(with_price_metrics(weekly).where(~values.eqNullSafe(F.col("previous"))))
+    changes = materialize(with_price_metrics(weekly).where(~values.eqNullSafe(F.col("previous"))))
     reach = _reach(loads, applied)
     if reach != applied:
         table.upsert(changes, PRICE_KEY, note={"applied": reach})

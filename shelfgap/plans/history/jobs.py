@@ -20,7 +20,7 @@ from shelfgap.plans.history.merges import PRICE_KEY, merge_into, replace_date_ra
 from shelfgap.plans.history.versions import product_versions
 from shelfgap.plans.marts.dimensions import EXPOSURE, current_products, identified, with_exposure
 from shelfgap.plans.marts.facts import current_prices, index_rows
-from shelfgap.session import checkpoint, output_folder, run_concurrently
+from shelfgap.session import materialize, output_folder, run_concurrently
 from shelfgap.sources import files
 from shelfgap.sources.feeds import read_feed
 from shelfgap.sources.schemas import ARRIVAL, PRODUCT_ATTRIBUTES
@@ -74,7 +74,7 @@ def replace_price_snapshots(
     """Replace the refetched date range of each commodity in `price_history`, and describe the result."""
     table = Table(spark, output_folder(spark, out_dir), "price_history")
     _seed(table, data_dir, "commodity_prices", current_prices)
-    return replace_date_ranges(table, checkpoint(_price_extract(spark, data_dir, run_date)))
+    return replace_date_ranges(table, materialize(_price_extract(spark, data_dir, run_date)))
 
 
 def incremental_fact_refresh(
@@ -99,7 +99,7 @@ def pressure_as_known(
     Every run date has a table of its own under `pressure_as_known`, so that it can be redone alone.
     """
     inputs = [read_table(spark, data_dir, name) for name in ("commodity_prices", "cpi_indices", "category_bridge")]
-    scores = checkpoint(backfill.pressure_as_known(*inputs, run_dates))
+    scores = materialize(backfill.pressure_as_known(*inputs, run_dates))
     folder = files.join(output_folder(spark, out_dir), "pressure_as_known")
 
     def write(day: date) -> None:

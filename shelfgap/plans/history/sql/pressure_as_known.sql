@@ -15,10 +15,15 @@ WITH monthly AS (
     FROM past_price_facts p
     GROUP BY 1, 2, 3
     HAVING arg_max_null(price, p.date) IS NOT NULL
+), fed AS (
+    SELECT shelf.*, unnest(commodities) AS commodity
+    FROM shelf
+    JOIN (SELECT inflation_category, list(DISTINCT commodity) AS commodities FROM category_bridge GROUP BY 1)
+        USING (inflation_category)
 ), known AS (
-    SELECT run_date, inflation_category, commodity, max(shelf.date) AS date,
-        arg_max(coalesce(cost, 0) - coalesce(inflation, 0), shelf.date) AS known_score
-    FROM shelf JOIN category_bridge USING (inflation_category) JOIN costs USING (run_date, commodity, date)
+    SELECT run_date, inflation_category, commodity, max(fed.date) AS date,
+        arg_max(coalesce(cost, 0) - coalesce(inflation, 0), fed.date) AS known_score
+    FROM fed JOIN costs USING (run_date, commodity, date)
     GROUP BY 1, 2, 3
 )
 SELECT known.*, cost_squeeze_score AS final_score

@@ -10,7 +10,7 @@ from shelfgap.operators.ordered import with_row_number
 from shelfgap.operators.series import month_end_rows, pack
 from shelfgap.operators.skew import salted_join
 from shelfgap.plans.marts.pressure import PAIR
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 
 
 def monthly_prices(commodities: DataFrame) -> DataFrame:
@@ -60,9 +60,9 @@ def squeeze_matrix_mean(pressure: DataFrame) -> DataFrame:
     The matrix stays sparse, because a dense one grows with the product of its axes.
     """
     measures = [F.count("*").alias("month_count"), F.avg("cost_squeeze_score").alias("mean_score")]
-    cells = checkpoint(pressure.groupBy(*PAIR).agg(*measures))
+    cells = materialize(pressure.groupBy(*PAIR).agg(*measures))
     labels = cells.unpivot([], list(PAIR), "axis", "label").distinct()
-    places = checkpoint(with_row_number(labels, ["axis"], ["label"], "place"))
+    places = materialize(with_row_number(labels, ["axis"], ["label"], "place"))
     for axis, index in zip(PAIR, ("y_index", "x_index")):
         on_axis = places.where(F.col("axis") == axis)
         positions = on_axis.select(F.col("label").alias(axis), (F.col("place") - 1).alias(index))

@@ -12,7 +12,7 @@ from shelfgap.operators.merge import stack
 from shelfgap.operators.ordered import with_row_number
 from shelfgap.plans.marts.dimensions import EXPOSURE, identified, with_exposure
 from shelfgap.plans.marts.pressure import PAIR, with_both_changes
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 
 FX_LABEL = "EUR / USD"
 HEADLINE_LABEL = "France CPI (All Items)"
@@ -54,7 +54,7 @@ def category_drilldown(pressure: DataFrame, category: str | None = None) -> Data
         "inflation_category", "date", "commodity", "commodity_yoy_pct", "yoy_inflation_pct", "cost_squeeze_score"
     )
     if category is None:
-        points = checkpoint(points)
+        points = materialize(points)
         category = points.agg(F.min("inflation_category")).first()[0]
     chosen = points.where(F.col("inflation_category") == category)
     return with_row_number(chosen, [], ["date", "commodity"], "point_no").select("point_no", *points.columns)

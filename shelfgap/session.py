@@ -19,7 +19,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -45,13 +46,14 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested or files.make_transient_folder(spark, shared_folder(spark))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and keep them on shared storage, where losing an executor cannot lose them."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute `rows` once into a transient table on shared storage, where losing an executor cannot lose them.
+
+    Unlike a checkpoint, the table gives the planner its true size and lets later steps read single columns.
+    """
+    path = files.join(output_folder(rows.sparkSession), "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:

@@ -13,7 +13,7 @@ from shelfgap.functions.evaluation import once
 
 # Quotes are special only at the start of a field, where they may enclose commas, quotes and line breaks.
 _FIELD = r'(?:"(?:[^"]++|"")*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
-_LINE = rf"(?=[^\r\n﻿]){_FIELD}(?:,{_FIELD})*+"
+_LINE = rf"(?=[^\r\n\ufeff]){_FIELD}(?:,{_FIELD})*+"
 
 
 def csv_records(bodies: DataFrame, fields: Mapping[str, str]) -> DataFrame:

@@ -30,6 +30,9 @@ BAR_FIELDS = {
     "traded_volume": "Volume",
 }
 
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+MIN_TASK_BYTES = 48 * 2**10
+
 
 def succeeded() -> Column:
     """Whether a response has status 200. Never null, although the status is after a timeout."""
@@ -47,8 +50,10 @@ def find_feed(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     path = parquet_path(spark, folder, name)
     if path is None:
         return None
-    reader = spark.read.schema(schemas.FEEDS[name]).option("ignoreCorruptFiles", name == "price_bars")
-    return reader.parquet(path)
+    reader = spark.read.schema(schemas.FEEDS[name])
+    if name == "price_bars":
+        return reader.option("ignoreCorruptFiles", True).parquet(path)
+    return _spread_if_small(reader.parquet(path), files.size(spark, path))
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,6 +64,13 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
+def _spread_if_small(responses: DataFrame, stored_bytes: int) -> DataFrame:
+    """Bodies compress so well that a table too small to be split can still take one core long to parse."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // MIN_TASK_BYTES)
+    return responses.repartition(tasks) if tasks > 1 and stored_bytes < SMALLEST_SPLIT_BYTES else responses
+
+
 def _landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).select(
         F.xxhash64("_metadata.file_name").alias("response_id"),

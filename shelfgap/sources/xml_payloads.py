@@ -54,7 +54,7 @@ def xml_observations(bodies: DataFrame) -> DataFrame:
 
 def _ends_at_root(text: Column) -> Column:
     """Whether only filler follows the root element. Spark's parser stops there and would not notice."""
-    prolog = rf"(?s)\A﻿?(?:{_FILLER}|<!DOCTYPE[^>]*+>)*+"
+    prolog = rf"(?s)\A\ufeff?(?:{_FILLER}|<!DOCTYPE[^>]*+>)*+"
     to_closing_tag = r"(?<!/)>(?:[^<]++|<(?!/\1\s*+>))*+</\1\s*+>"
     root = rf"""<([^\s/>]++)(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?:(?<=/)>|{to_closing_tag})"""
     return text.rlike(rf"{prolog}{root}(?:{_FILLER})*+\z")

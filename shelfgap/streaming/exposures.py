@@ -7,7 +7,7 @@ from shelfgap.functions.rules import exposure
 from shelfgap.operators.latest import newest
 from shelfgap.operators.merge import compare
 from shelfgap.plans.marts.dimensions import identified
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 from shelfgap.sources.schemas import ARRIVAL
 from shelfgap.sources.store import Table
 
@@ -21,7 +21,7 @@ def update_counts(counts: Table, members: Table, products: DataFrame) -> None:
     `members` that they anticipate. A batch that is redone after a stop between the two commits sees that
     note and leaves the counts alone; one that is redone after both finds nothing newer in it.
     """
-    moves = checkpoint(_moves(members, products))
+    moves = materialize(_moves(members, products))
     anticipated = {"members_version": members.next_number()}
     if counts.note() != anticipated:
         counts.upsert(_new_counts(counts, moves), GROUP, delete_flag="emptied", note=anticipated)

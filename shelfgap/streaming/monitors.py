@@ -9,7 +9,7 @@ from shelfgap.functions.numbers import finite
 from shelfgap.functions.rules import band_verdict
 from shelfgap.operators.merge import labelled, touched_by
 from shelfgap.operators.skew import salted_join
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 from shelfgap.sources.feeds import succeeded
 from shelfgap.sources.store import Table
 
@@ -23,7 +23,7 @@ def update_alerts(alerts: Table, breaches: Table, tickers: DataFrame, prices: Da
     """
     price = F.col("price_usd")
     banded = salted_join(prices.where(finite(price).isNotNull()), tickers, ["commodity"], spread_by=["row_id"])
-    found = checkpoint(
+    found = materialize(
         banded.where(band_verdict(price, F.col("band_low"), F.col("band_high")) != "within")
         .select("row_id", "commodity", F.to_date("fetched_at").alias("alert_date"), price, "fetched_at")
         .distinct()

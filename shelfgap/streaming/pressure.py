@@ -7,7 +7,7 @@ from shelfgap.operators.latest import newest
 from shelfgap.operators.merge import compare, labelled, stack, touched_by
 from shelfgap.plans.marts.facts import index_rows, price_rows, with_index_metrics, with_price_metrics
 from shelfgap.plans.marts.pressure import PAIR, category_pressure
-from shelfgap.session import checkpoint
+from shelfgap.session import materialize
 from shelfgap.sources.schemas import ARRIVAL
 from shelfgap.sources.store import Table
 
@@ -34,7 +34,7 @@ def update_mart(mart: Table, history: Table, fx: DataFrame, bridge: DataFrame, w
     """
     known = history.upsert(winners, OBSERVATION_KEY)
     changed = history.last_written()
-    pairs = checkpoint(stack(touched_by(bridge, _side(changed, side), [side]) for side in PAIR).distinct())
+    pairs = materialize(stack(touched_by(bridge, _side(changed, side), [side]) for side in PAIR).distinct())
     indices, prices = (touched_by(_side(known, side), pairs, [side]) for side in PAIR)
     commodities = with_price_metrics(prices.withColumnRenamed("value", "price_usd"))
     inflation = with_index_metrics(indices.withColumnsRenamed({PAIR[0]: "category", "value": "cpi_index"}))

@@ -1,6 +1,7 @@
 """Opening landed tables as file streams, and running a stream over whatever has arrived."""
 
 import math
+import threading
 from collections.abc import Callable
 from contextlib import contextmanager
 
@@ -22,6 +23,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_settings_lock = threading.Lock()
 
 
 class StreamJob:
@@ -83,11 +85,12 @@ class StreamJob:
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]):
     """Apply the settings that the session leaves open. A stream copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
