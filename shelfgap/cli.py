@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.jobs import all_jobs
-from shelfgap.plans.extracts.indices import BadFeedError
+from shelfgap.plans.extracts.rejects import BadFeedError
 from shelfgap.plans.quality import acceptance
 from shelfgap.plans.quality.documents import FULL_REPORT_KEYS, RequiredKeys, check_documents
 from shelfgap.plans.reports import document

@@ -11,3 +11,8 @@ def once(expensive: Column) -> Column:
     again for each. It does not push filters through a generator, and this one yields exactly one row.
     """
     return F.explode(F.array(expensive))
+
+
+def all_once(*expensive: str | Column) -> Column:
+    """Like `once`, for several named columns of one `select`."""
+    return F.inline(F.array(F.struct(*expensive)))

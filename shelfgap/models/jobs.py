@@ -31,9 +31,9 @@ def cost_share_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.cost_share_fit(load(spark, data_dir, "mart_category_pressure"))
 
 
-def price_regime_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every commodity's price history into regimes of trend and volatility."""
-    return regimes.price_regimes(load(spark, data_dir, "fact_commodities"))
+def price_regime_breaks(spark: SparkSession, data_dir: str, penalty: float = regimes.PENALTY_PER_LOG) -> DataFrame:
+    """Split every commodity's price history into regimes of trend and volatility. A lower penalty finds more."""
+    return regimes.price_regimes(load(spark, data_dir, "fact_commodities"), penalty)
 
 
 def approx_proxy_commodity(spark: SparkSession, data_dir: str, last_week: date = PROFILE_END) -> DataFrame:

@@ -15,8 +15,8 @@ from shelfgap.plans.marts.facts import WEEKS_PER_YEAR
 from shelfgap.plans.quality.audits import DAYS_PER_WEEK, with_spike_reason
 
 MIN_REGIME_WEEKS = 8
-# A regime adds a start, a mean and a variance. Schwarz's criterion would charge 3, and splits short runs too readily.
-PENALTY_PER_LOG = 4.0
+# Schwarz's criterion for a regime's start, mean and variance. It splits about 1 in 100 random walks.
+PENALTY_PER_LOG = 3.0
 # Weekly moves below this size are the granularity of quotes, and do not make a regime calmer.
 CALMEST = 0.002
 
@@ -25,7 +25,7 @@ TREND_ERRORS = 2.0
 SHOCK_PCT = defaults.RISK_THRESHOLDS["Critical"]
 
 
-def price_regimes(commodities: DataFrame) -> DataFrame:
+def price_regimes(commodities: DataFrame, penalty: float = PENALTY_PER_LOG) -> DataFrame:
     """One row per commodity and regime. Each regime starts on the date on which the one before it ends.
 
     Implausible prices are left out, so a quote in cents does not pass for a regime. A commodity with a single
@@ -34,7 +34,7 @@ def price_regimes(commodities: DataFrame) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def find_starts(series: pd.Series) -> pd.Series:
-        return series.map(lambda moves: regime_starts(moves[1:], MIN_REGIME_WEEKS, PENALTY_PER_LOG, CALMEST))
+        return series.map(lambda moves: regime_starts(moves[1:], MIN_REGIME_WEEKS, penalty, CALMEST))
 
     history, weeks = by_date(["commodity"]), F.col("weeks")
     # Variance grows with time, so a move across a gap is scaled down to that of one week.

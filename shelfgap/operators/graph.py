@@ -5,45 +5,51 @@ a constant share of the nodes on average, so even a long chain needs only logari
 on a smaller graph than the last. No node's neighbours are ever gathered in one place.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.operators.skew import PIECE_ROWS, salted_join
 from shelfgap.session import materialize
 
+ENDS = ("a", "b")
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
     """Label the graph of `edges(a, b)`: one row per `node` linked to another, with its `component`.
 
-    A component is named after an arbitrary member.
+    A component is named after an arbitrary member. Joins are salted while a hub could exceed `piece_rows`.
     """
-    no_nodes = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
-    steps = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        steps.append(_merge_targets(edges, seed=len(steps)))
-        edges = _simplified(_renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1]))
-    labels = steps.pop() if steps else no_nodes
-    while steps:
-        labels = _renamed(steps.pop(), "component", labels)
+    edges, steps = _simplified(edges), []
+    labels = edges.toDF("node", "component").limit(0)
+    while edge_count := edges.count():
+        targets, salt_at = _merge_targets(edges, seed=len(steps)), piece_rows if edge_count > piece_rows else None
+        edges = _simplified(_renamed(edges, ENDS, targets, salt_at))
+        steps.append((targets, salt_at))
+    for targets, salt_at in reversed(steps):
+        labels = _renamed(targets, ["component"], labels, salt_at)
     return labels
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    links = edges.where(F.col("a") != F.col("b"))
-    return materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = edges.where(F.col("a") != F.col("b")).select(F.least(*ENDS), F.greatest(*ENDS)).toDF(*ENDS)
+    return materialize(links.distinct())
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
+    ranked = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("name")) for end in ENDS]
+    offers = edges.select(F.explode(F.array(*ENDS)).alias("node"), F.least(*ranked).alias("offer"))
     return materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("component")))
 
 
-def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their labels, where they have one.
-
-    Neither side arrives partitioned by the join key, so adaptive execution can split a hub's partition.
-    """
-    names = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    renamed = rows.join(names, column, "left").withColumn(column, F.coalesce("_label", column))
-    return renamed.select(*rows.columns)
+def _renamed(rows: DataFrame, columns: Sequence[str], labels: DataFrame, salt_at: int | None) -> DataFrame:
+    """Replace the nodes in `columns` by their labels, where they have one."""
+    joined = rows
+    for column in columns:
+        names = labels.toDF(column, f"_{column}")
+        if salt_at:
+            joined = salted_join(joined, names, [column], rows.columns, "left", salt_at, measured_on=rows)
+        else:
+            joined = joined.join(names, column, "left")
+    return joined.withColumns({column: F.coalesce(f"_{column}", column) for column in columns}).select(*rows.columns)

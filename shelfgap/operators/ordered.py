@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfgap.functions.evaluation import once
+from shelfgap.functions.evaluation import all_once
 from shelfgap.operators.skew import PIECE_ROWS, one_in
 from shelfgap.session import materialize
 
@@ -96,15 +96,16 @@ def _pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     )
-    rows = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_piece", F.lit(0))
+    search = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_piece", F.lit(0))
     # A binary search with one projection per step, which stays in generated code where a lambda would not.
     for step in (2**bit for bit in reversed(range(CUT_BITS))):
         passed = f"if(get(_cuts, _piece + {step - 1}) < _order, _piece + {step}, _piece)"
-        rows = rows.withColumn("_piece", F.expr(passed))
-    place = F.struct("_piece", F.get("_cuts", "_piece").eqNullSafe(F.col("_order")).alias("_is_cut"))
-    # Without `once`, a filter on the piece would be pushed through the search, tripling in size at each step.
-    rows = rows.withColumns({"_is_split": F.col("_cuts").isNotNull(), "_place": place}).drop("_cuts", "_piece")
-    return rows.withColumn("_place", once(F.col("_place"))).select("*", "_place.*").drop("_place")
+        search = search.withColumn("_piece", F.expr(passed))
+    is_cut = F.get("_cuts", "_piece").eqNullSafe(F.col("_order")).alias("_is_cut")
+    # Without `all_once`, a filter on the piece would be pushed through the search, tripling in size at each step.
+    return search.select(*rows.columns, F.col("_cuts").isNotNull().alias("_is_split"), "_piece", is_cut).select(
+        *rows.columns, "_is_split", all_once("_piece", "_is_cut")
+    )
 
 
 def _overlapping_pieces(

@@ -1,6 +1,8 @@
 """Joins in which a few keys hold a large share of the rows."""
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,25 +26,29 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
     piece_rows: int = PIECE_ROWS,
+    measured_on: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, keys, how)`, inner or left, with each hot key of `rows` spread over many tasks.
 
-    `spread_by` names the columns that tell one key's rows apart. A narrow extra pass over `rows` estimates
-    which keys are hot, and only their `lookup` rows are repeated. Unlike adaptive skew handling, this also
-    works when `lookup` comes straight from an aggregate on the same keys.
+    `spread_by` names the columns that tell one key's rows apart. A narrow extra pass over `rows`, or over a
+    cheaper table with the same keys (`measured_on`), estimates which keys are hot, and only their `lookup` rows
+    are repeated. Unlike adaptive skew handling, this also works when `lookup` is an aggregate on the same keys.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A salted join is inner or left, not {how}.")
     keys = list(keys)
     hot = F.broadcast(
-        rows.where(one_in(piece_rows, F.xxhash64(*keys, *spread_by)))
+        (rows if measured_on is None else measured_on)
+        .where(one_in(piece_rows, F.xxhash64(*keys, *spread_by)))
         .groupBy(*keys)
         .agg(F.count("*").cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_HOT_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    salts, draw = F.coalesce("_salts", F.lit(1)), F.hash(*spread_by)
+    # A row with a null key matches nothing, so it can go to any task.
+    unmatched = reduce(operator.or_, [F.col(key).isNull() for key in keys])
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.when(unmatched, draw).otherwise(F.pmod(draw, salts)))
     repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")

@@ -42,6 +42,16 @@ def fx_adjusted_squeeze(spark: SparkSession, data_dir: str) -> DataFrame:
     return squeeze.fx_adjusted_squeeze(load(spark, data_dir, "mart_category_pressure"))
 
 
+def squeeze_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each monthly move of the squeeze score into the effects of price, comparison base and shelf price."""
+    return squeeze.squeeze_attribution(load(spark, data_dir, "mart_category_pressure"))
+
+
+def squeeze_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track how many of the categories that each commodity feeds it squeezed in each month."""
+    return squeeze.squeeze_breadth(load(spark, data_dir, "mart_category_pressure"))
+
+
 def prices_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every weekly price to euros at the last known daily rate."""
     return prices.prices_in_eur(load(spark, data_dir, "fact_commodities"), load(spark, data_dir, "fx_rates"))
@@ -52,6 +62,11 @@ def price_rebase_100(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_rebase_100(load(spark, data_dir, "fact_commodities"))
 
 
+def price_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each commodity's usual price change in every month of the year, to help time purchases."""
+    return prices.price_seasonality(load(spark, data_dir, "fact_commodities"))
+
+
 def price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each commodity's volatility per year, and its largest rise and fall."""
     return prices.price_volatility(load(spark, data_dir, "fact_commodities"))

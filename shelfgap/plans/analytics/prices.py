@@ -10,7 +10,7 @@ from shelfgap.functions.numbers import finite, pct_change
 from shelfgap.functions.regression import LineFit
 from shelfgap.functions.rules import risk_level
 from shelfgap.operators.latest import newest
-from shelfgap.operators.series import by_date
+from shelfgap.operators.series import by_date, months_away
 from shelfgap.plans.marts.facts import WEEKS_PER_YEAR
 from shelfgap.plans.reports.charts import monthly_prices
 
@@ -43,6 +43,25 @@ def price_rebase_100(commodities: DataFrame) -> DataFrame:
     return monthly_prices(commodities).withColumns({"base_date": F.first("date").over(history), "price_index": index})
 
 
+def price_seasonality(commodities: DataFrame) -> DataFrame:
+    """Per commodity and month of the year: the usual change from the month before, and how often it was a rise.
+
+    The median is used, so that one year's shock or wrong quote does not pass for a season.
+    """
+    price = F.col("price_usd")
+    return (
+        monthly_prices(commodities.where(price > 0))
+        .withColumn("change", pct_change(price, months_away(price, ["commodity"], -1)))
+        .where(F.col("change").isNotNull())
+        .groupBy("commodity", F.month("date").cast("long").alias("month"))
+        .agg(
+            F.count("*").alias("year_count"),
+            F.count_if(F.col("change") > 0).alias("rise_count"),
+            F.median("change").alias("median_change_pct"),
+        )
+    )
+
+
 def price_volatility(commodities: DataFrame) -> DataFrame:
     """Per commodity and year: annualised volatility, the largest rise from a low and fall from a high."""
     price, high = F.when(F.col("price_usd") > 0, F.col("price_usd")), F.col("high")

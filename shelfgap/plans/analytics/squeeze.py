@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import month_number
+from shelfgap.functions.numbers import pct_change
 from shelfgap.functions.rules import squeeze_score
 from shelfgap.operators.ordered import with_row_number
-from shelfgap.operators.series import by_date
+from shelfgap.operators.series import by_date, months_away
 from shelfgap.plans.marts.pressure import PAIR, with_both_changes
 
 
@@ -63,3 +64,48 @@ def fx_adjusted_squeeze(pressure: DataFrame) -> DataFrame:
         (in_euros - cost).alias("fx_effect"),
         squeeze_score(in_euros, F.col("yoy_inflation_pct")).alias("eur_squeeze_score"),
     )
+
+
+def squeeze_attribution(pressure: DataFrame) -> DataFrame:
+    """Why a pair's score moved from one month to the next, in three effects that add up to the move.
+
+    A yearly change can jump while prices stand still, because an old move drops out of the comparison. That
+    is the `base_effect`; the `price_effect` is this month's own price move, and the `shelf_effect` inflation's.
+    """
+    price, cost, shelf = F.col("commodity_price_usd"), F.col("commodity_yoy_pct"), F.col("yoy_inflation_pct")
+    before = {
+        "price_before": months_away(price, PAIR, -1),
+        "cost_before": months_away(cost, PAIR, -1),
+        "shelf_before": months_away(shelf, PAIR, -1),
+    }
+    cost_move, shelf_effect = cost - F.col("cost_before"), F.col("shelf_before") - shelf
+    price_effect = pct_change(price, F.col("price_before")) * (1 + F.col("cost_before") / 100)
+    return (
+        with_both_changes(pressure)
+        .withColumns(before)
+        .where(F.col("price_before") != 0)
+        .select(
+            "date",
+            *PAIR,
+            (cost_move + shelf_effect).alias("score_change"),
+            price_effect.alias("price_effect"),
+            (cost_move - price_effect).alias("base_effect"),
+            shelf_effect.alias("shelf_effect"),
+        )
+    )
+
+
+def squeeze_breadth(pressure: DataFrame) -> DataFrame:
+    """Per commodity and month: how many of the categories that it feeds were squeezed, and which one most."""
+    score = F.col("cost_squeeze_score")
+    return (
+        with_both_changes(pressure)
+        .groupBy("commodity", "date")
+        .agg(
+            F.count("*").alias("category_count"),
+            F.count_if(score > 0).alias("squeezed_count"),
+            F.avg(score).alias("mean_score"),
+            F.max(score).alias("worst_score"),
+            F.min_by("inflation_category", F.struct(-score, "inflation_category")).alias("worst_category"),
+        )
+    )

@@ -7,37 +7,28 @@ from pyspark.sql import functions as F
 
 from shelfgap import defaults
 from shelfgap.functions.dates import parse_period
+from shelfgap.functions.evaluation import all_once
 from shelfgap.functions.numbers import parse_decimal
-from shelfgap.functions.rules import first_label
 from shelfgap.operators.latest import newest
 from shelfgap.sources.feeds import succeeded
 from shelfgap.sources.xml_payloads import xml_observations
 
-# The outcomes that point to a broken feed, and not merely to data that is not wanted.
-DEFECTS = ("malformed", "bad_period", "bad_value")
 
-
-class BadFeedError(ValueError):
-    """A strict extract met a document, period or number that it cannot read."""
+def in_history(day: Column, run_date: date) -> Column:
+    """Whether the day lies between the start of the index history and the run date."""
+    return day.between(defaults.CPI_START, run_date)
 
 
 def observations(responses: DataFrame) -> DataFrame:
-    """Every observation: as written, and as `date` and `cpi_index` where readable.
-
-    A response that yields none gives one row whose `message_state` says why.
-    """
-    bodies = responses.withColumn("payload", F.when(succeeded(), F.col("payload")))
-    typed = {
-        "message_state": F.when(succeeded(), F.col("message_state")).otherwise("http_error"),
-        "date": parse_period(F.col("period")),
-        "cpi_index": parse_decimal(F.col("value")),
-    }
-    return xml_observations(bodies).withColumns(typed).drop("http_status")
+    """Every observation of the responses: as written, and as `date` and `cpi_index` where readable."""
+    items = xml_observations(responses)
+    typed = all_once(parse_period(F.col("period")).alias("date"), parse_decimal(F.col("value")).alias("cpi_index"))
+    return items.select("*", typed)
 
 
 def newest_observations(responses: DataFrame, run_date: date) -> DataFrame:
     """One index per series code and date. The newest response wins, and the smallest value within it."""
-    usable = F.col("idbank").isNotNull() & F.col("cpi_index").isNotNull() & _in_range(run_date)
+    usable = F.col("idbank").isNotNull() & F.col("cpi_index").isNotNull() & in_history(F.col("date"), run_date)
     valid = observations(responses.where(succeeded())).where(usable)
     order = ["fetched_at", "response_id", -F.col("cpi_index")]
     return newest(valid, ["idbank", "date"], order, ["cpi_index", "fetched_at"])
@@ -50,30 +41,3 @@ def monthly_indices(responses: DataFrame, series: DataFrame, run_date: date) ->
     """
     labelled = newest_observations(responses, run_date).join(series, "idbank")
     return labelled.select("date", "cpi_index", "category", "idbank", "fetched_at")
-
-
-def judged_items(responses: DataFrame, series: DataFrame, run_date: date) -> DataFrame:
-    """Every observation or failed response, once, with its raw values and what the extract makes of it."""
-    listed = series.select("idbank", F.lit(True).alias("listed"))
-    reasons = {
-        "unknown_series": F.col("listed").isNull(),
-        "bad_period": F.col("date").isNull(),
-        "bad_value": F.col("cpi_index").isNull(),
-        "out_of_range": ~_in_range(run_date),
-    }
-    outcome = F.coalesce("message_state", first_label(reasons, "accepted"))
-    items = observations(responses.dropDuplicates(["response_id"])).join(listed, "idbank", "left")
-    return items.select(
-        "response_id", "series_index", "obs_index", outcome.alias("outcome"), "idbank", "period", "value"
-    )
-
-
-def require_readable(responses: DataFrame, series: DataFrame, run_date: date) -> None:
-    """Raise `BadFeedError` if a successful response, or a listed series' period or value, is unreadable."""
-    defect = judged_items(responses, series, run_date).where(F.col("outcome").isin(*DEFECTS)).first()
-    if defect:
-        raise BadFeedError(f"The index feed is not readable: {defect.asDict()}")
-
-
-def _in_range(run_date: date) -> Column:
-    return F.col("date").between(defaults.CPI_START, run_date)

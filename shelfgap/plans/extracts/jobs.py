@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.defaults import COUNTRY, RUN_DATE, TOP_PRODUCT_COUNT
-from shelfgap.plans.extracts import indices, prices, products, rates
-from shelfgap.session import materialize, output_folder
-from shelfgap.sources.feeds import read_feed
+from shelfgap.plans.extracts import indices, prices, products, rates, rejects
+from shelfgap.session import output_folder
+from shelfgap.sources.feeds import read_feed, succeeded
+from shelfgap.sources.json_payloads import product_entries
 from shelfgap.sources.schemas import PRODUCT_ATTRIBUTES
 from shelfgap.sources.store import Table
 from shelfgap.sources.tables import read_table
@@ -45,7 +46,7 @@ def ingest_cpi(
     """
     responses, series = read_feed(spark, data_dir, "cpi_responses"), read_table(spark, data_dir, "cpi_series")
     if strict:
-        indices.require_readable(responses, series, run_date)
+        rejects.require_readable(rejects.index_items(responses, series, run_date))
     extract = indices.monthly_indices(responses, series, run_date)
     table = Table(spark, output_folder(spark, out_dir), "cpi_indices")
     stored = _replace_series(table, extract.withColumn("row_id", F.xxhash64("idbank", "date")))
@@ -94,10 +95,63 @@ def cpi_rejects(
 ) -> DataFrame:
     """Count what becomes of every landed index observation, and put the dropped ones in `cpi_quarantine`."""
     responses, series = read_feed(spark, data_dir, "cpi_responses"), read_table(spark, data_dir, "cpi_series")
-    items = materialize(indices.judged_items(responses, series, run_date))
-    rejected = items.where(F.col("outcome") != "accepted").withColumnRenamed("outcome", "reason")
-    Table(spark, output_folder(spark, out_dir), "cpi_quarantine").replace(rejected)
-    return items.groupBy("response_id", "outcome").agg(F.count("*").alias("item_count"))
+    items = rejects.index_items(responses, series, run_date)
+    return _account(items, "response_id", Table(spark, output_folder(spark, out_dir), "cpi_quarantine"))
+
+
+def fx_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE) -> DataFrame:
+    """Count what becomes of every landed line of rates, and put the dropped ones in `fx_quarantine`."""
+    items = rejects.rate_items(read_feed(spark, data_dir, "fx_responses"), run_date)
+    return _account(items, "response_id", Table(spark, output_folder(spark, out_dir), "fx_quarantine"))
+
+
+def price_bar_rejects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Count what becomes of every ticker's landed bars, and put the dropped ones in `bar_quarantine`."""
+    bars, tickers = read_feed(spark, data_dir, "price_bars"), read_table(spark, data_dir, "commodity_tickers")
+    items = rejects.bar_items(bars, tickers, run_date)
+    return _account(items, "ticker", Table(spark, output_folder(spark, out_dir), "bar_quarantine"))
+
+
+def product_rejects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, country: str = COUNTRY
+) -> DataFrame:
+    """Count what becomes of every landed catalogue entry, and put the dropped ones in `product_quarantine`."""
+    items = rejects.product_items(read_feed(spark, data_dir, "product_responses"), country)
+    return _account(items, "response_id", Table(spark, output_folder(spark, out_dir), "product_quarantine"))
+
+
+def scan_fx_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every line of the successful CSV responses, to trace a rate back to what was sent."""
+    lines = rates.rate_lines(_successful(spark, data_dir, "fx_responses"))
+    return lines.where(F.col("line_index").isNotNull()).withColumn("line_index", F.col("line_index").cast("long"))
+
+
+def scan_cpi_xml(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every observation of the successful XML responses, including series that are not tracked yet."""
+    items = indices.observations(_successful(spark, data_dir, "cpi_responses"))
+    return items.where(F.col("message_state").isNull()).drop("message_state", "series_index", "obs_index")
+
+
+def scan_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every usable close as quoted, including superseded ones and tickers that are not tracked yet."""
+    return prices.dated_closes(read_feed(spark, data_dir, "price_bars"))
+
+
+def scan_product_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show every product of the successful JSON pages, in all countries and before any cleaning."""
+    entries = product_entries(_successful(spark, data_dir, "product_responses"))
+    return entries.where(F.col("page_state").isNull()).drop("page_state")
+
+
+def _successful(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    return read_feed(spark, data_dir, feed).where(succeeded()).drop("http_status")
+
+
+def _account(items: DataFrame, source: str, quarantine: Table) -> DataFrame:
+    quarantine.replace(items.where(F.col("outcome") != rejects.ACCEPTED).withColumnRenamed("outcome", "reason"))
+    return items.groupBy(source, "outcome").agg(F.count("*").alias("item_count"))
 
 
 def _replace_series(table: Table, extract: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfgap import defaults
 from shelfgap.functions.dates import parse_day
+from shelfgap.functions.evaluation import all_once
 from shelfgap.functions.numbers import parse_decimal
 from shelfgap.operators.latest import newest
 from shelfgap.sources.csv_payloads import csv_records
@@ -21,12 +22,13 @@ def in_lookback(day: Column, run_date: date) -> Column:
 
 
 def rate_lines(responses: DataFrame) -> DataFrame:
-    """Every data line of the successful responses: as written, and as `date` and rate where readable."""
-    lines = csv_records(responses.where(succeeded()).drop("http_status"), FIELDS)
-    return lines.withColumns({"date": parse_day(F.col("period")), "fx_eur_usd": parse_decimal(F.col("value"))})
+    """Every data line of the responses: as written, and as `date` and rate where readable."""
+    typed = {"date": parse_day(F.col("period")), "fx_eur_usd": parse_decimal(F.col("value"))}
+    return csv_records(responses, FIELDS).withColumns(typed)
 
 
 def daily_rates(responses: DataFrame, run_date: date) -> DataFrame:
     """One rate per day. The newest response wins, and the smallest value if it repeats the day."""
-    valid = rate_lines(responses).where(in_lookback(F.col("date"), run_date) & F.col("fx_eur_usd").isNotNull())
+    parsed = rate_lines(responses.where(succeeded())).select("fetched_at", "response_id", all_once("date", "fx_eur_usd"))
+    valid = parsed.where(in_lookback(F.col("date"), run_date) & F.col("fx_eur_usd").isNotNull())
     return newest(valid, ["date"], ["fetched_at", "response_id", -F.col("fx_eur_usd")], ["fx_eur_usd"])

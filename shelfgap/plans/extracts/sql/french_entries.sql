@@ -1,18 +1,9 @@
+-- uses: scan_product_json
 -- The cleaned entries of products sold in France, with or without a name and brand.
-WITH pages AS (
-    SELECT DISTINCT response_id, fetched_at,
-        json_extract(CASE WHEN json_valid(payload) THEN payload END, '$.products[*]') AS products
-    FROM product_responses
-    WHERE http_status = 200
-), entries AS (
-    SELECT response_id, fetched_at, generate_subscripts(products, 1) - 1 AS entry_index, unnest(products) AS p
-    FROM pages
-)
-SELECT response_id, entry_index, p ->> '_id' AS product_id, p ->> 'product_name' AS product_name,
-    regexp_extract(p ->> 'brands', '^[\s\pZ]*([^,]*?)[\s\pZ]*(,|$)', 1) AS brand,
-    regexp_extract(p ->> 'categories', '^[\s\pZ]*([^,]*?)[\s\pZ]*(,|$)', 1) AS category,
-    upper(p ->> 'nutriscore_grade') AS nutriscore,
-    if(list_contains(json_keys(p), 'origins'), p ->> 'origins', 'Unknown') AS origin_country,
-    try_cast(p ->> 'popularity_key' AS BIGINT) AS popularity_key, fetched_at
-FROM entries
-WHERE list_contains(json_extract_string(p, '$.countries[*]'), 'france')
+SELECT DISTINCT response_id, entry_index, _id AS product_id, product_name,
+    regexp_extract(brands, '^[\s\pZ]*([^,]*?)[\s\pZ]*(,|$)', 1) AS brand,
+    regexp_extract(categories, '^[\s\pZ]*([^,]*?)[\s\pZ]*(,|$)', 1) AS category,
+    upper(nutriscore_grade) AS nutriscore, if(has_origins, origins, 'Unknown') AS origin_country,
+    try_cast(popularity_key AS BIGINT) AS popularity_key, fetched_at
+FROM scan_product_json
+WHERE list_contains(countries, 'france')

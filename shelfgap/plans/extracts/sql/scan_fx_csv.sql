@@ -9,7 +9,7 @@ WITH lines AS (
     FROM lines
 ), records AS (
     SELECT response_id, fetched_at, cells[1] AS header, unnest(cells[2:]) AS record,
-        generate_subscripts(cells[2:], 1) AS line_index
+        generate_subscripts(cells[2:], 1) - 1 AS line_index
     FROM cells
 )
 SELECT response_id, fetched_at, line_index,

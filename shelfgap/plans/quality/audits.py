@@ -1,15 +1,19 @@
-"""Audits of time series: gaps, drifting bases, spikes, revisions and arrival order."""
+"""Audits of time series: gaps, drifting bases, spikes, revisions, arrival order, staleness and coverage."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import month_number
 from shelfgap.functions.evaluation import once
-from shelfgap.functions.numbers import pct_change
+from shelfgap.functions.numbers import finite, pct_change
 from shelfgap.functions.rules import first_label
 from shelfgap.operators.ordered import with_previous
 from shelfgap.operators.series import by_date
-from shelfgap.plans.marts.facts import WEEKS_PER_YEAR, price_rows
+from shelfgap.operators.skew import salted_join
+from shelfgap.plans.marts.facts import WEEKS_PER_YEAR
+from shelfgap.plans.marts.pressure import PAIR
 from shelfgap.sources.schemas import ARRIVAL
 
 DAYS_PER_WEEK = 7
@@ -91,20 +95,31 @@ def price_spikes(commodities: DataFrame) -> DataFrame:
     return with_spike_reason(commodities).where(F.col("reason").isNotNull())
 
 
-def price_revisions(prices: DataFrame) -> DataFrame:
-    """How often and how far refetches changed each weekly price. A week may have any number of them."""
-    week, price = ["commodity", "date"], F.col("price_usd")
-    versions = with_previous(price_rows(prices).distinct(), week, ARRIVAL, {"before": F.struct(price)})
-    revises = F.col("before").isNotNull() & ~price.eqNullSafe(F.col("before.price_usd"))
-    weeks = versions.groupBy(*week).agg(
-        F.count("*").alias("version_count"),
-        F.count_if(revises).alias("revision_count"),
-        F.min_by(price, F.struct(*ARRIVAL)).alias("first_price"),
-        F.max_by(price, F.struct(*ARRIVAL)).alias("final_price"),
-        F.max(F.when(revises, F.col("fetched_at"))).alias("last_revised_at"),
+def revisions(fetches: DataFrame, key: str, column: str, noun: str) -> DataFrame:
+    """How often and how far refetches changed a series' value for each date, which may have any number of them.
+
+    The first and last values are named `first_NOUN` and `final_NOUN`.
+    """
+    observation, value = [key, "date"], F.col(column)
+    versions = fetches.select(*observation, value, *ARRIVAL).distinct()
+    before = F.col("before")[column]
+    revises = ~value.eqNullSafe(before)
+    first, final = F.min_by(before, F.struct(*ARRIVAL)), F.max_by(value, F.struct(*ARRIVAL))
+    # Each refetch knows the value before it, so first fetches, which are most rows, need no further shuffle.
+    return (
+        with_previous(versions, observation, ARRIVAL, {"before": F.struct(value)})
+        .where(F.col("before").isNotNull())
+        .groupBy(*observation)
+        .agg(
+            (F.count("*") + 1).alias("version_count"),
+            F.count_if(revises).alias("revision_count"),
+            first.alias(f"first_{noun}"),
+            final.alias(f"final_{noun}"),
+            pct_change(final, first).alias("revision_pct"),
+            F.max(F.when(revises, F.col("fetched_at"))).alias("last_revised_at"),
+        )
+        .where(F.col("revision_count") > 0)
     )
-    change = pct_change(F.col("final_price"), F.col("first_price")).alias("revision_pct")
-    return weeks.where(F.col("revision_count") > 0).select(*weeks.columns[:-1], change, "last_revised_at")
 
 
 def date_decreases(prices: DataFrame) -> DataFrame:
@@ -121,3 +136,30 @@ def date_decreases(prices: DataFrame) -> DataFrame:
         )
         .withColumn("passed", F.col("decrease_count") == 0)
     )
+
+
+def stale(rows: DataFrame, key: str, value: str, run_date: date, max_age_days: int) -> DataFrame:
+    """The series whose newest finite value is older than `max_age_days` on the run date, or that have none."""
+    last_date = F.max(F.when(finite(F.col(value)).isNotNull(), F.col("obs_date")))
+    age = F.datediff(F.lit(run_date), last_date).cast("long")
+    series = rows.groupBy(F.col(key).alias("label")).agg(
+        last_date.alias("last_date"), age.alias("age_days"), F.max("fetched_at").alias("last_fetched_at")
+    )
+    return series.where(F.col("age_days").isNull() | (F.col("age_days") > max_age_days))
+
+
+def bridge_coverage(bridge: DataFrame, indices: DataFrame, prices: DataFrame, pressure: DataFrame) -> DataFrame:
+    """Per pair of the bridge: its scored months, how many of them count an unknown change as 0, and its status."""
+    is_assumed = F.col("commodity_yoy_pct").isNull() | F.col("yoy_inflation_pct").isNull()
+    months = pressure.groupBy(*PAIR).agg(F.count("*").alias("month_count"), F.count_if(is_assumed).alias("assumed_count"))
+    pairs = bridge.select(*PAIR).distinct().join(months, list(PAIR), "left").fillna(0)
+    for side, names in zip(PAIR, (indices.select("category"), prices.select("commodity"))):
+        known = names.toDF(side).distinct().withColumn(f"known_{side}", F.lit(True))
+        pairs = salted_join(pairs, known, [side], spread_by=PAIR, how="left", measured_on=bridge)
+    problems = {
+        "unknown_category": F.col("known_inflation_category").isNull(),
+        "unknown_commodity": F.col("known_commodity").isNull(),
+        "no_common_month": F.col("month_count") == 0,
+        "only_assumed": F.col("assumed_count") == F.col("month_count"),
+    }
+    return pairs.select(*PAIR, "month_count", "assumed_count", first_label(problems, "scored").alias("status"))

@@ -1,10 +1,13 @@
 """The quality jobs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.defaults import NUTRITION_GRADES
+from shelfgap.defaults import NUTRITION_GRADES, RUN_DATE
 from shelfgap.operators.merge import labelled
+from shelfgap.plans.marts.facts import index_rows, price_rows
 from shelfgap.plans.marts.jobs import build_all_marts
 from shelfgap.plans.marts.star import load
 from shelfgap.plans.quality import acceptance, audits, values
@@ -109,4 +112,32 @@ def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit how often and how far refetches changed each weekly price."""
-    return audits.price_revisions(read_table(spark, data_dir, "commodity_prices"))
+    fetches = price_rows(read_table(spark, data_dir, "commodity_prices"))
+    return audits.revisions(fetches, "commodity", "price_usd", "price")
+
+
+def cpi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit how often and how far later releases changed each monthly index."""
+    return audits.revisions(index_rows(read_table(spark, data_dir, "cpi_indices")), "category", "cpi_index", "index")
+
+
+def stale_series(
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = RUN_DATE,
+    max_price_age_days: int = 56,
+    max_index_age_days: int = 120,
+) -> DataFrame:
+    """List the series that have stopped, whose old values the rankings and findings still show as the latest."""
+    prices, indices = read_table(spark, data_dir, "commodity_prices"), read_table(spark, data_dir, "cpi_indices")
+    kinds = {
+        "commodity": audits.stale(prices, "commodity", "price_usd", run_date, max_price_age_days),
+        "category": audits.stale(indices, "category", "cpi_index", run_date, max_index_age_days),
+    }
+    return labelled("kind", kinds)
+
+
+def bridge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain which pairs of the bridge are missing from the pressure mart, or scored only on assumptions."""
+    inputs = ("category_bridge", "cpi_indices", "commodity_prices", "mart_category_pressure")
+    return audits.bridge_coverage(*[load(spark, data_dir, name) for name in inputs])

@@ -63,8 +63,8 @@ def squeeze_matrix_mean(pressure: DataFrame) -> DataFrame:
     cells = materialize(pressure.groupBy(*PAIR).agg(*measures))
     labels = cells.unpivot([], list(PAIR), "axis", "label").distinct()
     places = materialize(with_row_number(labels, ["axis"], ["label"], "place"))
+    placed = cells
     for axis, index in zip(PAIR, ("y_index", "x_index")):
-        on_axis = places.where(F.col("axis") == axis)
-        positions = on_axis.select(F.col("label").alias(axis), (F.col("place") - 1).alias(index))
-        cells = salted_join(cells, positions, [axis], spread_by=PAIR)
-    return cells.select(*PAIR, "y_index", "x_index", "month_count", "mean_score")
+        positions = places.where(F.col("axis") == axis).select("label", F.col("place") - 1).toDF(axis, index)
+        placed = salted_join(placed, positions, [axis], spread_by=PAIR, measured_on=cells)
+    return placed.select(*PAIR, "y_index", "x_index", "month_count", "mean_score")

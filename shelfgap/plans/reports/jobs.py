@@ -106,12 +106,22 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.source_coverage(*[load(spark, data_dir, name) for name in FACTS])
 
 
+def summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all headline findings in one row, with a null for each that the data does not support."""
+    return document.summary(document.read_marts(spark, _write_marts(spark, data_dir, None)))
+
+
 def report_export(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_instant: datetime = RUN_INSTANT
 ) -> DataFrame:
     """Write the marts that the report needs, publish it, and list its metadata, KPIs and findings by path."""
-    out_dir = output_folder(spark, out_dir)
-    for layer in (FACTS, star.LAYERS[-1]):
-        run_concurrently(spark, partial(star.write_from_stored, spark, data_dir, out_dir), layer)
+    out_dir = _write_marts(spark, data_dir, out_dir)
     report = document.publish(spark, out_dir, run_instant, files.join(out_dir, document.REPORT_FILE))
     return document.headline_leaves(report)
+
+
+def _write_marts(spark: SparkSession, raw_dir: str, out_dir: str | None) -> str:
+    out_dir = output_folder(spark, out_dir)
+    for layer in (FACTS, star.LAYERS[-1]):
+        run_concurrently(spark, partial(star.write_from_stored, spark, raw_dir, out_dir), layer)
+    return out_dir

@@ -19,17 +19,17 @@ _LINE = rf"(?=[^\r\n\ufeff]){_FIELD}(?:,{_FIELD})*+"
 def csv_records(bodies: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row per data line of `payload`: the other columns, `line_index`, and the declared fields as text.
 
-    `fields` maps output columns to exact header names. A field is null if its body or line lacks it.
+    `fields` maps output columns to exact header names. A field is null if its body or line lacks it. A body
+    without data lines gives one row whose `line_index` is null.
     """
     carried = [name for name in bodies.columns if name != "payload"]
     header = F.transform(_split(F.regexp_extract("payload", _LINE, 0)), _unquote)
     places = {name: F.array_position("_header", title).cast("int") - 1 for name, title in fields.items()}
-    lines = F.posexplode(F.regexp_extract_all("payload", F.lit(_LINE), 0)).alias("line_index", "_line")
+    data = F.slice(F.regexp_extract_all("payload", F.lit(_LINE), 0), 2, F.octet_length("payload"))
     return (
         bodies.withColumn("_header", header)
         .withColumns(places)
-        .select(*carried, *fields, lines)
-        .where(F.col("line_index") > 0)
+        .select(*carried, *fields, F.posexplode_outer(data).alias("line_index", "_line"))
         .withColumn("_values", once(_split(F.col("_line"))))
         .select(*carried, "line_index", *[_unquote(F.get("_values", name)).alias(name) for name in fields])
     )

@@ -83,7 +83,8 @@ def _landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def _bars(bodies: DataFrame) -> DataFrame:
     schema = schemas.FEEDS["price_bars"]
-    return csv_records(bodies, BAR_FIELDS).select(
+    lines = csv_records(bodies, BAR_FIELDS).where(F.col("line_index").isNotNull())
+    return lines.select(
         F.xxhash64("response_id", "line_index").alias("row_id"),
         F.regexp_replace("file_name", r"\.csv\z", "").alias("ticker"),
         *[F.col(name).try_cast(schema[name].dataType).alias(name) for name in BAR_FIELDS],

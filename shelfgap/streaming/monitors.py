@@ -19,7 +19,8 @@ ALERT_KEY = ("commodity", "alert_date")
 def update_alerts(alerts: Table, breaches: Table, tickers: DataFrame, prices: DataFrame) -> None:
     """Record a batch's prices that lie outside their band, and restate the alerts of the days concerned.
 
-    Breaches are stored by row id, so a row that is delivered again is not counted again.
+    Breaches are stored by row id, so a row that is delivered again is not counted again. Only the batch's
+    calendar days are broadcast; commodities are matched after their breaches have been added up.
     """
     price = F.col("price_usd")
     banded = salted_join(prices.where(finite(price).isNotNull()), tickers, ["commodity"], spread_by=["row_id"])
@@ -28,14 +29,15 @@ def update_alerts(alerts: Table, breaches: Table, tickers: DataFrame, prices: Da
         .select("row_id", "commodity", F.to_date("fetched_at").alias("alert_date"), price, "fetched_at")
         .distinct()
     )
-    days = touched_by(breaches.upsert(found, ["row_id"]), found, ALERT_KEY).groupBy(*ALERT_KEY)
-    figures = days.agg(
+    days = F.broadcast(found.select("alert_date").distinct())
+    same_days = breaches.upsert(found, ["row_id"]).join(days, "alert_date", "left_semi")
+    figures = same_days.groupBy(*ALERT_KEY).agg(
         F.count("*").alias("breach_count"),
         F.min(price).alias("min_price_usd"),
         F.max(price).alias("max_price_usd"),
         F.min("fetched_at").alias("first_seen_at"),
     )
-    alerts.upsert(figures, ALERT_KEY)
+    alerts.upsert(touched_by(figures, found, ALERT_KEY), ALERT_KEY)
 
 
 def feed_health(feeds: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.operators.latest import newest
 from shelfgap.operators.merge import compare, labelled, stack, touched_by
+from shelfgap.operators.skew import salted_join
 from shelfgap.plans.marts.facts import index_rows, price_rows, with_index_metrics, with_price_metrics
 from shelfgap.plans.marts.pressure import PAIR, category_pressure
 from shelfgap.session import materialize
@@ -33,8 +34,8 @@ def update_mart(mart: Table, history: Table, fx: DataFrame, bridge: DataFrame, w
     rows that turn out different are written, and those that no longer exist are deleted.
     """
     known = history.upsert(winners, OBSERVATION_KEY)
-    changed = history.last_written()
-    pairs = materialize(stack(touched_by(bridge, _side(changed, side), [side]) for side in PAIR).distinct())
+    changed = {side: _side(history.last_written(), side).select(side).distinct() for side in PAIR}
+    pairs = materialize(stack(salted_join(bridge, changed[side], [side], spread_by=PAIR) for side in PAIR).distinct())
     indices, prices = (touched_by(_side(known, side), pairs, [side]) for side in PAIR)
     commodities = with_price_metrics(prices.withColumnRenamed("value", "price_usd"))
     inflation = with_index_metrics(indices.withColumnsRenamed({PAIR[0]: "category", "value": "cpi_index"}))

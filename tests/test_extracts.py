@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfgap.plans.extracts import jobs
-from shelfgap.plans.extracts.indices import BadFeedError
 from shelfgap.plans.extracts.products import catalogue, most_popular
 from shelfgap.plans.extracts.rates import daily_rates
+from shelfgap.plans.extracts.rejects import BadFeedError
 from shelfgap.sources.csv_payloads import csv_records
 from shelfgap.sources.store import MissingTableError
 from shelfgap.sources.tables import find_table, read_table
@@ -52,7 +52,7 @@ def test_csv_fields_are_found_by_name_in_each_body(spark):
     records = csv_records(frame(spark, BODIES, enumerate(bodies)), {"a": "A", "b": "B"})
     assert_rows(
         records.drop("line_index"),
-        [(0, "1", "2"), (1, "1", 'two\nlines, "quoted"'), (1, None, "3"), (2, None, "2"), (3, "far", None)],
+        [(0, "1", "2"), (1, "1", 'two\nlines, "quoted"'), (1, None, "3"), (2, None, "2"), (3, "far", None), (4, None, None)],
     )
 
 
