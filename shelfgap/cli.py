@@ -100,7 +100,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         "run_dates": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "days as yyyy-mm-dd"},
         "required": {"type": RequiredKeys.parse, "help": "keys such as page,meta.source,products[]._id"},
     }
-    by_type = {bool: {"action": "store_true"}, int: {"type": int}, float: {"type": float}, date: {"type": date.fromisoformat}}
+    by_type = {
+        bool: {"action": "store_true"},
+        int: {"type": int},
+        float: {"type": float},
+        date: {"type": date.fromisoformat},
+    }
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
         settings = {"default": parameter.default, "help": "default: %(default)s"}
         settings |= special.get(parameter.name) or by_type.get(parameter.annotation, {})

@@ -60,4 +60,8 @@ def evaluate(predictions: DataFrame) -> dict:
         evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0)
         return evaluator.evaluate(known) if 0 < squeezed < cases else None
 
-    return {"cases": cases, "area_under_roc": area("probability"), "baseline_area_under_roc": area("cost_squeeze_score")}
+    return {
+        "cases": cases,
+        "area_under_roc": area("probability"),
+        "baseline_area_under_roc": area("cost_squeeze_score"),
+    }

@@ -38,5 +38,7 @@ def movement_profiles(commodities: DataFrame, last_week: date) -> DataFrame:
         .withColumn("changes", F.transform(changes, lambda value: value - F.col("mean")))
         .withColumn("length", once(finite(F.sqrt(dot(changes, changes)))))
         .where(F.col("length") > 0)
-        .select("commodity", "change_count", F.transform(changes, lambda value: value / F.col("length")).alias("profile"))
+        .select(
+            "commodity", "change_count", F.transform(changes, lambda value: value / F.col("length")).alias("profile")
+        )
     )

@@ -70,7 +70,11 @@ def _near_copies(signed: DataFrame) -> DataFrame:
     """Match profiles with the first of the same signature, where that partner is as good as any."""
     anchors = (
         signed.groupBy("signature")
-        .agg(F.min("commodity").alias("proxy"), F.min_by("profile", "commodity").alias("anchor"), F.count("*").alias("size"))
+        .agg(
+            F.min("commodity").alias("proxy"),
+            F.min_by("profile", "commodity").alias("anchor"),
+            F.count("*").alias("size"),
+        )
         .where(F.col("size") > 1)
     )
     ends = ["commodity", "proxy"]
@@ -118,7 +122,10 @@ def _search_buckets(marked: DataFrame, bits: int, tile_rows: int) -> DataFrame:
     along_row = F.when(F.col("seeking"), F.sequence(row * width, (row + 1) * width - 1)).otherwise(F.array())
     along_column = F.sequence(column, column + (height - 1) * width, width)
     tile = F.col("tile")
-    roles = [(F.col("seeking") & (F.floor(tile / width) == row)).alias("seeks"), (F.pmod(tile, width) == column).alias("offered")]
+    roles = [
+        (F.col("seeking") & (F.floor(tile / width) == row)).alias("seeks"),
+        (F.pmod(tile, width) == column).alias("offered"),
+    ]
     return (
         salted_join(members, sizes, bucket, spread_by=["commodity"])
         .withColumn("tile", F.explode(F.array_union(along_row, along_column)))

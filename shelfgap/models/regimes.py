@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfgap import defaults
 from shelfgap.functions.numbers import pct_change
 from shelfgap.functions.rules import first_label
+from shelfgap.functions.vectors import dot, total
 from shelfgap.models.solvers import regime_starts
 from shelfgap.operators.series import by_date
 from shelfgap.plans.marts.facts import WEEKS_PER_YEAR
@@ -48,35 +49,35 @@ def price_regimes(commodities: DataFrame, penalty: float = PENALTY_PER_LOG) -> D
         .agg(F.sort_array(F.collect_list(F.struct("date", "price_usd", "move"))).alias("weeks"))
         .withColumn("bounds", F.concat(F.lit([0]), find_starts("weeks.move"), F.array(F.size(weeks) - 1)))
     )
-    firsts, lasts = (F.slice("bounds", start, F.size("bounds") - 1) for start in (1, 2))
+    count = F.size("bounds") - 1
+    firsts, lasts = F.slice("bounds", 1, count), F.slice("bounds", 2, count)
     runs = F.zip_with(firsts, lasts, lambda first, last: F.slice(weeks, first + 1, last - first + 1))
-    own_move = F.when(F.col("place") > 0, F.col("week.move"))
-    regimes = (
-        series.select("commodity", F.size("bounds").alias("bound_count"), F.posexplode(runs).alias("run", "weeks"))
-        .select("commodity", "bound_count", "run", F.posexplode(weeks).alias("place", "week"))
-        .groupBy("commodity", "bound_count", (F.col("run") + 1).cast("long").alias("regime_no"))
-        .agg(
-            F.min("week.date").alias("start_date"),
-            F.max("week.date").alias("end_date"),
-            F.count(own_move).alias("week_count"),
-            F.min_by("week.price_usd", "place").alias("start_price_usd"),
-            F.max_by("week.price_usd", "place").alias("end_price_usd"),
-            F.sum(own_move).alias("total_move"),
-            F.stddev_samp(own_move).alias("spread"),
-        )
-    )
-    return _described(regimes)
+    return _described(series.select("commodity", count.alias("run_count"), F.posexplode(runs).alias("run", "weeks")))
 
 
-def _described(regimes: DataFrame) -> DataFrame:
-    change = pct_change(F.col("end_price_usd"), F.col("start_price_usd"))
-    noise = TREND_ERRORS * F.col("spread") * F.sqrt("week_count")
-    trend = first_label({"rising": F.col("total_move") > noise, "falling": F.col("total_move") < -noise}, "flat")
-    measures = {
-        "change_pct": change,
-        "volatility_pct": F.col("spread") * math.sqrt(WEEKS_PER_YEAR) * 100,
-        "trend": trend,
-        "is_shock": (trend == "rising") & (change > SHOCK_PCT),
-        "ongoing": F.col("regime_no") == F.col("bound_count") - 1,
-    }
-    return regimes.withColumns(measures).drop("bound_count", "total_move", "spread")
+def _described(runs: DataFrame) -> DataFrame:
+    """The figures of each run of `weeks`. The move into its first week belongs to the run before."""
+    first, last, count = F.element_at("weeks", 1), F.element_at("weeks", -1), F.size("weeks") - 1
+    moves, drift, spread = F.slice("weeks.move", 2, count), F.col("drift"), F.col("spread")
+    squares = F.greatest(dot(moves, moves) - F.try_divide(drift * drift, count), F.lit(0.0))
+    noise = TREND_ERRORS * spread * F.sqrt(count)
+    trend = first_label({"rising": drift > noise, "falling": drift < -noise}, "flat")
+    change = pct_change(last["price_usd"], first["price_usd"])
+    return (
+        runs.withColumn("drift", total(moves))
+        .withColumn("spread", F.when(count > 1, F.sqrt(squares / (count - 1))))
+        .select(
+            "commodity",
+            (F.col("run") + 1).cast("long").alias("regime_no"),
+            first["date"].alias("start_date"),
+            last["date"].alias("end_date"),
+            count.cast("long").alias("week_count"),
+            first["price_usd"].alias("start_price_usd"),
+            last["price_usd"].alias("end_price_usd"),
+            change.alias("change_pct"),
+            (spread * math.sqrt(WEEKS_PER_YEAR) * 100).alias("volatility_pct"),
+            trend.alias("trend"),
+            ((trend == "rising") & (change > SHOCK_PCT)).alias("is_shock"),
+            (F.col("run") + 1 == F.col("run_count")).alias("ongoing"),
+        )
+    )

@@ -10,16 +10,17 @@ row is kept, and results equal those of the plain window.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shelfgap.functions.evaluation import all_once
 from shelfgap.operators.skew import PIECE_ROWS, one_in
 from shelfgap.session import materialize
 
 # At most 2 ** CUT_BITS - 1 cuts are made, which bounds everything broadcast here.
 CUT_BITS = 14
 
+_OPENS, _INSIDE, _CLOSES = range(3)
+
 
 def with_previous(
     rows: DataFrame,
@@ -29,28 +30,10 @@ def with_previous(
     piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
     """Add, under each name in `values`, that value in the group's row before; null in its first row."""
-    window = Window.partitionBy(*keys, "_piece").orderBy("_order")
-    return (
-        _overlapping_pieces(rows, keys, order, piece_rows)
-        .withColumns({name: F.lag(value).over(window) for name, value in values.items()})
-        .where(~F.col("_opens_piece"))
-        .select(*rows.columns, *values)
-    )
-
-
-def with_next(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    values: Mapping[str, Column],
-    piece_rows: int = PIECE_ROWS,
-) -> DataFrame:
-    """Add, under each name in `values`, that value in the group's row after; null in its last row."""
-    window = Window.partitionBy(*keys, "_piece").orderBy("_order")
     return (
-        _overlapping_pieces(rows, keys, order, piece_rows)
-        .withColumns({name: F.lead(value).over(window) for name, value in values.items()})
-        .where(F.col("_opens_piece") | ~F.col("_is_cut"))
+        _pieces(rows, keys, order, piece_rows)
+        .withColumns({name: F.lag(value).over(_within_piece(keys)) for name, value in values.items()})
+        .where(F.col("_role") != _OPENS)
         .select(*rows.columns, *values)
     )
 
@@ -60,35 +43,42 @@ def with_row_number(
     keys: Sequence[str],
     order: Sequence[str | Column],
     name: str,
+    following: Mapping[str, Column] | None = None,
     piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
-    """Add `name`, which numbers each group's rows from 1. Without keys, all rows are one group.
+    """Add `name`, which numbers each group's rows from 1, and the `following` values of each row's successor.
 
-    The rows are materialized first, because cutting, counting and numbering must all see the same ones.
+    Without keys, all rows are one group. The rows are materialized first, because cutting, counting and
+    numbering must all see the same ones.
     """
     stable = materialize(rows if keys else rows.withColumn("_all", F.lit(0)))
     keys = list(keys) or ["_all"]
-    pieces = _pieces(stable, keys, order, piece_rows)
+    pieces, window = _pieces(stable, keys, order, piece_rows), _within_piece(keys)
+    leads = {column: F.lead(value).over(window) for column, value in (following or {}).items()}
     earlier = Window.partitionBy(*keys).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    counted = F.col("_role") != _CLOSES
     offsets = (
-        pieces.where("_is_split")
+        pieces.where(F.col("_is_split") & counted)
         .groupBy(*keys, "_piece")
         .count()
         .select(*keys, "_piece", F.sum("count").over(earlier).alias("_offset"))
     )
     return (
-        pieces.withColumn(name, F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy("_order")))
+        pieces.withColumns({name: F.row_number().over(window), **leads})
+        .where(counted)
         .join(F.broadcast(offsets), [*keys, "_piece"], "left")
-        .select(*rows.columns, (F.coalesce("_offset", F.lit(0)) + F.col(name)).alias(name))
+        .select(*rows.columns, (F.coalesce("_offset", F.lit(0)) + F.col(name)).alias(name), *leads)
     )
 
 
-def _pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], piece_rows: int) -> DataFrame:
-    """Add `_piece`, the number of the group's cuts before the row. A cut is the last row of its piece."""
-    fields = [(F.col(by) if isinstance(by, str) else by).alias(f"by{place}") for place, by in enumerate(order)]
-    rows = rows.withColumn("_order", F.struct(*fields))
+def _within_piece(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, "_piece").orderBy("_order")
+
+
+def _cuts(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
+    """The sorted `_order` values at which each group is cut, for the groups that have any."""
     draw = F.xxhash64(*keys, "_order")
-    cuts = (
+    return (
         rows.select(*keys, "_order")
         .where(one_in(piece_rows, draw))
         .orderBy(draw, *keys, "_order")
@@ -96,25 +86,24 @@ def _pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_order")).alias("_cuts"))
     )
-    search = rows.join(F.broadcast(cuts), list(keys), "left").withColumn("_piece", F.lit(0))
+
+
+def _pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], piece_rows: int) -> DataFrame:
+    """Add each row's `_piece` and its `_role` there.
+
+    A cut comes twice: it closes one piece and opens the next, so that any two neighbours meet in some piece.
+    """
+    fields = [(F.col(by) if isinstance(by, str) else by).alias(f"by{place}") for place, by in enumerate(order)]
+    rows = rows.withColumn("_order", F.struct(*fields))
+    search = rows.join(F.broadcast(_cuts(rows, keys, piece_rows)), list(keys), "left").withColumn("_piece", F.lit(0))
     # A binary search with one projection per step, which stays in generated code where a lambda would not.
     for step in (2**bit for bit in reversed(range(CUT_BITS))):
         passed = f"if(get(_cuts, _piece + {step - 1}) < _order, _piece + {step}, _piece)"
         search = search.withColumn("_piece", F.expr(passed))
-    is_cut = F.get("_cuts", "_piece").eqNullSafe(F.col("_order")).alias("_is_cut")
-    # Without `all_once`, a filter on the piece would be pushed through the search, tripling in size at each step.
-    return search.select(*rows.columns, F.col("_cuts").isNotNull().alias("_is_split"), "_piece", is_cut).select(
-        *rows.columns, "_is_split", all_once("_piece", "_is_cut")
-    )
 
+    def place(role: int, ahead: int = 0) -> Column:
+        return F.struct((F.col("_piece") + ahead).alias("_piece"), F.lit(role).alias("_role"))
 
-def _overlapping_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], piece_rows: int
-) -> DataFrame:
-    """Repeat every cut as the first row of the next piece, so that all neighbours meet in some piece."""
-    roles = F.when(F.col("_is_cut"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
-    return (
-        _pieces(rows, keys, order, piece_rows)
-        .withColumn("_opens_piece", F.explode(roles))
-        .withColumn("_piece", F.col("_piece") + F.col("_opens_piece").cast("int"))
-    )
+    is_cut = F.get("_cuts", "_piece") == F.col("_order")
+    places = F.when(is_cut, F.array(place(_CLOSES), place(_OPENS, ahead=1))).otherwise(F.array(place(_INSIDE)))
+    return search.select(*rows.columns, F.col("_cuts").isNotNull().alias("_is_split"), F.inline(places))

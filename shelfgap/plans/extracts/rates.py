@@ -29,6 +29,7 @@ def rate_lines(responses: DataFrame) -> DataFrame:
 
 def daily_rates(responses: DataFrame, run_date: date) -> DataFrame:
     """One rate per day. The newest response wins, and the smallest value if it repeats the day."""
-    parsed = rate_lines(responses.where(succeeded())).select("fetched_at", "response_id", all_once("date", "fx_eur_usd"))
+    lines = rate_lines(responses.where(succeeded()))
+    parsed = lines.select("fetched_at", "response_id", all_once("date", "fx_eur_usd"))
     valid = parsed.where(in_lookback(F.col("date"), run_date) & F.col("fx_eur_usd").isNotNull())
     return newest(valid, ["date"], ["fetched_at", "response_id", -F.col("fx_eur_usd")], ["fx_eur_usd"])

@@ -65,9 +65,8 @@ def product_items(responses: DataFrame, country: str) -> DataFrame:
         "no_name": F.col("product_name").isNull(),
         "no_brand": F.col("brands").isNull(),
     }
-    items = product_entries(_bodies(responses)).select(
-        "response_id", "entry_index", _outcome(F.col("page_state"), reasons), "_id", "product_name", "brands", "countries"
-    )
+    outcome, raw = _outcome(F.col("page_state"), reasons), ["_id", "product_name", "brands", "countries"]
+    items = product_entries(_bodies(responses)).select("response_id", "entry_index", outcome, *raw)
     return materialize(items.distinct())
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.operators.latest import newest
-from shelfgap.operators.ordered import with_next, with_previous, with_row_number
+from shelfgap.operators.ordered import with_previous, with_row_number
 from shelfgap.plans.marts.dimensions import EXPOSURE, identified, with_exposure
 from shelfgap.sources.schemas import PRODUCT_ATTRIBUTES
 
@@ -21,8 +21,7 @@ def product_versions(products: DataFrame) -> DataFrame:
         .where(~attributes.eqNullSafe(F.col("before")))
         .drop("before")
     )
-    numbered = with_row_number(starts, product, order, "version_no")
-    versions = with_next(numbered, product, order, {"valid_to": F.col("fetched_at")})
+    versions = with_row_number(starts, product, order, "version_no", following={"valid_to": F.col("fetched_at")})
     valid_from = F.col("fetched_at").alias("valid_from")
     return with_exposure(versions).select(
         "product_id", *PRODUCT_ATTRIBUTES, EXPOSURE, "version_no", valid_from, "valid_to"

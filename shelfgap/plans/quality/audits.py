@@ -151,7 +151,9 @@ def stale(rows: DataFrame, key: str, value: str, run_date: date, max_age_days: i
 def bridge_coverage(bridge: DataFrame, indices: DataFrame, prices: DataFrame, pressure: DataFrame) -> DataFrame:
     """Per pair of the bridge: its scored months, how many of them count an unknown change as 0, and its status."""
     is_assumed = F.col("commodity_yoy_pct").isNull() | F.col("yoy_inflation_pct").isNull()
-    months = pressure.groupBy(*PAIR).agg(F.count("*").alias("month_count"), F.count_if(is_assumed).alias("assumed_count"))
+    months = pressure.groupBy(*PAIR).agg(
+        F.count("*").alias("month_count"), F.count_if(is_assumed).alias("assumed_count")
+    )
     pairs = bridge.select(*PAIR).distinct().join(months, list(PAIR), "left").fillna(0)
     for side, names in zip(PAIR, (indices.select("category"), prices.select("commodity"))):
         known = names.toDF(side).distinct().withColumn(f"known_{side}", F.lit(True))

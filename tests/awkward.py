@@ -32,7 +32,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "product_responses": _responses(dice, _json_body),
         # Some commodities share a ticker, and the last one is not listed.
         "commodity_tickers": [
-            (name, f"T{n % 9}", n % 2 == 0, *bands[n % len(bands)]) for n, name in enumerate([*COMMODITIES[:-1], "Idle"])
+            (name, f"T{n % 9}", n % 2 == 0, *bands[n % len(bands)])
+            for n, name in enumerate([*COMMODITIES[:-1], "Idle"])
         ],
         "cpi_series": [(f"00{n}", name) for n, name in enumerate(CATEGORIES[:-1])] + [("099", "Idle")],
         "category_bridge": bridge + bridge[:3] + [("All Items ", "Cocoa"), ("Alone", "Alone"), ("Flat", "Cocoa")],
@@ -63,7 +64,9 @@ def _fetches(dice: random.Random, names: list[str], days: list[date], swing: flo
 def _rates(dice: random.Random) -> list[tuple]:
     days = [date(2023, 2, 1) + timedelta(days=n) for n in range(0, 1000, 3)]
     rates = {day: dice.choice(ODD_NUMBERS[1:]) if dice.random() < 0.1 else dice.uniform(1, 1.2) for day in days}
-    return [(day, 0.0 if day.month == 3 and day.year == 2024 else rate) for day, rate in rates.items() if day.month != 8]
+    return [
+        (day, 0.0 if day.month == 3 and day.year == 2024 else rate) for day, rate in rates.items() if day.month != 8
+    ]
 
 
 def _fetched(dice: random.Random) -> datetime:
@@ -84,7 +87,8 @@ def _product_row(dice: random.Random) -> tuple:
 
 def _bar(dice: random.Random) -> tuple:
     good = f"{week(dice.randrange(-56, 108))} {dice.choice(['23:00:00-05:00', '00:00:00+09:00'])}"
-    stamp = good if dice.random() < 0.9 else dice.choice([None, "", "NaT", "2024-02-30 00:00", "2024-1-8", "2023-01-01"])
+    odd = dice.choice([None, "", "NaT", "2024-02-30 00:00", "2024-1-8", "2023-01-01"])
+    stamp = good if dice.random() < 0.9 else odd
     close = dice.choice(ODD_NUMBERS) if dice.random() < 0.1 else round(dice.uniform(80, 120), 2)
     return dice.choice(["t0", *[f"T{n}" for n in range(8)]]), stamp, None, None, None, close, 0, _fetched(dice)
 
@@ -118,7 +122,8 @@ def _xml_body(dice: random.Random) -> str:
         periods += dice.sample(["2024-13", "2024-Q1", "2024-03-15", "", " 2024-01"], len(periods) // 15)
         tags = [f'<{prefix}Obs TIME_PERIOD="{at}" OBS_VALUE="{_number_text(dice, 90, 130)}"/>' for at in periods]
         series.append(f"<{prefix}Series{code}>{''.join(tags)}</{prefix}Series>")
-    return f'<m:StructureSpecificData xmlns:m="m" xmlns:s="s"><m:DataSet>{"".join(series)}</m:DataSet></m:StructureSpecificData>'
+    data = f"<m:DataSet>{''.join(series)}</m:DataSet>"
+    return f'<m:StructureSpecificData xmlns:m="m" xmlns:s="s">{data}</m:StructureSpecificData>'
 
 
 def _json_body(dice: random.Random) -> str:

@@ -17,7 +17,8 @@ def test_keyword_arguments_of_jobs_are_options(capsys):
     options = parse(["ingest_cpi", "in", "--out-dir", "out", "--strict"])
     assert options.strict and abs((options.run_date - datetime.now(timezone.utc).date()).days) <= 1
     assert parse(["top_products", "in", "--count", "3"]).count == 3
-    assert parse(["pressure_as_known", "in", "--out-dir", "out", "--run-dates", "2025-01-01"]).run_dates == [date(2025, 1, 1)]
+    backfill = parse(["pressure_as_known", "in", "--out-dir", "out", "--run-dates", "2025-01-01"])
+    assert backfill.run_dates == [date(2025, 1, 1)]
     with pytest.raises(SystemExit):
         parse(["--help"])
     assert "weekly_refresh" in capsys.readouterr().out
@@ -52,7 +53,8 @@ def test_marts_are_built_checked_and_reported_step_by_step(small_dir, tmp_path,
     report = str(tmp_path / "site" / "latest.json")
     assert cli.main(["build_all_marts", small_dir, "--out-dir", out_dir]) == cli.OK
     assert cli.main(["check_stored_marts", out_dir]) == cli.OK
-    assert cli.main(["publish_report", out_dir, "--report-path", report, "--run-instant", "2026-02-03T04:05:06Z"]) == cli.OK
+    instant = "2026-02-03T04:05:06Z"
+    assert cli.main(["publish_report", out_dir, "--report-path", report, "--run-instant", instant]) == cli.OK
     assert cli.main(["check_report", report]) == cli.OK
     assert cli.main(["check_report", report, "--required", "kpis.sugar"]) == cli.CHECK_FAILED
-    assert json.loads(Path(report).read_text("utf-8"))["metadata"]["last_updated"] == "2026-02-03T04:05:06Z"
+    assert json.loads(Path(report).read_text("utf-8"))["metadata"]["last_updated"] == instant

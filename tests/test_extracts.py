@@ -52,7 +52,14 @@ def test_csv_fields_are_found_by_name_in_each_body(spark):
     records = csv_records(frame(spark, BODIES, enumerate(bodies)), {"a": "A", "b": "B"})
     assert_rows(
         records.drop("line_index"),
-        [(0, "1", "2"), (1, "1", 'two\nlines, "quoted"'), (1, None, "3"), (2, None, "2"), (3, "far", None), (4, None, None)],
+        [
+            (0, "1", "2"),
+            (1, "1", 'two\nlines, "quoted"'),
+            (1, None, "3"),
+            (2, None, "2"),
+            (3, "far", None),
+            (4, None, None),
+        ],
     )
 
 
@@ -110,7 +117,10 @@ def test_rejects_are_quarantined_with_their_raw_values(spark, tmp_path, out_dir)
 def test_origin_is_unknown_only_if_the_product_itself_lacks_the_key(spark):
     body = page({"_id": 7, "packaging": {"origins": "x"}}, None, {"origins": None}, "text", {"origins": ""})
     entries = catalogue(frame(spark, "product_responses", responses(body, body + "}")), "france")
-    assert_rows(entries.select("entry_index", "product_id", "origin_country"), [(0, "7", "Unknown"), (2, None, None), (4, None, "")])
+    assert_rows(
+        entries.select("entry_index", "product_id", "origin_country"),
+        [(0, "7", "Unknown"), (2, None, None), (4, None, "")],
+    )
 
 
 def test_unnamed_products_keep_their_places_in_the_ranking(spark):
@@ -134,7 +144,8 @@ def test_feeds_can_land_as_plain_files(spark, tmp_path):
 
 def test_an_unreadable_ticker_is_skipped_and_reported(spark, tmp_path, out_dir):
     land(tmp_path / "price_bars", {"coffee.parquet": "not a Parquet file"})
-    bars = [(n, ticker, "2024-01-01", *[None] * 3, close, 0, FETCHED) for n, ticker, close in [(1, "CC=F", 4e3), (2, "SB=F", None)]]
+    closes = [(1, "CC=F", 4e3), (2, "SB=F", None)]
+    bars = [(n, ticker, "2024-01-01", *[None] * 3, close, 0, FETCHED) for n, ticker, close in closes]
     pq.write_table(arrow("price_bars", bars), tmp_path / "price_bars" / "others.parquet")
     assert_rows(jobs.ingest_prices(spark, str(tmp_path), out_dir), [(week(0), 4000, "Cocoa")])
     assert_rows(read_table(spark, out_dir, "skipped_tickers").select("ticker"), [("KC=F",), ("SB=F",), ("ZW=F",)])

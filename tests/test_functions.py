@@ -40,18 +40,24 @@ def test_fixed_decimals_go_half_to_even_without_noise_sign_or_exponent(check):
 
 
 def test_days_and_periods_must_be_real_and_written_in_full(check):
-    bad = dict.fromkeys([None, "", "2023-02-29", "2024-13", "2024-Q1", "2024", "2024-3-5", " 2024-03-05", "2024-03-05\n"])
+    bad = dict.fromkeys(
+        [None, "", "2023-02-29", "2024-13", "2024-Q1", "2024", "2024-3-5", " 2024-03-05", "2024-03-05\n"]
+    )
     check(dates.parse_day, "string", bad | {"2024-02-29": date(2024, 2, 29), "2024-03": None})
     check(dates.parse_period, "string", bad | {"2024-02-29": date(2024, 2, 29), "2024-03": date(2024, 3, 1)})
 
 
 def test_a_bar_is_dated_by_its_markets_wall_clock(check):
     day = date(2024, 1, 1)
-    check(dates.wall_clock_day, "string", {"2024-01-01 23:00:00-05:00": day, "2024-01-01T00:00+09:00": day, "NaT": None})
+    check(
+        dates.wall_clock_day, "string", {"2024-01-01 23:00:00-05:00": day, "2024-01-01T00:00+09:00": day, "NaT": None}
+    )
 
 
 def test_an_instant_reads_in_utc_whatever_the_sessions_zone(check):
-    check(lambda seconds: dates.utc_wall_clock(F.timestamp_seconds(seconds)), "long", {1735689600: datetime(2025, 1, 1)})
+    check(
+        lambda seconds: dates.utc_wall_clock(F.timestamp_seconds(seconds)), "long", {1735689600: datetime(2025, 1, 1)}
+    )
 
 
 def test_first_item_is_stripped_of_unicode_white_space(check):
@@ -90,8 +96,9 @@ def test_a_band_includes_its_ends_and_a_nan_end_is_open(check):
 def test_a_document_is_exactly_one_valid_object(check, fields):
     # The broken documents are made up for the test.
     good = ["{}", ' {"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
-    bad = [None, "", "null", "[{}]", "3", "{} x", "{}{}", "{},{}", "{}]", '{"a":', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
-    cases = dict.fromkeys(good, True) | dict.fromkeys(bad, False)
+    not_one_object = [None, "", "null", "[{}]", "3", "{} x", "{}{}", "{},{}", "{}]"]
+    invalid = ['{"a":', "{'a': 1}", '{"a": NaN}', '{"a": 1,}']
+    cases = dict.fromkeys(good, True) | dict.fromkeys(not_one_object + invalid, False)
     check(lambda value: json_text.document(value, fields).isNotNull(), "string", cases)
 
 

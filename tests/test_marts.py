@@ -24,7 +24,13 @@ def test_changes_count_rows_and_not_weeks(spark):
     rows = weekly_prices("A", [100, 110]) + weekly_prices("A", [121, 0, 5], first_week=3, first_id=2)
     assert_rows(
         price_facts(spark, rows).select("date", "wow_change_pct", "rolling_13w_avg"),
-        [(week(0), None, 100), (week(1), 10, 105), (week(3), 10, 331 / 3), (week(4), -100, 82.75), (week(5), None, 67.2)],
+        [
+            (week(0), None, 100),
+            (week(1), 10, 105),
+            (week(3), 10, 331 / 3),
+            (week(4), -100, 82.75),
+            (week(5), None, 67.2),
+        ],
     )
 
 
@@ -45,7 +51,8 @@ def test_momentum_looks_back_only_within_its_sixteen_weeks(spark):
 def test_known_figures_of_the_cocoa_market(spark):
     cocoa = price_facts(spark, weekly_prices("Cocoa", COCOA_2026, first_week=109))
     last = momentum(cocoa).orderBy("date").collect()[-1]
-    assert (last.date, last.change_4w_pct, last.change_12w_pct) == (date(2026, 5, 18), 14.272917288742908, 36.77626876340243)
+    assert last.date == date(2026, 5, 18)
+    assert (last.change_4w_pct, last.change_12w_pct) == (14.272917288742908, 36.77626876340243)
     chart = charts.momentum_series(momentum(cocoa)).first()
     assert (chart.wow_pct[:5], chart.change_4w, chart.change_12w) == ([None, -14.68, -13.99, -9.16, 12.15], 14.3, 36.8)
     assert charts.monthly_price_series(cocoa).first().prices == [2798, 3245, 3521, 3827]

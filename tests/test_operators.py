@@ -20,12 +20,10 @@ def plain_window():
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    """Half of the rows have one key, and most of those share their first ordering column."""
+    """Half of the rows have one key, and half of those share their first ordering column."""
     dice = random.Random(1)
-    rows = [
-        (dice.choice(["hot", f"k{dice.randrange(300)}"]), dice.choice([5, 5, None, dice.getrandbits(62)]), n, n % 7 or None)
-        for n in range(3000)
-    ]
+    keys = [dice.choice(["hot", f"k{dice.randrange(300)}"]) for _ in range(3000)]
+    rows = [(key, dice.choice([5, 5, None, dice.getrandbits(62)]), n, n % 7 or None) for n, key in enumerate(keys)]
     return frame(spark, "key string, major long, minor long, value long", rows).repartition(4)
 
 
@@ -37,9 +35,11 @@ def gappy(spark):
 
 @pytest.mark.parametrize("piece_rows", [1, 40, 10**9])
 def test_neighbours_across_pieces_equal_a_plain_window(skewed, piece_rows):
-    for operator, function in ((ordered.with_previous, F.lag), (ordered.with_next, F.lead)):
-        found = operator(skewed, ["key"], ["major", "minor"], {"other": F.col("value")}, piece_rows)
-        assert_rows(found, skewed.withColumn("other", function("value").over(plain_window())))
+    order, other = ["major", "minor"], {"other": F.col("value")}
+    before = skewed.withColumn("other", F.lag("value").over(plain_window()))
+    assert_rows(ordered.with_previous(skewed, ["key"], order, other, piece_rows), before)
+    after = skewed.select("*", F.row_number().over(plain_window()), F.lead("value").over(plain_window()))
+    assert_rows(ordered.with_row_number(skewed, ["key"], order, "n", other, piece_rows), after)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
@@ -64,7 +64,9 @@ def test_a_hot_group_is_cut_into_small_pieces(skewed):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     rows = skewed.withColumn("key", F.nullif("key", F.lit("k2")))
-    lookup = frame(spark, "key string, label string", [("hot", "a"), ("hot", "b"), ("k1", "c"), (None, "d"), ("x", "e")])
+    lookup = frame(
+        spark, "key string, label string", [("hot", "a"), ("hot", "b"), ("k1", "c"), (None, "d"), ("x", "e")]
+    )
     assert_rows(salted_join(rows, lookup, ["key"], ["minor"], how, piece_rows=40), rows.join(lookup, "key", how))
 
 

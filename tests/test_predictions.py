@@ -54,7 +54,9 @@ def test_the_classifier_beats_the_most_frequent_exposure(spark, sample_dir, out_
 
 def test_the_classifier_ignores_case_and_never_learns_from_test_rows(spark, tmp_path):
     def predictions(folder: str, products: list[tuple]) -> list[str]:
-        rows = [(n, code, name, "A", category, None, None, FETCHED) for n, (code, name, category) in enumerate(products)]
+        rows = [
+            (n, code, name, "A", category, None, None, FETCHED) for n, (code, name, category) in enumerate(products)
+        ]
         result = jobs.exposure_classifier(spark, write_tables(tmp_path / folder, food_products=rows))
         return [row.predicted_exposure for row in result.orderBy("product_id").collect()]
 
@@ -73,7 +75,9 @@ def test_the_early_warning_beats_todays_score(spark, request, out_dir, tables):
     rows = result.toArrow().to_pandas()
     assert rows.probability.between(0, 1).all()
     known = rows.dropna().astype({"squeezed_later": bool})
-    model, baseline = (area_under_roc(known[name], known.squeezed_later) for name in ("probability", "cost_squeeze_score"))
+    model, baseline = (
+        area_under_roc(known[name], known.squeezed_later) for name in ("probability", "cost_squeeze_score")
+    )
     assert model > baseline
     expected = {"cases": len(known), "area_under_roc": model, "baseline_area_under_roc": baseline}
     assert metrics(spark, out_dir, "squeeze_early_warning") == pytest.approx(expected)
@@ -88,13 +92,18 @@ def test_the_forecast_beats_assuming_no_change(spark, request, out_dir, tables):
     assert_rows(result.select("date", "category", "yoy_inflation_pct", "actual_yoy_pct"), cases)
     rows = result.toArrow().to_pandas()
     assert np.isfinite(rows.forecast_yoy_pct).all()
-    model, baseline = ((rows[name] - rows.actual_yoy_pct).abs().mean() for name in ("forecast_yoy_pct", "yoy_inflation_pct"))
+    model, baseline = (
+        (rows[name] - rows.actual_yoy_pct).abs().mean() for name in ("forecast_yoy_pct", "yoy_inflation_pct")
+    )
     assert model < baseline
-    reported = metrics(spark, out_dir, "inflation_forecast")
-    assert (reported["mean_absolute_error"], reported["baseline_mean_absolute_error"]) == pytest.approx((model, baseline))
+    errors = {"mean_absolute_error": model, "baseline_mean_absolute_error": baseline}
+    expected = {"cases": rows.actual_yoy_pct.count(), **errors}
+    assert metrics(spark, out_dir, "inflation_forecast") == pytest.approx(expected)
 
 
-@pytest.mark.parametrize(("job", "outcome"), [(jobs.squeeze_early_warning, "squeezed_later"), (jobs.inflation_forecast, "actual_yoy_pct")])
+@pytest.mark.parametrize(
+    ("job", "outcome"), [(jobs.squeeze_early_warning, "squeezed_later"), (jobs.inflation_forecast, "actual_yoy_pct")]
+)
 def test_later_months_do_not_change_a_prediction(spark, small_dir, tmp_path, job, outcome):
     end = date(2025, 3, 1)
     for name in ("commodity_prices", "cpi_indices", "category_bridge"):

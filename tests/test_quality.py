@@ -16,7 +16,9 @@ def results(checks) -> dict:
 
 def test_missing_tables_and_columns_fail_without_stopping_other_checks(spark, tmp_path):
     write_tables(tmp_path, fx_rates=[(week(0), 1.3)])
-    pq.write_table(arrow("commodity string, obs_date date", [("Cocoa", week(0))]), tmp_path / "commodity_prices.parquet")
+    pq.write_table(
+        arrow("commodity string, obs_date date", [("Cocoa", week(0))]), tmp_path / "commodity_prices.parquet"
+    )
     found = results(acceptance.check_raw_folder(spark, str(tmp_path)))
     assert {table for table, _ in found} == {"fx_rates", "commodity_prices", "cpi_indices"}
     assert all(passed for (table, _), (_, passed) in found.items() if table == "fx_rates")

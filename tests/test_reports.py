@@ -52,7 +52,9 @@ def test_a_small_report_holds_all_its_charts(spark, mart_dir, small_dir, tmp_pat
         assert list(zip(charts[chart]["labels"], charts[chart]["values"])) == bars
 
     inflation = stated(small_dir, "inflation_series").to_pylist()
-    assert charts["inflation_timeseries"] == {row["category"]: {"dates": row["dates"], "values": row["yoy_values"]} for row in inflation}
+    assert charts["inflation_timeseries"] == {
+        row["category"]: {"dates": row["dates"], "values": row["yoy_values"]} for row in inflation
+    }
 
     matrix, cells = charts["squeeze_matrix"], stated(small_dir, "squeeze_matrix_mean").to_pylist()
     dense = [[0.0] * len(matrix["x_labels"]) for _ in matrix["y_labels"]]

@@ -41,7 +41,12 @@ def test_proxies_are_nearly_always_the_best(spark, sample_dir):
 def test_crowds_of_copies_and_tiled_buckets_lose_no_proxies(spark):
     dice = np.random.default_rng(0)
     sources = dice.normal(size=(200, 52))
-    groups = [(np.zeros(150, int), 0.0), (np.zeros(100, int), 0.05), (np.ones(100, int), 0.3), (np.arange(400) // 2, 0.3)]
+    groups = [
+        (np.zeros(150, int), 0.0),
+        (np.zeros(100, int), 0.05),
+        (np.ones(100, int), 0.3),
+        (np.arange(400) // 2, 0.3),
+    ]
     changes = np.vstack([sources[picks] + noise * dice.normal(size=(len(picks), 52)) for picks, noise in groups])
     profiles = standardised(pd.DataFrame(changes).rename(index=str))
     rows = frame(spark, "commodity string, profile array<double>", zip(profiles.index, profiles.to_numpy().tolist()))
@@ -68,7 +73,8 @@ def test_price_level_and_unit_do_not_set_commodities_apart(spark, tmp_path):
     series = {"dollars": prices, "cents": prices * 100, "flat": [5] * 60, "young": prices[:20]}
     rows = [row for name, values in series.items() for row in weekly_prices(name, values, first_week=40)]
     folder = write_tables(tmp_path, commodity_prices=rows)
-    assert sorted(row[:2] for row in jobs.approx_proxy_commodity(spark, folder).collect()) == [("cents", "dollars"), ("dollars", "cents")]
+    found = jobs.approx_proxy_commodity(spark, folder).collect()
+    assert sorted(row[:2] for row in found) == [("cents", "dollars"), ("dollars", "cents")]
     distances = {row.commodity: row.squared_distance for row in jobs.commodity_clusters(spark, folder).collect()}
     assert distances == pytest.approx({"cents": 0, "dollars": 0})
 

@@ -23,7 +23,13 @@ def large_catalogue(spark):
     number = F.col("id") % 10_000
     brand = F.when(number < 3000, "").when(number < 3100, "just in").when(number < 3149, "just out")
     columns = {"product_id": F.col("id").cast("string"), "brand": brand.otherwise(F.hex("id"))}
-    fixed = {"product_name": "Bar", "category": "Cacao", "nutriscore": "A", "origin_country": "", "fetched_at": str(FETCHED)}
+    fixed = {
+        "product_name": "Bar",
+        "category": "Cacao",
+        "nutriscore": "A",
+        "origin_country": "",
+        "fetched_at": str(FETCHED),
+    }
     return spark.range(200_000).withColumns(columns | {name: F.lit(value) for name, value in fixed.items()})
 
 

@@ -80,5 +80,9 @@ def test_an_emptied_group_disappears_and_an_older_row_changes_nothing(spark, tmp
     (tmp_path / "food_products").mkdir()
     assert_rows(jobs.stream_exposure_counts(spark, str(tmp_path), out_dir), [])
     for row_id, category, expected in [(2, "Cacao", "Cocoa"), (3, "Pains", "Wheat"), (1, "Cafés", "Wheat")]:
-        deliver(tmp_path, "food_products", arrow("food_products", [(row_id, "1", "Bar", "A", category, None, None, FETCHED)]))
+        deliver(
+            tmp_path,
+            "food_products",
+            arrow("food_products", [(row_id, "1", "Bar", "A", category, None, None, FETCHED)]),
+        )
         assert_rows(jobs.stream_exposure_counts(spark, str(tmp_path), out_dir), [("A", expected, 1)])
