@@ -20,6 +20,8 @@ MIN_REGIME_WEEKS = 8
 PENALTY_PER_LOG = 3.0
 # Weekly moves below this size are the granularity of quotes, and do not make a regime calmer.
 CALMEST = 0.002
+# So many series are solved together, which keeps their arrays in the processor's cache.
+SERIES_AT_ONCE = 64
 
 # A trend is named when the regime's total move exceeds this many standard errors.
 TREND_ERRORS = 2.0
@@ -35,7 +37,10 @@ def price_regimes(commodities: DataFrame, penalty: float = PENALTY_PER_LOG) -> D
 
     @F.pandas_udf("array<int>")
     def find_starts(series: pd.Series) -> pd.Series:
-        return series.map(lambda moves: regime_starts(moves[1:], MIN_REGIME_WEEKS, penalty, CALMEST))
+        returns, starts = [moves[1:] for moves in series], []
+        for first in range(0, len(returns), SERIES_AT_ONCE):
+            starts += regime_starts(returns[first : first + SERIES_AT_ONCE], MIN_REGIME_WEEKS, penalty, CALMEST)
+        return pd.Series(starts, dtype=object)
 
     history, weeks = by_date(["commodity"]), F.col("weeks")
     # Variance grows with time, so a move across a gap is scaled down to that of one week.

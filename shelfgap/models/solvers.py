@@ -83,26 +83,30 @@ def best_partners(vectors: np.ndarray, seekers: np.ndarray, offered: np.ndarray)
     return offered[products.argmax(axis=1)], products.max(axis=1)
 
 
-def regime_starts(returns: np.ndarray, shortest: int, penalty_per_log: float, calmest: float) -> list[int]:
-    """Where to split returns into runs of constant mean and variance, by exact optimal partitioning.
+def regime_starts(series: list[np.ndarray], shortest: int, penalty_per_log: float, calmest: float) -> list[list[int]]:
+    """Where to split each series of returns into runs of constant mean and variance, by optimal partitioning.
 
     A run has at least `shortest` returns, counts as at least `calmest` in standard deviation, and costs
-    `penalty_per_log` times the logarithm of the number of returns.
+    `penalty_per_log` times the logarithm of its series' length. The series are padded and solved side by side;
+    the best split of a series' own length does not depend on what follows it.
     """
-    count = len(returns)
-    if count < 2 * shortest:
-        return []
-    sums, squares = (np.concatenate([[0], np.cumsum(powers)]) for powers in (returns, returns**2))
-    penalty, places = penalty_per_log * np.log(count), np.arange(count + 1)
-    cost, start = np.where(places == 0, 0.0, np.inf), np.zeros_like(places)
-    for end in range(shortest, count + 1):
+    lengths = np.array([len(returns) for returns in series])
+    padded = np.stack([np.pad(returns, (1, lengths.max() - len(returns))) for returns in series])
+    sums, squares, places = padded.cumsum(axis=1), (padded**2).cumsum(axis=1), np.arange(padded.shape[1])
+    penalty = penalty_per_log * np.log(np.maximum(lengths, 1))
+    cost, start = np.full(padded.shape, np.inf), np.zeros(padded.shape, int)
+    cost[:, 0] = 0
+    for end in places[shortest:]:
         options = slice(end - shortest + 1)
         length = end - places[options]
-        variance = (squares[end] - squares[options]) / length - ((sums[end] - sums[options]) / length) ** 2
-        totals = cost[options] + length * np.log(variance + calmest**2)
-        start[end] = totals.argmin()
-        cost[end] = totals[start[end]] + penalty
-    starts = [count]
-    while starts[-1]:
-        starts.append(int(start[starts[-1]]))
-    return starts[-2:0:-1]
+        mean, square = ((totals[:, [end]] - totals[:, options]) / length for totals in (sums, squares))
+        offers = cost[:, options] + length * np.log(square - mean**2 + calmest**2)
+        start[:, end], cost[:, end] = offers.argmin(axis=1), offers.min(axis=1) + penalty
+    return [_starts_before(best, end) for best, end in zip(start, lengths)]
+
+
+def _starts_before(best_start: np.ndarray, end: int) -> list[int]:
+    starts = []
+    while end := int(best_start[end]):
+        starts.append(end)
+    return starts[::-1]

@@ -9,6 +9,7 @@ from shelfgap.operators.series import last_rows, month_end_rows, with_changes
 from shelfgap.plans.marts.facts import MONTHS_PER_YEAR
 
 PAIR = ("inflation_category", "commodity")
+SHELF_COLUMNS = ("date", "inflation_category", "cpi_index", "yoy_inflation_pct")
 
 MOMENTUM_WEEKS = 16
 MOMENTUM_LAGS = {"change_4w_pct": 4, "change_12w_pct": 12}
@@ -22,22 +23,23 @@ def bridged(monthly: DataFrame, bridge: DataFrame, side: str) -> DataFrame:
     Spark from broadcasting the bridge on a size estimate that ignores the salt.
     """
     months = F.explode(F.sequence(F.lit(1), F.lit(MONTHS_PER_YEAR)))
-    pairs = bridge.select(*PAIR).distinct().withColumn("_salt", months).hint("merge")
+    pairs = bridge.distinct().withColumn("_salt", months).hint("merge")
     return monthly.withColumn("_salt", F.month("date")).join(pairs, [side, "_salt"]).drop("_salt")
 
 
-def category_pressure(
-    commodities: DataFrame, inflation: DataFrame, fx: DataFrame, bridge: DataFrame
-) -> DataFrame:
-    """For each month, category and commodity, how far input costs outran shelf prices.
+def shelf_months(inflation: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Each month of a category's inflation, once for every commodity that feeds it."""
+    shelf = inflation.withColumnRenamed("category", "inflation_category").select(*SHELF_COLUMNS)
+    return bridged(shelf, bridge, "inflation_category")
+
+
+def score_months(shelf: DataFrame, commodities: DataFrame, fx: DataFrame) -> DataFrame:
+    """Add the commodity's price, the exchange rate and the squeeze score to `shelf_months`.
 
     A commodity's month is its last week there, and is left out if that week has no price. A month without
     an exchange rate stays. Costs are joined by month, which spreads a commodity that feeds many categories.
     Only the rates are broadcast: there is one per calendar month.
     """
-    shelf = inflation.select(
-        "date", F.col("category").alias("inflation_category"), "cpi_index", "yoy_inflation_pct"
-    )
     costs = month_end_rows(commodities, ["commodity"]).select(
         "date",
         "commodity",
@@ -47,13 +49,17 @@ def category_pressure(
     rates = fx.select("date", "fx_eur_usd", F.col("yoy_change_pct").alias("fx_yoy_pct"))
     score = squeeze_score(F.col("commodity_yoy_pct"), F.col("yoy_inflation_pct"))
     return (
-        bridged(shelf, bridge, "inflation_category")
-        .join(costs.where(F.col("commodity_price_usd").isNotNull()), ["commodity", "date"])
+        shelf.join(costs.where(F.col("commodity_price_usd").isNotNull()), ["commodity", "date"])
         .join(F.broadcast(rates), "date", "left")
-        .select(*shelf.columns, *costs.columns[1:], *rates.columns[1:], score.alias("cost_squeeze_score"))
+        .select(*SHELF_COLUMNS, *costs.columns[1:], *rates.columns[1:], score.alias("cost_squeeze_score"))
     )
 
 
+def category_pressure(commodities: DataFrame, inflation: DataFrame, fx: DataFrame, bridge: DataFrame) -> DataFrame:
+    """For each month, category and commodity, how far input costs outran shelf prices."""
+    return score_months(shelf_months(inflation, bridge.select(*PAIR)), commodities, fx)
+
+
 def with_both_changes(pressure: DataFrame) -> DataFrame:
     """The months whose score rests on a known cost change and a known inflation rate."""
     return pressure.where(F.col("commodity_yoy_pct").isNotNull() & F.col("yoy_inflation_pct").isNotNull())

@@ -54,13 +54,18 @@ def yoy_ranking(commodities: DataFrame, inflation: DataFrame) -> DataFrame:
     return with_row_number(latest, ["kind"], ["yoy_pct", "label"], "yoy_rank")
 
 
+def mean_scores(pressure: DataFrame) -> DataFrame:
+    """Each pair's number of months and its mean score over all of them."""
+    measures = [F.count("*").alias("month_count"), F.avg("cost_squeeze_score").alias("mean_score")]
+    return pressure.groupBy(*PAIR).agg(*measures)
+
+
 def squeeze_matrix_mean(pressure: DataFrame) -> DataFrame:
     """The filled cells of the category by commodity matrix of mean scores, with their places on both axes.
 
     The matrix stays sparse, because a dense one grows with the product of its axes.
     """
-    measures = [F.count("*").alias("month_count"), F.avg("cost_squeeze_score").alias("mean_score")]
-    cells = materialize(pressure.groupBy(*PAIR).agg(*measures))
+    cells = materialize(mean_scores(pressure))
     labels = cells.unpivot([], list(PAIR), "axis", "label").distinct()
     places = materialize(with_row_number(labels, ["axis"], ["label"], "place"))
     placed = cells

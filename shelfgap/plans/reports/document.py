@@ -127,19 +127,19 @@ def headline_leaves(report: DataFrame) -> DataFrame:
 def _write_charts(marts: Marts, report_dir: str, edition: str) -> dict[str, DataFrame]:
     """Write the charts over all series, and return what stands for each in the document."""
     spark = marts.fx.sparkSession
+    costs = charts.latest_change(marts.commodities, "commodity", "yoy_change_pct")
+    shelf = charts.latest_change(marts.inflation, "category", "yoy_inflation_pct")
+    histories = charts.inflation_series(marts.inflation).withColumnRenamed("yoy_values", "values")
     layouts = {
-        "yoy_commodity": (lambda: charts.latest_change(marts.commodities, "commodity", "yoy_change_pct"), _bars),
-        "yoy_inflation": (lambda: charts.latest_change(marts.inflation, "category", "yoy_inflation_pct"), _bars),
-        "inflation_timeseries": (
-            lambda: charts.inflation_series(marts.inflation).withColumnRenamed("yoy_values", "values"),
-            _by_name,
-        ),
-        "squeeze_matrix": (lambda: charts.squeeze_matrix_mean(marts.pressure), _dense_matrix),
+        "yoy_commodity": (costs.orderBy("yoy_pct", "label"), _bars),
+        "yoy_inflation": (shelf.orderBy("yoy_pct", "label"), _bars),
+        "inflation_timeseries": (histories, _by_name),
+        "squeeze_matrix": (charts.mean_scores(marts.pressure), _dense_matrix),
     }
 
     def write(name: str) -> DataFrame:
-        build, inline = layouts[name]
-        records = write_records(build(), files.join(report_dir, edition, name))
+        rows, inline = layouts[name]
+        records = write_records(rows, files.join(report_dir, edition, name))
         count = records.count()
         if count <= MAX_INLINE_RECORDS:
             return inline(records)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.functions.dates import month_start
 from shelfgap.operators.latest import newest
 from shelfgap.operators.merge import compare, labelled, stack, touched_by
 from shelfgap.operators.skew import salted_join
 from shelfgap.plans.marts.facts import index_rows, price_rows, with_index_metrics, with_price_metrics
-from shelfgap.plans.marts.pressure import PAIR, category_pressure
+from shelfgap.plans.marts.pressure import PAIR, score_months, shelf_months
 from shelfgap.session import materialize
 from shelfgap.sources.schemas import ARRIVAL
 from shelfgap.sources.store import Table
@@ -28,25 +29,33 @@ def winning_observations(prices: DataFrame, indices: DataFrame) -> DataFrame:
 
 
 def update_mart(mart: Table, history: Table, fx: DataFrame, bridge: DataFrame, winners: DataFrame) -> None:
-    """Store a batch of winning observations and recompute the pairs that they belong to.
+    """Store a batch of winning observations and recompute the months that they can affect.
 
-    A pair is recomputed whole, because a late row moves the yearly base of the months after it. Only the
-    rows that turn out different are written, and those that no longer exist are deleted.
+    A late row moves the yearly base of every month after it, so a pair is recomputed from its earliest change
+    onwards. Only rows that turn out different are written, and those that no longer exist are deleted.
     """
     known = history.upsert(winners, OBSERVATION_KEY)
-    changed = {side: _side(history.last_written(), side).select(side).distinct() for side in PAIR}
-    pairs = materialize(stack(salted_join(bridge, changed[side], [side], spread_by=PAIR) for side in PAIR).distinct())
+    pairs, affected = _affected_pairs(bridge, history.last_written()), F.col("date") >= F.col("since")
     indices, prices = (touched_by(_side(known, side), pairs, [side]) for side in PAIR)
-    commodities = with_price_metrics(prices.withColumnRenamed("value", "price_usd"))
-    inflation = with_index_metrics(indices.withColumnsRenamed({PAIR[0]: "category", "value": "cpi_index"}))
-    fresh = category_pressure(commodities, inflation, fx, pairs)
+    commodities = with_price_metrics(prices.toDF("commodity", "date", "price_usd"))
+    inflation = with_index_metrics(indices.toDF("category", "date", "cpi_index"))
+    fresh = score_months(shelf_months(inflation, pairs).where(affected), commodities, fx)
     if not mart.exists():
         mart.replace(fresh)
         return
-    changes = compare(touched_by(mart.read(), pairs, PAIR), fresh, MART_KEY, deletes=True)
+    changes = compare(mart.read().join(pairs, list(PAIR)).where(affected), fresh, MART_KEY, deletes=True)
     outcome = F.col("outcome")
     mart.upsert(changes.where(outcome != "unchanged").withColumn("gone", outcome == "deleted"), MART_KEY, "gone")
 
 
+def _affected_pairs(bridge: DataFrame, changed: DataFrame) -> DataFrame:
+    """The pairs with a changed observation on either side, and the month `since` which they have one."""
+    sides = []
+    for side in PAIR:
+        earliest = _side(changed, side).groupBy(side).agg(month_start(F.min("date")).alias("since"))
+        sides.append(salted_join(bridge, earliest, [side], spread_by=PAIR))
+    return materialize(stack(sides).groupBy(*PAIR).agg(F.min("since").alias("since")))
+
+
 def _side(observations: DataFrame, side: str) -> DataFrame:
     return observations.where(F.col("side") == side).select(F.col("name").alias(side), "date", "value")

@@ -91,13 +91,14 @@ def test_regime_starts_are_the_best_of_all_partitions():
             yield from ([cut, *rest] for rest in partitions(cut, end))
 
     dice = np.random.default_rng(0)
-    for _ in range(20):
-        returns = dice.normal(size=15) * dice.choice([0.01, 0.3], 5).repeat(3)
+    series = [(dice.normal(size=18) * dice.choice([0.01, 0.3], 6).repeat(3))[:length] for length in range(1, 19)]
+    for returns, starts in zip(series, solvers.regime_starts(series, 3, 1.0, 1e-3), strict=True):
+        penalty = np.log(len(returns))
         costs = {
-            tuple(cuts): sum(len(run) * np.log(run.var() + 1e-6) + np.log(15) for run in np.split(returns, cuts))
-            for cuts in partitions(0, 15)
+            tuple(cuts): sum(len(run) * np.log(run.var() + 1e-6) + penalty for run in np.split(returns, cuts))
+            for cuts in partitions(0, len(returns))
         }
-        assert tuple(solvers.regime_starts(returns, 3, 1.0, 1e-3)) == min(costs, key=costs.get)
+        assert tuple(starts) == min(costs, key=costs.get)
 
 
 def test_a_planted_shock_is_dated_and_a_quote_in_cents_is_not(spark, tmp_path):
