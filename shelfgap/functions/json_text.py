@@ -14,9 +14,15 @@ def document(text: Column, fields: str | None = None) -> Column:
 
     Spark stops reading after the first value. So the document is read as the first element of an array
     whose second is a marker, which the parser finds there only if nothing else follows the document.
+
+    Nested values come out as text. So that a string cannot pass for one, a string that opens with a bracket
+    gets a leading space. With `fields` that is done only to elements of arrays, and members keep their values.
     """
     element = f"struct<{fields}, {_END}: string>" if fields else MEMBERS
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":""}}]'))
+    opening_quote = r'[\[,]\s*+"' if fields else '"'
+    padded = F.regexp_replace(text, opening_quote + r"(?=[{\[])", "$0 ")
+    distinct = F.when(text.contains('"{') | text.contains('"['), padded).otherwise(text)
+    wrapped = F.concat(F.lit("["), distinct, F.lit(f',{{"{_END}":""}}]'))
     parsed = F.from_json(wrapped, f"array<{element}>", _STRICT)
     whole = F.filter(F.array(parsed), lambda values: F.get(values, 1)[_END].isNotNull())
     return F.get(F.get(whole, 0), 0)

@@ -1,10 +1,12 @@
 """Commodity exposure learned from product names, for products whose category is missing.
 
-Naive Bayes over hashed words is trained in one pass, and the model's size does not depend on the catalogue.
+Naive Bayes needs no iterations, and a vocabulary of the most frequent words keeps the model's size apart from
+the catalogue's. A word outside it says nothing, so a name without known words gets the most common exposure.
 """
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from shelfgap.sources.schemas import ARRIVAL
 # The first class wins ties, so a model that has seen nothing predicts no exposure.
 CLASSES = [defaults.NO_EXPOSURE, *defaults.BENCHMARKS]
 TEST_DIGITS = ("0", "1")
-WORD_BUCKETS = 2**16
-SMOOTHING = 0.01
+VOCABULARY_SIZE = 2**18
+SMOOTHING = 0.5
 
 
 def examples(products: DataFrame) -> DataFrame:
@@ -35,17 +37,18 @@ def examples(products: DataFrame) -> DataFrame:
     )
 
 
-def train(cases: DataFrame) -> NaiveBayesModel:
-    """Fit on the `train` split. One wordless example per class keeps every class in the model."""
+def train(cases: DataFrame) -> PipelineModel:
+    """Fit on the `train` split. One blank example per class keeps every class in the model."""
     label = (F.array_position(F.lit(CLASSES), F.col("rule_exposure")) - 1).alias("label")
     seen = cases.where(F.col("split") == "train").select(label, "words")
-    prior = cases.sparkSession.range(len(CLASSES), numPartitions=1).select("id", F.array())
-    return NaiveBayes(smoothing=SMOOTHING).fit(_with_features(seen.union(prior)))
+    blanks = cases.sparkSession.range(len(CLASSES), numPartitions=1).select("id", F.lit([""]))
+    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    return Pipeline(stages=[vocabulary, NaiveBayes(smoothing=SMOOTHING)]).fit(seen.union(blanks))
 
 
-def predict(model: NaiveBayesModel, cases: DataFrame) -> DataFrame:
+def predict(model: PipelineModel, cases: DataFrame) -> DataFrame:
     """The most probable exposure of every product, and its probability."""
-    return model.transform(_with_features(cases)).select(
+    return model.transform(cases).select(
         "product_id",
         "split",
         "rule_exposure",
@@ -64,7 +67,3 @@ def evaluate(predictions: DataFrame) -> dict:
         (F.max("cases") / F.sum("cases")).alias("baseline_accuracy"),
     )
     return figures.first().asDict()
-
-
-def _with_features(cases: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=WORD_BUCKETS, inputCol="words", outputCol="features").transform(cases)

@@ -56,12 +56,12 @@ def tables_needed(bits: int) -> int:
 
 def _signatures(tables: int, bits: int) -> Column:
     """For each table, the sides of its hyperplanes on which the profile lies, as the bits of a number."""
-    planes = np.random.default_rng([tables, bits]).standard_normal((PROFILE_WEEKS, tables * bits))
+    planes = np.random.default_rng([tables, bits]).standard_normal((tables, PROFILE_WEEKS, bits))
 
     @F.pandas_udf("array<long>")
     def sign(profiles: pd.Series) -> pd.Series:
-        sides = (np.stack(profiles) @ planes > 0).reshape(len(profiles), tables, bits)
-        return pd.Series(list(sides @ (1 << np.arange(bits))))
+        vectors, bit_values = np.stack(profiles), 1 << np.arange(bits)
+        return pd.Series(list(np.column_stack([(vectors @ table > 0) @ bit_values for table in planes])))
 
     return sign("profile")
 

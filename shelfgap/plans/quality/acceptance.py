@@ -69,7 +69,7 @@ def check_table(
     rows = rows.withColumns(dict.fromkeys(lacking, F.lit(None).cast("string")))
     checks = [
         at_least("row_count", F.count("*"), 1),
-        Check("missing_columns", F.lit(len(lacking)), lambda count: count == 0),
+        Check("missing_columns", F.lit(len(lacking)), lambda count: count < 1),
         *checks,
     ]
     for check in checks:

@@ -6,6 +6,7 @@ The table `name` of a folder is either one that a job published there, or plain
 
 import logging
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,7 +41,13 @@ def find_table(spark: SparkSession, folder: str, name: str, as_stored: bool = Fa
     path = parquet_path(spark, folder, name)
     if path is None:
         return None
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        log.warning("%s holds no Parquet files.", path)
+        return None
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

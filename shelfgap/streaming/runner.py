@@ -2,12 +2,12 @@
 
 import math
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfgap.session import output_folder
+from shelfgap.session import is_local, output_folder
 from shelfgap.sources import files, schemas
 from shelfgap.sources.store import MissingTableError, Table
 from shelfgap.sources.tables import parquet_path, read_table
@@ -50,7 +50,7 @@ class StreamJob:
         if path is None:
             raise MissingTableError(f"{self.data_dir} has no Parquet files of {name} to stream.")
         if files.is_file(self.spark, path):
-            path = self._as_deliveries(name)
+            path = self._as_deliveries(name, path)
         landed = files.count_matches(self.spark, files.join(path, "*.parquet"))
         per_batch = min(math.ceil(landed / BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
         return self.spark.readStream.schema(schemas.INPUTS[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
@@ -63,7 +63,7 @@ class StreamJob:
         """
         writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
         writer = writer.trigger(availableNow=True).option("checkpointLocation", files.join(self.folder, "_checkpoint"))
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with _state_settings(self.spark):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -73,18 +73,27 @@ class StreamJob:
             apply(self.spark.createDataFrame([], rows.schema))
         return result.read()
 
-    def _as_deliveries(self, name: str) -> str:
-        """A file stream watches a folder. A table that is one file is copied there once, in several parts."""
-        copy = self.table(f"delivered_{name}")
-        if not copy.exists():
+    def _as_deliveries(self, name: str, path: str) -> str:
+        """A file stream watches folders, so a table that is one file is copied into one, in several parts.
+
+        If the file has changed it is delivered again, which does no harm to the rows that it had before.
+        """
+        copy, source = self.table(f"delivered_{name}"), {"source": files.fingerprint(self.spark, path)}
+        if copy.note() != source:
             rows = self.static(name)
-            copy.replace(rows, maxRecordsPerFile=math.ceil(rows.count() / BATCHES))
-        return files.join(copy.path, copy.version().snapshot)
+            copy.replace(rows, source, maxRecordsPerFile=math.ceil(rows.count() / BATCHES))
+        return files.join(copy.path, "v*")
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]):
-    """Apply the settings that the session leaves open. A stream copies them when it starts."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply the settings that the session leaves open. A stream copies them when it starts.
+
+    State partitions cannot be merged at run time, so one machine gets no more of them than it has cores.
+    """
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
         unset = [key for key in settings if spark.conf.get(key, None) is None]
         for key in unset:

@@ -130,7 +130,7 @@ def _json_body(dice: random.Random) -> str:
     def product() -> dict:
         fields = {
             "_id": dice.choice([None, 17, "01", *map(str, range(30, 60))]),
-            "product_name": dice.choice(['Bar "XL"', "", None, "Thé\n🍵"]),
+            "product_name": dice.choice(['Bar "XL"', '{"a", "[b]"}', "", None, "Thé\n🍵"]),
             "brands": dice.choice([*BRANDS, "\t Alpha\u00a0, Other", ",Alpha", None]),
             "categories": dice.choice(PRODUCT_CATEGORIES),
             "nutriscore_grade": dice.choice(["a", "unknown", None]),
@@ -141,5 +141,6 @@ def _json_body(dice: random.Random) -> str:
         }
         return {key: value for key, value in fields.items() if dice.random() < 0.95}
 
-    page = {"count": None, "page": 1, "products": [None, 3, [], *[product() for _ in range(dice.choice([0, 2, 90]))]]}
+    products = [product() for _ in range(dice.choice([0, 2, 90]))]
+    page = {"count": None, "page": 1, "products": [None, 3, [], json.dumps(product()), *products]}
     return json.dumps({key: value for key, value in page.items() if dice.random() < 0.9}, indent=dice.choice([None, 1]))

@@ -42,6 +42,7 @@ def test_mart_checks_see_stored_order_and_unknown_exposures(spark, tmp_path):
 
 
 def test_an_empty_mart_folder_fails_all_but_the_optional_checks(spark, tmp_path):
+    Path(tmp_path, "fact_fx").mkdir()
     found = results(acceptance.check_mart_folder(spark, str(tmp_path)))
     assert [passed for _, passed in found.values()] == [False] * 15
 
@@ -52,6 +53,7 @@ def test_required_keys_may_be_nested_and_null(spark):
         {"meta": None, "items": [{"nested": {"id": 1}}, {}, {"id": 1}]},
         {"meta": {"Source": 1}, "items": {"id": 1}},
         [],
+        {"meta": '{"source": 1}', "items": "[{}]"},
     ]
     bodies = frame(spark, "id long, payload string", enumerate(map(json.dumps, documents)))
     assert_rows(
@@ -61,6 +63,7 @@ def test_required_keys_may_be_nested_and_null(spark):
             (1, True, ["items.id", "meta.source"], 3, 2, False),
             (2, True, ["meta.source"], 0, 0, False),
             (3, False, ["items", "meta.source"], 0, 0, False),
+            (4, True, ["meta.source"], 0, 0, False),
         ],
     )
 

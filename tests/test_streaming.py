@@ -62,6 +62,12 @@ def test_a_table_in_one_file_is_streamed_in_several_batches(spark, small_dir, ou
     assert max(len(row.recent_weeks) for row in board.read().collect()) == boards.WEEKS_NEEDED
 
 
+def test_a_table_in_one_file_is_streamed_again_when_it_changes(spark, tmp_path, out_dir):
+    for prices in ([1.0], [1.0, 2.0]):
+        folder = write_tables(tmp_path, commodity_prices=weekly_prices("A", prices))
+        assert jobs.stream_momentum(spark, folder, out_dir).first().price_usd == prices[-1]
+
+
 def test_a_mart_row_waits_for_both_sides_and_goes_when_its_price_is_withdrawn(spark, tmp_path, out_dir):
     def months():
         return jobs.stream_category_pressure(spark, str(tmp_path), out_dir).select("date")
