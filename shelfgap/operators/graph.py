@@ -10,25 +10,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.operators.skew import PIECE_ROWS, salted_join
+from shelfgap.operators.skew import salted_join
 from shelfgap.session import materialize
 
 ENDS = ("a", "b")
+# With no more edges than this, no hub can overload a task, and joins need no salt.
+SMALL_GRAPH = 50_000
 
 
-def connected_components(edges: DataFrame, piece_rows: int = PIECE_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH) -> DataFrame:
     """Label the graph of `edges(a, b)`: one row per `node` linked to another, with its `component`.
 
-    A component is named after an arbitrary member. Joins are salted while a hub could exceed `piece_rows`.
+    A component is named after an arbitrary member.
     """
     edges, steps = _simplified(edges), []
     labels = edges.toDF("node", "component").limit(0)
     while edge_count := edges.count():
-        targets, salt_at = _merge_targets(edges, seed=len(steps)), piece_rows if edge_count > piece_rows else None
-        edges = _simplified(_renamed(edges, ENDS, targets, salt_at))
-        steps.append((targets, salt_at))
-    for targets, salt_at in reversed(steps):
-        labels = _renamed(targets, ["component"], labels, salt_at)
+        targets, salted = _merge_targets(edges, seed=len(steps)), edge_count > small_graph
+        edges = _simplified(_renamed(edges, ENDS, targets, salted))
+        steps.append((targets, salted))
+    for targets, salted in reversed(steps):
+        labels = _renamed(targets, ["component"], labels, salted)
     return labels
 
 
@@ -43,13 +45,13 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     return materialize(offers.groupBy("node").agg(F.min("offer")["name"].alias("component")))
 
 
-def _renamed(rows: DataFrame, columns: Sequence[str], labels: DataFrame, salt_at: int | None) -> DataFrame:
+def _renamed(rows: DataFrame, columns: Sequence[str], labels: DataFrame, salted: bool) -> DataFrame:
     """Replace the nodes in `columns` by their labels, where they have one."""
     joined = rows
     for column in columns:
         names = labels.toDF(column, f"_{column}")
-        if salt_at:
-            joined = salted_join(joined, names, [column], rows.columns, "left", salt_at, measured_on=rows)
+        if salted:
+            joined = salted_join(joined, names, [column], spread_by=rows.columns, how="left", measured_on=rows)
         else:
             joined = joined.join(names, column, "left")
     return joined.withColumns({column: F.coalesce(f"_{column}", column) for column in columns}).select(*rows.columns)

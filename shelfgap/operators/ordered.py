@@ -18,6 +18,8 @@ from shelfgap.session import materialize
 
 # At most 2 ** CUT_BITS - 1 cuts are made, which bounds everything broadcast here.
 CUT_BITS = 14
+# Candidates are narrowed down in this many tasks first, which bounds what the task that picks the cuts receives.
+_SHORTLISTS = 256
 
 _OPENS, _INSIDE, _CLOSES = range(3)
 
@@ -81,6 +83,7 @@ def _cuts(rows: DataFrame, keys: Sequence[str], piece_rows: int) -> DataFrame:
     return (
         rows.select(*keys, "_order")
         .where(one_in(piece_rows, draw))
+        .repartition(F.pmod(draw, _SHORTLISTS))
         .orderBy(draw, *keys, "_order")
         .limit(2**CUT_BITS - 1)
         .groupBy(*keys)

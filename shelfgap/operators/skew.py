@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # About how many rows of one key a task should get.
-PIECE_ROWS = 50_000
+PIECE_ROWS = 5_000
 
 # Only the heaviest keys are salted, which bounds the broadcast. Any other key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
+# More salts than a cluster has tasks would only repeat lookup rows.
+MAX_SALTS = 50_000
 
 
 def one_in(count: int, draw: Column) -> Column:
@@ -41,7 +43,7 @@ def salted_join(
         (rows if measured_on is None else measured_on)
         .where(one_in(piece_rows, F.xxhash64(*keys, *spread_by)))
         .groupBy(*keys)
-        .agg(F.count("*").cast("int").alias("_salts"))
+        .agg(F.least(F.count("*"), F.lit(MAX_SALTS)).cast("int").alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_HOT_KEYS)

@@ -15,6 +15,7 @@ from shelfgap.plans.extracts.prices import label_closes, newest_closes
 from shelfgap.plans.extracts.rates import daily_rates
 from shelfgap.plans.history.merges import PRICE_KEY
 from shelfgap.plans.marts.facts import fact_fx, monthly_rates
+from shelfgap.session import materialize
 from shelfgap.streaming import boards, exposures, monitors, pressure
 from shelfgap.streaming.runner import StreamJob
 
@@ -63,7 +64,8 @@ def stream_momentum(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def stream_category_pressure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the squeeze mart current from the streams of weekly prices and monthly indices."""
     job = StreamJob(spark, "stream_category_pressure", data_dir, out_dir)
-    mart, fx, bridge = job.table("pressure"), fact_fx(job.static("fx_rates")), job.static("category_bridge")
+    mart = job.table("pressure")
+    fx, bridge = materialize(fact_fx(job.static("fx_rates"))), materialize(job.static("category_bridge").distinct())
     winners = pressure.winning_observations(job.stream("commodity_prices"), job.stream("cpi_indices"))
     update = partial(pressure.update_mart, mart, job.table("observations"), fx, bridge)
     return job.run(winners, "update", update, mart)
@@ -74,7 +76,7 @@ def stream_band_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
     job = StreamJob(spark, "stream_band_alerts", data_dir, out_dir)
     alerts = job.table("alerts")
     update = partial(monitors.update_alerts, alerts, job.table("breaches"), job.static("commodity_tickers"))
-    return job.run(job.stream("commodity_prices"), "append", update, alerts)
+    return job.run(job.stream("commodity_prices").select("*", "_metadata.row_index"), "append", update, alerts)
 
 
 def stream_exposure_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -19,11 +19,13 @@ ALERT_KEY = ("commodity", "alert_date")
 def update_alerts(alerts: Table, breaches: Table, tickers: DataFrame, prices: DataFrame) -> None:
     """Record a batch's prices that lie outside their band, and restate the alerts of the days concerned.
 
-    Breaches are stored by row id, so a row that is delivered again is not counted again. Only the batch's
-    calendar days are broadcast; commodities are matched after their breaches have been added up.
+    Breaches are stored by row id, so a row that is delivered again is not counted again. The join is salted by
+    `row_index`, a row's place in its file, which also spreads a flood of copies. Only the batch's calendar days
+    are broadcast; its commodities are matched after the breaches have been added up.
     """
     price = F.col("price_usd")
-    banded = salted_join(prices.where(finite(price).isNotNull()), tickers, ["commodity"], spread_by=["row_id"])
+    priced = prices.where(finite(price).isNotNull())
+    banded = salted_join(priced, tickers, ["commodity"], spread_by=["row_id", "row_index"])
     found = materialize(
         banded.where(band_verdict(price, F.col("band_low"), F.col("band_high")) != "within")
         .select("row_id", "commodity", F.to_date("fetched_at").alias("alert_date"), price, "fetched_at")

@@ -111,6 +111,6 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
     chain, hub, cycle = names[:300], names[300:397], names[397:]
     edges = [*zip(chain, chain[1:]), *[(hub[0], leaf) for leaf in hub], *zip(cycle * 2, cycle[1:] + cycle), ("x", "x")]
     groups = defaultdict(list)
-    for node, component in connected_components(frame(spark, "a string, b string", edges), piece_rows=30).collect():
+    for node, component in connected_components(frame(spark, "a string, b string", edges), small_graph=100).collect():
         groups[component].append(node)
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, [chain, hub, cycle]))
