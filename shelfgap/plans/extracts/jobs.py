@@ -124,14 +124,13 @@ def product_rejects(
 
 def scan_fx_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every line of the successful CSV responses, to trace a rate back to what was sent."""
-    lines = rates.rate_lines(_successful(spark, data_dir, "fx_responses"))
-    return lines.where(F.col("line_index").isNotNull()).withColumn("line_index", F.col("line_index").cast("long"))
+    return _readable(rates.rate_lines(_successful(spark, data_dir, "fx_responses")))
 
 
 def scan_cpi_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every observation of the successful XML responses, including series that are not tracked yet."""
     items = indices.observations(_successful(spark, data_dir, "cpi_responses"))
-    return items.where(F.col("message_state").isNull()).drop("message_state", "series_index", "obs_index")
+    return _readable(items).drop("series_index", "obs_index")
 
 
 def scan_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,14 +140,17 @@ def scan_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_product_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every product of the successful JSON pages, in all countries and before any cleaning."""
-    entries = product_entries(_successful(spark, data_dir, "product_responses"))
-    return entries.where(F.col("page_state").isNull()).drop("page_state")
+    return _readable(product_entries(_successful(spark, data_dir, "product_responses")))
 
 
 def _successful(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return read_feed(spark, data_dir, feed).where(succeeded()).drop("http_status")
 
 
+def _readable(items: DataFrame) -> DataFrame:
+    return items.where(F.col("body_state").isNull()).drop("body_state", "payload")
+
+
 def _account(items: DataFrame, source: str, quarantine: Table) -> DataFrame:
     quarantine.replace(items.where(F.col("outcome") != rejects.ACCEPTED).withColumnRenamed("outcome", "reason"))
     return items.groupBy(source, "outcome").agg(F.count("*").alias("item_count"))

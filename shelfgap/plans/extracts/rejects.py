@@ -40,9 +40,7 @@ def index_items(responses: DataFrame, series: DataFrame, run_date: date) -> Data
         "out_of_range": ~in_history(F.col("date"), run_date),
     }
     items = materialize(observations(_bodies(responses)).distinct())
-    return _with_listed(items, series, "idbank", place).select(
-        *place, _outcome(F.col("message_state"), reasons), "idbank", "period", "value"
-    )
+    return _judged(_with_listed(items, series, "idbank", place), reasons, [*place, "idbank", "period", "value"])
 
 
 def rate_items(responses: DataFrame, run_date: date) -> DataFrame:
@@ -53,8 +51,7 @@ def rate_items(responses: DataFrame, run_date: date) -> DataFrame:
         "bad_value": F.col("fx_eur_usd").isNull(),
         "out_of_range": ~in_lookback(F.col("date"), run_date),
     }
-    outcome = _outcome(F.when(F.col("line_index").isNull(), "no_data"), reasons)
-    items = rate_lines(_bodies(responses)).select("response_id", "line_index", outcome, "period", "value")
+    items = _judged(rate_lines(_bodies(responses)), reasons, ["response_id", "line_index", "period", "value"])
     return materialize(items.distinct())
 
 
@@ -65,8 +62,8 @@ def product_items(responses: DataFrame, country: str) -> DataFrame:
         "no_name": F.col("product_name").isNull(),
         "no_brand": F.col("brands").isNull(),
     }
-    outcome, raw = _outcome(F.col("page_state"), reasons), ["_id", "product_name", "brands", "countries"]
-    items = product_entries(_bodies(responses)).select("response_id", "entry_index", outcome, *raw)
+    shown = ["response_id", "entry_index", "_id", "product_name", "brands", "countries"]
+    items = _judged(product_entries(_bodies(responses)), reasons, shown)
     return materialize(items.distinct())
 
 
@@ -93,7 +90,8 @@ def require_readable(items: DataFrame) -> None:
 
 def _bodies(responses: DataFrame) -> DataFrame:
     """The body of a failed response is not read, so that the response is one item."""
-    return responses.select("response_id", "http_status", F.when(succeeded(), F.col("payload")).alias("payload"))
+    body = F.col("payload")
+    return responses.withColumns({"payload": F.when(succeeded(), body), "error_page": F.when(~succeeded(), body)})
 
 
 def _with_listed(items: DataFrame, code_list: DataFrame, code: str, item_key: list[str]) -> DataFrame:
@@ -101,5 +99,8 @@ def _with_listed(items: DataFrame, code_list: DataFrame, code: str, item_key: li
     return salted_join(items, listed, [code], spread_by=item_key, how="left")
 
 
-def _outcome(body_state: Column, reasons: Mapping[str, Column]) -> Column:
-    return F.coalesce(F.when(~succeeded(), "http_error"), body_state, first_label(reasons, ACCEPTED)).alias("outcome")
+def _judged(items: DataFrame, reasons: Mapping[str, Column], shown: list[str]) -> DataFrame:
+    """An item that stands for a whole response has that response's `payload`."""
+    outcome = F.coalesce(F.when(~succeeded(), "http_error"), "body_state", first_label(reasons, ACCEPTED))
+    body = F.coalesce("error_page", "payload").alias("payload")
+    return items.select(outcome.alias("outcome"), *shown, "http_status", body)

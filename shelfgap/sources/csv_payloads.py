@@ -17,17 +17,19 @@ _LINE = rf"(?=[^\r\n\ufeff]){_FIELD}(?:,{_FIELD})*+"
 
 
 def csv_records(bodies: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """One row per data line of `payload`: the other columns, `line_index`, and the declared fields as text.
+    """One row per data line in `payload`: the other columns, `line_index`, and the declared fields as text.
 
     `fields` maps output columns to exact header names. A field is null if its body or line lacks it. A body
-    without data lines gives one row whose `line_index` is null.
+    without data lines gives one row, which alone keeps the `payload` and has a `body_state`: `no_data`.
     """
-    carried = [name for name in bodies.columns if name != "payload"]
-    header = F.transform(_split(F.regexp_extract("payload", _LINE, 0)), _unquote)
+    carried = [*bodies.columns, "body_state"]
+    header = F.transform(_split(F.get("_lines", 0)), _unquote)
     places = {name: F.array_position("_header", title).cast("int") - 1 for name, title in fields.items()}
-    data = F.slice(F.regexp_extract_all("payload", F.lit(_LINE), 0), 2, F.octet_length("payload"))
+    state = F.when(F.get("_lines", 1).isNull(), "no_data")
+    data = F.slice("_lines", 2, F.array_size("_lines"))
     return (
-        bodies.withColumn("_header", header)
+        bodies.withColumn("_lines", once(F.regexp_extract_all("payload", F.lit(_LINE), 0)))
+        .withColumns({"_header": header, "body_state": state, "payload": F.when(state.isNotNull(), F.col("payload"))})
         .withColumns(places)
         .select(*carried, *fields, F.posexplode_outer(data).alias("line_index", "_line"))
         .withColumn("_values", once(_split(F.col("_line"))))

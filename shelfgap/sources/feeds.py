@@ -83,7 +83,7 @@ def _landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 def _bars(bodies: DataFrame) -> DataFrame:
     schema = schemas.FEEDS["price_bars"]
-    lines = csv_records(bodies, BAR_FIELDS).where(F.col("line_index").isNotNull())
+    lines = csv_records(bodies, BAR_FIELDS).where(F.col("body_state").isNull())
     return lines.select(
         F.xxhash64("response_id", "line_index").alias("row_id"),
         F.regexp_replace("file_name", r"\.csv\z", "").alias("ticker"),

@@ -13,21 +13,21 @@ _PRODUCT = """
 
 
 def product_entries(bodies: DataFrame) -> DataFrame:
-    """One row per product object: the other columns, `page_state`, `entry_index` and the product's fields.
+    """One row per product object in `payload`: the other columns, `entry_index` and the product's fields.
 
-    `page_state` is null for products. A page without any gives one row, `malformed` or `no_data`. Products are
-    parsed one by one, so a field of the wrong type costs that field and not the page. `has_origins` tells an
-    absent `origins` key from a null one.
+    Products are parsed one by one, so a field of the wrong type costs that field and not the page. `has_origins`
+    tells an absent `origins` key from a null one. A page without products gives one row, which alone keeps the
+    `payload` and has a `body_state`: `malformed` or `no_data`.
     """
-    carried = [*[name for name in bodies.columns if name != "payload"], "page_state"]
-    has_products = F.exists("_page.products", json_text.is_object).eqNullSafe(True)
-    has_origins = F.col("fields.origins").isNotNull() | F.array_contains(F.json_object_keys("text"), "origins")
-    products = F.when(F.col("page_state").isNull(), F.col("_page.products"))
+    carried, products = [*bodies.columns, "body_state"], F.col("_page.products")
+    has_products = F.exists(products, json_text.is_object).eqNullSafe(True)
+    state = F.when(F.col("_page").isNull(), "malformed").when(~has_products, "no_data")
+    has_origins = F.col("_fields.origins").isNotNull() | F.array_contains(F.json_object_keys("_text"), "origins")
     return (
         bodies.withColumn("_page", once(json_text.document(F.col("payload"), "products: array<string>")))
-        .withColumn("page_state", F.when(F.col("_page").isNull(), "malformed").when(~has_products, "no_data"))
-        .select(*carried, F.posexplode_outer(products).alias("entry_index", "text"))
-        .where(F.col("entry_index").isNull() | json_text.is_object(F.col("text")))
-        .withColumn("fields", once(F.from_json("text", _PRODUCT)))
-        .select(*carried, F.col("entry_index").cast("long"), "fields.*", has_origins.alias("has_origins"))
+        .withColumns({"body_state": state, "payload": F.when(state.isNotNull(), F.col("payload"))})
+        .select(*carried, F.posexplode_outer(F.when(has_products, products)).alias("entry_index", "_text"))
+        .where(F.col("entry_index").isNull() | json_text.is_object(F.col("_text")))
+        .withColumn("_fields", once(F.from_json("_text", _PRODUCT)))
+        .select(*carried, F.col("entry_index").cast("long"), "_fields.*", has_origins.alias("has_origins"))
     )

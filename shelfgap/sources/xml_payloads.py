@@ -12,43 +12,30 @@ _OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     "columnNameOfCorruptRecord": "_unreadable",
 }
-SERIES = "array<struct<idbank: string, observations: array<struct<period: string, value: string>>>>"
 
 # What XML allows around the root element: white space, comments and processing instructions.
 _FILLER = r"\s++|<!--.*?-->|<\?.*?\?>"
 
 
-def xml_messages(bodies: DataFrame) -> DataFrame:
-    """Replace `payload` by `series`: those with observations, or null if the XML is not well formed.
+def xml_observations(bodies: DataFrame) -> DataFrame:
+    """One row per observation in `payload`: the other columns, its place, and `idbank`, `period` and `value` as text.
 
-    Elements match by local name, in any namespace. Codes, periods and values stay text.
+    Elements match by local name, in any namespace. A body without observations gives one row, which alone keeps
+    the `payload` and has a `body_state`: `malformed` or `no_data`.
     """
-    message = F.col("_message")
+    carried, message = [*bodies.columns, "body_state"], F.col("_message")
     groups = F.coalesce(message["DataSet"]["Series"], F.array(message["Series"]))
     series = F.filter(F.flatten(F.array_compact(groups)), lambda one: F.size(one["Obs"]) > 0)
     well_formed = message.isNotNull() & message["_unreadable"].isNull() & _ends_at_root(F.col("payload"))
+    state = F.when(F.col("_series").isNull(), "malformed").when(F.size("_series") == 0, "no_data")
+    fields = {"idbank": "_IDBANK", "period": "_obs._TIME_PERIOD", "value": "_obs._OBS_VALUE"}
     return (
         bodies.withColumn("_message", once(F.from_xml("payload", _MESSAGE, _OPTIONS)))
-        .withColumn("series", once(F.when(well_formed, series.cast(SERIES))))
-        .drop("payload", "_message")
-    )
-
-
-def xml_observations(bodies: DataFrame) -> DataFrame:
-    """One row per observation: the other columns, `idbank`, `period`, `value` and `message_state`.
-
-    `message_state` is null for observations. A body without any gives one row, `malformed` or `no_data`.
-    `series_index` and `obs_index` tell the rows of one body apart.
-    """
-    carried = [*[name for name in bodies.columns if name != "payload"], "message_state"]
-    state = F.when(F.col("series").isNull(), "malformed").when(F.size("series") == 0, "no_data")
-    observations = F.posexplode_outer("one.observations").alias("obs_index", "obs")
-    return (
-        xml_messages(bodies)
-        .withColumn("message_state", state)
-        .select(*carried, F.posexplode_outer("series").alias("series_index", "one"))
-        .select(*carried, "series_index", "one.idbank", observations)
-        .select(*carried, "series_index", "obs_index", "idbank", "obs.period", "obs.value")
+        .withColumn("_series", once(F.when(well_formed, series)))
+        .withColumns({"body_state": state, "payload": F.when(state.isNotNull(), F.col("payload"))})
+        .select(*carried, F.posexplode_outer("_series").alias("series_index", "_one"))
+        .select(*carried, "series_index", "_one._IDBANK", F.posexplode_outer("_one.Obs").alias("obs_index", "_obs"))
+        .select(*carried, "series_index", "obs_index", *[F.col(path).alias(name) for name, path in fields.items()])
     )
 
 

@@ -51,7 +51,7 @@ def test_csv_fields_are_found_by_name_in_each_body(spark):
     ]
     records = csv_records(frame(spark, BODIES, enumerate(bodies)), {"a": "A", "b": "B"})
     assert_rows(
-        records.drop("line_index"),
+        records.select("id", "a", "b"),
         [
             (0, "1", "2"),
             (1, "1", 'two\nlines, "quoted"'),
@@ -88,7 +88,7 @@ def test_xml_counts_only_if_all_of_it_is_well_formed(spark):
     cases = [(state, body) for state, bodies in states.items() for body in bodies]
     found = xml_observations(frame(spark, BODIES, enumerate(body for _, body in cases)))
     expected = [(number, state, None if state else MEAT) for number, (state, _) in enumerate(cases)]
-    assert_rows(found.select("id", "message_state", "idbank"), expected)
+    assert_rows(found.select("id", "body_state", "idbank"), expected)
 
 
 @pytest.mark.parametrize("broken", [message(("2024-Q1", "1")), message(("2024-02", "1,5")), message()[:-3]])
@@ -107,10 +107,14 @@ def test_strict_mode_accepts_data_that_is_merely_unwanted(spark, tmp_path):
 
 def test_rejects_are_quarantined_with_their_raw_values(spark, tmp_path, out_dir):
     bodies = responses(message(("2024-01", "100"), ("2024-02", "1,5")), "oops")
-    jobs.cpi_rejects(spark, write_tables(tmp_path, cpi_responses=bodies * 2), out_dir)
+    jobs.cpi_rejects(spark, write_tables(tmp_path, cpi_responses=[*bodies * 2, (2, FETCHED, 503, "Busy")]), out_dir)
     assert_rows(
-        read_table(spark, out_dir, "cpi_quarantine").select("response_id", "reason", "idbank", "period", "value"),
-        [(0, "bad_value", MEAT, "2024-02", "1,5"), (1, "malformed", None, None, None)],
+        read_table(spark, out_dir, "cpi_quarantine").select("response_id", "reason", "period", "value", "payload"),
+        [
+            (0, "bad_value", "2024-02", "1,5", None),
+            (1, "malformed", None, None, "oops"),
+            (2, "http_error", None, None, "Busy"),
+        ],
     )
 
 
