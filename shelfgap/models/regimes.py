@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap import defaults
-from shelfgap.functions.numbers import pct_change
+from shelfgap.functions.numbers import finite, pct_change
 from shelfgap.functions.rules import first_label
 from shelfgap.functions.vectors import dot, total
 from shelfgap.models.solvers import regime_starts
 from shelfgap.operators.series import by_date
 from shelfgap.plans.marts.facts import WEEKS_PER_YEAR
-from shelfgap.plans.quality.audits import DAYS_PER_WEEK, with_spike_reason
+from shelfgap.plans.quality.audits import DAYS_PER_WEEK, YEAR_IN_DAYS, with_spike_reason
 
 MIN_REGIME_WEEKS = 8
 # Schwarz's criterion for a regime's start, mean and variance. It splits about 1 in 100 random walks.
@@ -25,6 +25,7 @@ SERIES_AT_ONCE = 64
 
 # A trend is named when the regime's total move exceeds this many standard errors.
 TREND_ERRORS = 2.0
+# A shock is a rising regime whose yearly pace, in percent, is above this.
 SHOCK_PCT = defaults.RISK_THRESHOLDS["Critical"]
 
 
@@ -67,7 +68,8 @@ def _described(runs: DataFrame) -> DataFrame:
     squares = F.greatest(dot(moves, moves) - F.try_divide(drift * drift, count), F.lit(0.0))
     noise = TREND_ERRORS * spread * F.sqrt(count)
     trend = first_label({"rising": drift > noise, "falling": drift < -noise}, "flat")
-    change = pct_change(last["price_usd"], first["price_usd"])
+    years = F.datediff(last["date"], first["date"]) / YEAR_IN_DAYS
+    pace = finite(F.expm1(F.try_divide(F.log(last["price_usd"]) - F.log(first["price_usd"]), years)) * 100)
     return (
         runs.withColumn("drift", total(moves))
         .withColumn("spread", F.when(count > 1, F.sqrt(squares / (count - 1))))
@@ -79,10 +81,11 @@ def _described(runs: DataFrame) -> DataFrame:
             count.cast("long").alias("week_count"),
             first["price_usd"].alias("start_price_usd"),
             last["price_usd"].alias("end_price_usd"),
-            change.alias("change_pct"),
+            pct_change(last["price_usd"], first["price_usd"]).alias("change_pct"),
+            pace.alias("yearly_trend_pct"),
             (spread * math.sqrt(WEEKS_PER_YEAR) * 100).alias("volatility_pct"),
             trend.alias("trend"),
-            ((trend == "rising") & (change > SHOCK_PCT)).alias("is_shock"),
+            ((trend == "rising") & (pace > SHOCK_PCT)).eqNullSafe(True).alias("is_shock"),
             (F.col("run") + 1 == F.col("run_count")).alias("ongoing"),
         )
     )

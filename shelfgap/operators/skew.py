@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 # About how many rows of one key a task should get.
 PIECE_ROWS = 5_000
 
-# Only the heaviest keys are salted, which bounds the broadcast. Any other key holds under 1/10,000 of the rows.
+# Only the heaviest keys are salted, which bounds the broadcast. No other key holds much over 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
 # More salts than a cluster has tasks would only repeat lookup rows.
 MAX_SALTS = 50_000

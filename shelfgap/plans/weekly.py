@@ -23,6 +23,7 @@ from shelfgap.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 PROGRESS_FOLDER = "_progress"
+REQUEST_FILE = "request.json"
 
 
 def weekly_refresh(
@@ -31,15 +32,18 @@ def weekly_refresh(
     out_dir: str | None = None,
     run_date: date = RUN_DATE,
     country: str = COUNTRY,
+    force: bool = False,
 ) -> DataFrame:
     """Extract the feeds, rebuild the marts, check them, publish the report, and return the pressure mart.
 
     Everything is written to `out_dir`. A failed check is logged and recorded in `check_results`, but stops
-    nothing. Started again with the same arguments and input, the job skips the stages that it has finished.
+    nothing. Started again with the same arguments and input, the job skips the stages that it has finished,
+    unless `force` is set.
     """
     out_dir = output_folder(spark, out_dir)
-    run = json.dumps({"run_date": str(run_date), "country": country, "input": _input_state(spark, data_dir)})
-    run_stages = partial(_run_stages, spark, files.join(out_dir, PROGRESS_FOLDER), run)
+    progress_dir = files.join(out_dir, PROGRESS_FOLDER)
+    request = {"run_date": str(run_date), "country": country, "input": _input_state(spark, data_dir)}
+    run_stages = partial(_run_stages, spark, _run_folder(spark, progress_dir, json.dumps(request), force))
 
     extracts = {
         "fx_rates": partial(ingest_fx, spark, data_dir, out_dir, run_date),
@@ -69,18 +73,27 @@ def _input_state(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return {path: files.fingerprint(spark, path) for path in paths if files.exists(spark, path)}
 
 
-def _run_stages(spark: SparkSession, progress_dir: str, run: str, stages: Mapping[str, Callable]) -> None:
-    """Run independent stages at once. A file per stage names the run whose output it last left complete."""
+def _run_folder(spark: SparkSession, progress_dir: str, request: str, force: bool) -> str:
+    """Where this run notes its finished stages: with those of the latest run if that had the same request."""
+    if not force and files.exists(spark, files.join(progress_dir, files.LATEST)):
+        latest = files.latest_edition(spark, progress_dir)
+        if files.read_text(spark, files.join(latest, REQUEST_FILE)) == request:
+            return latest
+    with files.new_edition(spark, progress_dir) as folder:
+        files.write_text(spark, files.join(folder, REQUEST_FILE), request)
+    return folder
+
+
+def _run_stages(spark: SparkSession, run_folder: str, stages: Mapping[str, Callable]) -> None:
+    """Run independent stages at once, leaving out those that are done."""
 
     def run_stage(name: str) -> None:
-        marker = files.join(progress_dir, name)
+        marker = files.join(run_folder, f"{name}.done")
         if files.exists(spark, marker):
-            if files.read_text(spark, marker) == run:
-                log.info("Stage %s is already done.", name)
-                return
-            files.write_text(spark, marker, "", replace=True)
+            log.info("Stage %s is already done.", name)
+            return
         stages[name]()
-        files.write_text(spark, marker, run, replace=True)
+        files.write_text(spark, marker, "")
         log.info("Stage %s is done.", name)
 
     run_concurrently(spark, run_stage, stages)

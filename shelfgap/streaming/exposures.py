@@ -17,15 +17,15 @@ GROUP = ("brand", "exposure")
 def update_counts(counts: Table, members: Table, products: DataFrame) -> None:
     """Apply a batch of catalogue rows to `members`, each product's current group, and to the groups' `counts`.
 
-    Adding to a count twice would be wrong, so the counts are committed first and note the version of
-    `members` that they anticipate. A batch that is redone after a stop between the two commits sees that
-    note and leaves the counts alone; one that is redone after both finds nothing newer in it.
+    Adding to a count twice would be wrong, so both tables note how many updates they have had, and the counts
+    are committed first. A batch that is redone after a stop between the two commits sees that the counts are
+    ahead and leaves them alone; one that is redone after both finds nothing newer in it.
     """
     moves = materialize(_moves(members, products))
-    anticipated = {"members_version": members.next_number()}
-    if counts.note() != anticipated:
-        counts.upsert(_new_counts(counts, moves), GROUP, delete_flag="emptied", note=anticipated)
-    members.upsert(moves.drop("previous"), ["product_id"])
+    progress = {"updates": members.note().get("updates", 0) + 1}
+    if counts.note() != progress:
+        counts.upsert(_new_counts(counts, moves), GROUP, delete_flag="emptied", note=progress)
+    members.upsert(moves.drop("previous"), ["product_id"], note=progress)
 
 
 def _moves(members: Table, products: DataFrame) -> DataFrame:

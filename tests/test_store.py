@@ -88,6 +88,21 @@ def test_a_file_is_replaced_only_on_request_and_a_folder_never(spark, tmp_path):
     assert [file.name for file in tmp_path.iterdir()] == ["note.txt"]
 
 
+def test_a_file_is_replaced_where_a_plain_rename_refuses_to(spark, tmp_path, monkeypatch):
+    class RefusingRenames:
+        def __init__(self, system):
+            self.system = system.getRawFileSystem()
+
+        def __getattr__(self, name):
+            return (lambda *paths: False) if name == "rename" else getattr(self.system, name)
+
+    path = tmp_path / "note.txt"
+    path.write_text("old")
+    monkeypatch.setattr(files, "_without_checksums", RefusingRenames)
+    files.write_text(spark, str(path), "new", replace=True)
+    assert path.read_text() == "new"
+
+
 def test_a_failed_edition_does_not_become_the_latest(spark, out_dir):
     with files.new_edition(spark, out_dir) as first:
         pass

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfgap.sources import store
 from shelfgap.sources.schemas import CODE_LISTS
 from shelfgap.sources.store import Table
 from shelfgap.streaming import boards, jobs
@@ -92,3 +93,16 @@ def test_an_emptied_group_disappears_and_an_older_row_changes_nothing(spark, tmp
             arrow("food_products", [(row_id, "1", "Bar", "A", category, None, None, FETCHED)]),
         )
         assert_rows(jobs.stream_exposure_counts(spark, str(tmp_path), out_dir), [("A", expected, 1)])
+
+
+def test_a_stop_right_after_a_compaction_counts_nothing_twice(
+    spark, tmp_path, out_dir, stop_before_commit, monkeypatch
+):
+    monkeypatch.setattr(store, "MAX_CHANGE_SETS", 1)
+    for number in range(3):
+        product = (number, str(number), "Bar", "A", "Cacao", None, None, FETCHED)
+        deliver(tmp_path, "food_products", arrow("food_products", [product]))
+    stop_before_commit("members", 4)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        jobs.stream_exposure_counts(spark, str(tmp_path), out_dir)
+    assert_rows(jobs.stream_exposure_counts(spark, str(tmp_path), out_dir), [("A", "Cocoa", 3)])

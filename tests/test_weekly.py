@@ -37,6 +37,9 @@ def test_a_restart_skips_finished_stages_and_completes_the_rest(spark, small_dir
     assert Path(out_dir, "report.json").read_text("utf-8") == report
     assert risk_table(spark, out_dir).count() == 5
 
+    assert_as_stated(weekly_refresh(spark, small_dir, out_dir, force=True), small_dir, "weekly_refresh")
+    assert set(versions(spark, out_dir).values()) == {2}
+
 
 def test_new_input_is_processed_and_outages_do_not_stop_the_run(spark, small_dir, tmp_path, out_dir):
     for name in {*schemas.FEEDS, *schemas.CODE_LISTS} - {"product_responses"}:
