@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.plans.analytics import catalogue, network, pass_through, prices, sketches, squeeze
+from shelfgap.plans.marts.pressure import cost_months
 from shelfgap.plans.marts.star import load
 
 
@@ -52,6 +53,11 @@ def squeeze_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return squeeze.squeeze_breadth(load(spark, data_dir, "mart_category_pressure"))
 
 
+def monthly_last(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resample every commodity, bridged or not, to the monthly price and yearly change that scores are made from."""
+    return cost_months(load(spark, data_dir, "fact_commodities"))
+
+
 def prices_in_eur(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert every weekly price to euros at the last known daily rate."""
     return prices.prices_in_eur(load(spark, data_dir, "fact_commodities"), load(spark, data_dir, "fx_rates"))

@@ -33,19 +33,23 @@ def shelf_months(inflation: DataFrame, bridge: DataFrame) -> DataFrame:
     return bridged(shelf, bridge, "inflation_category")
 
 
-def score_months(shelf: DataFrame, commodities: DataFrame, fx: DataFrame) -> DataFrame:
-    """Add the commodity's price, the exchange rate and the squeeze score to `shelf_months`.
-
-    A commodity's month is its last week there, and is left out if that week has no price. A month without
-    an exchange rate stays. Costs are joined by month, which spreads a commodity that feeds many categories.
-    Only the rates are broadcast: there is one per calendar month.
-    """
-    costs = month_end_rows(commodities, ["commodity"]).select(
+def cost_months(commodities: DataFrame) -> DataFrame:
+    """Each month of a commodity, as the price and yearly change of its last week there, even if they are null."""
+    return month_end_rows(commodities, ["commodity"]).select(
         "date",
         "commodity",
         F.col("price_usd").alias("commodity_price_usd"),
         F.col("yoy_change_pct").alias("commodity_yoy_pct"),
     )
+
+
+def score_months(shelf: DataFrame, commodities: DataFrame, fx: DataFrame) -> DataFrame:
+    """Add the commodity's price, the exchange rate and the squeeze score to `shelf_months`.
+
+    A month without a price is left out, and one without an exchange rate stays. Costs are joined by month, which
+    spreads a commodity that feeds many categories. Only the rates are broadcast: there is one per calendar month.
+    """
+    costs = cost_months(commodities)
     rates = fx.select("date", "fx_eur_usd", F.col("yoy_change_pct").alias("fx_yoy_pct"))
     score = squeeze_score(F.col("commodity_yoy_pct"), F.col("yoy_inflation_pct"))
     return (

@@ -91,6 +91,11 @@ def check_json_contract(
     return check_documents(pages, required).distinct().withColumnRenamed("item_count", "product_count")
 
 
+def classify_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how the keyword rules classify each category text of the catalogue, and where they may be wrong."""
+    return values.exposure_decisions(load(spark, data_dir, "dim_product"))
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the missing weeks and months, which shift the base of later yearly changes."""
     kinds = {

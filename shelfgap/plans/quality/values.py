@@ -1,10 +1,11 @@
-"""Column profiles, and checks of values against the code lists."""
+"""Column profiles, and checks of values against the code lists and the exposure rules."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap import defaults
 from shelfgap.functions.numbers import finite
-from shelfgap.functions.rules import band_verdict
+from shelfgap.functions.rules import band_verdict, exposure, first_label
 from shelfgap.operators.latest import last_known
 
 
@@ -61,3 +62,26 @@ def latest_in_band(prices: DataFrame, tickers: DataFrame) -> DataFrame:
         .join(tickers, "commodity")
         .select(*priced.columns, verdict.alias("verdict"), (verdict == "within").alias("passed"))
     )
+
+
+def exposure_decisions(products: DataFrame) -> DataFrame:
+    """Per category text: its rows, its exposure, the keyword that decided it, and two signs of a wrong decision.
+
+    `inside_word` means that the keyword never starts a word there, like `pain` in `Spain`. `overruled` lists the
+    exposures whose rules match too but come later.
+    """
+    rules, text, decided = defaults.EXPOSURE_KEYWORDS, F.lower("value"), exposure(F.col("value"))
+    keyword = first_label({word: text.contains(word) for words in rules.values() for word in words})
+    matching = F.array(*[exposure(F.col("value"), {name: words}) for name, words in rules.items()])
+    return (
+        value_counts(products, "category")
+        .withColumn("keyword", keyword)
+        .select(
+            F.col("value").alias("category"),
+            "row_count",
+            decided.alias("exposure"),
+            "keyword",
+            (~F.regexp_like(text, F.concat(F.lit(r"(?<!\p{L})"), "keyword"))).alias("inside_word"),
+            F.array_except(matching, F.array(decided, F.lit(defaults.NO_EXPOSURE))).alias("overruled"),
+        )
+    )

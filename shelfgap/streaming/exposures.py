@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.rules import exposure
 from shelfgap.operators.latest import newest
-from shelfgap.operators.merge import compare
+from shelfgap.operators.merge import compare, touched_by
 from shelfgap.plans.marts.dimensions import identified
 from shelfgap.session import materialize
 from shelfgap.sources.schemas import ARRIVAL
 from shelfgap.sources.store import Table
 
+PRODUCT = ("product_id",)
 GROUP = ("brand", "exposure")
 
 
@@ -25,23 +26,26 @@ def update_counts(counts: Table, members: Table, products: DataFrame) -> None:
     progress = {"updates": members.note().get("updates", 0) + 1}
     if counts.note() != progress:
         counts.upsert(_new_counts(counts, moves), GROUP, delete_flag="emptied", note=progress)
-    members.upsert(moves.drop("previous"), ["product_id"], note=progress)
+    members.upsert(moves.drop("previous"), PRODUCT, note=progress)
 
 
 def _moves(members: Table, products: DataFrame) -> DataFrame:
-    """The batch's rows that are newer than what is stored, with the `previous` stored values."""
-    rows = identified(products).select("product_id", "brand", exposure(F.col("category")).alias("exposure"), *ARRIVAL)
-    incoming = newest(rows, ["product_id"], ARRIVAL)
-    stored = members.read() if members.exists() else rows.limit(0)
+    """The batch's rows that are newer than what is stored, with the `previous` stored values.
+
+    The members are narrowed to the batch's products first, so a small batch does not shuffle all of them.
+    """
+    tagged = identified(products).withColumn("exposure", exposure(F.col("category")))
+    incoming = newest(tagged, PRODUCT, ARRIVAL, [*GROUP, *ARRIVAL])
+    stored = touched_by(members.read(), products, PRODUCT) if members.exists() else incoming.limit(0)
     is_newer = F.struct(*ARRIVAL) > F.struct(*[f"previous.{name}" for name in ARRIVAL])
-    return compare(stored, incoming, ["product_id"]).where(F.col("previous").isNull() | is_newer).drop("outcome")
+    return compare(stored, incoming, PRODUCT).where(F.col("previous").isNull() | is_newer).drop("outcome")
 
 
 def _new_counts(counts: Table, moves: DataFrame) -> DataFrame:
-    joined = moves.select(*GROUP, F.lit(1).alias("change"))
-    left = moves.where(F.col("previous").isNotNull()).select("previous.*").select(*GROUP, F.lit(-1).alias("change"))
-    totals = joined.unionByName(left).groupBy(*GROUP).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
-    count = F.col("change")
+    """The groups that products joined or left, with their new count."""
+    before = moves.where(F.col("previous").isNotNull()).select("previous.*")
+    terms = moves.select(*GROUP, F.lit(1).alias("product_count")).union(before.select(*GROUP, F.lit(-1)))
     if counts.exists():
-        totals, count = totals.join(counts.read(), list(GROUP), "left"), count + F.coalesce("product_count", F.lit(0))
-    return totals.select(*GROUP, count.alias("product_count"), (count == 0).alias("emptied"))
+        terms = terms.unionByName(touched_by(counts.read(), terms, GROUP))
+    total = F.sum("product_count")
+    return terms.groupBy(*GROUP).agg(total.alias("product_count"), (total == 0).alias("emptied"))
