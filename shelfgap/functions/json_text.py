@@ -5,27 +5,33 @@ from pyspark.sql import functions as F
 
 MEMBERS = "map<string,string>"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 _END = "_shelfgap_end_of_document"
 
 
 def document(text: Column, fields: str | None = None) -> Column:
-    """A struct of the declared `fields`, or else a map of all members; null unless it is one valid object.
+    """A struct of the declared `fields`, or else a map of all members; null unless it is one valid object that fits.
 
-    Spark stops reading after the first value. So the document is read as the first element of an array
-    whose second is a marker, which the parser finds there only if nothing else follows the document.
-
-    Nested values come out as text. So that a string cannot pass for one, a string that opens with a bracket
-    gets a leading space. With `fields` that is done only to elements of arrays, and members keep their values.
+    Spark stops reading after the first value. So the document is read as the first element of an array whose
+    second is a marker, which the parser finds there only if nothing else follows the document.
     """
     element = f"struct<{fields}, {_END}: string>" if fields else MEMBERS
-    opening_quote = r'[\[,]\s*+"' if fields else '"'
-    padded = F.regexp_replace(text, opening_quote + r"(?=[{\[])", "$0 ")
-    distinct = F.when(text.contains('"{') | text.contains('"['), padded).otherwise(text)
-    wrapped = F.concat(F.lit("["), distinct, F.lit(f',{{"{_END}":""}}]'))
-    parsed = F.from_json(wrapped, f"array<{element}>", _STRICT)
-    whole = F.filter(F.array(parsed), lambda values: F.get(values, 1)[_END].isNotNull())
-    return F.get(F.get(whole, 0), 0)
+    body = _with_marked_strings(text, only_in_arrays=bool(fields))
+    wrapped = F.concat(F.lit('{"values":['), body, F.lit(f',{{"{_END}":""}}]}}'))
+    parsed = F.from_json(wrapped, f"values array<{element}>, unreadable string", _STRICT)
+
+    def if_whole(result: Column) -> Column:
+        first, second = F.get(result["values"], 0), F.get(result["values"], 1)
+        return F.when(result["unreadable"].isNull() & second[_END].isNotNull(), first)
+
+    return F.transform(F.array(parsed), if_whole)[0]
+
+
+def _with_marked_strings(text: Column, only_in_arrays: bool) -> Column:
+    """Nested values are read as text. A string that opens with a bracket gets a space, so as not to pass for one."""
+    opening_quote = r'[\[,]\s*+"' if only_in_arrays else '"'
+    marked = F.regexp_replace(text, opening_quote + r"(?=[{\[])", "$0 ")
+    return F.when(text.contains('"{') | text.contains('"['), marked).otherwise(text)
 
 
 def members(text: Column) -> Column:

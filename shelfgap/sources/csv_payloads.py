@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.evaluation import once
 
-# Quotes are special only at the start of a field, where they may enclose commas, quotes and line breaks.
+# Quotes are special only at the start of a field, where they may enclose commas, quotes and line breaks. One that
+# is not properly closed is plain text, so it neither swallows later lines nor lets a cut-off number through.
 _FIELD = r'(?:"(?:[^"]++|"")*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
 _LINE = rf"(?=[^\r\n\ufeff]){_FIELD}(?:,{_FIELD})*+"
 
