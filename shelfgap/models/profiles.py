@@ -1,6 +1,6 @@
 """How each commodity moved over one year, in a form that ignores its price level and unit."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,20 +20,20 @@ def movement_profiles(commodities: DataFrame, last_week: date) -> DataFrame:
     The dot product of two profiles is their correlation. Commodities with too few changes, or with no
     movement, are left out.
     """
-    days_back, change = F.datediff(F.lit(last_week), "date"), finite(F.col("wow_change_pct"))
-    offsets = [7 * weeks for weeks in reversed(range(PROFILE_WEEKS))]
+    days = [last_week - timedelta(weeks=back) for back in reversed(range(PROFILE_WEEKS))]
+    change = finite(F.col("wow_change_pct"))
     changes = F.col("changes")
     return (
-        commodities.where(days_back.isin(offsets) & change.isNotNull())
+        commodities.where(F.col("date").isin(days) & change.isNotNull())
         .groupBy("commodity")
         .agg(
             F.count("*").alias("change_count"),
             (F.sum(change) / PROFILE_WEEKS).alias("mean"),
-            F.collect_list(F.struct(days_back, change)).alias("weeks"),
+            F.collect_list(F.struct("date", change)).alias("weeks"),
         )
         .where(F.col("change_count") >= MIN_CHANGES)
         .withColumn("weeks", once(F.map_from_entries("weeks")))
-        .withColumn("changes", once(F.transform(F.lit(offsets), lambda at: null_to_zero(F.col("weeks")[at]))))
+        .withColumn("changes", once(F.transform(F.lit(days), lambda day: null_to_zero(F.col("weeks")[day]))))
         .where(F.array_min(changes) < F.array_max(changes))
         .withColumn("changes", F.transform(changes, lambda value: value - F.col("mean")))
         .withColumn("length", once(finite(F.sqrt(dot(changes, changes)))))

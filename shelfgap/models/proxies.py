@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.vectors import dot
 from shelfgap.models.profiles import PROFILE_WEEKS
 from shelfgap.models.solvers import best_partners
-from shelfgap.operators.latest import newest
+from shelfgap.operators.latest import top_row
 from shelfgap.operators.skew import salted_join
 from shelfgap.session import materialize
 
@@ -44,7 +44,7 @@ def closest_proxies(profiles: DataFrame, tile_rows: int = TILE_ROWS) -> DataFram
     marked = signed.join(settled, "commodity", "left")
     marked = materialize(marked.select(*signed.columns, F.col("proxy").isNull().alias("seeking")))
     found = _search_buckets(marked, _cheapest_bits(marked), tile_rows)
-    best = newest(settled.unionByName(found), ["commodity"], ["correlation", "proxy"])
+    best = top_row(settled.unionByName(found), ["commodity"], ["correlation", "proxy"])
     return best.withColumn("correlation", F.least("correlation", F.lit(1.0)))
 
 
@@ -86,7 +86,7 @@ def _near_copies(signed: DataFrame) -> DataFrame:
         .where(F.col("correlation") >= SETTLED_CORRELATION)
         .select(F.inline(both_ways), "correlation")
     )
-    return newest(matches, ["commodity"], ["correlation", "proxy"])
+    return top_row(matches, ["commodity"], ["correlation", "proxy"])
 
 
 def _bucket_sizes(rows: DataFrame, *keys: str | Column) -> DataFrame:

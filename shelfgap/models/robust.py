@@ -10,9 +10,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.models.solvers import TOLERANCE, huber_candidates, huber_line, huber_sums
+from shelfgap.models.solvers import HUBER_SUM_COUNT, TOLERANCE, huber_candidates, huber_line, huber_sums
 from shelfgap.models.training import without_noise
-from shelfgap.operators.latest import newest
+from shelfgap.operators.latest import top_row
 from shelfgap.operators.merge import stack
 from shelfgap.operators.skew import salted_join
 from shelfgap.plans.marts.pressure import with_finite_changes
@@ -20,7 +20,7 @@ from shelfgap.session import materialize
 
 MIN_POINTS = 12
 BLOCK_POINTS = 50_000
-SUM_COUNT = 9
+MAX_BROADCAST_COMMODITIES = 10_000
 
 
 def robust_pass_through(pressure: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
@@ -69,34 +69,49 @@ def _blocks(pressure: DataFrame, block_points: int) -> tuple[DataFrame, DataFram
 
 
 def _fit_across_blocks(blocks: DataFrame) -> list[DataFrame]:
-    """The `line` and `loss` of commodities with several blocks, in the order in which they converge."""
+    """The `line` and `loss` of commodities with several blocks, in the order in which they converge.
 
-    @F.pandas_udf("array<array<double>>")
-    def evaluate(xs: pd.Series, ys: pd.Series, lines: pd.Series) -> pd.Series:
-        return pd.Series([huber_sums(x, y, np.stack(tried)).tolist() for x, y, tried in zip(xs, ys, lines)])
+    In each step a commodity tries several `lines`, keeps the best, and stops when that no longer lowers its loss.
+    """
 
     @F.pandas_udf("array<array<double>>")
     def propose(lines: pd.Series, sums: pd.Series) -> pd.Series:
         return pd.Series([huber_candidates(line, total).tolist() for line, total in zip(lines, sums)])
 
     start = F.array(*[F.avg(F.col("fit.line")[at]) for at in range(2)])
-    state = blocks.groupBy("commodity", "blocks").agg(F.array(start).alias("lines"), F.lit(np.inf).alias("loss"))
-    totals = F.array(*[F.sum(F.col("tried.sums")[at]) for at in range(SUM_COUNT)])
-    tried = F.posexplode(F.arrays_zip("lines", "sums")).alias("candidate", "tried")
+    trials = blocks.groupBy("commodity", "blocks").agg(F.array(start).alias("lines"), F.lit(np.inf).alias("loss"))
+    improving = F.col("loss") < F.col("loss_before") * (1 - TOLERANCE)
     finished = []
-    while not state.isEmpty():
-        candidates = (
-            state.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .join(blocks.select("commodity", "block", "xs", "ys"), ["commodity", "block"])
-            .withColumn("sums", evaluate("xs", "ys", "lines"))
-            .select("commodity", "blocks", F.col("loss").alias("loss_before"), tried)
-            .groupBy("commodity", "blocks", "loss_before", "candidate")
-            .agg(totals.alias("sums"), F.first("tried.lines").alias("line"))
-            .withColumn("loss", F.col("sums")[0])
-        )
-        best = newest(candidates, ["commodity"], [-F.nanvl("loss", F.lit(np.inf)), -F.col("candidate")])
+    while count := trials.count():
+        best = _best_lines(_with_points(trials, count, blocks.drop("fit")))
         best = materialize(best.withColumn("lines", propose("line", "sums")))
-        improving = F.col("loss") < F.col("loss_before") * (1 - TOLERANCE)
         finished.append(best.where(~improving).select("commodity", "line", "loss"))
-        state = best.where(improving).select(*state.columns)
+        trials = best.where(improving).select(*trials.columns)
     return finished
+
+
+def _with_points(trials: DataFrame, count: int, blocks: DataFrame) -> DataFrame:
+    """Bring each commodity's lines to all its blocks: by broadcast if they are few, else block by block."""
+    if count <= MAX_BROADCAST_COMMODITIES:
+        return blocks.join(F.broadcast(trials), ["commodity", "blocks"])
+    per_block = trials.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return blocks.join(per_block.hint("shuffle_hash"), ["commodity", "blocks", "block"])
+
+
+def _best_lines(trials: DataFrame) -> DataFrame:
+    """Per commodity, the tried `line` with the least `loss` over all its blocks, and that line's `sums`."""
+
+    @F.pandas_udf("array<array<double>>")
+    def evaluate(xs: pd.Series, ys: pd.Series, lines: pd.Series) -> pd.Series:
+        return pd.Series([huber_sums(x, y, np.stack(tried)).tolist() for x, y, tried in zip(xs, ys, lines)])
+
+    each_line = F.posexplode(F.arrays_zip("lines", "sums")).alias("place", "tried")
+    totals = F.array(*[F.sum(F.col("tried.sums")[at]) for at in range(HUBER_SUM_COUNT)])
+    lines = (
+        trials.withColumn("sums", evaluate("xs", "ys", "lines"))
+        .select("commodity", "blocks", F.col("loss").alias("loss_before"), each_line)
+        .groupBy("commodity", "blocks", "loss_before", "place")
+        .agg(totals.alias("sums"), F.first("tried.lines").alias("line"))
+        .withColumn("loss", F.nanvl(F.col("sums")[0], F.lit(np.inf)))
+    )
+    return top_row(lines, ["commodity"], [-F.col("loss"), -F.col("place")])

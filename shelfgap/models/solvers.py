@@ -13,6 +13,7 @@ TOLERANCE = 1e-13
 
 # How much curvature a step credits to outliers: from 1, which always descends, to almost 0, a Newton step.
 DAMPINGS = np.append(0.25 ** np.arange(12), 1e-12)
+HUBER_SUM_COUNT = 9
 
 
 def huber_sums(x: np.ndarray, y: np.ndarray, lines: np.ndarray) -> np.ndarray:

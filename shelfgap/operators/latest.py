@@ -11,9 +11,16 @@ from pyspark.sql import functions as F
 
 
 def newest(
+    rows: DataFrame, keys: Sequence[str], time: Sequence[str | Column], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Per key, the `columns` (by default all) of the row that is last in `time`, nulls and all."""
+    return top_row(rows, keys, time, columns)
+
+
+def top_row(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Per key, the `columns` (by default all) of the row that is greatest in `order`, nulls and all."""
+    """Per key, the `columns` (by default all) of the row that is greatest in `order`."""
     columns = columns or [name for name in rows.columns if name not in keys]
     rank = F.struct(*order) if len(order) > 1 else order[0]
     if len(columns) == 1:

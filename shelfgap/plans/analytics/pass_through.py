@@ -10,7 +10,7 @@ from shelfgap import defaults
 from shelfgap.functions.dates import month_number
 from shelfgap.functions.numbers import pct_change
 from shelfgap.functions.regression import LineFit
-from shelfgap.operators.latest import newest
+from shelfgap.operators.latest import top_row
 from shelfgap.operators.series import by_date, by_month, months_away
 from shelfgap.plans.marts.facts import MONTHS_PER_YEAR
 from shelfgap.plans.marts.pressure import PAIR
@@ -60,7 +60,7 @@ def pass_through_lag(pressure: DataFrame) -> DataFrame:
         .where(F.col("correlation").isNotNull())
     )
     # Correlations that differ only by floating-point noise tie, and the shorter delay wins.
-    return newest(lags, PAIR, [F.round("correlation", 9), -F.col("lag_months")])
+    return top_row(lags, PAIR, [F.round("correlation", 9), -F.col("lag_months")])
 
 
 def shock_absorption(pressure: DataFrame, inflation: DataFrame) -> DataFrame:

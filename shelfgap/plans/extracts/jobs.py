@@ -65,6 +65,7 @@ def ingest_prices(
     before = table.version()
     extract = prices.weekly_prices(read_feed(spark, data_dir, "price_bars"), tickers, run_date)
     stored = _replace_series(table, extract)
+    # If the table was left as it was, the extract was empty and every ticker was skipped.
     extracted = stored.where(F.lit(table.version() != before))
     skipped = Table(spark, out_dir, "skipped_tickers")
     if skipped_count := skipped.replace(prices.skipped_tickers(extracted, tickers)).count():

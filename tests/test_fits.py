@@ -58,7 +58,8 @@ def test_nonnegative_fits_are_optimal_with_wide_repeated_and_empty_columns():
 
 
 @pytest.mark.parametrize(("tables", "block_points"), [("sample", 200), ("awkward", 50_000), ("empty", 50_000)])
-def test_every_commodity_gets_its_best_line_however_it_is_split(pressures, tables, block_points):
+def test_every_commodity_gets_its_best_line_however_it_is_split(pressures, monkeypatch, tables, block_points):
+    monkeypatch.setattr(robust, "MAX_BROADCAST_COMMODITIES", 2)
     found = {row.commodity: row for row in robust.robust_pass_through(pressures[tables], block_points).collect()}
     commodities = points(pressures[tables]).groupby("commodity")
     groups = {name: rows for name, rows in commodities if len(rows) >= 12 and rows.x.nunique() > 1}

@@ -6,6 +6,7 @@ import pytest
 
 from shelfgap.defaults import RUN_DATE
 from shelfgap.jobs import all_jobs
+from shelfgap.models import shares
 from shelfgap.plans.extracts import indices, products, rates
 from shelfgap.plans.marts import star
 from shelfgap.sources.feeds import read_feed
@@ -95,3 +96,14 @@ def test_payloads_are_parsed_once_in_the_jvm_and_only_if_successful(large, small
     for text in (csv, xml, json):
         assert "EqualNullSafe(http_status,200)" in text
         assert "Python" not in text
+
+
+def test_a_wide_category_is_narrowed_to_its_working_set_before_the_shuffle(large):
+    offers = large.range(10 * shares.WORKING_SET).selectExpr(
+        "string(id % 2) AS inflation_category",
+        "string(id) AS commodity",
+        "map('', 1d) AS shares",
+        "array(id) AS costs",
+        "array(id) AS residual",
+    )
+    assert re.search(r"WindowGroupLimit .*Partial", plan(shares._most_promising(offers, shares.WORKING_SET)))
