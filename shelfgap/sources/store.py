@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: a full snapshot, and the change sets that override its rows by key."""
+    """A table's state: a snapshot, and change sets that override its rows by `keys` or, without any, add rows."""
 
     number: int
     schema: dict
@@ -94,20 +94,21 @@ class Table:
         so the cost follows the size of the change. Every `MAX_CHANGE_SETS` upserts the table is compacted.
         """
         deleted = F.col(delete_flag) if delete_flag else F.lit(False)
-        last = self.version()
-        if last is None:
+        if not self.exists():
             columns = [name for name in rows.columns if name != delete_flag]
             return self.replace(rows.where(~deleted).select(*columns), note)
-        if last.change_sets and set(keys) != set(last.keys):
-            raise ValueError(f"{self.path} is keyed by {last.keys}, not by {list(keys)}.")
-        if len(last.change_sets) >= MAX_CHANGE_SETS:
+        if self.is_fragmented():
             self.compact()
-            last = self.version()
-        number = last.number + 1
-        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromJson(last.schema)]
-        changes = rows.select(*columns, F.lit(number).alias("_version"), deleted.alias("_deleted"))
-        change_sets = [*last.change_sets, self._write(changes, number)]
-        return self._commit(Version(number, last.schema, last.snapshot, change_sets, [*keys], note or {}))
+        return self._add_change_set(rows, keys, deleted, note)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows`, whatever the table holds already, and return the whole table."""
+        return self._add_change_set(rows, [], F.lit(False), None) if self.exists() else self.replace(rows)
+
+    def is_fragmented(self) -> bool:
+        """Whether so many change sets have piled up that the table should be written anew."""
+        version = self.version()
+        return version is not None and len(version.change_sets) >= MAX_CHANGE_SETS
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write alone, so that work which follows from them need not compute them again."""
@@ -145,6 +146,16 @@ class Table:
         number = self.next_number()
         return Version(number, rows.schema.jsonValue(), self._write(rows, number, **options), [], [], note or {})
 
+    def _add_change_set(self, rows: DataFrame, keys: Sequence[str], deleted: Column, note: dict | None) -> DataFrame:
+        last = self._required_version()
+        if last.change_sets and set(keys) != set(last.keys):
+            raise ValueError(f"{self.path} is keyed by {last.keys}, not by {list(keys)}.")
+        number = last.number + 1
+        columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromJson(last.schema)]
+        changes = rows.select(*columns, F.lit(number).alias("_version"), deleted.alias("_deleted"))
+        change_sets = [*last.change_sets, self._write(changes, number)]
+        return self._commit(Version(number, last.schema, last.snapshot, change_sets, [*keys], note or {}))
+
     def _commit(self, version: Version) -> DataFrame:
         path = files.join(self.path, VERSIONS_FOLDER, f"{version.number:08d}.json")
         files.write_text(self.spark, path, json.dumps(asdict(version)))
@@ -154,9 +165,9 @@ class Table:
         return self.spark.read.schema(schema).parquet(*[files.join(self.path, name) for name in names])
 
     def _rows(self, version: Version) -> DataFrame:
+        if not version.keys:
+            return self._scan(StructType.fromJson(version.schema), [version.snapshot, *version.change_sets])
         snapshot = self._scan(StructType.fromJson(version.schema), [version.snapshot])
-        if not version.change_sets:
-            return snapshot
         schema = StructType.fromJson(version.schema).add("_version", "integer").add("_deleted", "boolean")
         changes = self._scan(schema, version.change_sets)
         untouched = snapshot.join(changes, version.keys, "left_anti").select(*snapshot.columns)

@@ -66,9 +66,9 @@ def stream_category_pressure(spark: SparkSession, data_dir: str, out_dir: str |
     job = StreamJob(spark, "stream_category_pressure", data_dir, out_dir)
     mart = job.table("pressure")
     fx, bridge = materialize(fact_fx(job.static("fx_rates"))), materialize(job.static("category_bridge").distinct())
-    winners = pressure.winning_observations(job.stream("commodity_prices"), job.stream("cpi_indices"))
+    arrivals = pressure.observations(job.stream("commodity_prices"), job.stream("cpi_indices"))
     update = partial(pressure.update_mart, mart, job.table("observations"), fx, bridge)
-    return job.run(winners, "update", update, mart)
+    return job.run(arrivals, "append", update, mart)
 
 
 def stream_band_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

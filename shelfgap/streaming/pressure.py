@@ -1,4 +1,8 @@
-"""The squeeze mart, kept current from prices and indices that arrive independently."""
+"""The squeeze mart, kept current from prices and indices that arrive independently.
+
+A score needs its series' past, so the state is a table and not Spark's state store. Each batch appends its own
+winner for every series and date, and the table is reduced to the overall winners from time to time.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +21,28 @@ OBSERVATION_KEY = ("side", "name", "date")
 MART_KEY = ("date", *PAIR)
 
 
-def winning_observations(prices: DataFrame, indices: DataFrame) -> DataFrame:
-    """The `value` fetched last for each series and date of both streams. `side` names its column in the bridge."""
+def observations(prices: DataFrame, indices: DataFrame) -> DataFrame:
+    """Both streams as one, with a series' `name` and `value`. `side` names the series' column in the bridge."""
     sides = {
         "commodity": price_rows(prices).withColumnsRenamed({"commodity": "name", "price_usd": "value"}),
         "inflation_category": (
             index_rows(indices).drop("idbank").withColumnsRenamed({"category": "name", "cpi_index": "value"})
         ),
     }
-    return newest(labelled("side", sides), OBSERVATION_KEY, ARRIVAL, ["value"])
+    return labelled("side", sides)
 
 
-def update_mart(mart: Table, history: Table, fx: DataFrame, bridge: DataFrame, winners: DataFrame) -> None:
-    """Store a batch of winning observations and recompute the months that they can affect.
+def update_mart(mart: Table, history: Table, fx: DataFrame, bridge: DataFrame, batch: DataFrame) -> None:
+    """Store a batch of observations and recompute the months that they can affect.
 
     A late row moves the yearly base of every month after it, so a pair is recomputed from its earliest change
     onwards. Only rows that turn out different are written, and those that no longer exist are deleted.
     """
-    known = history.upsert(winners, OBSERVATION_KEY)
+    if history.is_fragmented():
+        history.replace(newest(history.read(), OBSERVATION_KEY, ARRIVAL))
+    known = history.append(newest(batch, OBSERVATION_KEY, ARRIVAL))
     pairs, affected = _affected_pairs(bridge, history.last_written()), F.col("date") >= F.col("since")
-    indices, prices = (touched_by(_side(known, side), pairs, [side]) for side in PAIR)
+    indices, prices = (_current_series(known, pairs, side) for side in PAIR)
     commodities = with_price_metrics(prices.toDF("commodity", "date", "price_usd"))
     inflation = with_index_metrics(indices.toDF("category", "date", "cpi_index"))
     fresh = score_months(shelf_months(inflation, pairs).where(affected), commodities, fx)
@@ -57,5 +63,11 @@ def _affected_pairs(bridge: DataFrame, changed: DataFrame) -> DataFrame:
     return materialize(stack(sides).groupBy(*PAIR).agg(F.min("since").alias("since")))
 
 
-def _side(observations: DataFrame, side: str) -> DataFrame:
-    return observations.where(F.col("side") == side).select(F.col("name").alias(side), "date", "value")
+def _current_series(known: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+    """The winning values of the pairs' series. With few rows per date, one shuffle serves this and the windows."""
+    rows = touched_by(_side(known, side), pairs, [side]).repartition(side)
+    return newest(rows, [side, "date"], ARRIVAL, ["value"])
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.where(F.col("side") == side).withColumnRenamed("name", side)

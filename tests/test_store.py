@@ -76,6 +76,11 @@ def test_an_upsert_writes_only_its_own_rows(spark, table):
         table.upsert(rows(spark, (2, "c")), ["value"])
 
 
+def test_appended_rows_override_nothing(spark, table):
+    table.append(rows(spark, (1, "a")))
+    assert_rows(table.append(rows(spark, (1, "b"))), [(1, "a"), (1, "b")])
+
+
 def test_a_file_is_replaced_only_on_request_and_a_folder_never(spark, tmp_path):
     path = str(tmp_path / "note.txt")
     files.write_text(spark, path, "é")

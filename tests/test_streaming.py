@@ -69,10 +69,11 @@ def test_a_table_in_one_file_is_streamed_again_when_it_changes(spark, tmp_path,
         assert jobs.stream_momentum(spark, folder, out_dir).first().price_usd == prices[-1]
 
 
-def test_a_mart_row_waits_for_both_sides_and_goes_when_its_price_is_withdrawn(spark, tmp_path, out_dir):
+def test_a_mart_row_waits_for_both_sides_and_goes_when_its_price_is_withdrawn(spark, tmp_path, out_dir, monkeypatch):
     def months():
         return jobs.stream_category_pressure(spark, str(tmp_path), out_dir).select("date")
 
+    monkeypatch.setattr(store, "MAX_CHANGE_SETS", 1)
     write_tables(tmp_path, fx_rates=[])
     (tmp_path / "cpi_indices").mkdir()
     deliver(tmp_path, "commodity_prices", arrow("commodity_prices", weekly_prices("Wheat", [5] * 6)))
