@@ -20,7 +20,7 @@ from shelfgap.plans.quality.documents import FULL_REPORT_KEYS, RequiredKeys, che
 from shelfgap.plans.reports import document
 from shelfgap.session import build_session, materialize
 from shelfgap.sources.json_files import read_documents
-from shelfgap.sources.store import MissingTableError, Table
+from shelfgap.sources.store import Table
 
 log = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         result = job(spark, **options)
-    except (MissingTableError, BadFeedError) as error:
+    except (FileNotFoundError, BadFeedError) as error:
         log.error("%s", error)
         return BAD_INPUT
     is_check = "passed" in result.columns

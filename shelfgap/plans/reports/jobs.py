@@ -12,6 +12,7 @@ from shelfgap.plans.reports import charts, dashboard, document, findings
 from shelfgap.session import output_folder, run_concurrently
 from shelfgap.sources import files
 from shelfgap.sources.json_files import publish_records
+from shelfgap.sources.tables import find_table
 
 FACTS = ("fact_commodities", "fact_inflation", "fact_fx")
 RUN_INSTANT = datetime.combine(RUN_DATE, RUN_TIME_UTC)
@@ -108,7 +109,8 @@ def source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all headline findings in one row, with a null for each that the data does not support."""
-    return document.summary(document.read_marts(spark, _write_marts(spark, data_dir, None)))
+    has_marts = all(find_table(spark, data_dir, name) is not None for name in document.REQUIRED_MARTS)
+    return document.summary(document.read_marts(spark, data_dir if has_marts else _write_marts(spark, data_dir, None)))
 
 
 def report_export(

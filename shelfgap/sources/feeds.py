@@ -4,8 +4,9 @@ A feed is a Parquet table with one row per answer or bar, or a folder of the sam
 left the bodies as files. A file counts as a successful answer fetched when it was last modified.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfgap.functions.dates import utc_wall_clock
 from shelfgap.sources import files, schemas
@@ -35,7 +36,7 @@ MIN_TASK_BYTES = 48 * 2**10
 
 
 def succeeded() -> Column:
-    """Whether a response has status 200. Never null, although the status is after a timeout."""
+    """Whether a response has status 200. A timeout leaves the status null, which counts as false."""
     return F.col("http_status").eqNullSafe(200)
 
 
@@ -44,9 +45,8 @@ def find_feed(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
 
     Unreadable files of bars are skipped, so that one broken ticker does not hold up the others.
     """
-    if files.last_match(spark, files.join(folder, name, FILE_PATTERNS[name])):
-        bodies = _landed_files(spark, files.join(folder, name), FILE_PATTERNS[name])
-        return conform(_bars(bodies) if name == "price_bars" else bodies, schemas.FEEDS[name])
+    if count_bodies(spark, folder, name):
+        return read_bodies(spark.read, folder, name)
     path = parquet_path(spark, folder, name)
     if path is None:
         return None
@@ -64,21 +64,28 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
-def _spread_if_small(responses: DataFrame, stored_bytes: int) -> DataFrame:
-    """Bodies compress so well that a table too small to be split can still take one core long to parse."""
-    cores = responses.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, stored_bytes // MIN_TASK_BYTES)
-    return responses.repartition(tasks) if tasks > 1 and stored_bytes < SMALLEST_SPLIT_BYTES else responses
+def count_bodies(spark: SparkSession, folder: str, name: str) -> int:
+    """How many bodies have landed as files for the table `name`; 0 if it is no feed."""
+    return files.count_matches(spark, files.join(folder, name, FILE_PATTERNS[name])) if name in FILE_PATTERNS else 0
 
 
-def _landed_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.text(folder, wholetext=True, pathGlobFilter=pattern).select(
+def read_bodies(reader: DataFrameReader | DataStreamReader, folder: str, name: str) -> DataFrame:
+    """A feed that landed as files, with the schema that it has as a table."""
+    bodies = reader.text(files.join(folder, name), wholetext=True, pathGlobFilter=FILE_PATTERNS[name]).select(
         F.xxhash64("_metadata.file_name").alias("response_id"),
         utc_wall_clock(F.col("_metadata.file_modification_time")).alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("payload"),
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
     )
+    return conform(_bars(bodies) if name == "price_bars" else bodies, schemas.FEEDS[name])
+
+
+def _spread_if_small(responses: DataFrame, stored_bytes: int) -> DataFrame:
+    """Bodies compress so well that a table too small to be split can still take one core long to parse."""
+    cores = responses.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // MIN_TASK_BYTES)
+    return responses.repartition(tasks) if tasks > 1 and stored_bytes < SMALLEST_SPLIT_BYTES else responses
 
 
 def _bars(bodies: DataFrame) -> DataFrame:

@@ -23,6 +23,9 @@ def publish_records(rows: DataFrame, folder: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file at `path`, with its `file_name` and its whole text as `payload`."""
+    # Spark skips empty files, so a check of one would find nothing to fail.
+    if not files.exists(spark, path) or not files.size(spark, path):
+        raise FileNotFoundError(f"There is no document at {path}.")
     return spark.read.text(path, wholetext=True).select("_metadata.file_name", F.col("value").alias("payload"))
 
 

@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfgap.session import is_local, output_folder
-from shelfgap.sources import files, schemas
+from shelfgap.sources import feeds, files, schemas
 from shelfgap.sources.store import MissingTableError, Table
 from shelfgap.sources.tables import parquet_path, read_table
 
@@ -45,15 +46,16 @@ class StreamJob:
         return read_table(self.spark, self.data_dir, name)
 
     def stream(self, name: str) -> DataFrame:
-        """An input folder of Parquet files, as a stream with its declared schema."""
+        """An input folder of Parquet files or landed bodies, as a stream with its declared schema."""
+        if bodies := feeds.count_bodies(self.spark, self.data_dir, name):
+            return feeds.read_bodies(self._reader(bodies), self.data_dir, name)
         path = parquet_path(self.spark, self.data_dir, name)
         if path is None:
-            raise MissingTableError(f"{self.data_dir} has no Parquet files of {name} to stream.")
+            raise MissingTableError(f"{self.data_dir} has no files of {name} to stream.")
         if files.is_file(self.spark, path):
             path = self._as_deliveries(name, path)
-        landed = files.count_matches(self.spark, files.join(path, "*.parquet"))
-        per_batch = min(math.ceil(landed / BATCHES), MAX_FILES_PER_BATCH) or MAX_FILES_PER_BATCH
-        return self.spark.readStream.schema(schemas.INPUTS[name]).option("maxFilesPerTrigger", per_batch).parquet(path)
+        reader = self._reader(files.count_matches(self.spark, files.join(path, "*.parquet")))
+        return reader.schema(schemas.INPUTS[name]).parquet(path)
 
     def run(self, rows: DataFrame, mode: str, apply: Callable[[DataFrame], object], result: Table) -> DataFrame:
         """Pass each batch of `rows` that has landed to `apply`, then stop and return the table `result`.
@@ -73,6 +75,10 @@ class StreamJob:
             apply(self.spark.createDataFrame([], rows.schema))
         return result.read()
 
+    def _reader(self, file_count: int) -> DataStreamReader:
+        per_batch = min(math.ceil(file_count / BATCHES), MAX_FILES_PER_BATCH)
+        return self.spark.readStream.option("maxFilesPerTrigger", per_batch or MAX_FILES_PER_BATCH)
+
     def _as_deliveries(self, name: str, path: str) -> str:
         """A file stream watches folders, so a table that is one file is copied into one, in several parts.
 

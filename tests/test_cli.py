@@ -47,6 +47,9 @@ def test_missing_input_is_reported_without_a_traceback(tmp_path, out_dir, caplog
     assert cli.main(["build_all_marts", str(tmp_path), "--out-dir", out_dir]) == cli.BAD_INPUT
     assert "lacks commodity_prices" in caplog.text
     assert cli.main(["check_stored_marts", out_dir]) == cli.CHECK_FAILED
+    (tmp_path / "empty.json").touch()
+    for report in ("empty.json", "absent.json"):
+        assert cli.main(["check_report", str(tmp_path / report)]) == cli.BAD_INPUT
 
 
 def test_marts_are_built_checked_and_reported_step_by_step(small_dir, tmp_path, out_dir):

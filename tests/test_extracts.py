@@ -13,9 +13,11 @@ from shelfgap.plans.extracts.products import catalogue, most_popular
 from shelfgap.plans.extracts.rates import daily_rates
 from shelfgap.plans.extracts.rejects import BadFeedError
 from shelfgap.sources.csv_payloads import csv_records
+from shelfgap.sources.feeds import read_feed
 from shelfgap.sources.store import MissingTableError
 from shelfgap.sources.tables import find_table, read_table
 from shelfgap.sources.xml_payloads import xml_observations
+from shelfgap.streaming import jobs as streams
 from tests.compare import assert_rows
 from tests.tables import FETCHED, arrow, frame, month, responses, week, write_tables
 
@@ -144,6 +146,14 @@ def test_feeds_can_land_as_plain_files(spark, tmp_path):
     assert_rows(jobs.ingest_cpi(spark, str(tmp_path)), [(month(0), 101, "Meat", MEAT)])
     assert_rows(jobs.ingest_products(spark, str(tmp_path)).select("brand"), [("Été",)])
     assert_rows(jobs.ingest_prices(spark, str(tmp_path)), [(week(0), 1.828, "Coffee")])
+    assert_rows(streams.stream_fx_monthly(spark, str(tmp_path)), [(month(0), 1, 1.2, None)])
+    assert_rows(streams.stream_price_ingest(spark, str(tmp_path)).select("commodity"), [("Coffee",)])
+
+
+def test_a_file_of_bars_is_named_after_its_ticker_whatever_that_contains(spark, tmp_path):
+    tickers = ["^IDX", "A+B 100%", "BRK.B"]
+    land(tmp_path / "price_bars", {f"{ticker}.csv": "Date,Close\n2024-01-01,1" for ticker in tickers})
+    assert_rows(read_feed(spark, str(tmp_path), "price_bars").select("ticker"), [(ticker,) for ticker in tickers])
 
 
 def test_an_unreadable_ticker_is_skipped_and_reported(spark, tmp_path, out_dir):

@@ -10,7 +10,7 @@ from shelfgap.plans.marts.facts import fact_commodities
 from shelfgap.plans.marts.jobs import build_all_marts
 from shelfgap.plans.reports import dashboard, document, findings, jobs
 from shelfgap.sources import files
-from tests.compare import assert_rows, same, stated
+from tests.compare import assert_as_stated, assert_rows, same, stated
 from tests.tables import FETCHED, frame, month, weekly_prices, write_tables
 
 INSTANT = datetime(2026, 1, 5, 7, tzinfo=timezone(timedelta(hours=1)))
@@ -73,6 +73,19 @@ def test_long_charts_stay_in_files_beside_the_report(spark, mart_dir, small_dir,
     assert charts["squeeze_matrix"]["record_count"] == stated(small_dir, "squeeze_matrix_mean").num_rows
 
 
+@pytest.mark.parametrize("job", [jobs.summary, jobs.overview_kpis, jobs.category_drilldown])
+def test_reports_need_only_the_stored_marts(spark, mart_dir, small_dir, job):
+    assert_as_stated(job(spark, mart_dir), small_dir, job.__name__)
+
+
+def test_the_drilldown_shows_the_chosen_category(spark, mart_dir, small_dir):
+    categories = stated(small_dir, "category_pressure")["inflation_category"].to_pylist()
+    chosen = max(categories)
+    points = jobs.category_drilldown(spark, mart_dir, chosen).select("point_no", "inflation_category")
+    assert_rows(points, [(number + 1, chosen) for number in range(categories.count(chosen))])
+    assert jobs.category_drilldown(spark, mart_dir, "Unknown").isEmpty()
+
+
 def test_a_missing_momentum_table_gives_a_null_finding(spark, small_dir, out_dir, tmp_path):
     for name in document.REQUIRED_MARTS:
         star.write_from_stored(spark, small_dir, out_dir, name)
