@@ -7,7 +7,7 @@ to share a bucket:
    crowd of copies costs one comparison each.
 2. The number of hyperplanes per table is chosen from measured bucket sizes, and the number of tables so that
    a pair at the least useful correlation shares some bucket with a chance of 99 percent.
-3. A bucket is searched by one matrix product, which yields one row per commodity and not per pair. A bucket
+3. A bucket is searched by matrix products, which yield one row per commodity and not per pair. A bucket
    too large for a task is cut into tiles that together cover it, so no candidate is left out.
 """
 
@@ -31,9 +31,9 @@ MISS_CHANCE = 0.01
 
 COPY_BITS = 40
 TABLE_BITS = range(4, COPY_BITS + 1, 2)
-TILE_ROWS = 2000
+TILE_ROWS = 10_000
 # Shuffling one profile takes about as long as this many comparisons.
-COMPARISONS_PER_ROW = 1000
+COMPARISONS_PER_ROW = 5000
 
 
 def closest_proxies(profiles: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -108,7 +108,9 @@ def _search_buckets(marked: DataFrame, bits: int, tile_rows: int) -> DataFrame:
         seekers, offered = np.flatnonzero(tile["seeks"]), np.flatnonzero(tile["offered"])
         if not len(offered):
             return pd.DataFrame()
-        partners, products = best_partners(np.stack(tile["profile"]), seekers, offered)
+        profiles = np.stack(tile["profile"])
+        partners = best_partners(profiles, seekers, offered)
+        products = (profiles[seekers] * profiles[partners]).sum(axis=1)
         return pd.DataFrame({"commodity": names[seekers], "proxy": names[partners], "correlation": products})
 
     bucket = ["table", "bucket"]
@@ -132,5 +134,5 @@ def _search_buckets(marked: DataFrame, bits: int, tile_rows: int) -> DataFrame:
         .select(*bucket, "tile", "commodity", "profile", *roles)
         .groupBy(*bucket, "tile")
         .applyInPandas(search, "commodity string, proxy string, correlation double")
-        .where(F.col("correlation") >= MIN_CORRELATION)
+        .where((F.col("correlation") >= MIN_CORRELATION) & (F.col("proxy") != F.col("commodity")))
     )

@@ -15,6 +15,8 @@ TOLERANCE = 1e-13
 DAMPINGS = np.append(0.25 ** np.arange(12), 1e-12)
 HUBER_SUM_COUNT = 9
 
+SEEKERS_AT_ONCE = 64
+
 
 def huber_sums(x: np.ndarray, y: np.ndarray, lines: np.ndarray) -> np.ndarray:
     """Nine sums per (slope, intercept) line, which add up over blocks of points.
@@ -77,11 +79,20 @@ def nonnegative_fit(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
         weights, residual = free, left
 
 
-def best_partners(vectors: np.ndarray, seekers: np.ndarray, offered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row in `seekers`: the other row in `offered` with the greatest dot product, and that product."""
-    products = vectors[seekers] @ vectors[offered].T
-    products[seekers[:, None] == offered] = -np.inf
-    return offered[products.argmax(axis=1)], products.max(axis=1)
+def best_partners(vectors: np.ndarray, seekers: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """For each row in `seekers`: the sorted `offered` row with the greatest dot product, if possible not itself.
+
+    Single precision is enough to pick a partner, and a few seekers at a time keep the products in the cache.
+    """
+    vectors = vectors.astype(np.float32)
+    candidates, partners = np.ascontiguousarray(vectors[offered].T), []
+    for some in np.array_split(seekers, len(seekers) // SEEKERS_AT_ONCE + 1):
+        products = vectors[some] @ candidates
+        own = np.searchsorted(offered, some).clip(max=len(offered) - 1)
+        is_offered = offered[own] == some
+        products[is_offered, own[is_offered]] = -np.inf
+        partners.append(offered[products.argmax(axis=1)])
+    return np.concatenate(partners)
 
 
 def regime_starts(series: list[np.ndarray], shortest: int, penalty_per_log: float, calmest: float) -> list[list[int]]:
