@@ -68,5 +68,5 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
 
 def texts_of(sample: DataFrame, docs: DataFrame) -> DataFrame:
     """Each row of a `bounded_sample` with the `text` of its `doc_id`; the greatest text, if the id has several."""
-    found = docs.select("doc_id", "text").join(F.broadcast(materialize(sample)), "doc_id")
+    found = docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(materialize(sample)), "doc_id")
     return found.groupBy(*sample.columns).agg(F.max("text").alias("text"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.llm.frames import bounded_sample, texts_of
 from shelfgap.llm.words import Words, lists, offsets_of, sorted_distinct, text_parts
+from shelfgap.operators.merge import labelled
 
 # Kinds of words whose shares describe a text in any language.
 WORD_KINDS = {
@@ -41,7 +42,7 @@ class Settings:
     prior: float | None = None
     steps: int = 800
     rate: float = 0.1
-    l2: float = 2e-4
+    l2: float = 1e-3
     seed: int = 0
 
 
@@ -82,11 +83,14 @@ def fit(docs: DataFrame, trusted: DataFrame, settings: Settings = Settings()) ->
 
 
 def risk_gradient(weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """The direction against which to step to lower the non-negative risk under the logistic loss."""
-    trusted_odds, web_odds = positives @ weights, unlabelled @ weights
-    negative_risk = np.logaddexp(0, web_odds).mean() - prior * np.logaddexp(0, trusted_odds).mean()
-    negative = _mean_pull(unlabelled, web_odds, 0) - prior * _mean_pull(positives, trusted_odds, 0)
-    return -negative if negative_risk < 0 else negative + prior * _mean_pull(positives, trusted_odds, 1)
+    """The direction against which to step to lower the non-negative risk.
+
+    The loss is the sigmoid. Being bounded, it leaves nothing to gain from pushing good documents to extreme scores.
+    """
+    trusted, web = _sigmoid(positives @ weights), _sigmoid(unlabelled @ weights)
+    trusted_slope, web_slope = (p * (1 - p) @ rows / len(rows) for p, rows in ((trusted, positives), (web, unlabelled)))
+    negative_risk, negative_slope = web.mean() - prior * trusted.mean(), web_slope - prior * trusted_slope
+    return -negative_slope if negative_risk < 0 else negative_slope - prior * trusted_slope
 
 
 def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray, settings: Settings) -> float:
@@ -129,14 +133,14 @@ def _sample_features(docs: DataFrame, trusted: DataFrame, settings: Settings) ->
     def features(texts: pa.Array) -> pa.Array:
         return lists(np.arange(len(texts) + 1) * len(FEATURES), describe(texts).ravel())
 
-    samples = [
-        bounded_sample(ids.select("doc_id").dropna(), settings.sample_size, settings.seed).withColumn("side", F.lit(side))
-        for side, ids in enumerate((trusted, docs))
-    ]
-    texts = texts_of(samples[0].unionByName(samples[1]), docs)
-    found = texts.select("doc_id", "side", features(F.col("text").cast("string")).alias("row")).toArrow().sort_by("doc_id")
+    samples = {
+        side: bounded_sample(rows.select("doc_id").dropna(), settings.sample_size, settings.seed)
+        for side, rows in (("trusted", trusted), ("unlabelled", docs))
+    }
+    texts = texts_of(labelled("side", samples), docs)
+    found = texts.select("doc_id", "side", features("text").alias("row")).toArrow().sort_by("doc_id")
     rows = found["row"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
-    return [rows[(found["side"].to_numpy() == side) & rows.any(axis=1)] for side in range(2)]
+    return [rows[(found["side"].to_numpy() == side) & rows.any(axis=1)] for side in samples]
 
 
 def _minimise(gradient: Callable[[np.ndarray], np.ndarray], settings: Settings) -> np.ndarray:
