@@ -22,19 +22,23 @@ from shelfgap.llm.words import Words, sorted_distinct, text_parts
 # Bigrams, and pairs that skip one and two words.
 PAIR_SHAPES = ((0, 1), (0, 2), (0, 3))
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
-# Feature values beside a word's 1. Pairs far outnumber words, and at full value would memorise the examples.
-PAIR_VALUE, INTERCEPT_VALUE = 0.2, 3.0
+# Every other feature has the value 1. The intercept alone can lower a score, so it has to move faster.
+INTERCEPT_VALUE = 3.0
 
 
 @dataclass(frozen=True)
 class Settings:
-    """How to fit. Learning is sequential, so it runs in one task on at most `examples_per_class` texts per label."""
+    """How to fit. Learning is sequential, so it runs in one task on at most `examples_per_class` texts per label.
+
+    Pairs far outnumber words and would memorise the examples, so their L1 term is stronger.
+    """
 
     examples_per_class: int = 15_000
     hash_bits: int = 23
     alpha: float = 4.0
     beta: float = 1.0
     l1: float = 1.5
+    pair_l1: float = 6.0
     l2: float = 0.01
     epochs: int = 3
     seed: int = 0
@@ -62,13 +66,6 @@ class FeatureSpace:
                 found[len(singles) :] += 1 << self.bits
                 yield np.append(sorted_distinct(found), self.intercept)
 
-    def values(self, coordinates: np.ndarray) -> np.ndarray:
-        """The feature values at sorted coordinates, the last of which is the intercept."""
-        values = np.ones(len(coordinates), np.float32)
-        values[np.searchsorted(coordinates, 1 << self.bits) :] = PAIR_VALUE
-        values[-1] = INTERCEPT_VALUE
-        return values
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -101,9 +98,9 @@ class Learner:
         self.state = np.zeros((self.space.intercept + 1, 2), np.float32)
 
     def update(self, coordinates: np.ndarray, label: int) -> None:
-        """Learn from one example."""
+        """Learn from one example, given by its sorted coordinates, the last of which is the intercept."""
         z, n = self.state.take(coordinates, axis=0).T
-        values, weights = self.space.values(coordinates), self._weights(z, n)
+        values, weights = _values(coordinates), self._weights(coordinates, z, n)
         gradient = (_sigmoid(float(weights @ values)) - label) * values
         grown = n + gradient**2
         self.state[coordinates, 0] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / self.settings.alpha * weights
@@ -111,13 +108,16 @@ class Learner:
 
     def sparse_weights(self) -> pa.RecordBatch:
         """The intercept and every coordinate with a weight, which is given times the feature's value."""
-        used = np.append(np.flatnonzero(self.state[:-1, 0] < -self.settings.l1), self.space.intercept)
-        weights = self._weights(*self.state[used].T) * self.space.values(used)
-        return pa.record_batch({"coordinate": used, "weight": weights.astype(np.float64)})
+        least_l1 = min(self.settings.l1, self.settings.pair_l1)
+        used = np.append(np.flatnonzero(self.state[:-1, 0] < -least_l1), self.space.intercept)
+        weights = self._weights(used, *self.state[used].T) * _values(used)
+        found = pa.record_batch({"coordinate": used, "weight": weights.astype(np.float64)})
+        return found.filter((weights > 0) | (used == self.space.intercept))
 
-    def _weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
+    def _weights(self, coordinates: np.ndarray, z: np.ndarray, n: np.ndarray) -> np.ndarray:
         settings = self.settings
-        pull = np.maximum(-z - settings.l1, 0)
+        l1 = np.where(coordinates >> self.space.bits, np.float32(settings.pair_l1), np.float32(settings.l1))
+        pull = np.maximum(-z - l1, 0)
         pull[-1] = -z[-1]
         return pull / ((settings.beta + np.sqrt(n)) / settings.alpha + settings.l2)
 
@@ -147,7 +147,7 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
         .repartition(1)
         .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(settings.epochs))))
         .sortWithinPartitions("epoch", F.xxhash64(F.lit(settings.seed), "epoch", "doc_id", "label"))
-        .select(F.col("text").cast("string"), "label")
+        .select("text", "label")
         .mapInArrow(learn, "coordinate long, weight double")
         .toArrow()
     )
@@ -156,5 +156,11 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
     return ToxicityModel(FeatureSpace(settings.hash_bits), learnt["coordinate"].to_numpy(), weights)
 
 
+def _values(coordinates: np.ndarray) -> np.ndarray:
+    values = np.ones(len(coordinates), np.float32)
+    values[-1] = INTERCEPT_VALUE
+    return values
+
+
 def _sigmoid(log_odds: float) -> float:
     return 0.5 + 0.5 * math.tanh(log_odds / 2)
