@@ -16,7 +16,7 @@ from shelfgap.llm.frames import free_name, let, lookup_join, running
 from shelfgap.session import materialize
 
 _SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
