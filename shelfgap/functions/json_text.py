@@ -30,8 +30,21 @@ def document(text: Column, fields: str | None = None) -> Column:
 def _with_marked_strings(text: Column, only_in_arrays: bool) -> Column:
     """Nested values are read as text. A string that opens with a bracket gets a space, so as not to pass for one."""
     opening_quote = r'[\[,]\s*+"' if only_in_arrays else '"'
-    marked = F.regexp_replace(text, opening_quote + r"(?=[{\[])", "$0 ")
-    return F.when(text.contains('"{') | text.contains('"['), marked).otherwise(text)
+
+    def marked(own: Column) -> Column:
+        spaced = F.regexp_replace(own, opening_quote + r"(?=[{\[])", "$0 ")
+        return F.when(own.contains('"{') | own.contains('"['), spaced).otherwise(own)
+
+    return F.transform(F.array(text), marked)[0]
+
+
+def with_numbers_as_text(text: Column) -> Column:
+    """The document with quotes around each member that Spark would respell, such as `1.50`, `1e3` or `-0`.
+
+    In valid JSON a quote after a letter ends a string, so nothing inside a string is touched.
+    """
+    number = r"-?+(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?+\d++)?+|[eE][+-]?+\d++)|-0"
+    return F.regexp_replace(text, rf'("(?<=\w")\s*+:\s*+)({number})(?=\s*+[,}}])', '$1"$2"')
 
 
 def members(text: Column) -> Column:

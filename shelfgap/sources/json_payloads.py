@@ -16,15 +16,16 @@ def product_entries(bodies: DataFrame) -> DataFrame:
     """One row per product object in `payload`: the other columns, `entry_index` and the product's fields.
 
     Products are parsed one by one, so a field of the wrong type costs that field and not the page. `has_origins`
-    tells an absent `origins` key from a null one. A page without products gives one row, which alone keeps the
-    `payload` and has a `body_state`: `malformed` or `no_data`.
+    tells an absent `origins` key from a null one. A number counts as the text it was written with. A page without
+    products gives one row, which alone keeps the `payload` and has a `body_state`: `malformed` or `no_data`.
     """
     carried, products = [*bodies.columns, "body_state"], F.col("_page.products")
     has_products = F.exists(products, json_text.is_object).eqNullSafe(True)
     state = F.when(F.col("_page").isNull(), "malformed").when(~has_products, "no_data")
     has_origins = F.col("_fields.origins").isNotNull() | F.array_contains(F.json_object_keys("_text"), "origins")
+    page = json_text.document(json_text.with_numbers_as_text(F.col("payload")), "products: array<string>")
     return (
-        bodies.withColumn("_page", once(json_text.document(F.col("payload"), "products: array<string>")))
+        bodies.withColumn("_page", once(page))
         .withColumns({"body_state": state, "payload": F.when(state.isNotNull(), F.col("payload"))})
         .select(*carried, F.posexplode_outer(F.when(has_products, products)).alias("entry_index", "_text"))
         .where(F.col("entry_index").isNull() | json_text.is_object(F.col("_text")))

@@ -1,47 +1,101 @@
-"""Statistical XML messages held in a column: a `DataSet` of `Series`, each holding its `Obs`."""
+"""Statistical XML messages held in a column: `Series` at any depth, each holding its `Obs`.
+
+Spark's XML reader needs to know the depth of every element, so here it only judges whether a message is well formed.
+In one that is, every `<` outside comments and the like opens a tag, and regular expressions find the tags exactly.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfgap.functions.evaluation import once
+from shelfgap.functions.evaluation import all_once, once
 
-_SERIES = "array<struct<_IDBANK: string, Obs: array<struct<_TIME_PERIOD: string, _OBS_VALUE: string>>>>"
-_MESSAGE = f"DataSet array<struct<Series: {_SERIES}>>, Series {_SERIES}, _unreadable string"
-_OPTIONS = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "_unreadable",
-}
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_ATTRIBUTES = rf"""(?:[^>"']++|{_QUOTED})*+"""
+_PREFIX = r"(?:[^\s:=<>/]++:)?+"
+_REMARK = r"<!--.*?-->|<\?.*?\?>"
+_FILLER = rf"(?:\s++|{_REMARK})*+"
+_DOCTYPE = rf"""<!DOCTYPE\s(?:[^>\["']++|{_QUOTED}|\[(?:{_REMARK}|{_QUOTED}|[^\]"'])*+\])*+>"""
+_PROLOG = rf"(?s)\A\ufeff?({_FILLER})({_DOCTYPE})?+"
+# Only short entities of plain text are expanded, so that a message can neither swell nor reach other files.
+_ENTITY = r"""<!ENTITY\s++([\w.-]++)\s++(["'])([^"'<&%]{0,200}+)\2\s*+>"""
 
-# What XML allows around the root element: white space, comments and processing instructions.
-_FILLER = r"\s++|<!--.*?-->|<\?.*?\?>"
+_OBS = rf"<{_PREFIX}Obs(?=[\s/>]){_ATTRIBUTES}>"
+_BEFORE_SERIES_TAG = rf"(?=</?+{_PREFIX}Series[\s/>])"
+_OPENS_SERIES = rf"\A<{_PREFIX}Series(?=[\s>]){_ATTRIBUTES}(?<!/)>"
+_CLOSES_SERIES = rf"\A</{_PREFIX}Series\s*+>"
 
 
 def xml_observations(bodies: DataFrame) -> DataFrame:
     """One row per observation in `payload`: the other columns, its place, and `idbank`, `period` and `value` as text.
 
-    Elements match by local name, in any namespace. A body without observations gives one row, which alone keeps
-    the `payload` and has a `body_state`: `malformed` or `no_data`.
+    Elements match by local name, in any namespace, and an `Obs` belongs to the nearest `Series` around it. A body
+    without observations gives one row, which alone keeps the `payload` and has a `body_state`: `malformed` or
+    `no_data`.
     """
-    carried, message = [*bodies.columns, "body_state"], F.col("_message")
-    groups = F.coalesce(message["DataSet"]["Series"], F.array(message["Series"]))
-    series = F.filter(F.flatten(F.array_compact(groups)), lambda one: F.size(one["Obs"]) > 0)
-    well_formed = message.isNotNull() & message["_unreadable"].isNull() & _ends_at_root(F.col("payload"))
+    carried, text = [*bodies.columns, "body_state"], F.col("_text")
+    tags_only = F.regexp_replace(text, rf"(?s){_REMARK}|<!\[CDATA\[.*?\]\]>", "")
     state = F.when(F.col("_series").isNull(), "malformed").when(F.size("_series") == 0, "no_data")
-    fields = {"idbank": "_IDBANK", "period": "_obs._TIME_PERIOD", "value": "_obs._OBS_VALUE"}
+    fields = {"period": "TIME_PERIOD", "value": "OBS_VALUE"}
     return (
-        bodies.withColumn("_message", once(F.from_xml("payload", _MESSAGE, _OPTIONS)))
-        .withColumn("_series", once(F.when(well_formed, series)))
+        bodies.withColumn("_text", once(_without_doctype(F.col("payload"))))
+        .withColumn("_pieces", once(F.when(_is_well_formed(text), F.split(tags_only, _BEFORE_SERIES_TAG))))
+        .withColumn("_series", once(_series(F.col("_pieces"))))
         .withColumns({"body_state": state, "payload": F.when(state.isNotNull(), F.col("payload"))})
         .select(*carried, F.posexplode_outer("_series").alias("series_index", "_one"))
-        .select(*carried, "series_index", "_one._IDBANK", F.posexplode_outer("_one.Obs").alias("obs_index", "_obs"))
-        .select(*carried, "series_index", "obs_index", *[F.col(path).alias(name) for name, path in fields.items()])
+        .select(*carried, "series_index", "_one.idbank", F.posexplode_outer("_one.tags").alias("obs_index", "_tag"))
+        .select("*", all_once(*[_attribute(F.col("_tag"), name).alias(column) for column, name in fields.items()]))
+        .select(*carried, "series_index", "obs_index", "idbank", *fields)
     )
 
 
-def _ends_at_root(text: Column) -> Column:
-    """Whether only filler follows the root element. Spark's parser stops there and would not notice."""
-    prolog = rf"(?s)\A\ufeff?(?:{_FILLER}|<!DOCTYPE[^>]*+>)*+"
-    to_closing_tag = r"(?<!/)>(?:[^<]++|<(?!/\1\s*+>))*+</\1\s*+>"
-    root = rf"""<([^\s/>]++)(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?:(?<=/)>|{to_closing_tag})"""
-    return text.rlike(rf"{prolog}{root}(?:{_FILLER})*+\z")
+def _without_doctype(text: Column) -> Column:
+    """The message without its document type, and with the entities declared there written out."""
+
+    def expanded(so_far: Column, declaration: Column) -> Column:
+        name, value = (F.regexp_extract(declaration, _ENTITY, group) for group in (1, 3))
+        return F.replace(so_far, F.concat(F.lit("&"), name, F.lit(";")), value)
+
+    declarations = F.regexp_extract_all(F.regexp_extract(text, _PROLOG, 2), F.lit(_ENTITY), 0)
+    return F.aggregate(declarations, F.regexp_replace(text, _PROLOG, "$1"), expanded)
+
+
+def _is_well_formed(text: Column) -> Column:
+    """Spark's parser stops where the root closes, and would not notice what follows.
+
+    So the first and the last tag get a name of their own: if they do not belong together, the parser fails.
+    """
+    whole = rf"(?s)\A({_FILLER}<)([^\s/>]++)({_ATTRIBUTES}(?<!/)>.*</)\2(\s*+>){_FILLER}\z"
+    marked = F.regexp_replace(text, whole, "$1$2.root$3$2.root$4")
+    parsed = F.from_xml(marked, "unused string, unreadable string", {"columnNameOfCorruptRecord": "unreadable"})
+    is_one_element = text.rlike(whole) | text.rlike(rf"(?s)\A{_FILLER}<{_ATTRIBUTES}(?<=/)>{_FILLER}\z")
+    return is_one_element & parsed["unreadable"].isNull()
+
+
+def _series(pieces: Column) -> Column:
+    """The `idbank` and observation `tags` of the pieces inside a Series. A piece runs up to the next Series tag."""
+
+    def still_open(tags: Column, piece: Column) -> Column:
+        opened = F.concat(F.regexp_extract_all(piece, F.lit(_OPENS_SERIES), 0), tags)
+        return F.when(piece.rlike(_CLOSES_SERIES), F.slice(tags, 2, F.size(tags))).otherwise(opened)
+
+    def observed(piece: Column, at: Column) -> Column:
+        around = F.aggregate(F.slice(pieces, 1, at + 1), F.array().cast("array<string>"), still_open)
+        series = F.coalesce(F.regexp_substr(piece, F.lit(_OPENS_SERIES)), F.get(around, 0)).alias("series")
+        return F.when(piece.rlike(_OBS), F.struct(series, F.regexp_extract_all(piece, F.lit(_OBS), 0).alias("tags")))
+
+    inside = F.filter(F.transform(pieces, observed), lambda piece: piece["series"].isNotNull())
+    return F.transform(inside, lambda piece: piece.withField("idbank", _attribute(piece["series"], "IDBANK")))
+
+
+def _attribute(tag: Column, name: str) -> Column:
+    """The value of a tag's attribute, or null. The rare one with a reference or line break goes through a parser."""
+
+    def unquoted(quoted: Column) -> Column:
+        element = F.concat(F.lit("<a v="), quoted, F.lit("/>"))
+        parsed = F.from_xml(element, "_v string", {"ignoreSurroundingSpaces": "false"})["_v"]
+        plain = F.substring(quoted, 2, F.length(quoted) - 2)
+        return F.when(quoted.rlike(r"[&\t\n\r]"), parsed).when(quoted != "", plain)
+
+    earlier, equals = rf"(?:\s++[^\s=]++\s*+=\s*+(?:{_QUOTED}))*?", r"\s*+=\s*+"
+    found = F.regexp_extract(tag, rf"\A[^\s>]++{earlier}\s++{_PREFIX}{name}{equals}({_QUOTED})", 1)
+    return F.transform(F.array(found), unquoted)[0]

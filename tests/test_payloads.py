@@ -6,6 +6,7 @@ Besides the sample payloads they get made-up ones that are cut off, or lack a ch
 import csv
 import io
 import json
+from functools import partial
 from pathlib import Path
 from xml.parsers import expat
 
@@ -24,7 +25,10 @@ XML = """<!-- release -->
 <Series IDBANK="001"><Obs TIME_PERIOD="2024-01" OBS_VALUE="1.5"/><!-- <Obs/> --><m:Obs OBS_VALUE='2'></m:Obs></Series>
 <Series><Obs TIME_PERIOD="2024-02"/></Series></m:DataSet></m:Data>
 """
-JSON = r'{"count": 10, "products": [{"_id": "0\"1", "origins": null, "x": {"_id": [-1.5]}}, true, "{}", {"_id": 20}]}'
+NESTED_XML = """<!DOCTYPE E [<!ELEMENT E ANY><!-- ]> -->]><E><E><Group><Series T=' IDBANK="x">' IDBANK="&#48;1">
+<Series IDBANK="2"><Obs OBS_VALUE="1"/></Series><Series/><Part><Obs OBS_VALUE="&lt;2 "/></Part></Series></Group></E>
+<Obs/><![CDATA[</E><Obs/>]]><!-- </E> --><Series><Obs TIME_PERIOD=""/><Observer/></Series></E><!-- </E> -->"""
+JSON = r'{"count": 10, "products": [{"_id": "0\"1", "origins": null, "x": {"_id": [-1.5]}}, true, "{}", {"_id": 2.50}]}'
 
 
 def damaged(body: str) -> list[str]:
@@ -32,7 +36,7 @@ def damaged(body: str) -> list[str]:
 
 
 def check(spark, sample_dir, feed, made_up, read, columns, parse) -> None:
-    bodies = damaged(made_up) + pq.read_table(Path(sample_dir, f"{feed}.parquet"))["payload"].to_pylist()
+    bodies = made_up + pq.read_table(Path(sample_dir, f"{feed}.parquet"))["payload"].to_pylist()
     found = read(frame(spark, "id long, payload string", enumerate(bodies))).select("id", "body_state", *columns)
     expected, misquoted = [], []
     for number, body in enumerate(bodies):
@@ -54,7 +58,7 @@ def test_csv_is_read_as_python_reads_it(spark, sample_dir):
         records = csv.DictReader(io.StringIO(body, newline=""), strict=True)
         return [map(record.get, fields.values()) for record in records]
 
-    check(spark, sample_dir, "fx_responses", CSV, lambda bodies: csv_records(bodies, fields), list(fields), parse)
+    check(spark, sample_dir, "fx_responses", damaged(CSV), partial(csv_records, fields=fields), list(fields), parse)
 
 
 def test_broken_quoting_spoils_only_its_own_line(spark):
@@ -68,24 +72,28 @@ def test_xml_is_read_as_python_reads_it(spark, sample_dir):
 
         def start(tag: str, attributes: dict) -> None:
             open_elements.append((tag.rpartition(":")[2], attributes))
-            if [name for name, _ in open_elements[-2:]] == ["Series", "Obs"]:
-                series = open_elements[-2][1]
-                items.append((series.get("IDBANK"), attributes.get("TIME_PERIOD"), attributes.get("OBS_VALUE")))
+            series = [own for name, own in open_elements if name == "Series"]
+            if series and open_elements[-1][0] == "Obs":
+                items.append((series[-1].get("IDBANK"), attributes.get("TIME_PERIOD"), attributes.get("OBS_VALUE")))
 
         parser = expat.ParserCreate()
         parser.StartElementHandler, parser.EndElementHandler = start, lambda tag: open_elements.pop()
         parser.Parse(body, True)
         return items
 
-    check(spark, sample_dir, "cpi_responses", XML, xml_observations, ["idbank", "period", "value"], parse)
+    doctype, _, root = NESTED_XML.partition("]><")
+    bodies = damaged(XML) + [f"{doctype}]>{body}" for body in damaged(f"<{root}")]
+    bodies.append('<!DOCTYPE Series [<!ENTITY id "007">]><Series IDBANK="&id;"><Obs/></Series>')
+    check(spark, sample_dir, "cpi_responses", bodies, xml_observations, ["idbank", "period", "value"], parse)
 
 
 def test_json_is_read_as_python_reads_it(spark, sample_dir):
     def parse(body: str) -> list:
-        products = json.loads(body, parse_int=str).get("products") or []
+        products = json.loads(body, parse_int=str, parse_float=str).get("products") or []
         return [(at, one.get("_id"), one.get("origins")) for at, one in enumerate(products) if isinstance(one, dict)]
 
-    check(spark, sample_dir, "product_responses", JSON, product_entries, ["entry_index", "_id", "origins"], parse)
+    columns = ["entry_index", "_id", "origins"]
+    check(spark, sample_dir, "product_responses", damaged(JSON), product_entries, columns, parse)
 
 
 def test_a_document_is_well_formed_when_python_accepts_it(spark):
