@@ -6,8 +6,9 @@ result has a row that did not pass, and 2 if the arguments or the input are unus
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,14 @@ from pyspark.sql import functions as F
 
 from shelfgap.jobs import all_jobs
 from shelfgap.plans.extracts.rejects import BadFeedError
+from shelfgap.plans.marts import releases, star
 from shelfgap.plans.quality import acceptance
 from shelfgap.plans.quality.documents import FULL_REPORT_KEYS, RequiredKeys, check_documents
-from shelfgap.plans.reports import document
+from shelfgap.plans.reports import document, pages
 from shelfgap.session import build_session, materialize
 from shelfgap.sources.json_files import read_documents
 from shelfgap.sources.store import Table
+from shelfgap.sources.tables import BUILT_IN, CODE_LISTS_SETTING
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +35,16 @@ def publish_report(spark: SparkSession, data_dir: str, report_path: str, run_ins
     return document.headline_leaves(document.publish(spark, data_dir, run_instant, report_path))
 
 
+def publish_dashboard(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the data of all dashboard pages from a folder of stored marts."""
+    return pages.write_pages(spark, data_dir, out_dir)
+
+
+def release_marts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Release the marts once, from all raw rows, as sorted tables for outside readers."""
+    return releases.release(spark, star.read_inputs(spark, data_dir), out_dir)
+
+
 def check_stored_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the acceptance checks on a folder of stored marts, without rebuilding them."""
     return acceptance.check_mart_folder(spark, data_dir)
@@ -43,37 +56,41 @@ def check_report(spark: SparkSession, data_dir: str, required: RequiredKeys = FU
 
 
 def compact_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Fold a table's change sets into one Parquet folder, and list the folders that it no longer needs."""
+    """Fold a table's change sets into plain Parquet at its own path, and list the folders it no longer needs."""
     stored = Table(spark, data_dir, table)
-    stored.compact()
+    stored.publish(stored.read(), stored.note())
     return spark.createDataFrame([(folder,) for folder in stored.superseded()], "superseded string")
 
 
-TOOLS = (publish_report, check_stored_marts, check_report, compact_table)
+TOOLS = (publish_report, publish_dashboard, release_marts, check_stored_marts, check_report, compact_table)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job and tool."""
+def build_parser(jobs: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command for each of `jobs`, by default for every job and tool."""
     parser = argparse.ArgumentParser(prog="shelfgap", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in (all_jobs() | {tool.__name__: tool for tool in TOOLS}).items():
+    for name, job in (jobs or all_jobs() | {tool.__name__: tool for tool in TOOLS}).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", metavar="INPUT", help="the folder to read")
         command.add_argument("--save", metavar="FOLDER", help="also write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=40, metavar="N", help="how many rows to print")
+        if not jobs:
+            command.add_argument("--code-lists", metavar="FOLDER", help=f"where the code lists are, or '{BUILT_IN}'")
         _add_job_options(command, job)
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> int:
     """Run one command and return its exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfgap").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
+    if code_lists := options.pop("code_lists", None):
+        spark.conf.set(CODE_LISTS_SETTING, code_lists)
     try:
         result = job(spark, **options)
     except (FileNotFoundError, BadFeedError) as error:
@@ -98,6 +115,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         "run_date": {"type": date.fromisoformat, "default": now.date()},
         "run_instant": {"type": datetime.fromisoformat, "default": now},
         "run_dates": {"type": date.fromisoformat, "nargs": "+", "required": True, "help": "days as yyyy-mm-dd"},
+        "shocks": {"type": json.loads, "help": 'percent by commodity, such as {"Cocoa": 30}'},
         "required": {"type": RequiredKeys.parse, "help": "keys such as page,meta.source,products[]._id"},
     }
     by_type = {

@@ -14,6 +14,10 @@ HOLDOUT_START = date(2025, 1, 1)
 # The last of the 52 Mondays on which commodities are compared with each other.
 PROFILE_END = date(2025, 11, 24)
 
+# The price shocks of the standard scenario, in percent: for some commodities by name, and for all others.
+SHOCKS = {"Cocoa": 30.0, "Wheat": -10.0}
+OTHER_SHOCK = 10.0
+
 # How far back the extracts reach: rates and prices by a number of days, indices to a fixed month.
 LOOKBACK_DAYS = 1095
 CPI_START = date(2020, 1, 1)
@@ -43,7 +47,7 @@ RISK_LEVELS = (*RISK_THRESHOLDS, LOWEST_RISK)
 NUTRITION_GRADES = ("A", "B", "C", "D", "E")
 PLAUSIBLE_FX_RATE = (0.85, 1.30)
 
-# The code lists used when an input folder brings none, with columns as in `sources.schemas`.
+# The built-in code lists, which jobs use only on request, with columns as in `sources.schemas`.
 CODE_LISTS = {
     # Commodity, futures ticker, whether it is quoted in cents, and the plausible dollar price band.
     "commodity_tickers": (

@@ -1,7 +1,7 @@
 """Every job by name. A job takes `(spark, data_dir)`, perhaps further options, and returns a DataFrame."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -19,11 +19,11 @@ MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs(modules: Sequence[str] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that the job modules define."""
     return {
         name: member
-        for module in MODULES
+        for module in modules
         for name, member in vars(import_module(module)).items()
         if inspect.isfunction(member) and member.__module__ == module and not name.startswith("_")
     }

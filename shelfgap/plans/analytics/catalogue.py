@@ -11,15 +11,15 @@ from shelfgap import defaults
 from shelfgap.functions.rules import squeeze_score
 from shelfgap.operators.series import month_end_rows
 from shelfgap.plans.marts.dimensions import EXPOSURE, current_products
-from shelfgap.plans.reports.dashboard import brand_exposures, with_risk
+from shelfgap.plans.reports.dashboard import with_risk
 from shelfgap.sources.schemas import ARRIVAL
 
 NO_VALUE = "(none)"
 ALL_VALUES = "(all)"
 
 
-def brand_risk(products: DataFrame, commodities: DataFrame) -> DataFrame:
-    """Per brand: its catalogue rows by risk level, their mean yearly cost change and its main exposure."""
+def brand_risk(brands: DataFrame, commodities: DataFrame) -> DataFrame:
+    """Per brand in `brand_exposures`: its rows by risk level, their mean yearly cost change and its main exposure."""
     count, exposure = F.col("product_count"), F.col("commodity")
     by_level = [
         F.sum(F.when(F.col("risk_level") == level, count).otherwise(0)).alias(f"{level.lower()}_count")
@@ -27,7 +27,7 @@ def brand_risk(products: DataFrame, commodities: DataFrame) -> DataFrame:
     ]
     top = F.min_by(exposure, F.when(exposure != defaults.NO_EXPOSURE, F.struct(-count, exposure)))
     return (
-        with_risk(brand_exposures(products), commodities)
+        with_risk(brands, commodities)
         .groupBy("brand")
         .agg(
             F.sum(count).alias("product_count"),

@@ -90,7 +90,7 @@ def risk_band_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much of every brand's range depends on commodities at each risk level."""
-    return catalogue.brand_risk(load(spark, data_dir, "food_products"), load(spark, data_dir, "fact_commodities"))
+    return catalogue.brand_risk(load(spark, data_dir, "brand_exposures"), load(spark, data_dir, "fact_commodities"))
 
 
 def catalogue_weighted_pressure(spark: SparkSession, data_dir: str) -> DataFrame:

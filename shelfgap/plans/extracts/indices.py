@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap import defaults
@@ -31,7 +31,7 @@ def newest_observations(responses: DataFrame, run_date: date) -> DataFrame:
     usable = F.col("idbank").isNotNull() & F.col("cpi_index").isNotNull() & in_history(F.col("date"), run_date)
     valid = observations(responses.where(succeeded())).where(usable)
     order = ["fetched_at", "response_id", -F.col("cpi_index")]
-    return newest(valid, ["idbank", "date"], order, ["cpi_index", "fetched_at"])
+    return newest(valid, ["idbank", "date"], order, ["cpi_index", "fetched_at", "response_id"])
 
 
 def monthly_indices(responses: DataFrame, series: DataFrame, run_date: date) -> DataFrame:
@@ -40,4 +40,16 @@ def monthly_indices(responses: DataFrame, series: DataFrame, run_date: date) ->
     Labelling comes last, when an often fetched series is down to one row per date and cannot skew the join.
     """
     labelled = newest_observations(responses, run_date).join(series, "idbank")
-    return labelled.select("date", "cpi_index", "category", "idbank", "fetched_at")
+    return labelled.select("date", "cpi_index", "category", "idbank", "fetched_at", "response_id")
+
+
+def with_row_ids(indices: DataFrame) -> DataFrame:
+    """`monthly_indices` with a `row_id` in the place of `response_id`.
+
+    Several series may share a category and date. The facts take the one with the greatest id among those fetched
+    last, so only the preferred one gets an id from 0 up: that of the newest response, smallest value and first code.
+    """
+    rivals = Window.partitionBy("category", "date")
+    place = F.row_number().over(rivals.orderBy(F.desc("fetched_at"), F.desc("response_id"), "cpi_index", "idbank"))
+    number = F.shiftrightunsigned(F.xxhash64("idbank", "date"), 1)
+    return indices.withColumn("row_id", F.when(place == 1, number).otherwise(-1 - number)).drop("response_id")

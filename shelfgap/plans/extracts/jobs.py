@@ -1,7 +1,8 @@
 """The extract jobs.
 
 Each `ingest_*` job replaces one raw table in `out_dir` and returns it as read back. An empty extract leaves
-the previous table in place, so that an outage of a service does not wipe the history.
+the previous table in place, so that an outage of a service does not wipe the history. The code lists travel with
+the prices and indices, so that `out_dir` holds all that the mart jobs need.
 """
 
 import logging
@@ -12,18 +13,15 @@ from pyspark.sql import functions as F
 
 from shelfgap.defaults import COUNTRY, RUN_DATE, TOP_PRODUCT_COUNT
 from shelfgap.plans.extracts import indices, prices, products, rates, rejects
-from shelfgap.session import output_folder
-from shelfgap.sources.feeds import read_feed, succeeded
+from shelfgap.session import output_folder, run_concurrently
+from shelfgap.sources.feeds import read_bars, read_feed, succeeded
 from shelfgap.sources.json_payloads import product_entries
 from shelfgap.sources.schemas import PRODUCT_ATTRIBUTES
 from shelfgap.sources.store import Table
-from shelfgap.sources.tables import read_table
+from shelfgap.sources.tables import carry_code_list, read_table
 
 log = logging.getLogger(__name__)
 
-# A catalogue row's id is its response's id followed by this many bits for its place on the page.
-ENTRY_BITS = 20
-
 
 def ingest_fx(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
@@ -47,9 +45,10 @@ def ingest_cpi(
     responses, series = read_feed(spark, data_dir, "cpi_responses"), read_table(spark, data_dir, "cpi_series")
     if strict:
         rejects.require_readable(rejects.index_items(responses, series, run_date))
-    extract = indices.monthly_indices(responses, series, run_date)
-    table = Table(spark, output_folder(spark, out_dir), "cpi_indices")
-    stored = _replace_series(table, extract.withColumn("row_id", F.xxhash64("idbank", "date")))
+    extract = indices.with_row_ids(indices.monthly_indices(responses, series, run_date))
+    stored = _replace_series(Table(spark, output_folder(spark, out_dir), "cpi_indices"), extract)
+    for name in ("cpi_series", "category_bridge"):
+        carry_code_list(spark, data_dir, out_dir, name)
     return stored.select("date", "cpi_index", "category", "idbank")
 
 
@@ -58,18 +57,24 @@ def ingest_prices(
 ) -> DataFrame:
     """Turn the landed bars into the raw table of weekly dollar prices.
 
-    Tickers without a usable bar do not fail the job; they are listed in the table `skipped_tickers`.
+    Tickers without a usable bar and files that cannot be read do not fail the job. They are listed in the tables
+    `skipped_tickers` and `unreadable_files`.
     """
-    out_dir = output_folder(spark, out_dir)
-    table, tickers = Table(spark, out_dir, "commodity_prices"), read_table(spark, data_dir, "commodity_tickers")
+    folder, bars = output_folder(spark, out_dir), read_bars(spark, data_dir)
+    table, tickers = Table(spark, folder, "commodity_prices"), read_table(spark, data_dir, "commodity_tickers")
     before = table.version()
-    extract = prices.weekly_prices(read_feed(spark, data_dir, "price_bars"), tickers, run_date)
-    stored = _replace_series(table, extract)
+    stored = _replace_series(table, prices.weekly_prices(bars.rows, tickers, run_date))
+    carry_code_list(spark, data_dir, out_dir, "commodity_tickers")
     # If the table was left as it was, the extract was empty and every ticker was skipped.
     extracted = stored.where(F.lit(table.version() != before))
-    skipped = Table(spark, out_dir, "skipped_tickers")
-    if skipped_count := skipped.replace(prices.skipped_tickers(extracted, tickers)).count():
-        log.warning("%d tickers had no usable bars; see %s.", skipped_count, skipped.path)
+    losses = {"skipped_tickers": prices.skipped_tickers(extracted, tickers), "unreadable_files": bars.unreadable}
+
+    def report(name: str) -> None:
+        listed = Table(spark, folder, name)
+        if count := listed.publish(losses[name]).count():
+            log.warning("The price extract has %d %s; see %s.", count, name.replace("_", " "), listed.path)
+
+    run_concurrently(spark, report, losses)
     return stored.select("date", "price_usd", "commodity")
 
 
@@ -78,9 +83,8 @@ def ingest_products(
 ) -> DataFrame:
     """Turn the landed JSON pages into the raw catalogue of products sold in one country."""
     extract = products.catalogue(read_feed(spark, data_dir, "product_responses"), country)
-    row_id = F.shiftleft("response_id", ENTRY_BITS).bitwiseOR(F.col("entry_index"))
     table = Table(spark, output_folder(spark, out_dir), "food_products")
-    stored = table.replace_unless_empty(extract.withColumn("row_id", row_id))
+    stored = table.publish(products.with_row_ids(extract), unless_empty=True)
     return stored.select(*products.ENTRY, "product_id", *PRODUCT_ATTRIBUTES)
 
 
@@ -109,9 +113,11 @@ def fx_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None, r
 def price_bar_rejects(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Count what becomes of every ticker's landed bars, and put the dropped ones in `bar_quarantine`."""
-    bars, tickers = read_feed(spark, data_dir, "price_bars"), read_table(spark, data_dir, "commodity_tickers")
-    items = rejects.bar_items(bars, tickers, run_date)
+    """Count what becomes of every ticker's landed bars, and put the dropped ones in `bar_quarantine`.
+
+    A file that cannot be read is one item. Its ticker is null unless the file is named after one.
+    """
+    items = rejects.bar_items(read_bars(spark, data_dir), read_table(spark, data_dir, "commodity_tickers"), run_date)
     return _account(items, "ticker", Table(spark, output_folder(spark, out_dir), "bar_quarantine"))
 
 
@@ -153,11 +159,11 @@ def _readable(items: DataFrame) -> DataFrame:
 
 
 def _account(items: DataFrame, source: str, quarantine: Table) -> DataFrame:
-    quarantine.replace(items.where(F.col("outcome") != rejects.ACCEPTED).withColumnRenamed("outcome", "reason"))
+    quarantine.publish(items.where(F.col("outcome") != rejects.ACCEPTED).withColumnRenamed("outcome", "reason"))
     return items.groupBy(source, "outcome").agg(F.count("*").alias("item_count"))
 
 
 def _replace_series(table: Table, extract: DataFrame) -> DataFrame:
     """The raw layer calls the date `obs_date`, to tell it from the time of the fetch."""
-    stored = table.replace_unless_empty(extract.withColumnRenamed("date", "obs_date"))
+    stored = table.publish(extract.withColumnRenamed("date", "obs_date"), unless_empty=True)
     return stored.withColumnRenamed("obs_date", "date")

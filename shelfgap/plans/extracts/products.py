@@ -11,6 +11,8 @@ from shelfgap.sources.schemas import PRODUCT_ATTRIBUTES
 ENTRY = ("response_id", "entry_index")
 REQUIRED_FIELDS = ("product_name", "brand")
 UNKNOWN_ORIGIN = "Unknown"
+# A catalogue row's id is its response's id followed by this many bits for its place on the page.
+ENTRY_BITS = 20
 
 
 def country_entries(responses: DataFrame, country: str) -> DataFrame:
@@ -39,6 +41,11 @@ def catalogue(responses: DataFrame, country: str) -> DataFrame:
     return named(country_entries(responses, country)).drop("popularity_key").distinct()
 
 
+def with_row_ids(entries: DataFrame) -> DataFrame:
+    """Add the `row_id` that orders entries by their response and their place in it."""
+    return entries.withColumn("row_id", F.shiftleft("response_id", ENTRY_BITS).bitwiseOR(F.col("entry_index")))
+
+
 def most_popular(responses: DataFrame, country: str, count: int) -> DataFrame:
     """The named ones among the `count` most popular entries, with their rank among all entries."""
     order = [F.desc_nulls_last("popularity_key"), F.asc_nulls_last("product_id"), *ENTRY]

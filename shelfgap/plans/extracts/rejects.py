@@ -17,7 +17,7 @@ from shelfgap.operators.skew import salted_join
 from shelfgap.plans.extracts.indices import in_history, observations
 from shelfgap.plans.extracts.rates import in_lookback, rate_lines
 from shelfgap.session import materialize
-from shelfgap.sources.feeds import succeeded
+from shelfgap.sources.feeds import Bars, succeeded
 from shelfgap.sources.json_payloads import product_entries
 
 ACCEPTED = "accepted"
@@ -27,7 +27,7 @@ DEFECTS = ("malformed", "bad_period", "bad_value")
 
 
 class BadFeedError(ValueError):
-    """A strict extract met a document, period or number that it cannot read."""
+    """A job that must not lose input met a file, document, period or number that it cannot read."""
 
 
 def index_items(responses: DataFrame, series: DataFrame, run_date: date) -> DataFrame:
@@ -67,8 +67,8 @@ def product_items(responses: DataFrame, country: str) -> DataFrame:
     return materialize(items.distinct())
 
 
-def bar_items(bars: DataFrame, tickers: DataFrame, run_date: date) -> DataFrame:
-    """Every price bar with its raw values."""
+def bar_items(bars: Bars, tickers: DataFrame, run_date: date) -> DataFrame:
+    """Every price bar with its raw values, and every unreadable `file`."""
     day = wall_clock_day(F.col("bar_time"))
     reasons = {
         "unknown_ticker": F.col("listed").isNull(),
@@ -76,9 +76,10 @@ def bar_items(bars: DataFrame, tickers: DataFrame, run_date: date) -> DataFrame:
         "bad_close": finite(F.col("close_price")).isNull(),
         "out_of_range": ~in_lookback(day, run_date),
     }
-    items = materialize(bars.select("row_id", "ticker", "bar_time", "close_price").distinct())
+    items = materialize(bars.rows.select("row_id", "ticker", "bar_time", "close_price").distinct())
     outcome = first_label(reasons, ACCEPTED).alias("outcome")
-    return _with_listed(items, tickers, "ticker", ["row_id"]).select(*items.columns, outcome)
+    judged = _with_listed(items, tickers, "ticker", ["row_id"]).select(*items.columns, outcome)
+    return judged.unionByName(bars.unreadable.withColumn("outcome", F.lit("unreadable_file")), allowMissingColumns=True)
 
 
 def require_readable(items: DataFrame) -> None:

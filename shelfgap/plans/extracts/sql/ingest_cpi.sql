@@ -1,5 +1,2 @@
--- uses: index_items
-SELECT date, cpi_index, category, idbank
-FROM index_items
-WHERE outcome = 'accepted'
-QUALIFY row_number() OVER (PARTITION BY idbank, date ORDER BY fetched_at DESC, response_id DESC, cpi_index) = 1
+-- uses: winning_indices
+SELECT date, cpi_index, category, idbank FROM winning_indices

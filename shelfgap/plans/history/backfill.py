@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.rules import squeeze_score
 from shelfgap.operators.latest import newest
 from shelfgap.operators.series import month_end_rows, with_changes
-from shelfgap.plans.marts.facts import MONTHS_PER_YEAR, WEEKS_PER_YEAR, index_rows, price_rows
+from shelfgap.plans.marts.facts import MONTHS_PER_YEAR, WEEKS_PER_YEAR, fetched_before, index_rows, price_rows
 from shelfgap.plans.marts.pressure import PAIR, bridged
 from shelfgap.sources.schemas import ARRIVAL
 
@@ -17,11 +17,6 @@ from shelfgap.sources.schemas import ARRIVAL
 FINAL = date.max
 
 
-def fetched_before(day: date) -> Column:
-    """Whether a row was fetched before that day began, in UTC."""
-    return F.col("fetched_at") < F.lit(day).cast("timestamp_ntz")
-
-
 def pressure_as_known(
     prices: DataFrame, indices: DataFrame, bridge: DataFrame, run_dates: Sequence[date]
 ) -> DataFrame:

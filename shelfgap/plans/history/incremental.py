@@ -1,46 +1,59 @@
 """Keeping the price facts current from new loads.
 
 Each stored fact keeps the `fetched_at` and `row_id` of its price. A load that comes in late can then be
-weighed against the stored price, and old raw rows never have to be read again.
+weighed against the stored price, and old raw rows never have to be read again. A load is new if its file is,
+because neither ids nor fetch times arrive in order.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.operators.latest import newest
 from shelfgap.operators.merge import touched_by
 from shelfgap.plans.history.merges import PRICE_KEY
-from shelfgap.plans.marts.facts import PRICE_LAGS, price_rows, with_price_metrics
+from shelfgap.plans.marts.facts import PRICE_LAGS, fetched_before, price_rows, with_price_metrics
 from shelfgap.session import materialize
+from shelfgap.sources import files
 from shelfgap.sources.schemas import ARRIVAL
 from shelfgap.sources.store import Table
+from shelfgap.sources.tables import read_parquet
 
 METRICS = ("price_usd", *PRICE_LAGS, "rolling_13w_avg")
+# The note of a fact table that keeps the arrival of its prices.
+REFRESHABLE = {"keeps_arrival": True}
 
 
-def build_facts(table: Table, prices: DataFrame) -> DataFrame:
-    """Write the fact table in full, noting how far the loads in `prices` reach."""
-    loads = price_rows(prices)
-    weekly = newest(loads, PRICE_KEY, ARRIVAL)
-    facts = with_price_metrics(weekly).select("date", "commodity", *METRICS, *ARRIVAL)
-    return table.replace(facts, {"applied": _reach(loads, None)})
-
+def refresh_facts(table: Table, applied: Table, prices: DataFrame, start_date: date) -> DataFrame:
+    """Apply the files of `prices` that `applied` does not list yet, and return the facts that changed.
 
-def is_refreshable(table: Table) -> bool:
-    """Whether the table was written here, and so knows which loads it holds."""
-    return "applied" in table.note()
+    A table that was not written here is first built from the rows fetched before `start_date`. Files are recorded
+    after their rows are committed, and applying one twice changes nothing, so a stop loses no load.
+    """
+    spark = prices.sparkSession
+    present = materialize(files.listing(spark, [files.exact_path(uri) for uri in prices.inputFiles()]))
+    if table.note() != REFRESHABLE:
+        applied.replace(present.limit(0))
+        weekly = newest(price_rows(prices).where(fetched_before(start_date)), PRICE_KEY, ARRIVAL)
+        table.replace(with_price_metrics(weekly).select("date", "commodity", *METRICS, *ARRIVAL), REFRESHABLE)
+        loads = prices.where(~fetched_before(start_date))
+    else:
+        # These are some of the paths that Spark has just listed in this process.
+        new = [files.exact_path(file.uri) for file in present.subtract(applied.read()).collect()]
+        loads = read_parquet(spark.read, prices.schema, new)
+    changes = apply_loads(table, loads)
+    applied.replace(present)
+    return changes
 
 
-def apply_new_loads(table: Table, prices: DataFrame) -> DataFrame:
-    """Apply the rows of `prices` that the table does not hold yet, and return the facts that changed.
+def apply_loads(table: Table, prices: DataFrame) -> DataFrame:
+    """Apply raw prices, new or not, and return the facts that changed.
 
     They come with `previous`, a struct of the stored values that is null for a new week. Only the series
-    with a new row are recomputed, and only facts that differ are written. How far loads were applied is
-    committed together with those facts, so a second run finds nothing to do.
+    with an incoming row are recomputed, and only facts that differ are written.
     """
-    applied = table.note()["applied"]
-    loads = price_rows(prices).where(_beyond(applied))
-    incoming = materialize(newest(loads, PRICE_KEY, ARRIVAL))
+    incoming = materialize(newest(price_rows(prices), PRICE_KEY, ARRIVAL))
     values = F.struct(*METRICS, *ARRIVAL)
     affected = touched_by(table.read(), incoming, ["commodity"])
     # Both sides hold one row per week, so one shuffle by commodity serves the merge and the windows.
@@ -53,9 +66,8 @@ def apply_new_loads(table: Table, prices: DataFrame) -> DataFrame:
         .select(*PRICE_KEY, "winner.*", "previous")
     )
     changes = materialize(with_price_metrics(weekly).where(~values.eqNullSafe(F.col("previous"))))
-    reach = _reach(loads, applied)
-    if reach != applied:
-        table.upsert(changes, PRICE_KEY, note={"applied": reach})
+    if not changes.isEmpty():
+        table.upsert(changes, PRICE_KEY, note=REFRESHABLE)
     return changes
 
 
@@ -74,20 +86,3 @@ def describe_changes(changes: DataFrame) -> DataFrame:
     return changes.where(outcome.isNotNull()).select(
         "date", "commodity", *METRICS, previous_yoy, outcome.alias("outcome")
     )
-
-
-def _beyond(applied: dict | None) -> Column:
-    """A row is new if it was fetched after all applied ones, or fetched earlier but loaded after them."""
-    if applied is None:
-        return F.lit(True)
-    fetched_later = F.col("fetched_at") > F.lit(applied["fetched_at"]).cast("timestamp_ntz")
-    return fetched_later | (F.col("row_id") > applied["row_id"])
-
-
-def _reach(loads: DataFrame, applied: dict | None) -> dict | None:
-    """The greatest fetch time and row id once `loads` are applied too."""
-    before = applied or dict.fromkeys(ARRIVAL)
-    fetched_at = F.greatest(F.max("fetched_at"), F.lit(before["fetched_at"]).cast("timestamp_ntz"))
-    row_id = F.greatest(F.max("row_id"), F.lit(before["row_id"]).cast("long"))
-    reach = loads.agg(fetched_at.cast("string").alias("fetched_at"), row_id.alias("row_id")).first()
-    return reach.asDict() if reach["fetched_at"] else None

@@ -15,19 +15,19 @@ from shelfgap.operators.latest import newest
 from shelfgap.plans.extracts.indices import monthly_indices
 from shelfgap.plans.extracts.prices import weekly_prices
 from shelfgap.plans.extracts.products import ENTRY, country_entries, named
-from shelfgap.plans.history import backfill, incremental
-from shelfgap.plans.history.merges import PRICE_KEY, merge_into, replace_date_ranges, with_outcomes
+from shelfgap.plans.extracts.rejects import BadFeedError
+from shelfgap.plans.history import backfill, incremental, refresh
+from shelfgap.plans.history.merges import INDEX_KEY, PRICE_KEY, merge_into, replace_date_ranges, with_outcomes
 from shelfgap.plans.history.versions import product_versions
 from shelfgap.plans.marts.dimensions import EXPOSURE, current_products, identified, with_exposure
 from shelfgap.plans.marts.facts import current_prices, index_rows
 from shelfgap.session import materialize, output_folder, run_concurrently
 from shelfgap.sources import files
-from shelfgap.sources.feeds import read_feed
+from shelfgap.sources.feeds import read_bars, read_feed
 from shelfgap.sources.schemas import ARRIVAL, PRODUCT_ATTRIBUTES
 from shelfgap.sources.store import Table
 from shelfgap.sources.tables import read_table
 
-INDEX_KEY = ("idbank", "date")
 INDEX_VALUES = ("category", "cpi_index")
 
 
@@ -37,7 +37,7 @@ def upsert_prices(
     """Merge the landed bars into `price_history`, and return all its rows with what the merge did to them."""
     table = Table(spark, output_folder(spark, out_dir), "price_history")
     _seed(table, data_dir, "commodity_prices", current_prices)
-    log = merge_into(table, _price_extract(spark, data_dir, run_date), PRICE_KEY)
+    log = merge_into(table, _price_extract(read_feed(spark, data_dir, "price_bars"), data_dir, run_date), PRICE_KEY)
     previous = F.col("previous.price_usd").alias("previous_price_usd")
     return with_outcomes(table.read(), log, PRICE_KEY).select(*PRICE_KEY, "price_usd", previous, "outcome")
 
@@ -71,10 +71,16 @@ def upsert_products(
 def replace_price_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Replace the refetched date range of each commodity in `price_history`, and describe the result."""
+    """Replace the refetched date range of each commodity in `price_history`, and describe the result.
+
+    A week that the extract lacks is deleted, so the job refuses to run while any landed file is unreadable.
+    """
+    bars = read_bars(spark, data_dir)
+    if lost := bars.unreadable.first():
+        raise BadFeedError(f"No date range is replaced, because {lost.file} cannot be read.")
     table = Table(spark, output_folder(spark, out_dir), "price_history")
     _seed(table, data_dir, "commodity_prices", current_prices)
-    return replace_date_ranges(table, materialize(_price_extract(spark, data_dir, run_date)))
+    return replace_date_ranges(table, materialize(_price_extract(bars.rows, data_dir, run_date)))
 
 
 def incremental_fact_refresh(
@@ -84,11 +90,27 @@ def incremental_fact_refresh(
 
     The first run builds the table from the rows fetched before `start_date`, and treats the rest as new.
     """
-    table = Table(spark, output_folder(spark, out_dir), "fact_commodities")
+    out_dir = output_folder(spark, out_dir)
+    facts, applied = Table(spark, out_dir, "fact_commodities"), Table(spark, out_dir, "fact_commodities_loads")
     prices = read_table(spark, data_dir, "commodity_prices")
-    if not incremental.is_refreshable(table):
-        incremental.build_facts(table, prices.where(backfill.fetched_before(start_date)))
-    return incremental.describe_changes(incremental.apply_new_loads(table, prices))
+    return incremental.describe_changes(incremental.refresh_facts(facts, applied, prices, start_date))
+
+
+def history_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    history_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    country: str = COUNTRY,
+) -> DataFrame:
+    """Merge all landed feeds into the history, rebuild marts and report, and list the scores that this changes.
+
+    The four raw tables in `history_dir`, by default `out_dir`, are replaced by the merged ones. One that is not
+    there yet is taken from `data_dir`.
+    """
+    out_dir = output_folder(spark, out_dir)
+    return refresh.refresh_history(spark, data_dir, history_dir or out_dir, out_dir, run_date, country)
 
 
 def pressure_as_known(
@@ -103,7 +125,7 @@ def pressure_as_known(
     folder = files.join(output_folder(spark, out_dir), "pressure_as_known")
 
     def write(day: date) -> None:
-        Table(spark, folder, day.isoformat()).replace(scores.where(F.col("run_date") == day))
+        Table(spark, folder, day.isoformat()).publish(scores.where(F.col("run_date") == day))
 
     run_concurrently(spark, write, set(run_dates))
     return scores
@@ -112,7 +134,7 @@ def pressure_as_known(
 def product_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build `dim_product_history`, which tells when each product's attributes and exposure changed."""
     versions = product_versions(read_table(spark, data_dir, "food_products"))
-    return Table(spark, output_folder(spark, out_dir), "dim_product_history").replace(versions)
+    return Table(spark, output_folder(spark, out_dir), "dim_product_history").publish(versions)
 
 
 def _seed(table: Table, data_dir: str, raw_table: str, current: Callable[[DataFrame], DataFrame]) -> None:
@@ -120,6 +142,6 @@ def _seed(table: Table, data_dir: str, raw_table: str, current: Callable[[DataFr
         table.replace(current(read_table(table.spark, data_dir, raw_table)))
 
 
-def _price_extract(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
-    bars, tickers = read_feed(spark, data_dir, "price_bars"), read_table(spark, data_dir, "commodity_tickers")
+def _price_extract(bars: DataFrame, data_dir: str, run_date: date) -> DataFrame:
+    tickers = read_table(bars.sparkSession, data_dir, "commodity_tickers")
     return weekly_prices(bars, tickers, run_date).select(*PRICE_KEY, "price_usd")

@@ -1,11 +1,14 @@
 """The three fact tables: one clean row per series and date, with its changes over time."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import month_start
 from shelfgap.functions.numbers import finite
 from shelfgap.operators.latest import newest
+from shelfgap.operators.merge import touched_by
 from shelfgap.operators.series import by_date, with_changes
 from shelfgap.sources.schemas import ARRIVAL
 
@@ -17,6 +20,11 @@ PRICE_LAGS = {"wow_change_pct": 1, "yoy_change_pct": WEEKS_PER_YEAR}
 INDEX_LAGS = {"yoy_inflation_pct": MONTHS_PER_YEAR, "mom_change_pct": 1}
 
 
+def fetched_before(day: date) -> Column:
+    """Whether a row was fetched before that day began, in UTC."""
+    return F.col("fetched_at") < F.lit(day).cast("timestamp_ntz")
+
+
 def price_rows(prices: DataFrame) -> DataFrame:
     """All fetched prices under the facts' column names. Those that are not finite become null."""
     price = finite(F.col("price_usd")).alias("price_usd")
@@ -43,13 +51,13 @@ def with_price_metrics(weekly: DataFrame) -> DataFrame:
     return changed.select(*weekly.columns, *PRICE_LAGS, "rolling_13w_avg")
 
 
-def fact_commodities(prices: DataFrame) -> DataFrame:
-    """Weekly price metrics per commodity.
+def fact_commodities(prices: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Weekly price metrics of all commodities, or `only` of those in a column of names.
 
     Refetches are resolved by commodity and date first. Only then are rows gathered by commodity, so the
     window over a commodity that is polled all week is no longer than any other.
     """
-    return with_price_metrics(current_prices(prices))
+    return with_price_metrics(_narrowed(current_prices(prices), "commodity", only))
 
 
 def with_index_metrics(monthly: DataFrame, key: str = "category") -> DataFrame:
@@ -57,10 +65,10 @@ def with_index_metrics(monthly: DataFrame, key: str = "category") -> DataFrame:
     return with_changes(monthly, [key], "cpi_index", INDEX_LAGS)
 
 
-def fact_inflation(indices: DataFrame) -> DataFrame:
-    """Yearly and monthly inflation per category, from the index fetched last for each month."""
+def fact_inflation(indices: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Yearly and monthly inflation of all or `only` some categories, from the index fetched last for each month."""
     latest = newest(index_rows(indices), ["category", "date"], ARRIVAL, ["cpi_index", "idbank"])
-    return with_index_metrics(latest.select("date", "category", "cpi_index", "idbank"))
+    return with_index_metrics(_narrowed(latest, "category", only).select("date", "category", "cpi_index", "idbank"))
 
 
 def monthly_rates(daily: DataFrame) -> DataFrame:
@@ -79,3 +87,8 @@ def monthly_rates(daily: DataFrame) -> DataFrame:
 def fact_fx(rates: DataFrame) -> DataFrame:
     """The monthly mean of dollars per euro, and its yearly change."""
     return monthly_rates(rates.withColumnRenamed("obs_date", "date")).drop("day_count")
+
+
+def _narrowed(series: DataFrame, key: str, names: DataFrame | None) -> DataFrame:
+    """The join comes after refetches are resolved, when no series is hot, and shares its shuffle with the windows."""
+    return series if names is None else touched_by(series, names.toDF(key), [key]).select(*series.columns)

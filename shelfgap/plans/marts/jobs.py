@@ -1,16 +1,16 @@
 """The mart jobs. Each replaces its tables in `out_dir` from the raw tables in `data_dir`."""
 
 import logging
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfgap.defaults import INCREMENTAL_START
 from shelfgap.operators.merge import stack
-from shelfgap.plans.marts import dimensions, star
-from shelfgap.session import output_folder, run_concurrently
+from shelfgap.plans.marts import dimensions, releases, star
+from shelfgap.session import output_folder
 from shelfgap.sources.schemas import RAW_TABLES
-from shelfgap.sources.store import Table
 from shelfgap.sources.tables import find_table
 
 log = logging.getLogger(__name__)
@@ -56,15 +56,21 @@ def momentum(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 def build_all_marts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the whole star schema, and return the size and date range of each table as read back."""
-    write = partial(star.write_from_stored, spark, data_dir, output_folder(spark, out_dir))
-    written = {}
-    for layer in star.buildable_layers(spark, data_dir):
-        written.update(zip(layer, run_concurrently(spark, write, layer)))
+    written = star.write_all(spark, star.read_inputs(spark, data_dir), output_folder(spark, out_dir))
     return stack(_extent(name, rows) for name, rows in written.items())
 
 
+def publish_marts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first_cutoff: date = INCREMENTAL_START
+) -> DataFrame:
+    """Release the marts as known before `first_cutoff` and then in full, and compare both releases month by month."""
+    inputs, out_dir = star.read_inputs(spark, data_dir), output_folder(spark, out_dir)
+    first = releases.release(spark, releases.known_before(inputs, first_cutoff), out_dir)
+    return releases.compare_releases(first, releases.release(spark, inputs, out_dir))
+
+
 def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    return Table(spark, output_folder(spark, out_dir), name).replace(star.derive(spark, data_dir, name))
+    return star.publish(star.derive(spark, data_dir, name), output_folder(spark, out_dir), name)
 
 
 def _extent(name: str, rows: DataFrame) -> DataFrame:

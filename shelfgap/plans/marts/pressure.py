@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from shelfgap.functions.numbers import finite
 from shelfgap.functions.rules import squeeze_score
 from shelfgap.operators.series import last_rows, month_end_rows, with_changes
-from shelfgap.plans.marts.facts import MONTHS_PER_YEAR
+from shelfgap.operators.skew import salted_join
 
 PAIR = ("inflation_category", "commodity")
 SHELF_COLUMNS = ("date", "inflation_category", "cpi_index", "yoy_inflation_pct")
+# Each pair becomes one row per month.
+PAIRS_PER_TASK = 500
 
 MOMENTUM_WEEKS = 16
 MOMENTUM_LAGS = {"change_4w_pct": 4, "change_12w_pct": 12}
@@ -18,13 +20,10 @@ MOMENTUM_LAGS = {"change_4w_pct": 4, "change_12w_pct": 12}
 def bridged(monthly: DataFrame, bridge: DataFrame, side: str) -> DataFrame:
     """Repeat each month of a category or commodity (`side`) for every pair that it is part of.
 
-    The bridge is salted with the month of the year, so a name with a large share of all pairs is spread over
-    twelve tasks, and the join reads plain shuffles that adaptive execution can split further. The hint keeps
-    Spark from broadcasting the bridge on a size estimate that ignores the salt.
+    Only the names that are measured to have very many pairs are salted, each over as many tasks as it needs.
     """
-    months = F.explode(F.sequence(F.lit(1), F.lit(MONTHS_PER_YEAR)))
-    pairs = bridge.distinct().withColumn("_salt", months).hint("merge")
-    return monthly.withColumn("_salt", F.month("date")).join(pairs, [side, "_salt"]).drop("_salt")
+    joined = salted_join(bridge.distinct(), monthly, [side], PAIR, piece_rows=PAIRS_PER_TASK, measured_on=bridge)
+    return joined.select(*monthly.columns, *[name for name in bridge.columns if name != side])
 
 
 def shelf_months(inflation: DataFrame, bridge: DataFrame) -> DataFrame:

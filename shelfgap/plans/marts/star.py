@@ -1,12 +1,14 @@
 """The star schema: what each table is made from, how to get one, and how to write them all."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.plans.marts import dimensions, facts, pressure
+from shelfgap.session import run_concurrently
 from shelfgap.sources.schemas import PRODUCT_ATTRIBUTES
 from shelfgap.sources.store import MissingTableError, Table
 from shelfgap.sources.tables import find_table, read_table
@@ -15,12 +17,13 @@ log = logging.getLogger(__name__)
 
 
 class Definition(NamedTuple):
-    """How a table is built, the columns that its readers rely on, and the one that shows how full it is."""
+    """How a table is built, the columns that readers rely on, the one that shows how full it is, and its order."""
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     columns: tuple[str, ...]
     telling_column: str
+    order: tuple[str, ...] = ()
 
 
 TABLES = {
@@ -29,6 +32,7 @@ TABLES = {
         ("commodity_prices", "cpi_indices"),
         ("date", "year", "month", "quarter", "month_name"),
         "month_name",
+        ("date",),
     ),
     "dim_product": Definition(
         dimensions.dim_product,
@@ -41,18 +45,21 @@ TABLES = {
         ("commodity_prices",),
         ("date", "commodity", "price_usd", "wow_change_pct", "yoy_change_pct", "rolling_13w_avg"),
         "yoy_change_pct",
+        ("commodity", "date"),
     ),
     "fact_inflation": Definition(
         facts.fact_inflation,
         ("cpi_indices",),
         ("date", "category", "cpi_index", "idbank", "yoy_inflation_pct", "mom_change_pct"),
         "yoy_inflation_pct",
+        ("category", "date"),
     ),
     "fact_fx": Definition(
         facts.fact_fx,
         ("fx_rates",),
         ("date", "fx_eur_usd", "yoy_change_pct"),
         "yoy_change_pct",
+        ("date",),
     ),
     "mart_category_pressure": Definition(
         pressure.category_pressure,
@@ -70,61 +77,106 @@ TABLES = {
             "cost_squeeze_score",
         ),
         "commodity_yoy_pct",
+        ("date", *pressure.PAIR),
     ),
     "mart_momentum": Definition(
         pressure.momentum,
         ("fact_commodities",),
         ("date", "commodity", "price_usd", "wow_change_pct", "rolling_13w_avg", *pressure.MOMENTUM_LAGS),
         "change_12w_pct",
+        ("commodity", "date"),
+    ),
+}
+
+# A mart folder also keeps what the risk tables need of the catalogue beyond `dim_product`: the order of its brands.
+STORED = TABLES | {
+    "brand_exposures": Definition(
+        dimensions.brand_exposures,
+        ("food_products",),
+        ("brand", "commodity", "product_count", "first_row_id"),
+        "brand",
     ),
 }
 
 # The tables of a layer do not depend on each other, and are written at the same time.
 LAYERS = (
-    ("fact_commodities", "fact_inflation", "fact_fx", "dim_date", "dim_product"),
+    ("fact_commodities", "fact_inflation", "fact_fx", "dim_date", "dim_product", "brand_exposures"),
     ("mart_category_pressure", "mart_momentum"),
 )
 
 REQUIRED_RAW_TABLES = ("commodity_prices", "cpi_indices", "fx_rates")
 
 # The catalogue comes from a service that is often down, and nothing else depends on it.
-OPTIONAL_TABLES = ("food_products", "dim_product")
+OPTIONAL_TABLES = ("food_products", "dim_product", "brand_exposures")
+
+# This one is always written in its order, so that each file holds a range of months which other readers can skip.
+ALWAYS_SORTED = ("mart_category_pressure",)
 
 
-def derive(spark: SparkSession, raw_dir: str, name: str) -> DataFrame:
-    """The table `name` as a lazy plan over the raw tables."""
-    if name not in TABLES:
+def derive(spark: SparkSession, raw_dir: str, name: str, **options) -> DataFrame:
+    """The table `name` as a lazy plan over the raw tables. `options` go to the function that builds it."""
+    if name not in STORED:
         return read_table(spark, raw_dir, name)
-    return TABLES[name].build(*[derive(spark, raw_dir, source) for source in TABLES[name].inputs])
+    return _build(partial(derive, spark, raw_dir), name, options)
 
 
-def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def load(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
     """The table `name` as stored in `folder`, or else derived from what the folder does hold.
 
     Analyses get their input here, so they run on a refreshed warehouse as well as on bare raw tables.
     """
-    if name not in TABLES:
+    if name not in STORED:
         return read_table(spark, folder, name)
     stored = find_table(spark, folder, name)
-    if stored is not None:
-        return stored
-    return TABLES[name].build(*[load(spark, folder, source) for source in TABLES[name].inputs])
+    return _build(partial(load, spark, folder), name, options) if stored is None else stored
+
 
+def _build(get: Callable[..., DataFrame], name: str, options: Mapping) -> DataFrame:
+    """Facts that are derived just for the pressure mart leave out the series without a pair before their windows."""
+    if name != "mart_category_pressure":
+        return STORED[name].build(*map(get, STORED[name].inputs), **options)
+    bridge = get("category_bridge")
+    commodities = get("fact_commodities", only=bridge.select("commodity"))
+    inflation = get("fact_inflation", only=bridge.select("inflation_category"))
+    return pressure.category_pressure(commodities, inflation, get("fact_fx"), bridge)
 
-def buildable_layers(spark: SparkSession, raw_dir: str) -> list[list[str]]:
-    """`LAYERS` without what a missing catalogue rules out. Any other missing raw table is an error."""
-    missing = [name for name in REQUIRED_RAW_TABLES if find_table(spark, raw_dir, name) is None]
-    if missing:
+
+def read_inputs(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
+    """The raw tables and the bridge by name. Only the catalogue may be missing."""
+    found = {name: find_table(spark, raw_dir, name) for name in (*REQUIRED_RAW_TABLES, "food_products")}
+    if missing := [name for name in REQUIRED_RAW_TABLES if found[name] is None]:
         raise MissingTableError(f"Cannot build the marts: {raw_dir} lacks {', '.join(missing)}.")
-    if find_table(spark, raw_dir, "food_products") is not None:
-        return [list(layer) for layer in LAYERS]
-    log.warning("%s has no catalogue; skipping dim_product.", raw_dir)
-    return [[name for name in layer if name not in OPTIONAL_TABLES] for layer in LAYERS]
+    if found["food_products"] is None:
+        log.warning("%s has no catalogue; skipping dim_product.", raw_dir)
+        del found["food_products"]
+    return found | {"category_bridge": read_table(spark, raw_dir, "category_bridge")}
+
+
+def buildable_layers(inputs: Mapping[str, DataFrame]) -> list[list[str]]:
+    """`LAYERS` without what a missing catalogue rules out."""
+    return [[name for name in layer if "food_products" in inputs or name not in OPTIONAL_TABLES] for layer in LAYERS]
+
+
+def publish(rows: DataFrame, mart_dir: str, name: str, sort: bool = False) -> DataFrame:
+    """Replace the table `name` by `rows`, which are stored in its order if `sort` asks for that."""
+    if STORED[name].order and (sort or name in ALWAYS_SORTED):
+        rows = rows.orderBy(*STORED[name].order)
+    return Table(rows.sparkSession, mart_dir, name).publish(rows)
 
 
-def write_from_stored(spark: SparkSession, raw_dir: str, mart_dir: str, name: str) -> DataFrame:
+def write(
+    spark: SparkSession, inputs: Mapping[str, DataFrame], mart_dir: str, name: str, sort: bool = False
+) -> DataFrame:
     """Replace one table. A mart reads the facts written before it, so both agree and none is computed twice."""
-    inputs = [
-        read_table(spark, mart_dir if source in TABLES else raw_dir, source) for source in TABLES[name].inputs
-    ]
-    return Table(spark, mart_dir, name).replace(TABLES[name].build(*inputs))
+    sources = [read_table(spark, mart_dir, used) if used in STORED else inputs[used] for used in STORED[name].inputs]
+    return publish(STORED[name].build(*sources), mart_dir, name, sort)
+
+
+def write_all(
+    spark: SparkSession, inputs: Mapping[str, DataFrame], mart_dir: str, sort: bool = False
+) -> dict[str, DataFrame]:
+    """Replace the whole mart folder, and return the tables of the star schema as read back."""
+    written, write_one = {}, partial(write, spark, inputs, mart_dir, sort=sort)
+    for layer in buildable_layers(inputs):
+        written.update(zip(layer, run_concurrently(spark, write_one, layer)))
+    return {name: rows for name, rows in written.items() if name in TABLES}

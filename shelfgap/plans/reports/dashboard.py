@@ -10,13 +10,12 @@ from shelfgap.functions.rules import direction, first_label, risk_level
 from shelfgap.operators.latest import last_known, newest
 from shelfgap.operators.merge import stack
 from shelfgap.operators.ordered import with_row_number
-from shelfgap.plans.marts.dimensions import EXPOSURE, identified, with_exposure
 from shelfgap.plans.marts.pressure import PAIR, with_both_changes
-from shelfgap.session import materialize
 
 FX_LABEL = "EUR / USD"
 HEADLINE_LABEL = "France CPI (All Items)"
 SAMPLE_BRANDS = 5
+POINT = ("inflation_category", "date", "commodity", "commodity_yoy_pct", "yoy_inflation_pct", "cost_squeeze_score")
 
 
 def overview_kpis(commodities: DataFrame, inflation: DataFrame, fx: DataFrame) -> DataFrame:
@@ -50,14 +49,15 @@ def _cards(rows: DataFrame, kind: str, label: Column, value: str, yoy: str, plac
 
 def category_drilldown(pressure: DataFrame, category: str | None = None) -> DataFrame:
     """One category's months, numbered by date and commodity. The default is the first category by name."""
-    points = pressure.select(
-        "inflation_category", "date", "commodity", "commodity_yoy_pct", "yoy_inflation_pct", "cost_squeeze_score"
-    )
     if category is None:
-        points = materialize(points)
-        category = points.agg(F.min("inflation_category")).first()[0]
-    chosen = points.where(F.col("inflation_category") == category)
-    return with_row_number(chosen, [], ["date", "commodity"], "point_no").select("point_no", *points.columns)
+        category = pressure.agg(F.min("inflation_category")).first()[0]
+    return all_drilldowns(pressure.where(F.col("inflation_category") == category))
+
+
+def all_drilldowns(pressure: DataFrame) -> DataFrame:
+    """The months of every category, each numbered on its own by date and commodity."""
+    numbered = with_row_number(pressure.select(*POINT), ["inflation_category"], ["date", "commodity"], "point_no")
+    return numbered.select("point_no", *POINT)
 
 
 def shock_heatmap(commodities: DataFrame) -> DataFrame:
@@ -76,15 +76,6 @@ def pass_through_points(pressure: DataFrame) -> DataFrame:
     return with_both_changes(pressure).select("date", *PAIR, cost, shelf, side.alias("side"))
 
 
-def brand_exposures(products: DataFrame) -> DataFrame:
-    """Per brand and exposure (as `commodity`): its catalogue rows, and the id of the first to arrive."""
-    return (
-        with_exposure(identified(products))
-        .groupBy("brand", F.col(EXPOSURE).alias("commodity"))
-        .agg(F.count("*").alias("product_count"), F.min("row_id").alias("first_row_id"))
-    )
-
-
 def with_risk(exposed: DataFrame, commodities: DataFrame) -> DataFrame:
     """Add the latest yearly change of each row's exposure `commodity`, to one decimal, and its risk level.
 
@@ -99,9 +90,8 @@ def with_risk(exposed: DataFrame, commodities: DataFrame) -> DataFrame:
     )
 
 
-def exposure_summary(products: DataFrame) -> DataFrame:
-    """Per exposure (as `commodity`): the number of catalogue rows, and the first five brands to arrive."""
-    brands = brand_exposures(products)
+def exposure_summary(brands: DataFrame) -> DataFrame:
+    """Per exposure in `brand_exposures`: the number of catalogue rows, and the first five brands to arrive."""
     arrival = Window.partitionBy("commodity").orderBy("first_row_id", "brand")
     in_order = F.sort_array(F.collect_list(F.struct("place", "brand")))["brand"]
     # Spark applies a limit on a row number before the shuffle, so the window never gets all of the brands.
@@ -111,14 +101,13 @@ def exposure_summary(products: DataFrame) -> DataFrame:
         .groupBy("commodity")
         .agg(F.array_join(in_order, ", ").alias("sample_brands"))
     )
-    counts = with_exposure(identified(products)).groupBy(F.col(EXPOSURE).alias("commodity"))
-    return counts.agg(F.count("*").alias("product_count")).join(samples, "commodity")
+    return brands.groupBy("commodity").agg(F.sum("product_count").alias("product_count")).join(samples, "commodity")
 
 
-def risk_table(products: DataFrame, commodities: DataFrame) -> DataFrame:
+def risk_table(brands: DataFrame, commodities: DataFrame) -> DataFrame:
     """The catalogue's handful of exposures, ranked by their latest yearly price change."""
     rank = F.row_number().over(Window.orderBy(F.desc("commodity_yoy_pct"), "commodity"))
-    return with_risk(exposure_summary(products), commodities).withColumn("risk_rank", rank.cast("long"))
+    return with_risk(exposure_summary(brands), commodities).withColumn("risk_rank", rank.cast("long"))
 
 
 def squeeze_matrix_latest(pressure: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The document itself stays small however many series there are. It holds single findings, and the charts of
 the benchmarks and the exchange rate, whose length the calendar bounds. Charts over all series are written
-beside it by the executors, and are copied into the document only if a count shows that they are short.
+beside it by the executors as JSON lines, and the document names their `folder` and `record_count`.
 """
 
 import posixpath
@@ -32,11 +32,9 @@ REQUIRED_MARTS = ("fact_commodities", "fact_inflation", "fact_fx", "mart_categor
 # The commodities that have a KPI, by a key that also names the unit of their quote.
 PRICE_KPIS = {"cocoa_usd_t": "Cocoa", "coffee_usd_lb": "Coffee", "wheat_usd_bu": "Wheat"}
 
-MAX_INLINE_RECORDS = 100
-
 
 class IncompleteReportError(ValueError):
-    """The written report lacks keys that its readers rely on."""
+    """A new report lacks keys that its readers rely on."""
 
 
 class Marts(NamedTuple):
@@ -49,6 +47,14 @@ class Marts(NamedTuple):
     momentum: DataFrame
 
 
+class SideChart(NamedTuple):
+    """A chart that lies in a `folder` beside the report, and its `records` as read back."""
+
+    folder: str
+    record_count: int
+    records: DataFrame
+
+
 def read_marts(spark: SparkSession, mart_dir: str) -> Marts:
     """The stored marts; a missing momentum table counts as empty. JSON has no infinity, so it becomes null."""
     tables = [read_table(spark, mart_dir, name) for name in REQUIRED_MARTS]
@@ -69,54 +75,60 @@ def kpis(marts: Marts) -> DataFrame:
     return rows.agg(latest("fx_eur_usd", None).alias("fx_eur_usd"), *quotes)
 
 
-def summary(marts: Marts) -> DataFrame:
-    """One row with a struct per headline finding, null where there is nothing to say."""
-    extremes = findings.pressure_extremes(marts.pressure)
+def summary(marts: Marts, cost_changes: DataFrame | None = None) -> DataFrame:
+    """One row with a struct per headline finding, null where there is nothing to say.
+
+    `cost_changes` may give each commodity's latest yearly change, if that has been computed already.
+    """
     parts = {
-        "top_pressure": extremes.where(F.col("finding") == "top_pressure").drop("finding"),
-        "top_relief": extremes.where(F.col("finding") == "top_relief").drop("finding"),
-        "commodity_regime": findings.commodity_regime(marts.commodities),
+        "commodity_regime": findings.regime_of(_cost_changes(marts) if cost_changes is None else cost_changes),
         "fx_context": findings.fx_context(marts.fx),
         "momentum": findings.momentum_leaders(marts.momentum),
     }
-    return side_by_side({name: as_record(rows) for name, rows in parts.items()})
+    records = {name: as_record(rows) for name, rows in parts.items()}
+    records["ends"] = as_record(findings.pressure_ends(marts.pressure))
+    return side_by_side(records).select("ends.*", *parts)
 
 
-def payload(marts: Marts, run_instant: datetime, more_charts: Mapping[str, DataFrame] | None = None) -> DataFrame:
+def payload(marts: Marts, run_instant: datetime, side_charts: Mapping[str, SideChart]) -> DataFrame:
     """The document as one nested row. A `run_instant` without a zone is taken to be in UTC."""
     is_benchmark = F.col("commodity").isin(*defaults.BENCHMARKS)
     shown = {
         "commodities": _by_name(charts.monthly_price_series(marts.commodities.where(is_benchmark))),
         "fx": as_record(pack(marts.fx, [], {"values": F.col("fx_eur_usd")})),
-        **(more_charts or {}),
         "momentum": _by_name(charts.momentum_series(marts.momentum.where(is_benchmark))),
     }
+    links = [
+        F.struct(F.lit(chart.folder).alias("folder"), F.lit(chart.record_count).alias("record_count")).alias(name)
+        for name, chart in side_charts.items()
+    ]
     sections = {
         "sources": as_record(findings.source_coverage(marts.commodities, marts.inflation, marts.fx)),
         "kpis": as_record(kpis(marts)),
-        "summary": as_record(summary(marts)),
+        "summary": as_record(summary(marts, side_charts["yoy_commodity"].records)),
     }
     in_utc = run_instant.astimezone(timezone.utc) if run_instant.tzinfo else run_instant
     stamp = F.lit(f"{in_utc:%Y-%m-%dT%H:%M:%SZ}").alias("last_updated")
     return side_by_side(sections | shown).select(
-        F.struct(stamp, "sources").alias("metadata"), "kpis", "summary", F.struct(*shown).alias("charts")
+        F.struct(stamp, "sources").alias("metadata"), "kpis", "summary", F.struct(*shown, *links).alias("charts")
     )
 
 
 def publish(spark: SparkSession, mart_dir: str, run_instant: datetime, path: str) -> DataFrame:
-    """Replace the report at `path`, check it for its required keys, and return it as read back.
+    """Replace the report at `path` if the new one has its required keys, and return it as read back.
 
     The chart files get a new folder and the document is written last, so readers see one whole edition.
     """
-    marts = read_marts(spark, mart_dir)
+    marts, report_dir = read_marts(spark, mart_dir), posixpath.dirname(path) or "."
     edition = files.join("charts", uuid.uuid4().hex)
-    document = payload(marts, run_instant, _write_charts(marts, posixpath.dirname(path) or ".", edition))
+    document = payload(marts, run_instant, _write_charts(marts, report_dir, edition))
     text = document.select(F.to_json(F.struct("*"), EXPLICIT_NULLS)).first()[0]
+    draft = files.join(report_dir, edition, "draft.json")
+    files.write_text(spark, draft, text)
+    if missing := check_documents(read_documents(spark, draft), REPORT_KEYS).first()["missing_keys"]:
+        raise IncompleteReportError(f"{draft} lacks {', '.join(missing)}, so {path} is left as it was.")
     files.write_text(spark, path, text, replace=True)
-    written = read_documents(spark, path)
-    if missing := check_documents(written, REPORT_KEYS).first()["missing_keys"]:
-        raise IncompleteReportError(f"{path} lacks {', '.join(missing)}.")
-    return written
+    return read_documents(spark, path)
 
 
 def headline_leaves(report: DataFrame) -> DataFrame:
@@ -124,29 +136,24 @@ def headline_leaves(report: DataFrame) -> DataFrame:
     return leaves(report, ("metadata", "kpis", "summary"), depth=3)
 
 
-def _write_charts(marts: Marts, report_dir: str, edition: str) -> dict[str, DataFrame]:
-    """Write the charts over all series, and return what stands for each in the document."""
-    spark = marts.fx.sparkSession
-    costs = charts.latest_change(marts.commodities, "commodity", "yoy_change_pct")
-    shelf = charts.latest_change(marts.inflation, "category", "yoy_inflation_pct")
-    histories = charts.inflation_series(marts.inflation).withColumnRenamed("yoy_values", "values")
-    layouts = {
-        "yoy_commodity": (costs.orderBy("yoy_pct", "label"), _bars),
-        "yoy_inflation": (shelf.orderBy("yoy_pct", "label"), _bars),
-        "inflation_timeseries": (histories, _by_name),
-        "squeeze_matrix": (charts.mean_scores(marts.pressure), _dense_matrix),
+def _cost_changes(marts: Marts) -> DataFrame:
+    return charts.latest_change(marts.commodities, "commodity", "yoy_change_pct")
+
+
+def _write_charts(marts: Marts, report_dir: str, edition: str) -> dict[str, SideChart]:
+    """Write the charts over all series, each with one record per bar, series or filled cell, in no set order."""
+    contents = {
+        "yoy_commodity": _cost_changes(marts),
+        "yoy_inflation": charts.latest_change(marts.inflation, "category", "yoy_inflation_pct"),
+        "inflation_timeseries": charts.inflation_series(marts.inflation).withColumnRenamed("yoy_values", "values"),
+        "squeeze_matrix": charts.mean_scores(marts.pressure),
     }
 
-    def write(name: str) -> DataFrame:
-        rows, inline = layouts[name]
-        records = write_records(rows, files.join(report_dir, edition, name))
-        count = records.count()
-        if count <= MAX_INLINE_RECORDS:
-            return inline(records)
-        link = [F.lit(files.join(edition, name)).alias("folder"), F.lit(count).alias("record_count")]
-        return spark.range(1, numPartitions=1).select(F.struct(*link))
+    def write(name: str) -> SideChart:
+        records = write_records(contents[name], files.join(report_dir, edition, name))
+        return SideChart(files.join(edition, name), records.count(), records)
 
-    return dict(zip(layouts, run_concurrently(spark, write, layouts)))
+    return dict(zip(contents, run_concurrently(marts.fx.sparkSession, write, contents)))
 
 
 def _by_name(series: DataFrame) -> DataFrame:
@@ -155,24 +162,5 @@ def _by_name(series: DataFrame) -> DataFrame:
     return series.agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct(name, F.struct(*fields))))))
 
 
-def _bars(changes: DataFrame) -> DataFrame:
-    bars = F.sort_array(F.collect_list(F.struct("yoy_pct", "label")))
-    return changes.agg(F.struct(bars["label"].alias("labels"), bars["yoy_pct"].alias("values")))
-
-
-def _dense_matrix(cells: DataFrame) -> DataFrame:
-    scores = F.map_from_entries(F.collect_list(F.struct(F.array("inflation_category", "commodity"), "mean_score")))
-    axes = cells.agg(
-        F.sort_array(F.collect_set("commodity")).alias("x_labels"),
-        F.sort_array(F.collect_set("inflation_category")).alias("y_labels"),
-        scores.alias("scores"),
-    )
-
-    def row(category: Column) -> Column:
-        return F.transform("x_labels", lambda commodity: null_to_zero(axes.scores[F.array(category, commodity)]))
-
-    return axes.select(F.struct("x_labels", "y_labels", F.transform("y_labels", row).alias("z_values")))
-
-
 def _only_finite(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(F.col(name)) for name, kind in rows.dtypes if kind == "double"})

@@ -19,8 +19,11 @@ def latest_pressure(pressure: DataFrame) -> DataFrame:
     return last_known(pressure, PAIR)
 
 
-def pressure_extremes(pressure: DataFrame) -> DataFrame:
-    """The pair with the highest latest score, and the one with the lowest if that is a relief."""
+def pressure_ends(pressure: DataFrame) -> DataFrame:
+    """One row with the pair of the highest latest score as `top_pressure`, and of the lowest as `top_relief`.
+
+    Only a negative score is a relief. An empty mart gives no row.
+    """
     pairs = latest_pressure(pressure).select(
         "commodity",
         F.col("inflation_category").alias("category"),
@@ -28,17 +31,26 @@ def pressure_extremes(pressure: DataFrame) -> DataFrame:
         "commodity_yoy_pct",
         F.col("yoy_inflation_pct").alias("inflation_yoy_pct"),
     )
-    ends = _ends(pairs, F.col("score"), ["category", "commodity"]).toDF("top_pressure", "top_relief")
-    return (
-        ends.unpivot([], ends.columns, "finding", "pair")
-        .where((F.col("finding") == "top_pressure") | (F.col("pair.score") < 0))
-        .select("finding", "pair.*")
-    )
+    ends = _ends(pairs, F.col("score"), ["category", "commodity"])
+    relief = F.when(F.col("laggard.score") < 0, F.col("laggard"))
+    return ends.select("leader", relief).toDF("top_pressure", "top_relief")
+
+
+def pressure_extremes(pressure: DataFrame) -> DataFrame:
+    """The `pressure_ends`, with one row for each `finding` that there is."""
+    ends = pressure_ends(pressure)
+    found = ends.unpivot([], ends.columns, "finding", "pair").where(F.col("pair").isNotNull())
+    return found.select("finding", "pair.*")
 
 
 def commodity_regime(commodities: DataFrame) -> DataFrame:
     """The commodities with the highest and the lowest last known yearly change."""
-    return _leader_and_laggard(latest_change(commodities, "commodity", "yoy_change_pct"), "yoy_pct", ["yoy_pct"])
+    return regime_of(latest_change(commodities, "commodity", "yoy_change_pct"))
+
+
+def regime_of(changes: DataFrame) -> DataFrame:
+    """The series with the highest and the lowest of each one's `latest_change`."""
+    return _leader_and_laggard(changes, "yoy_pct", ["yoy_pct"])
 
 
 def momentum_leaders(momentum: DataFrame) -> DataFrame:

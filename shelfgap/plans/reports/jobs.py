@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfgap.defaults import RUN_DATE, RUN_TIME_UTC
 from shelfgap.plans.marts import star
 from shelfgap.plans.marts.star import load
-from shelfgap.plans.reports import charts, dashboard, document, findings
+from shelfgap.plans.reports import charts, dashboard, document, findings, pages
 from shelfgap.session import output_folder, run_concurrently
 from shelfgap.sources import files
 from shelfgap.sources.json_files import publish_records
@@ -30,8 +30,7 @@ def category_drilldown(spark: SparkSession, data_dir: str, category: str | None
 
 def risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each commodity exposure of the catalogue, with its product count and some of its brands."""
-    products, commodities = load(spark, data_dir, "food_products"), load(spark, data_dir, "fact_commodities")
-    return dashboard.risk_table(products, commodities)
+    return dashboard.risk_table(load(spark, data_dir, "brand_exposures"), load(spark, data_dir, "fact_commodities"))
 
 
 def shock_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +121,15 @@ def report_export(
     return document.headline_leaves(report)
 
 
-def _write_marts(spark: SparkSession, raw_dir: str, out_dir: str | None) -> str:
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the marts, write the data of all dashboard pages from them into `dashboard`, and measure it."""
     out_dir = output_folder(spark, out_dir)
+    star.write_all(spark, star.read_inputs(spark, data_dir), out_dir)
+    return pages.write_pages(spark, out_dir, files.join(out_dir, "dashboard"))
+
+
+def _write_marts(spark: SparkSession, raw_dir: str, out_dir: str | None) -> str:
+    inputs, out_dir = star.read_inputs(spark, raw_dir), output_folder(spark, out_dir)
     for layer in (FACTS, star.LAYERS[-1]):
-        run_concurrently(spark, partial(star.write_from_stored, spark, raw_dir, out_dir), layer)
+        run_concurrently(spark, partial(star.write, spark, inputs, out_dir), layer)
     return out_dir

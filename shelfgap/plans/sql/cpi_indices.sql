@@ -1,3 +1,3 @@
--- uses: ingest_cpi
+-- uses: winning_indices
 -- The raw indices as the weekly job extracts them. They hide the stored table of this name.
-SELECT * RENAME (date AS obs_date), 0 AS row_id, 0 AS fetched_at FROM ingest_cpi
+SELECT * RENAME (date AS obs_date), -preference AS row_id, 0 AS fetched_at FROM winning_indices

@@ -16,9 +16,9 @@ from shelfgap.plans.quality.acceptance import check_mart_folder, check_raw_folde
 from shelfgap.plans.reports.document import REPORT_FILE, publish
 from shelfgap.session import output_folder, run_concurrently
 from shelfgap.sources import files, schemas
-from shelfgap.sources.feeds import find_feed
+from shelfgap.sources.feeds import has_landed
 from shelfgap.sources.store import Table
-from shelfgap.sources.tables import read_table
+from shelfgap.sources.tables import CODE_LISTS_SETTING, parquet_paths, read_table
 
 log = logging.getLogger(__name__)
 
@@ -36,10 +36,12 @@ def weekly_refresh(
 ) -> DataFrame:
     """Extract the feeds, rebuild the marts, check them, publish the report, and return the pressure mart.
 
-    Everything is written to `out_dir`. A failed check is logged and recorded in `check_results`, but stops
-    nothing. Started again with the same arguments and input, the job skips the stages that it has finished,
-    unless `force` is set.
+    Everything is written to `out_dir`. A missing code list stops the job before it writes. A failed check is logged
+    and recorded in `check_results`, but stops nothing. Started again with the same arguments, and with every input
+    file of the same path, size and time, the job skips the stages that it has finished, unless `force` is set.
     """
+    for name in schemas.CODE_LISTS:
+        read_table(spark, data_dir, name)
     out_dir = output_folder(spark, out_dir)
     progress_dir = files.join(out_dir, PROGRESS_FOLDER)
     request = {"run_date": str(run_date), "country": country, "input": _input_state(spark, data_dir)}
@@ -50,16 +52,15 @@ def weekly_refresh(
         "cpi_indices": partial(ingest_cpi, spark, data_dir, out_dir, run_date),
         "commodity_prices": partial(ingest_prices, spark, data_dir, out_dir, run_date),
     }
-    if find_feed(spark, data_dir, "product_responses") is None:
+    if not has_landed(spark, data_dir, "product_responses"):
         log.warning("No product feed has landed in %s; going on without it.", data_dir)
     else:
         extracts["food_products"] = partial(ingest_products, spark, data_dir, out_dir, country)
-    for name in schemas.CODE_LISTS:
-        extracts[name] = partial(Table(spark, out_dir, name).replace, read_table(spark, data_dir, name))
     run_stages(extracts)
 
-    for layer in star.buildable_layers(spark, out_dir):
-        run_stages({name: partial(star.write_from_stored, spark, out_dir, out_dir, name) for name in layer})
+    inputs = star.read_inputs(spark, out_dir)
+    for layer in star.buildable_layers(inputs):
+        run_stages({name: partial(star.write, spark, inputs, out_dir, name) for name in layer})
 
     run_instant = datetime.combine(run_date, RUN_TIME_UTC)
     report = partial(publish, spark, out_dir, run_instant, files.join(out_dir, REPORT_FILE))
@@ -67,10 +68,11 @@ def weekly_refresh(
     return read_table(spark, out_dir, "mart_category_pressure")
 
 
-def _input_state(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    names = [name + suffix for name in (*schemas.FEEDS, *schemas.CODE_LISTS) for suffix in ("", ".parquet")]
-    paths = [files.join(data_dir, name) for name in names]
-    return {path: files.fingerprint(spark, path) for path in paths if files.exists(spark, path)}
+def _input_state(spark: SparkSession, data_dir: str) -> str:
+    folders = dict.fromkeys(schemas.FEEDS, data_dir)
+    folders |= dict.fromkeys(schemas.CODE_LISTS, spark.conf.get(CODE_LISTS_SETTING, str(data_dir)))
+    paths = [path for name, folder in folders.items() for path in parquet_paths(spark, folder, name)]
+    return files.fingerprint(spark, paths)
 
 
 def _run_folder(spark: SparkSession, progress_dir: str, request: str, force: bool) -> str:
@@ -101,5 +103,5 @@ def _run_stages(spark: SparkSession, run_folder: str, stages: Mapping[str, Calla
 
 def _record_checks(spark: SparkSession, folder: str) -> None:
     checks = check_raw_folder(spark, folder).unionByName(check_mart_folder(spark, folder))
-    for failed in Table(spark, folder, "check_results").replace(checks).where(~F.col("passed")).collect():
+    for failed in Table(spark, folder, "check_results").publish(checks).where(~F.col("passed")).collect():
         log.warning("Check %s of %s failed with %s.", failed.check_name, failed.table_name, failed.observed)

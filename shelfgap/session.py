@@ -1,8 +1,11 @@
 """The Spark session and what jobs borrow from it: shared storage and concurrent job slots."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without `master`, spark-submit decides where it runs."""
@@ -57,11 +62,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table gives the planner its true size and lets later steps read single columns.
     """
-    path = files.join(output_folder(rows.sparkSession), "rows")
+    path = files.join(output_folder(rows.sparkSession, _scratch.get()), f"rows-{uuid.uuid4().hex}")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """What this thread materializes within the block is removed at its end, and not only with the application."""
+    with files.scratch_folder(spark, shared_folder(spark)) as folder:
+        token = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(token)
+
+
 def run_concurrently(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Submit `job(item)` for all items at once, so that the tail of one does not leave the cluster idle.
 

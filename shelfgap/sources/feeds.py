@@ -1,18 +1,28 @@
 """The landed feeds: what the remote services answered, before any cleaning.
 
-A feed is a Parquet table with one row per answer or bar, or a folder of the same name in which a fetcher
-left the bodies as files. A file counts as a successful answer fetched when it was last modified.
+A feed is all that has landed under its name: the Parquet table `NAME.parquet` with one row per answer or bar, and, at
+any depth of the folder `NAME`, further `*.parquet` files and the bodies that a fetcher left there. A body counts as a
+successful answer fetched when its file was last modified.
 """
 
+import logging
+from collections.abc import Callable
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from shelfgap.functions.dates import utc_wall_clock
+from shelfgap.operators.merge import stack
 from shelfgap.sources import files, schemas
 from shelfgap.sources.csv_payloads import csv_records
 from shelfgap.sources.store import MissingTableError
-from shelfgap.sources.tables import conform, parquet_path
+from shelfgap.sources.tables import conform, parquet_paths, read_parquet, unquoted
+
+log = logging.getLogger(__name__)
 
 FILE_PATTERNS = {
     "fx_responses": "*.csv",
@@ -20,6 +30,7 @@ FILE_PATTERNS = {
     "product_responses": "*.json",
     "price_bars": "*.csv",
 }
+BARS = "price_bars"
 
 # The headers in a ticker's file of bars, which is named TICKER.csv.
 BAR_FIELDS = {
@@ -35,50 +46,94 @@ SMALLEST_SPLIT_BYTES = 4 * 2**20
 MIN_TASK_BYTES = 48 * 2**10
 
 
+class Bars(NamedTuple):
+    """The landed bars, and the `file` and, if its name tells, the `ticker` of each that could not be read in full."""
+
+    rows: DataFrame
+    unreadable: DataFrame
+
+
 def succeeded() -> Column:
     """Whether a response has status 200. A timeout leaves the status null, which counts as false."""
     return F.col("http_status").eqNullSafe(200)
 
 
-def find_feed(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """The feed with its declared schema, or None if nothing has landed.
+def has_landed(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the feed has a table or a folder, be it an empty one."""
+    return bool(parquet_paths(spark, folder, name))
+
+
+def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A feed that must exist, with its declared schema."""
+    if name == BARS:
+        return read_bars(spark, folder).rows
+    tables = [
+        _spread_if_small(read_part(spark.read, path, name), files.size(spark, path))
+        for path in _required_paths(spark, folder, name)
+    ]
+    return stack([*tables, *_if_folder(spark, folder, name, read_bodies)])
+
+
+def read_bars(spark: SparkSession, folder: str) -> Bars:
+    """The feed of bars. A broken file must not hold up the other tickers, so it is set aside and named.
 
-    Unreadable files of bars are skipped, so that one broken ticker does not hold up the others.
+    Finding out costs one pass over the Parquet files. A CSV file is broken if it lacks a date or close field.
     """
-    if count_bodies(spark, folder, name):
-        return read_bodies(spark.read, folder, name)
-    path = parquet_path(spark, folder, name)
-    if path is None:
-        return None
-    reader = spark.read.schema(schemas.FEEDS[name])
-    if name == "price_bars":
-        return reader.option("ignoreCorruptFiles", True).parquet(path)
-    return _spread_if_small(reader.parquet(path), files.size(spark, path))
+    tables, broken = [], []
+    for path in _required_paths(spark, folder, BARS):
+        rows = read_part(spark.read, path, BARS)
+        if not _is_readable(rows):
+            broken += _broken_files(spark, rows.inputFiles())
+            rows = _bar_files(spark, sorted(set(rows.inputFiles()) - set(broken)))
+        tables.append(rows)
+    for file in broken:
+        log.warning("Skipping the unreadable file %s.", file)
+    named = _file_table(spark, broken).withColumn("ticker", F.lit(None).cast("string"))
+    return Bars(
+        stack([*tables, *_if_folder(spark, folder, BARS, read_bodies)]),
+        stack([named, *_if_folder(spark, folder, BARS, _broken_bodies)]),
+    )
 
 
-def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A feed that must exist."""
-    rows = find_feed(spark, folder, name)
-    if rows is None:
+def read_part(
+    reader: DataFrameReader | DataStreamReader, path: str, name: str, listed: list[str] | None = None
+) -> DataFrame:
+    """The Parquet files of the input `name` at one of its paths. In a feed's folder they lie among other files."""
+    if name in FILE_PATTERNS and not path.endswith(".parquet"):
+        reader = reader.option("pathGlobFilter", "*.parquet")
+    return read_parquet(reader, schemas.INPUTS[name], [path], listed)
+
+
+def read_bodies(reader: DataFrameReader | DataStreamReader, folder: str, name: str) -> DataFrame:
+    """The part of a feed that landed as bodies, with the schema that it has as a table."""
+    bodies = _bodies(reader, folder, name)
+    return conform(_bars(bodies) if name == BARS else bodies, schemas.FEEDS[name])
+
+
+def _required_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    if not (paths := parquet_paths(spark, folder, name)):
         raise MissingTableError(f"The feed {name} is missing from {folder}.")
-    return rows
+    return paths
 
 
-def count_bodies(spark: SparkSession, folder: str, name: str) -> int:
-    """How many bodies have landed as files for the table `name`; 0 if it is no feed."""
-    return files.count_matches(spark, files.join(folder, name, FILE_PATTERNS[name])) if name in FILE_PATTERNS else 0
+def _if_folder(spark: SparkSession, folder: str, name: str, read: Callable) -> list[DataFrame]:
+    return [read(spark.read, folder, name)] if files.exists(spark, files.join(folder, name)) else []
 
 
-def read_bodies(reader: DataFrameReader | DataStreamReader, folder: str, name: str) -> DataFrame:
-    """A feed that landed as files, with the schema that it has as a table."""
-    bodies = reader.text(files.join(folder, name), wholetext=True, pathGlobFilter=FILE_PATTERNS[name]).select(
-        F.xxhash64("_metadata.file_name").alias("response_id"),
+def _bodies(reader: DataFrameReader | DataStreamReader, folder: str, name: str) -> DataFrame:
+    options = {"wholetext": True, "pathGlobFilter": FILE_PATTERNS[name], "recursiveFileLookup": True}
+    return reader.text(files.join(folder, name), **options).select(
+        _file_id(F.col("_metadata.file_path"), name).alias("response_id"),
         utc_wall_clock(F.col("_metadata.file_modification_time")).alias("fetched_at"),
         F.lit(200).alias("http_status"),
         F.col("value").alias("payload"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_path").alias("file"),
     )
-    return conform(_bars(bodies) if name == "price_bars" else bodies, schemas.FEEDS[name])
+
+
+def _file_id(uri: Column, name: str) -> Column:
+    """A hash of the path below the feed's folder, so that files of one name in several subfolders differ."""
+    return F.xxhash64(unquoted(F.substring_index(uri, f"/{name}/", -1)))
 
 
 def _spread_if_small(responses: DataFrame, stored_bytes: int) -> DataFrame:
@@ -88,12 +143,54 @@ def _spread_if_small(responses: DataFrame, stored_bytes: int) -> DataFrame:
     return responses.repartition(tasks) if tasks > 1 and stored_bytes < SMALLEST_SPLIT_BYTES else responses
 
 
+def _ticker() -> Column:
+    return unquoted(F.regexp_extract("file", r"([^/]*)\.csv\z", 1)).alias("ticker")
+
+
 def _bars(bodies: DataFrame) -> DataFrame:
-    schema = schemas.FEEDS["price_bars"]
+    schema = schemas.FEEDS[BARS]
     lines = csv_records(bodies, BAR_FIELDS).where(F.col("body_state").isNull())
     return lines.select(
         F.xxhash64("response_id", "line_index").alias("row_id"),
-        F.regexp_replace("file_name", r"\.csv\z", "").alias("ticker"),
+        _ticker(),
         *[F.col(name).try_cast(schema[name].dataType).alias(name) for name in BAR_FIELDS],
         "fetched_at",
     )
+
+
+def _broken_bodies(reader: DataFrameReader, folder: str, name: str) -> DataFrame:
+    """Spark reads no row from a file without bytes, so the broken ones are those listed and not found whole."""
+    bodies = _bodies(reader, folder, name)
+    has_fields = F.col("bar_time").isNotNull() & F.col("close_price").isNotNull()
+    is_whole = F.coalesce(F.col("payload").contains(BAR_FIELDS["close_price"]), has_fields)
+    judged = csv_records(bodies, BAR_FIELDS).groupBy("response_id").agg(F.bool_and(is_whole).alias("is_whole"))
+    listed = _file_table(bodies.sparkSession, bodies.inputFiles())
+    is_same = _file_id(listed["file"], name) == judged["response_id"]
+    return listed.join(judged.where("is_whole"), is_same, "left_anti").select("file", _ticker())
+
+
+def _file_table(spark: SparkSession, uris: list[str]) -> DataFrame:
+    lines = F.array_remove(F.split(F.lit("\n".join(uris)), "\n"), "")
+    return spark.range(1, numPartitions=1).select(F.explode(lines).alias("file"))
+
+
+def _bar_files(spark: SparkSession, uris: list[str]) -> DataFrame:
+    return read_parquet(spark.read, schemas.FEEDS[BARS], [files.exact_path(uri) for uri in uris])
+
+
+def _broken_files(spark: SparkSession, suspects: list[str]) -> list[str]:
+    """The files that cannot be read, found by halving a list that holds at least one."""
+    if len(suspects) == 1:
+        return suspects
+    halves = suspects[: len(suspects) // 2], suspects[len(suspects) // 2 :]
+    return [uri for half in halves if not _is_readable(_bar_files(spark, half)) for uri in _broken_files(spark, half)]
+
+
+def _is_readable(rows: DataFrame) -> bool:
+    try:
+        rows.write.format("noop").mode("append").save()
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
+            raise
+        return False
+    return True

@@ -1,10 +1,13 @@
 """Small file operations through Hadoop's file system API, so that any path Spark can read will do."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 LATEST = "LATEST"
 
@@ -36,10 +39,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or ())
+def are_same(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two paths name the same place."""
+    (system, location), (other_system, other) = _locate(spark, first), _locate(spark, second)
+    return system.makeQualified(location).equals(other_system.makeQualified(other))
+
+
+def exact_path(uri: str) -> str:
+    """What to give a Spark reader, which takes paths as patterns, for it to read the one file at `uri`."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -61,18 +69,24 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes when files are added below `path`, or it is written again."""
-    system, location = _locate(spark, path)
-    content = system.getContentSummary(location)
-    changed = system.getFileStatus(location).getModificationTime()
-    return f"{content.getFileCount()} files, {content.getLength()} bytes, changed {changed}"
+def listing(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `uri`, `size` and time `changed` of every file with content at or below `paths`. None is opened."""
+    found = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    changed = F.unix_millis("modificationTime").alias("changed")
+    return found.select(F.col("_metadata.file_path").alias("uri"), F.col("length").alias("size"), changed)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder and its parents unless they exist."""
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A text that changes when any file at or below `paths` is added, removed, renamed or written again."""
+    count, digest = listing(spark, paths).agg(F.count("*"), F.bit_xor(F.xxhash64("uri", "size", "changed"))).first()
+    return f"{count} files, digest {digest}"
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that does not exist yet."""
+    (system, location), (_, destination) = _locate(spark, source), _locate(spark, target)
+    if system.exists(destination) or not _without_checksums(system).rename(location, destination):
+        raise OSError(f"Cannot move {source} to {target}.")
 
 
 def make_transient_folder(spark: SparkSession, parent: str) -> str:
@@ -84,6 +98,18 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A transient folder that is removed as soon as the block ends."""
+    folder = make_transient_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

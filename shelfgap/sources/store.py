@@ -1,18 +1,20 @@
 """Parquet tables that are never seen half written.
 
-Every write goes to a new folder and becomes visible when a small version file names that folder:
+Every write goes to a new hidden folder and takes effect when a small version file names that folder. A published
+version is then moved to the table's own path, where any Parquet reader finds exactly its rows:
 
-    fact_fx/v00000001-3fa9c2d1/part-*.parquet
-    fact_fx/_versions/00000001.json
+    fact_fx/part-*.parquet                          the published version
+    _tables/fact_fx/v00000001-3fa9c2d1/             drafts, change sets and earlier versions
+    _tables/fact_fx/_versions/00000002.json
 
-A job that stops early therefore leaves the previous version in force, and a job can read a table while it
-writes the next version. Nothing is overwritten or deleted; `superseded` lists what retention may remove.
+A job that stops early therefore leaves a whole version in force. Nothing is overwritten or deleted; `superseded`
+lists what retention may remove.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +23,12 @@ from pyspark.sql.types import StructType
 from shelfgap.operators.latest import newest
 from shelfgap.sources import files
 
-VERSIONS_FOLDER = "_versions"
+HIDDEN_FOLDER, VERSIONS_FOLDER = "_tables", "_versions"
+# In a published snapshot, this file holds the name of the hidden folder that it came from.
+NAME_FILE = "_snapshot"
 MAX_CHANGE_SETS = 16
+# The session setting for the number of buckets. A table adopts it whenever it is written in full.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.shelfgap.buckets", 8
 
 
 class MissingTableError(FileNotFoundError):
@@ -39,21 +45,24 @@ class Version:
     change_sets: list[str]
     keys: list[str]
     note: dict
+    buckets: int = 0
+    is_published: bool = False
 
 
 class Table:
     """The table `name` in `folder`. It takes one writer at a time and any number of readers.
 
-    A write may carry a `note`, such as how far its input was applied. It is committed with the rows.
+    A write may carry a `note`, such as how far its input was applied. It is committed with the rows. With
+    `bucket_by`, rows are stored in one subfolder per hash of that column, and a lookup reads only those it needs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, name: str):
-        self.spark = spark
-        self.path = files.join(folder, name)
+    def __init__(self, spark: SparkSession, folder: str, name: str, bucket_by: str | None = None):
+        self.spark, self.bucket_by = spark, bucket_by
+        self.path, self.home = files.join(folder, name), files.join(folder, HIDDEN_FOLDER, name)
 
     def version(self) -> Version | None:
         """The version in force, or None before the first write has finished."""
-        path = files.last_match(self.spark, files.join(self.path, VERSIONS_FOLDER, "*.json"))
+        path = files.last_match(self.spark, files.join(self.home, VERSIONS_FOLDER, "*.json"))
         return Version(**json.loads(files.read_text(self.spark, path))) if path else None
 
     def exists(self) -> bool:
@@ -71,19 +80,33 @@ class Table:
         return version.note if version else {}
 
     def read(self) -> DataFrame:
-        """The current rows. The result stays the same when later versions are written."""
+        """The current rows. The result never changes, but that of a published version ends with the next write."""
         return self._rows(self._required_version())
 
+    def read_near(self, values: DataFrame) -> DataFrame:
+        """The current rows of the buckets that hold the given values of `bucket_by`. No other file is opened."""
+        version = self._required_version()
+        if not version.buckets:
+            return self._rows(version)
+        wanted = [bucket for (bucket,) in values.select(self._bucket(version.buckets)).distinct().collect()]
+        return self._rows(version, wanted if len(wanted) < version.buckets else None)
+
     def replace(self, rows: DataFrame, note: dict | None = None, **options) -> DataFrame:
         """Make `rows` the table's content, and return them as read back. `options` go to the Parquet writer."""
-        return self._commit(self._write_snapshot(rows, note, **options))
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))) if self.bucket_by else 0
+        return self._commit(self._write_snapshot(rows, note, buckets, **options))
 
-    def replace_unless_empty(self, rows: DataFrame) -> DataFrame:
-        """Like `replace`, but empty `rows` leave an existing table in place. They are computed only once."""
-        draft = self._write_snapshot(rows, None)
-        if draft.number > 1 and self._rows(draft).isEmpty():
-            return self.read()
-        return self._commit(draft)
+    def publish(self, rows: DataFrame, note: dict | None = None, unless_empty: bool = False) -> DataFrame:
+        """Like `replace`, and the rows lie as plain Parquet at the table's `path` until the next write.
+
+        With `unless_empty`, empty `rows` leave an existing table in place. They are computed only once.
+        """
+        draft = self._write_snapshot(rows, note, buckets=0)
+        has_rows_to_keep = draft.number > 1 or files.exists(self.spark, self.path)
+        if unless_empty and has_rows_to_keep and self._rows(draft).isEmpty():
+            return self._expose(self.version()) if draft.number > 1 else self.spark.read.parquet(self.path)
+        files.write_text(self.spark, files.join(self.home, draft.snapshot, NAME_FILE), draft.snapshot)
+        return self._commit(replace(draft, is_published=True))
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], delete_flag: str | None = None, note: dict | None = None
@@ -92,6 +115,7 @@ class Table:
 
         Rows that are true in the column `delete_flag` are deleted instead. Only the given rows are written,
         so the cost follows the size of the change. Every `MAX_CHANGE_SETS` upserts the table is compacted.
+        The keys must decide the value of `bucket_by`.
         """
         deleted = F.col(delete_flag) if delete_flag else F.lit(False)
         if not self.exists():
@@ -116,7 +140,7 @@ class Table:
         return self._scan(StructType.fromJson(version.schema), [version.snapshot, *version.change_sets][-1:])
 
     def compact(self) -> DataFrame:
-        """Fold the change sets into a new snapshot, which any Parquet reader can use on its own."""
+        """Fold the change sets into a new snapshot."""
         rows, version = self.read(), self.version()
         return self.replace(rows, version.note) if version.change_sets else rows
 
@@ -125,10 +149,10 @@ class Table:
         version = self.version()
         if version is None:
             return []
-        written = [name for name in files.list_names(self.spark, self.path) if name.startswith("v")]
+        written = [name for name in files.list_names(self.spark, self.home) if name.startswith("v")]
         settled = [name for name in written if name < f"v{version.number + 1:08d}"]
         in_use = {version.snapshot, *version.change_sets}
-        return [files.join(self.path, name) for name in settled if name not in in_use]
+        return [files.join(self.home, name) for name in settled if name not in in_use]
 
     def _required_version(self) -> Version:
         version = self.version()
@@ -136,15 +160,21 @@ class Table:
             raise MissingTableError(f"There is no table at {self.path}.")
         return version
 
-    def _write(self, rows: DataFrame, number: int, **options) -> str:
-        files.make_folder(self.spark, files.join(self.path, VERSIONS_FOLDER))
-        name = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
-        rows.write.options(**options).parquet(files.join(self.path, name))
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), count)
+
+    def _write(self, rows: DataFrame, number: int, buckets: int, **options) -> str:
+        name, writer = f"v{number:08d}-{uuid.uuid4().hex[:8]}", rows.write
+        if buckets:
+            dealt = rows.withColumn("_bucket", self._bucket(buckets)).hint("rebalance", "_bucket")
+            writer = dealt.write.partitionBy("_bucket")
+        writer.options(**options).parquet(files.join(self.home, name))
         return name
 
-    def _write_snapshot(self, rows: DataFrame, note: dict | None, **options) -> Version:
+    def _write_snapshot(self, rows: DataFrame, note: dict | None, buckets: int, **options) -> Version:
         number = self.next_number()
-        return Version(number, rows.schema.jsonValue(), self._write(rows, number, **options), [], [], note or {})
+        snapshot = self._write(rows, number, buckets, **options)
+        return Version(number, rows.schema.jsonValue(), snapshot, [], [], note or {}, buckets)
 
     def _add_change_set(self, rows: DataFrame, keys: Sequence[str], deleted: Column, note: dict | None) -> DataFrame:
         last = self._required_version()
@@ -153,23 +183,47 @@ class Table:
         number = last.number + 1
         columns = [F.col(field.name).cast(field.dataType) for field in StructType.fromJson(last.schema)]
         changes = rows.select(*columns, F.lit(number).alias("_version"), deleted.alias("_deleted"))
-        change_sets = [*last.change_sets, self._write(changes, number)]
-        return self._commit(Version(number, last.schema, last.snapshot, change_sets, [*keys], note or {}))
+        change_sets = [*last.change_sets, self._write(changes, number, last.buckets)]
+        return self._commit(Version(number, last.schema, last.snapshot, change_sets, [*keys], note or {}, last.buckets))
 
     def _commit(self, version: Version) -> DataFrame:
-        path = files.join(self.path, VERSIONS_FOLDER, f"{version.number:08d}.json")
+        path = files.join(self.home, VERSIONS_FOLDER, f"{version.number:08d}.json")
         files.write_text(self.spark, path, json.dumps(asdict(version)))
+        return self._expose(version)
+
+    def _exposed(self) -> str | None:
+        """The snapshot that lies at the table's path, if one does."""
+        name_file = files.join(self.path, NAME_FILE)
+        return files.read_text(self.spark, name_file) if files.exists(self.spark, name_file) else None
+
+    def _expose(self, version: Version) -> DataFrame:
+        """Let the table's path show the version if it is published, and else no outdated one. Returns its rows.
+
+        Whole folders are renamed, so the path holds one version or, for an instant, none. What another program had
+        put there is kept beside the earlier versions, and never listed as superseded.
+        """
+        exposed, wanted = self._exposed(), version.snapshot if version.is_published else None
+        if exposed != wanted:
+            if files.exists(self.spark, self.path):
+                files.move(self.spark, self.path, files.join(self.home, exposed or f"found-{uuid.uuid4().hex[:8]}"))
+            if wanted:
+                files.move(self.spark, files.join(self.home, wanted), self.path)
         return self._rows(version)
 
-    def _scan(self, schema: StructType, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[files.join(self.path, name) for name in names])
+    def _scan(self, schema: StructType, names: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
+        exposed = self._exposed()
+        paths = [self.path if name == exposed else files.join(self.home, name) for name in names]
+        if buckets is not None:
+            parts = [files.join(path, f"_bucket={bucket}") for path in paths for bucket in buckets]
+            paths = [part for part in parts if files.exists(self.spark, part)]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _rows(self, version: Version) -> DataFrame:
+    def _rows(self, version: Version, buckets: Sequence[int] | None = None) -> DataFrame:
         if not version.keys:
-            return self._scan(StructType.fromJson(version.schema), [version.snapshot, *version.change_sets])
-        snapshot = self._scan(StructType.fromJson(version.schema), [version.snapshot])
+            return self._scan(StructType.fromJson(version.schema), [version.snapshot, *version.change_sets], buckets)
+        snapshot = self._scan(StructType.fromJson(version.schema), [version.snapshot], buckets)
         schema = StructType.fromJson(version.schema).add("_version", "integer").add("_deleted", "boolean")
-        changes = self._scan(schema, version.change_sets)
+        changes = self._scan(schema, version.change_sets, buckets)
         untouched = snapshot.join(changes, version.keys, "left_anti").select(*snapshot.columns)
         if len(version.change_sets) > 1:
             changes = newest(changes, version.keys, ["_version"])

@@ -1,29 +1,57 @@
 """Finding and reading tables by name.
 
-The table `name` of a folder is either one that a job published there, or plain Parquet at `name` or
-`name.parquet`.
+The table `name` of a folder is either one that a job wrote there, or all Parquet files at or anywhere below `name`
+and `name.parquet`.
 """
 
 import logging
+import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfgap import defaults
 from shelfgap.sources import files, schemas
-from shelfgap.sources.store import VERSIONS_FOLDER, MissingTableError, Table
+from shelfgap.sources.store import MissingTableError, Table
 
 log = logging.getLogger(__name__)
 
+# The session setting that names the folder of the code lists, or asks for the built-in ones.
+CODE_LISTS_SETTING, BUILT_IN = "spark.shelfgap.codeLists", "builtin"
+# What stands for null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def parquet_path(spark: SparkSession, folder: str, name: str) -> str | None:
-    """Where the table lies as plain Parquet, if it does."""
-    for path in (files.join(folder, f"{name}.parquet"), files.join(folder, name)):
-        if files.exists(spark, path) and not files.last_match(spark, files.join(path, f"{VERSIONS_FOLDER}*")):
-            return path
-    return None
+
+def parquet_paths(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Where plain Parquet files of the table may lie."""
+    paths = (files.join(folder, f"{name}.parquet"), files.join(folder, name))
+    return [path for path in paths if files.exists(spark, path)]
+
+
+def unquoted(part_of_uri: Column) -> Column:
+    """The text that percent signs encode. A plus sign is itself."""
+    return F.try_url_decode(F.replace(part_of_uri, F.lit("+"), F.lit("%2B")))
+
+
+def read_parquet(
+    reader: DataFrameReader | DataStreamReader, schema: StructType, paths: list[str], listed: list[str] | None = None
+) -> DataFrame:
+    """The files at any depth below `paths`. A column that they lack is taken from subfolders like `ticker=KC`.
+
+    A stream cannot list its files, so it must be told which have been `listed` so far.
+    """
+    rows = reader.schema(schema).parquet(*paths, recursiveFileLookup=True)
+    in_folders = set(re.findall(r"/(\w+)=[^/\n]*(?=/)", "\n".join(rows.inputFiles() if listed is None else listed)))
+
+    def from_folder(name: str) -> Column:
+        named = F.regexp_extract_all("_metadata.file_path", F.lit(f"/{name}=([^/]*)(?=/)"))
+        written = F.try_element_at(named, F.lit(-1))
+        return F.nullif(unquoted(unquoted(written)), F.lit(NULL_PARTITION)).try_cast(schema[name].dataType)
+
+    return rows.withColumns({name: F.coalesce(name, from_folder(name)) for name in schema.names if name in in_folders})
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -33,29 +61,44 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 
 def find_table(spark: SparkSession, folder: str, name: str, as_stored: bool = False) -> DataFrame | None:
-    """The table with its declared schema, or with its own if `as_stored`. None if it does not exist."""
+    """The table with its declared schema, or with its own if `as_stored`. None if it does not exist.
+
+    If the session sets `CODE_LISTS_SETTING`, code lists come from there instead of `folder`.
+    """
     schema = None if as_stored else schemas.INPUTS.get(name)
-    published = Table(spark, folder, name)
-    if published.exists():
-        return conform(published.read(), schema) if schema else published.read()
-    path = parquet_path(spark, folder, name)
-    if path is None:
+    if name in schemas.CODE_LISTS and (named := spark.conf.get(CODE_LISTS_SETTING, None)):
+        if named == BUILT_IN:
+            return spark.createDataFrame(list(defaults.CODE_LISTS[name]), schemas.CODE_LISTS[name])
+        folder = named
+    written = Table(spark, folder, name)
+    if written.exists():
+        return conform(written.read(), schema) if schema else written.read()
+    if not (paths := parquet_paths(spark, folder, name)):
         return None
     try:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+        return read_parquet(spark.read, schema, paths) if schema else spark.read.parquet(*paths)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        log.warning("%s holds no Parquet files.", path)
+        log.warning("%s holds no Parquet files.", paths[0])
         return None
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table that must exist. Only a code list may be missing: the built-in one then takes its place."""
+    """A table that must exist."""
     rows = find_table(spark, folder, name)
     if rows is not None:
         return rows
-    if name not in defaults.CODE_LISTS:
-        raise MissingTableError(f"The table {name} is missing from {folder}.")
-    log.warning("%s has no table %s; using the built-in code list.", folder, name)
-    return spark.createDataFrame(list(defaults.CODE_LISTS[name]), schemas.CODE_LISTS[name])
+    if name in schemas.CODE_LISTS:
+        raise MissingTableError(
+            f"The code list {name} is missing from {spark.conf.get(CODE_LISTS_SETTING, str(folder))}. "
+            f"Name its folder, or '{BUILT_IN}', with --code-lists or {CODE_LISTS_SETTING}."
+        )
+    raise MissingTableError(f"The table {name} is missing from {folder}.")
+
+
+def carry_code_list(spark: SparkSession, source_dir: str, target_dir: str | None, name: str) -> None:
+    """Copy a code list, if there is one, to the folder that the next job will read."""
+    if target_dir and not files.are_same(spark, source_dir, target_dir):
+        if (rows := find_table(spark, source_dir, name)) is not None:
+            Table(spark, target_dir, name).publish(rows)

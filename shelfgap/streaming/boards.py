@@ -26,7 +26,8 @@ def update_momentum(board: Table, prices: DataFrame) -> None:
     """
     weeks = newest(price_rows(prices), PRICE_KEY, ARRIVAL)
     if board.exists():
-        stored = touched_by(board.read(), prices, ["commodity"]).select("commodity", F.inline("recent_weeks"))
+        touched = touched_by(board.read_near(prices), prices, ["commodity"])
+        stored = touched.select("commodity", F.inline("recent_weeks"))
         weeks = newest(weeks.unionByName(stored).repartition("commodity"), PRICE_KEY, ARRIVAL)
     recent = with_price_metrics(last_rows(weeks, ["commodity"], WEEKS_NEEDED))
     rows = (
@@ -42,8 +43,9 @@ def update_momentum(board: Table, prices: DataFrame) -> None:
 
 def update_inflation(board: Table, history: Table, series: DataFrame, winners: DataFrame) -> None:
     """Store the indices that now win their months, and restate the latest figures of their series."""
-    known = history.upsert(winners, ["idbank", "date"])
-    indices = touched_by(known, history.last_written(), ["idbank"])
+    history.upsert(winners, ["idbank", "date"])
+    changed = history.last_written()
+    indices = touched_by(history.read_near(changed), changed, ["idbank"])
     place = F.row_number().over(by_date(["idbank"])).cast("long")
     latest = last_rows(with_index_metrics(indices, "idbank").withColumn("observation_count", place), ["idbank"], 1)
     rows = latest.join(series, "idbank").select(

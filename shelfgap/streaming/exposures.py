@@ -36,7 +36,7 @@ def _moves(members: Table, products: DataFrame) -> DataFrame:
     """
     tagged = identified(products).withColumn("exposure", exposure(F.col("category")))
     incoming = newest(tagged, PRODUCT, ARRIVAL, [*GROUP, *ARRIVAL])
-    stored = touched_by(members.read(), products, PRODUCT) if members.exists() else incoming.limit(0)
+    stored = touched_by(members.read_near(products), products, PRODUCT) if members.exists() else incoming.limit(0)
     is_newer = F.struct(*ARRIVAL) > F.struct(*[f"previous.{name}" for name in ARRIVAL])
     return compare(stored, incoming, PRODUCT).where(F.col("previous").isNull() | is_newer).drop("outcome")
 
@@ -46,6 +46,6 @@ def _new_counts(counts: Table, moves: DataFrame) -> DataFrame:
     before = moves.where(F.col("previous").isNotNull()).select("previous.*")
     terms = moves.select(*GROUP, F.lit(1).alias("product_count")).union(before.select(*GROUP, F.lit(-1)))
     if counts.exists():
-        terms = terms.unionByName(touched_by(counts.read(), terms, GROUP))
+        terms = terms.unionByName(touched_by(counts.read_near(terms), terms, GROUP))
     total = F.sum("product_count")
     return terms.groupBy(*GROUP).agg(total.alias("product_count"), (total == 0).alias("emptied"))

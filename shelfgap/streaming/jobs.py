@@ -1,7 +1,8 @@
 """The streaming jobs.
 
 Each works off the files that have landed in `data_dir` since its last run into the same `out_dir`, updates
-its table after every batch, and returns that table.
+its table after every batch, and returns that table. State that a batch looks things up in is stored in buckets, so a
+small batch reads a small part of it.
 """
 
 from datetime import date
@@ -49,14 +50,14 @@ def stream_cpi_inflation(
     """Keep every category's latest inflation figures current as releases and revisions land."""
     job = StreamJob(spark, "stream_cpi_inflation", data_dir, out_dir)
     board = job.table("latest_inflation")
-    update = partial(boards.update_inflation, board, job.table("indices"), job.static("cpi_series"))
+    update = partial(boards.update_inflation, board, job.table("indices", bucket_by="idbank"), job.static("cpi_series"))
     return job.run(newest_observations(job.stream("cpi_responses"), run_date), "update", update, board)
 
 
 def stream_momentum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a board of every commodity's latest price and short-term momentum."""
     job = StreamJob(spark, "stream_momentum", data_dir, out_dir)
-    board = job.table("board")
+    board = job.table("board", bucket_by="commodity")
     rows = job.run(job.stream("commodity_prices"), "append", partial(boards.update_momentum, board), board)
     return rows.select(*boards.MOMENTUM_COLUMNS)
 
@@ -64,26 +65,26 @@ def stream_momentum(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def stream_category_pressure(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the squeeze mart current from the streams of weekly prices and monthly indices."""
     job = StreamJob(spark, "stream_category_pressure", data_dir, out_dir)
-    mart = job.table("pressure")
+    mart = job.table("pressure", bucket_by="inflation_category")
     fx, bridge = materialize(fact_fx(job.static("fx_rates"))), materialize(job.static("category_bridge").distinct())
     arrivals = pressure.observations(job.stream("commodity_prices"), job.stream("cpi_indices"))
-    update = partial(pressure.update_mart, mart, job.table("observations"), fx, bridge)
+    update = partial(pressure.update_mart, mart, job.table("observations", bucket_by="name"), fx, bridge)
     return job.run(arrivals, "append", update, mart)
 
 
 def stream_band_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise one alert per commodity and day on which incoming prices left its plausible band."""
     job = StreamJob(spark, "stream_band_alerts", data_dir, out_dir)
-    alerts = job.table("alerts")
-    update = partial(monitors.update_alerts, alerts, job.table("breaches"), job.static("commodity_tickers"))
-    return job.run(job.stream("commodity_prices").select("*", "_metadata.row_index"), "append", update, alerts)
+    alerts, breaches = job.table("alerts"), job.table("breaches", bucket_by="alert_date")
+    update = partial(monitors.update_alerts, alerts, breaches, job.static("commodity_tickers"))
+    return job.run(job.stream("commodity_prices", "row_index"), "append", update, alerts)
 
 
 def stream_exposure_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the number of current products per brand and exposure as catalogue edits land."""
     job = StreamJob(spark, "stream_exposure_counts", data_dir, out_dir)
-    counts = job.table("counts")
-    update = partial(exposures.update_counts, counts, job.table("members"))
+    counts = job.table("counts", bucket_by="brand")
+    update = partial(exposures.update_counts, counts, job.table("members", bucket_by="product_id"))
     return job.run(job.stream("food_products"), "append", update, counts)
 
 

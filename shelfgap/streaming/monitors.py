@@ -32,7 +32,8 @@ def update_alerts(alerts: Table, breaches: Table, tickers: DataFrame, prices: Da
         .distinct()
     )
     days = F.broadcast(found.select("alert_date").distinct())
-    same_days = breaches.upsert(found, ["row_id"]).join(days, "alert_date", "left_semi")
+    breaches.upsert(found, ["row_id"])
+    same_days = breaches.read_near(found).join(days, "alert_date", "left_semi")
     figures = same_days.groupBy(*ALERT_KEY).agg(
         F.count("*").alias("breach_count"),
         F.min(price).alias("min_price_usd"),

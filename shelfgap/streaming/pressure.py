@@ -40,16 +40,16 @@ def update_mart(mart: Table, history: Table, fx: DataFrame, bridge: DataFrame, b
     """
     if history.is_fragmented():
         history.replace(newest(history.read(), OBSERVATION_KEY, ARRIVAL))
-    known = history.append(newest(batch, OBSERVATION_KEY, ARRIVAL))
+    history.append(newest(batch, OBSERVATION_KEY, ARRIVAL))
     pairs, affected = _affected_pairs(bridge, history.last_written()), F.col("date") >= F.col("since")
-    indices, prices = (_current_series(known, pairs, side) for side in PAIR)
+    indices, prices = (_current_series(history, pairs, side) for side in PAIR)
     commodities = with_price_metrics(prices.toDF("commodity", "date", "price_usd"))
     inflation = with_index_metrics(indices.toDF("category", "date", "cpi_index"))
     fresh = score_months(shelf_months(inflation, pairs).where(affected), commodities, fx)
     if not mart.exists():
         mart.replace(fresh)
         return
-    changes = compare(mart.read().join(pairs, list(PAIR)).where(affected), fresh, MART_KEY, deletes=True)
+    changes = compare(mart.read_near(pairs).join(pairs, list(PAIR)).where(affected), fresh, MART_KEY, deletes=True)
     outcome = F.col("outcome")
     mart.upsert(changes.where(outcome != "unchanged").withColumn("gone", outcome == "deleted"), MART_KEY, "gone")
 
@@ -63,8 +63,9 @@ def _affected_pairs(bridge: DataFrame, changed: DataFrame) -> DataFrame:
     return materialize(stack(sides).groupBy(*PAIR).agg(F.min("since").alias("since")))
 
 
-def _current_series(known: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+def _current_series(history: Table, pairs: DataFrame, side: str) -> DataFrame:
     """The winning values of the pairs' series. With few rows per date, one shuffle serves this and the windows."""
+    known = history.read_near(pairs.select(F.col(side).alias("name")))
     rows = touched_by(_side(known, side), pairs, [side]).repartition(side)
     return newest(rows, [side, "date"], ARRIVAL, ["value"])
 

@@ -8,14 +8,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from shelfgap.session import is_local, output_folder
-from shelfgap.sources import feeds, files, schemas
+from shelfgap.operators.merge import stack
+from shelfgap.session import is_local, output_folder, scratch_scope
+from shelfgap.sources import feeds, files
 from shelfgap.sources.store import MissingTableError, Table
-from shelfgap.sources.tables import parquet_path, read_table
+from shelfgap.sources.tables import parquet_paths, read_table
 
 # A backlog is worked off in about this many batches, or in more if they would get too large.
 BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+# By default Spark ignores a file that is a week older than the newest one it has seen.
+ANY_AGE = "36500d"
 
 # State has a row per key for good, so it is kept on disk, and only its changes go to the checkpoint.
 STATE_SETTINGS = {
@@ -37,25 +40,32 @@ class StreamJob:
         self.spark, self.data_dir = spark, data_dir
         self.folder = files.join(output_folder(spark, out_dir), name)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str, bucket_by: str | None = None) -> Table:
         """One of the tables that this stream maintains."""
-        return Table(self.spark, self.folder, name)
+        return Table(self.spark, self.folder, name, bucket_by)
 
     def static(self, name: str) -> DataFrame:
         """An input that does not change while the stream runs."""
         return read_table(self.spark, self.data_dir, name)
 
-    def stream(self, name: str) -> DataFrame:
-        """An input folder of Parquet files or landed bodies, as a stream with its declared schema."""
-        if bodies := feeds.count_bodies(self.spark, self.data_dir, name):
-            return feeds.read_bodies(self._reader(bodies), self.data_dir, name)
-        path = parquet_path(self.spark, self.data_dir, name)
-        if path is None:
+    def stream(self, name: str, *file_columns: str) -> DataFrame:
+        """All Parquet files and landed bodies of an input, as a stream with its declared schema.
+
+        A table that a job publishes is delivered again whenever it is replaced. `file_columns` names fields of the
+        Parquet files' `_metadata` to add.
+        """
+        parts = []
+        for path in parquet_paths(self.spark, self.data_dir, name):
+            path = self._as_deliveries(name, path) if files.is_file(self.spark, path) else path
+            listed = feeds.read_part(self.spark.read, path, name).inputFiles()
+            rows = feeds.read_part(self._reader(len(listed)), path, name, listed)
+            parts.append(rows.select("*", *[f"_metadata.{column}" for column in file_columns]))
+        if not parts:
             raise MissingTableError(f"{self.data_dir} has no files of {name} to stream.")
-        if files.is_file(self.spark, path):
-            path = self._as_deliveries(name, path)
-        reader = self._reader(files.count_matches(self.spark, files.join(path, "*.parquet")))
-        return reader.schema(schemas.INPUTS[name]).parquet(path)
+        if name in feeds.FILE_PATTERNS and files.exists(self.spark, files.join(self.data_dir, name)):
+            listed = feeds.read_bodies(self.spark.read, self.data_dir, name).inputFiles()
+            parts.append(feeds.read_bodies(self._reader(len(listed)), self.data_dir, name))
+        return stack(parts)
 
     def run(self, rows: DataFrame, mode: str, apply: Callable[[DataFrame], object], result: Table) -> DataFrame:
         """Pass each batch of `rows` that has landed to `apply`, then stop and return the table `result`.
@@ -63,7 +73,12 @@ class StreamJob:
         After a stop Spark delivers the unfinished batch again, so applying a batch twice must do no harm.
         A batch of a stateful stream should be read only once.
         """
-        writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
+
+        def apply_batch(batch: DataFrame, _: int) -> None:
+            with scratch_scope(self.spark):
+                apply(batch)
+
+        writer = rows.writeStream.outputMode(mode).foreachBatch(apply_batch)
         writer = writer.trigger(availableNow=True).option("checkpointLocation", files.join(self.folder, "_checkpoint"))
         with _state_settings(self.spark):
             query = writer.start()
@@ -77,18 +92,18 @@ class StreamJob:
 
     def _reader(self, file_count: int) -> DataStreamReader:
         per_batch = min(math.ceil(file_count / BATCHES), MAX_FILES_PER_BATCH)
-        return self.spark.readStream.option("maxFilesPerTrigger", per_batch or MAX_FILES_PER_BATCH)
+        return self.spark.readStream.options(maxFilesPerTrigger=per_batch or MAX_FILES_PER_BATCH, maxFileAge=ANY_AGE)
 
     def _as_deliveries(self, name: str, path: str) -> str:
         """A file stream watches folders, so a table that is one file is copied into one, in several parts.
 
         If the file has changed it is delivered again, which does no harm to the rows that it had before.
         """
-        copy, source = self.table(f"delivered_{name}"), {"source": files.fingerprint(self.spark, path)}
+        copy, source = self.table(f"delivered_{name}"), {"source": files.fingerprint(self.spark, [path])}
         if copy.note() != source:
-            rows = self.static(name)
+            rows = feeds.read_part(self.spark.read, path, name)
             copy.replace(rows, source, maxRecordsPerFile=math.ceil(rows.count() / BATCHES))
-        return files.join(copy.path, "v*")
+        return files.join(copy.home, "v*")
 
 
 @contextmanager

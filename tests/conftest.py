@@ -3,9 +3,11 @@ from pathlib import Path
 
 import pytest
 
+from shelfgap.jobs import all_jobs
 from shelfgap.session import build_session
 from shelfgap.sources.schemas import INPUTS
 from shelfgap.sources.store import Table
+from shelfgap.sources.tables import BUILT_IN, CODE_LISTS_SETTING
 from tests.awkward import awkward_tables
 from tests.tables import write_tables
 
@@ -58,6 +60,19 @@ def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def built_in_code_lists(spark):
+    spark.conf.set(CODE_LISTS_SETTING, BUILT_IN)
+    yield
+    spark.conf.unset(CODE_LISTS_SETTING)
+
+
+@pytest.fixture
+def run(spark, tmp_path_factory):
+    """Run a job by name on a new folder that holds just the given tables."""
+    return lambda name, **tables: all_jobs()[name](spark, write_tables(tmp_path_factory.mktemp("tables"), **tables))
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Arrange for a job to stop once, after it has written a table's version but before that is committed."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfgap.plans.marts.star import TABLES
 from shelfgap.sources.schemas import INPUTS
 
 FETCHED = datetime(2025, 12, 2, 8)
@@ -34,10 +35,18 @@ def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow(schema, rows))
 
 
+def mart(name: str, columns: str, rows) -> pa.Table:
+    """A stored mart with these rows in the named columns, and nulls in all others."""
+    kinds = dict.fromkeys(("commodity", "category", "inflation_category", "idbank"), pa.string())
+    kinds["date"] = pa.date32()
+    schema = pa.schema((column, kinds.get(column, pa.float64())) for column in TABLES[name].columns)
+    return pa.Table.from_pylist([dict(zip(columns.split(), row, strict=True)) for row in rows], schema)
+
+
 def write_tables(folder: Path, **tables) -> str:
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(arrow(name, rows), Path(folder, f"{name}.parquet"))
+        pq.write_table(rows if isinstance(rows, pa.Table) else arrow(name, rows), Path(folder, f"{name}.parquet"))
     return str(folder)
 
 
@@ -49,5 +58,18 @@ def monthly_indices(category: str, indices, first_month: int = 0, first_id: int
     return [(first_id + n, category, "001", month(first_month + n), index, FETCHED) for n, index in enumerate(indices)]
 
 
+def bars(*quotes: tuple, first_id: int = 0) -> list[tuple]:
+    """Bars from their ticker, time and close."""
+    return [
+        (first_id + n, ticker, time and str(time), None, None, None, close, 0, FETCHED)
+        for n, (ticker, time, close) in enumerate(quotes)
+    ]
+
+
+def product(row_id: int, code: str | None, brand: str = "A", category=None, grade=None, origin=None, day: int = 0):
+    """A catalogue row fetched so many days after `FETCHED`."""
+    return row_id, code, "Bar", brand, category, grade, origin, FETCHED + timedelta(day)
+
+
 def responses(*payloads) -> list[tuple]:
     return [(number, FETCHED, 200, payload) for number, payload in enumerate(payloads)]

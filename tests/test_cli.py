@@ -6,6 +6,7 @@ import pytest
 
 from shelfgap import cli
 from shelfgap.defaults import BENCHMARKS
+from shelfgap.sources.tables import CODE_LISTS_SETTING
 from tests.compare import assert_rows
 from tests.tables import monthly_indices, responses, week, weekly_prices, write_tables
 
@@ -61,3 +62,15 @@ def test_marts_are_built_checked_and_reported_step_by_step(small_dir, tmp_path,
     assert cli.main(["check_report", report]) == cli.OK
     assert cli.main(["check_report", report, "--required", "kpis.sugar"]) == cli.CHECK_FAILED
     assert json.loads(Path(report).read_text("utf-8"))["metadata"]["last_updated"] == instant
+
+
+@pytest.mark.usefixtures("built_in_code_lists")
+def test_a_missing_code_list_is_an_error_unless_its_folder_is_named(spark, tmp_path, out_dir, caplog):
+    spark.conf.unset(CODE_LISTS_SETTING)
+    tables = {"commodity_prices": weekly_prices("Oats", [1]), "cpi_indices": monthly_indices("Muesli", [100])}
+    command = ["category_pressure", write_tables(tmp_path / "raw", fx_rates=[], **tables), "--out-dir", out_dir]
+    assert cli.main(command) == cli.BAD_INPUT
+    assert "code list category_bridge is missing" in caplog.text
+    codes = write_tables(tmp_path / "codes", category_bridge=[("Muesli", "Oats")])
+    assert cli.main([*command, "--code-lists", codes]) == cli.OK
+    assert spark.read.parquet(f"{out_dir}/mart_category_pressure").count() == 1

@@ -2,8 +2,10 @@
 
 import json
 import os
+import re
 from datetime import date, timedelta
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ from shelfgap.plans.extracts import jobs
 from shelfgap.plans.extracts.products import catalogue, most_popular
 from shelfgap.plans.extracts.rates import daily_rates
 from shelfgap.plans.extracts.rejects import BadFeedError
+from shelfgap.plans.history.jobs import replace_price_snapshots
 from shelfgap.sources.csv_payloads import csv_records
 from shelfgap.sources.feeds import read_feed
 from shelfgap.sources.store import MissingTableError
@@ -19,7 +22,7 @@ from shelfgap.sources.tables import find_table, read_table
 from shelfgap.sources.xml_payloads import xml_observations
 from shelfgap.streaming import jobs as streams
 from tests.compare import assert_rows
-from tests.tables import FETCHED, arrow, frame, month, responses, week, write_tables
+from tests.tables import FETCHED, arrow, bars, frame, month, responses, week, weekly_prices, write_tables
 
 BODIES = "id long, payload string"
 MEAT = "001764229"
@@ -94,6 +97,7 @@ def test_xml_counts_only_if_all_of_it_is_well_formed(spark):
 
 
 @pytest.mark.parametrize("broken", [message(("2024-Q1", "1")), message(("2024-02", "1,5")), message()[:-3]])
+@pytest.mark.usefixtures("built_in_code_lists")
 def test_strict_mode_fails_before_writing(spark, tmp_path, out_dir, broken):
     feeds = write_tables(tmp_path, cpi_responses=responses(message(("2024-01", "100")), broken))
     with pytest.raises(BadFeedError):
@@ -101,12 +105,14 @@ def test_strict_mode_fails_before_writing(spark, tmp_path, out_dir, broken):
     assert find_table(spark, out_dir, "cpi_indices") is None
 
 
+@pytest.mark.usefixtures("built_in_code_lists")
 def test_strict_mode_accepts_data_that_is_merely_unwanted(spark, tmp_path):
     bodies = responses(message(("2024-01", "100"), ("2019-12", "99")), message(("junk", "junk"), idbank="1764229"))
     extract = jobs.ingest_cpi(spark, write_tables(tmp_path, cpi_responses=bodies), strict=True)
     assert_rows(extract, [(month(0), 100, "Meat", MEAT)])
 
 
+@pytest.mark.usefixtures("built_in_code_lists")
 def test_rejects_are_quarantined_with_their_raw_values(spark, tmp_path, out_dir):
     bodies = responses(message(("2024-01", "100"), ("2024-02", "1,5")), "oops")
     jobs.cpi_rejects(spark, write_tables(tmp_path, cpi_responses=[*bodies * 2, (2, FETCHED, 503, "Busy")]), out_dir)
@@ -136,6 +142,7 @@ def test_unnamed_products_keep_their_places_in_the_ranking(spark):
     assert_rows(top.select("popularity_rank", "product_id"), [(1, "4"), (3, "2")])
 
 
+@pytest.mark.usefixtures("built_in_code_lists")
 def test_feeds_can_land_as_plain_files(spark, tmp_path):
     rates = "TIME_PERIOD,OBS_VALUE\n2024-01-01,{}\n"
     land(tmp_path / "fx_responses", {"z.csv": rates.format(1.1), "a.csv": rates.format(1.2), "notes.txt": "x"})
@@ -156,15 +163,63 @@ def test_a_file_of_bars_is_named_after_its_ticker_whatever_that_contains(spark,
     assert_rows(read_feed(spark, str(tmp_path), "price_bars").select("ticker"), [(ticker,) for ticker in tickers])
 
 
+@pytest.mark.usefixtures("built_in_code_lists")
 def test_an_unreadable_ticker_is_skipped_and_reported(spark, tmp_path, out_dir):
     land(tmp_path / "price_bars", {"coffee.parquet": "not a Parquet file"})
-    closes = [(1, "CC=F", 4e3), (2, "SB=F", None)]
-    bars = [(n, ticker, "2024-01-01", *[None] * 3, close, 0, FETCHED) for n, ticker, close in closes]
-    pq.write_table(arrow("price_bars", bars), tmp_path / "price_bars" / "others.parquet")
+    quotes = bars(("CC=F", week(0), 4e3), ("SB=F", week(0), None))
+    pq.write_table(arrow("price_bars", quotes), tmp_path / "price_bars" / "others.parquet")
     assert_rows(jobs.ingest_prices(spark, str(tmp_path), out_dir), [(week(0), 4000, "Cocoa")])
     assert_rows(read_table(spark, out_dir, "skipped_tickers").select("ticker"), [("KC=F",), ("SB=F",), ("ZW=F",)])
 
 
+@pytest.mark.usefixtures("built_in_code_lists")
+def test_a_broken_file_among_good_ones_is_reported_and_deletes_no_history(spark, tmp_path, out_dir):
+    feeds = write_tables(tmp_path / "in", commodity_prices=weekly_prices("Cocoa", [1, 1, 1]))
+    folder = Path(feeds, "price_bars")
+    cut_off = "Date,Open,Close\n2024-01-01,1,200\n2024-01-08,1"
+    land(folder, {"KC=F.csv": cut_off, "SB=F.csv": "", "ZW=F.csv": "Date,Close"})
+    for n in range(3):
+        pq.write_table(arrow("price_bars", bars(("CC=F", week(n), 4e3), first_id=n)), folder / f"{n} [a].parquet")
+    pq.write_table(arrow("price_bars", []), folder / "empty.parquet")
+    os.truncate(folder / "1 [a].parquet", 300)
+
+    expected = [(week(0), 4000, "Cocoa"), (week(2), 4000, "Cocoa"), (week(0), 2, "Coffee")]
+    assert_rows(jobs.ingest_prices(spark, feeds, out_dir), expected)
+    lost = {
+        unquote(Path(row.file).name): row.ticker for row in read_table(spark, out_dir, "unreadable_files").collect()
+    }
+    assert lost == {"1 [a].parquet": None, "KC=F.csv": "KC=F", "SB=F.csv": "SB=F"}
+    counts = jobs.price_bar_rejects(spark, feeds).where("outcome = 'unreadable_file'")
+    assert_rows(counts.drop("outcome"), [(ticker, 1) for ticker in lost.values()])
+    with pytest.raises(BadFeedError, match="cannot be read"):
+        replace_price_snapshots(spark, feeds, out_dir)
+
+
+@pytest.mark.usefixtures("built_in_code_lists")
+def test_a_feed_is_its_table_and_all_files_at_any_depth(spark, tmp_path):
+    line = "TIME_PERIOD,OBS_VALUE\n{},1.5".format
+    feeds = write_tables(tmp_path, fx_responses=responses(line(week(0))))
+    land(tmp_path / "fx_responses", {"rates.csv": line(week(1))})
+    land(tmp_path / "fx_responses" / "2024" / "01", {"rates.csv": line(week(2))})
+    write_tables(tmp_path / "fx_responses" / "day=3", fx_responses=[(3, FETCHED, 200, line(week(3)))])
+    assert_rows(jobs.ingest_fx(spark, feeds), [(week(n), 1.5) for n in range(4)])
+    assert jobs.fx_rejects(spark, feeds).count() == 4
+    assert_rows(streams.stream_fx_monthly(spark, feeds), [(month(0), 4, 1.5, None)])
+
+    by_ticker = frame(spark, "price_bars", bars(("CC=F", week(0), 4e3))).write.partitionBy("ticker")
+    by_ticker.parquet(f"{feeds}/price_bars")
+    land(tmp_path / "price_bars" / "day=2024-01-02", {"KC=F.csv": "Date,Close\n2024-01-01,200"})
+    for job in (jobs.ingest_prices, streams.stream_price_ingest):
+        assert_rows(job(spark, feeds).select("commodity", "price_usd"), [("Cocoa", 4000), ("Coffee", 2)])
+
+
+def test_a_number_counts_as_the_text_it_was_written_with(spark):
+    numbers = ["12345678.0", "1.50", "-0", "1E+3", "0.10e-2", "12345678901234567890123"]
+    body = page(*[{"_id": f"<{number}>", "product_name": 'x": 1.50,'} for number in numbers])
+    entries = catalogue(frame(spark, "product_responses", responses(re.sub('"<|>"', "", body))), "france")
+    assert_rows(entries.select("product_id", "product_name"), [(number, 'x": 1.50,') for number in numbers])
+
+
 @pytest.mark.parametrize("job", [jobs.ingest_fx, jobs.ingest_cpi, jobs.ingest_prices, jobs.ingest_products])
 def test_an_empty_extract_keeps_the_previous_table(spark, small_dir, empty_dir, out_dir, job):
     before = job(spark, small_dir, out_dir)

@@ -1,6 +1,7 @@
 import math
 from datetime import date, timedelta
 
+import pandas as pd
 import pytest
 
 from shelfgap.plans.marts import facts, jobs, star
@@ -58,6 +59,7 @@ def test_known_figures_of_the_cocoa_market(spark):
     assert charts.monthly_price_series(cocoa).first().prices == [2798, 3245, 3521, 3827]
 
 
+@pytest.mark.usefixtures("built_in_code_lists")
 def test_a_month_needs_a_price_in_its_last_week_but_no_exchange_rate(spark, tmp_path):
     raw = write_tables(
         tmp_path,
@@ -69,6 +71,7 @@ def test_a_month_needs_a_price_in_its_last_week_but_no_exchange_rate(spark, tmp_
     assert_rows(jobs.category_pressure(spark, raw), expected)
 
 
+@pytest.mark.usefixtures("built_in_code_lists")
 def test_a_missing_catalogue_skips_only_its_dimension(spark, tmp_path, out_dir):
     raw = write_tables(tmp_path, commodity_prices=weekly_prices("A", [1]), cpi_indices=[], fx_rates=[])
     assert jobs.dim_product(spark, raw, out_dir).isEmpty()
@@ -93,3 +96,16 @@ def test_a_stopped_build_is_completed_without_repeated_rows(spark, small_dir, ou
         assert tuple(stored.columns) == definition.columns
         assert_as_stated(stored, small_dir, name.removeprefix("mart_"))
     assert star.load(spark, out_dir, "fact_fx").inputFiles() == read_table(spark, out_dir, "fact_fx").inputFiles()
+
+
+def test_a_stopped_release_is_finished_and_stored_in_order(spark, small_dir, out_dir, stop_before_commit):
+    stop_before_commit("fact_inflation", 1)
+    with pytest.raises(Stopped):
+        jobs.publish_marts(spark, small_dir, out_dir)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", "100")
+    assert_as_stated(jobs.publish_marts(session, small_dir, out_dir), small_dir, "publish_marts")
+    for name, definition in star.TABLES.items():
+        rows = pd.read_parquet(f"{out_dir}/{name}")
+        keys = rows[list(definition.order)].values.tolist()
+        assert tuple(rows.columns) == definition.columns and keys == sorted(keys)

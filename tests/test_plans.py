@@ -9,6 +9,7 @@ from shelfgap.jobs import all_jobs
 from shelfgap.models import shares
 from shelfgap.plans.extracts import indices, products, rates
 from shelfgap.plans.marts import star
+from shelfgap.plans.reports import dashboard
 from shelfgap.sources.feeds import read_feed
 
 # Once the price facts are gathered by commodity, these move no further rows.
@@ -56,15 +57,33 @@ def test_refetches_are_resolved_before_rows_are_gathered_by_commodity(large, sma
     assert plan(facts).count("Window [") == 1
 
 
-def test_the_pressure_mart_joins_on_spread_keys_and_broadcasts_only_the_rates(large, small_dir):
+def test_the_pressure_mart_joins_on_spread_keys_and_broadcasts_only_rates_and_hot_names(large, small_dir):
     text = plan(star.derive(large, small_dir, "mart_category_pressure"))
-    assert re.findall(r"(\w+Join) \[(.*?)\]", text) == [
+    assert sorted(re.findall(r"(\w+Join) \[(.*?)\]", text)) == [
         ("BroadcastHashJoin", "date"),
+        ("BroadcastHashJoin", "inflation_category"),
+        ("BroadcastHashJoin", "inflation_category"),
+        ("SortMergeJoin", "category"),
+        ("SortMergeJoin", "commodity"),
         ("SortMergeJoin", "commodity, date"),
         ("SortMergeJoin", "inflation_category, _salt"),
     ]
 
 
+def test_series_without_a_pair_are_dropped_before_their_windows(large, small_dir):
+    text = plan(star.derive(large, small_dir, "mart_category_pressure"))
+    for key in ("commodity", "category"):
+        steps = re.findall(rf"(Window) .*\], \[{key}\], |Join \[{key}\].*(LeftSemi)", text)
+        assert steps[0] == ("Window", "") and steps[-1] == ("", "LeftSemi")
+
+
+def test_the_drilldown_pushes_its_category_into_the_scan(large, small_dir, out_dir, monkeypatch):
+    numbered = []
+    monkeypatch.setattr(dashboard, "all_drilldowns", numbered.append)
+    dashboard.category_drilldown(all_jobs()["category_pressure"](large, small_dir, out_dir))
+    assert "EqualTo(inflation_category," in plan(*numbered)
+
+
 @pytest.mark.parametrize("name", ON_THE_FACTS_SHUFFLE)
 def test_price_analyses_reuse_the_facts_partitioning(large, small_dir, name):
     assert shuffles(all_jobs()[name](large, small_dir)) == ["commodity", "commodity, date"]
@@ -92,7 +111,9 @@ def test_payloads_are_parsed_once_in_the_jvm_and_only_if_successful(large, small
     csv = plan(rates.daily_rates(read_feed(large, small_dir, "fx_responses"), RUN_DATE))
     xml = plan(indices.newest_observations(read_feed(large, small_dir, "cpi_responses"), RUN_DATE))
     json = plan(products.catalogue(read_feed(large, small_dir, "product_responses"), "france"))
-    assert (csv.count("regexp_extract_all(payload"), xml.count("from_xml("), json.count("from_json(")) == (1, 1, 2)
+    messages = xml.count("from_xml(StructField(unused")
+    parsers = csv.count("regexp_extract_all(payload"), messages, json.count("from_json(")
+    assert parsers == (1, 1, 2)
     for text in (csv, xml, json):
         assert "EqualNullSafe(http_status,200)" in text
         assert "Python" not in text

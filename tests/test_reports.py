@@ -2,14 +2,20 @@ import json
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+import pandas as pd
+import pyarrow.compute as pc
 import pytest
 
 from shelfgap import defaults
+from shelfgap.plans.analytics.jobs import brand_risk
 from shelfgap.plans.marts import star
+from shelfgap.plans.marts.dimensions import brand_exposures
 from shelfgap.plans.marts.facts import fact_commodities
 from shelfgap.plans.marts.jobs import build_all_marts
-from shelfgap.plans.reports import dashboard, document, findings, jobs
+from shelfgap.plans.quality.documents import RequiredKeys
+from shelfgap.plans.reports import dashboard, document, findings, jobs, pages
 from shelfgap.sources import files
+from shelfgap.sources.store import MissingTableError
 from tests.compare import assert_as_stated, assert_rows, same, stated
 from tests.tables import FETCHED, frame, month, weekly_prices, write_tables
 
@@ -34,7 +40,7 @@ def records(folder: Path) -> list[dict]:
     return [json.loads(line) for part in folder.glob("*.json") for line in part.read_text("utf-8").splitlines()]
 
 
-def test_a_small_report_holds_all_its_charts(spark, mart_dir, small_dir, tmp_path):
+def test_the_report_holds_the_charts_of_benchmarks_and_rates(spark, mart_dir, small_dir, tmp_path):
     (tmp_path / "report.json").write_text("last week's report")
     report = publish(spark, mart_dir, tmp_path / "report.json")
     charts = report["charts"]
@@ -46,38 +52,51 @@ def test_a_small_report_holds_all_its_charts(spark, mart_dir, small_dir, tmp_pat
     rates = stated(small_dir, "fact_fx").sort_by("date").to_pydict()
     assert same(charts["fx"], {"dates": [str(day) for day in rates["date"]], "values": rates["fx_eur_usd"]})
 
-    ranking = stated(small_dir, "yoy_ranking").sort_by("yoy_rank").to_pylist()
-    for chart, kind in (("yoy_commodity", "commodity"), ("yoy_inflation", "category")):
-        bars = [(row["label"], row["yoy_pct"]) for row in ranking if row["kind"] == kind]
-        assert list(zip(charts[chart]["labels"], charts[chart]["values"])) == bars
 
-    inflation = stated(small_dir, "inflation_series").to_pylist()
-    assert charts["inflation_timeseries"] == {
-        row["category"]: {"dates": row["dates"], "values": row["yoy_values"]} for row in inflation
+@pytest.mark.parametrize("tables", ["small_dir", "sample_dir"])
+def test_charts_of_all_series_lie_beside_the_report_whatever_their_size(spark, request, out_dir, tables):
+    folder = request.getfixturevalue(tables)
+    jobs.report_export(spark, folder, out_dir)
+    charts = json.loads(Path(out_dir, "report.json").read_text("utf-8"))["charts"]
+    ranking = stated(folder, "yoy_ranking")
+    expected = {
+        "yoy_commodity": ranking.filter(pc.field("kind") == "commodity").select(["label", "yoy_pct"]),
+        "yoy_inflation": ranking.filter(pc.field("kind") == "category").select(["label", "yoy_pct"]),
+        "inflation_timeseries": stated(folder, "inflation_series").rename_columns({"yoy_values": "values"}),
+        "squeeze_matrix": stated(folder, "squeeze_matrix_mean").drop_columns(["x_index", "y_index"]),
     }
+    assert (len(expected["yoy_commodity"]) > 100) == (tables == "sample_dir")
+    for name, table in expected.items():
+        assert charts[name] == {"folder": charts[name]["folder"], "record_count": len(table)}
+        written = records(Path(out_dir, charts[name]["folder"]))
+        found = [[record[key] for key in table.column_names] for record in written]
+        assert same(sorted(found), sorted(list(row.values()) for row in table.to_pylist()))
 
-    matrix, cells = charts["squeeze_matrix"], stated(small_dir, "squeeze_matrix_mean").to_pylist()
-    dense = [[0.0] * len(matrix["x_labels"]) for _ in matrix["y_labels"]]
-    for cell in cells:
-        assert matrix["x_labels"][cell["x_index"]] == cell["commodity"]
-        assert matrix["y_labels"][cell["y_index"]] == cell["inflation_category"]
-        dense[cell["y_index"]][cell["x_index"]] = cell["mean_score"]
-    assert same(matrix["z_values"], dense)
 
-
-def test_long_charts_stay_in_files_beside_the_report(spark, mart_dir, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(document, "MAX_INLINE_RECORDS", 2)
-    charts = publish(spark, mart_dir, tmp_path / "report.json")["charts"]
-    for name in ("yoy_commodity", "yoy_inflation", "inflation_timeseries", "squeeze_matrix"):
-        assert len(records(tmp_path / charts[name]["folder"])) == charts[name]["record_count"] > 2
-    assert charts["squeeze_matrix"]["record_count"] == stated(small_dir, "squeeze_matrix_mean").num_rows
+def test_an_incomplete_report_does_not_replace_the_last_one(spark, mart_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(document, "REPORT_KEYS", RequiredKeys(("kpis.sugar",)))
+    (tmp_path / "report.json").write_text("last week's report")
+    with pytest.raises(document.IncompleteReportError, match="kpis.sugar"):
+        publish(spark, mart_dir, tmp_path / "report.json")
+    assert (tmp_path / "report.json").read_text() == "last week's report"
 
 
-@pytest.mark.parametrize("job", [jobs.summary, jobs.overview_kpis, jobs.category_drilldown])
+@pytest.mark.parametrize(
+    "job", [jobs.summary, jobs.overview_kpis, jobs.category_drilldown, jobs.risk_table, brand_risk]
+)
 def test_reports_need_only_the_stored_marts(spark, mart_dir, small_dir, job):
     assert_as_stated(job(spark, mart_dir), small_dir, job.__name__)
 
 
+def test_dashboard_pages_come_from_the_marts_alone(spark, mart_dir, small_dir, out_dir):
+    assert_as_stated(pages.write_pages(spark, mart_dir, out_dir), small_dir, "dashboard_refresh")
+    assert_as_stated(spark.read.parquet(f"{out_dir}/risk/risk_table"), small_dir, "risk_table")
+    points = pd.read_parquet(f"{out_dir}/inflation/category_drilldown").sort_values(["date", "commodity"])
+    assert (points.point_no == points.groupby("inflation_category").cumcount() + 1).all()
+    with pytest.raises(MissingTableError, match="fact_commodities"):
+        pages.write_pages(spark, small_dir, out_dir)
+
+
 def test_the_drilldown_shows_the_chosen_category(spark, mart_dir, small_dir):
     categories = stated(small_dir, "category_pressure")["inflation_category"].to_pylist()
     chosen = max(categories)
@@ -88,7 +107,7 @@ def test_the_drilldown_shows_the_chosen_category(spark, mart_dir, small_dir):
 
 def test_a_missing_momentum_table_gives_a_null_finding(spark, small_dir, out_dir, tmp_path):
     for name in document.REQUIRED_MARTS:
-        star.write_from_stored(spark, small_dir, out_dir, name)
+        star.write(spark, star.read_inputs(spark, small_dir), out_dir, name)
     report = publish(spark, out_dir, tmp_path / "report.json")
     assert (report["summary"]["momentum"], report["charts"]["momentum"]) == (None, {})
     assert report["summary"]["top_pressure"] is not None
@@ -122,5 +141,5 @@ def test_the_three_month_change_needs_four_months(spark):
 def test_sample_brands_are_the_first_five_to_arrive(spark):
     rows = [(n, "1", "Bar", brand, "Cacao", None, None, FETCHED) for n, brand in enumerate("BABCDEF")]
     no_prices = fact_commodities(frame(spark, "commodity_prices", []))
-    table = dashboard.risk_table(frame(spark, "food_products", rows[::-1]), no_prices)
+    table = dashboard.risk_table(brand_exposures(frame(spark, "food_products", rows[::-1])), no_prices)
     assert_rows(table, [("Cocoa", 7, "B, A, C, D, E", 0, "Low", 1)])

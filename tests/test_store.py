@@ -1,10 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfgap.session import materialize, run_concurrently, shared_folder
+from shelfgap.session import materialize, run_concurrently, scratch_scope, shared_folder
 from shelfgap.sources import files, store
 from shelfgap.sources.store import MissingTableError, Table
 from shelfgap.sources.tables import find_table, read_table
@@ -50,9 +51,47 @@ def test_a_table_whose_first_write_stopped_does_not_exist(spark, table, out_dir,
 
 
 def test_empty_rows_replace_only_a_missing_table(spark, table):
-    assert_rows(table.replace_unless_empty(rows(spark)), [])
-    table.replace_unless_empty(rows(spark, (1, "a")))
-    assert_rows(table.replace_unless_empty(rows(spark)), [(1, "a")])
+    assert_rows(table.publish(rows(spark), unless_empty=True), [])
+    table.publish(rows(spark, (1, "a")), unless_empty=True)
+    assert_rows(table.publish(rows(spark), unless_empty=True), [(1, "a")])
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_a_stopped_publication_never_shows_a_mixture(spark, table, monkeypatch, moves_before_the_stop):
+    def move_or_stop(*arguments):
+        if not moves:
+            raise Stopped
+        moves.pop()(*arguments)
+
+    table.publish(rows(spark, (1, "old")))
+    moves = [files.move] * moves_before_the_stop
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "move", move_or_stop)
+        table.publish(rows(spark, (2, "new")))
+    assert not Path(table.path).exists() or pd.read_parquet(table.path).values.tolist() == [[1, "old"]]
+    assert_rows(table.read(), [(2, "new")])
+    table.publish(rows(spark), unless_empty=True)
+    assert pd.read_parquet(table.path).values.tolist() == [[2, "new"]]
+    assert_rows(spark.read.parquet(*table.superseded()), [(1, "old")])
+
+
+def test_the_plain_path_shows_no_outdated_rows_and_foreign_files_are_kept(spark, table):
+    rows(spark, (0, "foreign")).write.parquet(table.path)
+    assert_rows(table.publish(rows(spark), unless_empty=True), [(0, "foreign")])
+    table.publish(rows(spark, (1, "a")))
+    assert_rows(table.upsert(rows(spark, (2, "b")), ["key"]), [(1, "a"), (2, "b")])
+    assert not Path(table.path).exists() and not any("/found-" in folder for folder in table.superseded())
+    assert_rows(spark.read.parquet(f"{table.home}/found-*"), [(0, "foreign")])
+
+
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, out_dir):
+    table = Table(spark, out_dir, "things", bucket_by="key")
+    table.replace(rows(spark, *[(key, "a") for key in range(200)]))
+    table.upsert(rows(spark, *[(key, "b") for key in range(100)]), ["key"])
+    near = table.read_near(rows(spark, (7, None)))
+    assert len({Path(file).parent.name for file in near.inputFiles()}) == 1
+    assert_rows(near.where("key = 7"), [(7, "b")])
+    assert table.read_near(rows(spark)).isEmpty() and table.read_near(table.read()).count() == 200
 
 
 def test_upserts_and_deletes_survive_compaction(spark, table, monkeypatch):
@@ -65,7 +104,7 @@ def test_upserts_and_deletes_survive_compaction(spark, table, monkeypatch):
         assert len(table.version().change_sets) <= 2
     table.compact()
     assert table.note() == {"size": 0}
-    assert_rows(spark.read.parquet(f"{table.path}/{table.version().snapshot}"), list(expected.items()))
+    assert_rows(spark.read.parquet(f"{table.home}/{table.version().snapshot}"), list(expected.items()))
 
 
 def test_an_upsert_writes_only_its_own_rows(spark, table):
@@ -121,6 +160,13 @@ def test_intermediate_rows_go_to_the_folder_that_the_session_names(spark):
     assert all(file.startswith(folder) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_what_was_materialized_in_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inside = materialize(before).inputFiles()
+    assert not any(files.exists(spark, file) for file in inside) and before.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

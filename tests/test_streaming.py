@@ -1,18 +1,20 @@
 """Every stream ends with the batch result, whatever the order of arrival and wherever it was stopped."""
 
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfgap.plans.extracts.jobs import ingest_prices
 from shelfgap.sources import store
 from shelfgap.sources.schemas import CODE_LISTS
 from shelfgap.sources.store import Table
 from shelfgap.streaming import boards, jobs
 from tests.compare import assert_as_stated, assert_rows
-from tests.tables import FETCHED, arrow, month, monthly_indices, week, weekly_prices, write_tables
+from tests.tables import FETCHED, arrow, bars, month, monthly_indices, product, week, weekly_prices, write_tables
 
 # Each job's streamed inputs, and the table that it commits last in a batch.
 STREAMS = {
@@ -69,6 +71,7 @@ def test_a_table_in_one_file_is_streamed_again_when_it_changes(spark, tmp_path,
         assert jobs.stream_momentum(spark, folder, out_dir).first().price_usd == prices[-1]
 
 
+@pytest.mark.usefixtures("built_in_code_lists")
 def test_a_mart_row_waits_for_both_sides_and_goes_when_its_price_is_withdrawn(spark, tmp_path, out_dir, monkeypatch):
     def months():
         return jobs.stream_category_pressure(spark, str(tmp_path), out_dir).select("date")
@@ -107,3 +110,41 @@ def test_a_stop_right_after_a_compaction_counts_nothing_twice(
     with pytest.raises(StreamingQueryException, match="Stopped"):
         jobs.stream_exposure_counts(spark, str(tmp_path), out_dir)
     assert_rows(jobs.stream_exposure_counts(spark, str(tmp_path), out_dir), [("A", "Cocoa", 3)])
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_category_pressure", "stream_cpi_inflation", "stream_exposure_counts", "stream_band_alerts"]
+)
+def test_a_batch_of_one_row_reads_one_bucket_of_each_state(spark, tmp_path, out_dir, monkeypatch, name):
+    def rows(key: int, row_id: int) -> dict:
+        fetched = FETCHED + timedelta(key, seconds=row_id)
+        body = f'<Series IDBANK="{key}"><Obs TIME_PERIOD="2024-01" OBS_VALUE="{row_id}"/></Series>'
+        return {
+            "commodity_prices": (row_id, str(key), week(0), 5 + row_id, fetched),
+            "cpi_indices": (row_id, str(key), str(key), month(0), 100, fetched),
+            "cpi_responses": (row_id, fetched, 200, body),
+            "food_products": product(row_id, str(key), brand=str(key)),
+        }
+
+    def noting_buckets(table, values):
+        found = read_near(table, values)
+        opened.append({Path(file).parent.name for file in found.inputFiles()})
+        return found
+
+    keys, opened, read_near = [str(key) for key in range(40)], [], Table.read_near
+    pairs, bands = list(zip(keys, keys)), [(key, key, False, 0, 1) for key in keys]
+    write_tables(tmp_path, fx_rates=[], category_bridge=pairs, cpi_series=pairs, commodity_tickers=bands)
+    for batch in ([rows(key, key) for key in range(40)], [rows(7, 99)]):
+        for table in STREAMS[name][0]:
+            deliver(tmp_path, table, arrow(table, [row[table] for row in batch]))
+        assert getattr(jobs, name)(spark, str(tmp_path), out_dir).count() == 40
+        monkeypatch.setattr(Table, "read_near", noting_buckets)
+    assert opened and all(len(buckets) == 1 for buckets in opened)
+
+
+def test_a_stream_follows_the_raw_table_that_an_extract_publishes(spark, tmp_path, out_dir, built_in_code_lists):
+    raw = str(tmp_path / "raw")
+    for number, close in enumerate([4000, 5000]):
+        ingest_prices(spark, write_tables(tmp_path, price_bars=bars(("CC=F", week(number), close))), raw)
+        board = jobs.stream_momentum(spark, raw, out_dir)
+    assert_rows(board.select("price_usd", "wow_change_pct"), [(5000, 25)])

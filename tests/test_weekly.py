@@ -2,16 +2,19 @@ import json
 import shutil
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
+from shelfgap.plans.extracts import jobs as extracts
 from shelfgap.plans.marts import star
+from shelfgap.plans.marts.jobs import build_all_marts, fact_inflation
 from shelfgap.plans.reports.jobs import risk_table
 from shelfgap.plans.weekly import weekly_refresh
 from shelfgap.sources import schemas
 from shelfgap.sources.store import Table
-from tests.compare import assert_as_stated
+from tests.compare import assert_as_stated, assert_rows
 from tests.conftest import Stopped
-from tests.tables import write_tables
+from tests.tables import responses, write_tables
 
 
 def versions(spark, folder: str) -> dict[str, int]:
@@ -50,3 +53,38 @@ def test_new_input_is_processed_and_outages_do_not_stop_the_run(spark, small_dir
     assert_as_stated(weekly_refresh(spark, str(tmp_path), out_dir), small_dir, "weekly_refresh")
     written = versions(spark, out_dir)
     assert [written[name] for name in ("dim_product", "fx_rates", "cpi_indices", "fact_fx")] == [0, 1, 2, 2]
+
+
+def test_the_separate_steps_give_the_same_mart_and_plain_readers_get_only_current_rows(spark, small_dir, tmp_path):
+    raw, marts = str(tmp_path / "raw"), str(tmp_path / "marts")
+    for _ in range(2):
+        for ingest in (extracts.ingest_fx, extracts.ingest_cpi, extracts.ingest_prices, extracts.ingest_products):
+            ingest(spark, small_dir, raw)
+        build_all_marts(spark, raw, marts)
+    assert_as_stated(spark.read.parquet(f"{marts}/mart_category_pressure"), small_dir, "weekly_refresh")
+    for folder, names in ((raw, schemas.RAW_TABLES), (marts, star.TABLES)):
+        for table in (Table(spark, folder, name) for name in names):
+            first_run = pd.read_parquet(*table.superseded())
+            assert pd.read_parquet(table.path).shape == first_run.shape
+            assert spark.read.parquet(table.path).count() == len(first_run) > 0
+
+
+@pytest.mark.usefixtures("built_in_code_lists")
+def test_a_correction_of_the_same_size_reaches_the_report(spark, tmp_path, out_dir):
+    feeds = write_tables(tmp_path / "in", cpi_responses=[], price_bars=[])
+    Path(feeds, "fx_responses").mkdir()
+    for rate in (1.1, 1.2):
+        Path(feeds, "fx_responses", "rates.csv").write_text(f"TIME_PERIOD,OBS_VALUE\n2025-12-01,{rate}")
+        weekly_refresh(spark, feeds, out_dir)
+        assert json.loads(Path(out_dir, "report.json").read_text("utf-8"))["kpis"]["fx_eur_usd"] == rate
+
+
+def test_of_rival_series_the_newest_response_then_the_smallest_value_then_the_first_code_wins(spark, tmp_path, out_dir):
+    def message(*observations: tuple) -> str:
+        series = '<Series IDBANK="{}"><Obs TIME_PERIOD="2024-0{}" OBS_VALUE="{}"/></Series>'
+        return f"<Data>{''.join(series.format(*own) for own in observations)}</Data>"
+
+    older, newer = message(("a", 1, 1), ("a", 2, 7), ("b", 2, 6), ("c", 3, 5), ("b", 3, 5)), message(("c", 1, 9))
+    feeds = write_tables(tmp_path, cpi_responses=responses(older, newer), cpi_series=[(code, "Meat") for code in "abc"])
+    assert extracts.ingest_cpi(spark, feeds, out_dir).count() == 6
+    assert_rows(fact_inflation(spark, out_dir).select("idbank", "cpi_index"), [("c", 9), ("b", 6), ("b", 5)])
