@@ -1,7 +1,8 @@
 """Commodity exposure learned from product names, for products whose category is missing.
 
-Naive Bayes needs no iterations, and a vocabulary of the most frequent words keeps the model's size apart from
-the catalogue's. A word outside it says nothing, so a name without known words gets the most common exposure.
+Naive Bayes needs no iterations. Words are hashed into a fixed number of buckets, so every word counts and the model's
+size stays apart from the catalogue's. A bucket that training never saw says nothing, so a name without known words
+gets the most common exposure.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,12 +21,12 @@ from shelfgap.sources.schemas import ARRIVAL
 # The first class wins ties, so a model that has seen nothing predicts no exposure.
 CLASSES = [defaults.NO_EXPOSURE, *defaults.BENCHMARKS]
 TEST_DIGITS = ("0", "1")
-VOCABULARY_SIZE = 2**18
+HASH_BUCKETS = 2**20
 SMOOTHING = 0.5
 
 
-def examples(products: DataFrame) -> DataFrame:
-    """Each current product's `words`, its `split`, and the exposure that its category gives, if it has one."""
+def examples(products: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Each current product's hashed `words`, its `split`, and the exposure that its category gives, if it has one."""
     unlabelled = F.coalesce("category", F.lit("")) == ""
     split = first_label({"unlabelled": unlabelled, "test": F.right("product_id", F.lit(1)).isin(*TEST_DIGITS)}, "train")
     words = F.regexp_extract_all(fold_case(F.col("product_name")), F.lit(r"[\p{L}\p{M}]+"), 0)
@@ -33,17 +34,18 @@ def examples(products: DataFrame) -> DataFrame:
         "product_id",
         split.alias("split"),
         F.when(~unlabelled, F.col(EXPOSURE)).alias("rule_exposure"),
-        F.array_distinct(words).alias("words"),
+        F.array_distinct(F.transform(words, lambda word: F.pmod(F.hash(word), buckets).cast("string"))).alias("words"),
     )
 
 
-def train(cases: DataFrame) -> PipelineModel:
+def train(cases: DataFrame, buckets: int = HASH_BUCKETS) -> PipelineModel:
     """Fit on the `train` split. One blank example per class keeps every class in the model."""
     label = (F.array_position(F.lit(CLASSES), F.col("rule_exposure")) - 1).alias("label")
     seen = cases.where(F.col("split") == "train").select(label, "words")
     blanks = cases.sparkSession.range(len(CLASSES), numPartitions=1).select("id", F.lit([""]))
-    vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-    return Pipeline(stages=[vocabulary, NaiveBayes(smoothing=SMOOTHING)]).fit(seen.union(blanks))
+    # There is room for every bucket and the blank, so this only numbers the buckets in use.
+    numbering = CountVectorizer(inputCol="words", outputCol="features", vocabSize=buckets + 1)
+    return Pipeline(stages=[numbering, NaiveBayes(smoothing=SMOOTHING)]).fit(seen.union(blanks))
 
 
 def predict(model: PipelineModel, cases: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Groups of commodities whose prices move alike, by k-means on their profiles."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.vectors import squared_distance
 
+log = logging.getLogger(__name__)
+
 CLUSTER_COUNT = 8
 MAX_ITERATIONS = 200
 SEED = 1
@@ -20,6 +24,8 @@ def assign_clusters(profiles: DataFrame, count: int = CLUSTER_COUNT) -> DataFram
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # Spark's block solver fails when it finds fewer distinct starting points than clusters.
     model = KMeans(k=count, maxIter=MAX_ITERATIONS, seed=SEED, solver="row").fit(vectors)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        log.warning("k-means was stopped after %d iterations; its clusters may still improve.", MAX_ITERATIONS)
     return model.transform(vectors).select(*profiles.columns, F.col("prediction").cast("long").alias("cluster_id"))
 
 

@@ -4,6 +4,7 @@ A job that trains saves its model in a folder of its own name in `out_dir`, scor
 from there, and stores its held-out figures beside it.
 """
 
+from collections.abc import Mapping
 from datetime import date
 from types import ModuleType
 
@@ -11,8 +12,8 @@ from pyspark.ml import Model
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfgap.defaults import HOLDOUT_START, PROFILE_END
-from shelfgap.models import classifier, clusters, early_warning, forecast, proxies, regimes, robust, shares
+from shelfgap.defaults import HOLDOUT_START, OTHER_SHOCK, PROFILE_END, SHOCKS
+from shelfgap.models import classifier, clusters, early_warning, forecast, proxies, regimes, robust, scenarios, shares
 from shelfgap.models.profiles import movement_profiles
 from shelfgap.models.training import load_model, report_metrics, save_model
 from shelfgap.plans.marts.star import load
@@ -31,6 +32,13 @@ def cost_share_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.cost_share_fit(load(spark, data_dir, "mart_category_pressure"))
 
 
+def cost_shock_scenario(
+    spark: SparkSession, data_dir: str, shocks: Mapping[str, float] = SHOCKS, other_shock: float = OTHER_SHOCK
+) -> DataFrame:
+    """Carry assumed price shocks, in percent per commodity, through the cost shares to each category's inflation."""
+    return scenarios.cost_shock_scenario(load(spark, data_dir, "mart_category_pressure"), shocks, other_shock)
+
+
 def price_regime_breaks(spark: SparkSession, data_dir: str, penalty: float = regimes.PENALTY_PER_LOG) -> DataFrame:
     """Split every commodity's price history into regimes of trend and volatility. A lower penalty finds more."""
     return regimes.price_regimes(load(spark, data_dir, "fact_commodities"), penalty)
@@ -48,14 +56,16 @@ def commodity_clusters(
     profiles = materialize(movement_profiles(load(spark, data_dir, "fact_commodities"), last_week))
     assigned = clusters.assign_clusters(profiles)
     table = Table(spark, output_folder(spark, out_dir), "cluster_centres")
-    return clusters.with_distances(assigned, table.replace(clusters.cluster_centres(assigned)))
+    return clusters.with_distances(assigned, table.publish(clusters.cluster_centres(assigned)))
 
 
-def exposure_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def exposure_classifier(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, hash_buckets: int = classifier.HASH_BUCKETS
+) -> DataFrame:
     """Learn commodity exposure from product names, to cover the products that have no category."""
-    cases = materialize(classifier.examples(load(spark, data_dir, "food_products")))
+    cases = materialize(classifier.examples(load(spark, data_dir, "food_products"), hash_buckets))
     folder = files.join(output_folder(spark, out_dir), "exposure_classifier")
-    return _score_as_saved(classifier, classifier.train(cases), cases, folder)
+    return _score_as_saved(classifier, classifier.train(cases, hash_buckets), cases, folder)
 
 
 def squeeze_early_warning(

@@ -28,6 +28,17 @@ CATEGORY = ["inflation_category"]
 
 def cost_share_fit(pressure: DataFrame, working_set: int = WORKING_SET) -> DataFrame:
     """Per category and commodity: its share, at least 0, in the least-squares fit of the inflation rate."""
+    return fitted_pairs(pressure, working_set).select(
+        *PAIR,
+        F.size("shelf").cast("long").alias("month_count"),
+        "cost_share",
+        "intercept",
+        without_noise(F.col("error")).alias("mean_squared_error"),
+    )
+
+
+def fitted_pairs(pressure: DataFrame, working_set: int = WORKING_SET) -> DataFrame:
+    """Each pair's series and `cost_share`, with the `intercept`, `residual` and `error` of its category's fit."""
     columns = materialize(_columns(pressure))
     no_shares = F.create_map().cast("map<string,double>")
     offers = columns.withColumns({"shares": no_shares, "residual": F.col("shelf"), "error": F.lit(np.inf)})
@@ -35,22 +46,20 @@ def cost_share_fit(pressure: DataFrame, working_set: int = WORKING_SET) -> DataF
     while True:
         fits = materialize(_fit(_most_promising(offers, working_set)))
         improving = (F.col("width") > working_set) & (F.col("error") < F.col("error_before") * (1 - TOLERANCE))
-        finished.append(fits.where(~improving).select(*CATEGORY, "shares", "intercept", "error"))
+        finished.append(fits.where(~improving).select(*CATEGORY, "shares", "intercept", "residual", "error"))
         pending = fits.where(improving).select(*CATEGORY, "shares", "residual", "error")
         if pending.isEmpty():
             break
         offers = salted_join(columns, pending, CATEGORY, spread_by=["commodity"])
-    return salted_join(columns, stack(finished), CATEGORY, spread_by=["commodity"]).select(
-        *PAIR,
-        F.size("shelf").cast("long").alias("month_count"),
-        null_to_zero(F.col("shares")[F.col("commodity")]).alias("cost_share"),
-        "intercept",
-        without_noise(F.col("error")).alias("mean_squared_error"),
-    )
+    fitted = salted_join(columns, stack(finished), CATEGORY, spread_by=["commodity"])
+    return fitted.withColumn("cost_share", null_to_zero(F.col("shares")[F.col("commodity")])).drop("shares")
 
 
 def _columns(pressure: DataFrame) -> DataFrame:
-    """One row per pair, with its centred `costs` and the `shelf` rates over the category's complete months."""
+    """One row per pair, with its centred `costs` and the `shelf` rates over the category's complete months.
+
+    `newest` is the last of those months as observed.
+    """
     points = with_finite_changes(pressure).select(*PAIR, "date", "commodity_yoy_pct", "yoy_inflation_pct")
     history = F.sort_array(F.collect_list(F.struct(*points.columns[2:])))
     pairs = materialize(points.groupBy(*PAIR).agg(history.alias("history")))
@@ -77,6 +86,7 @@ def _columns(pressure: DataFrame) -> DataFrame:
             "mean_cost",
             F.transform(costs, lambda cost: cost - F.col("mean_cost")).alias("costs"),
             F.col("months.yoy_inflation_pct").alias("shelf"),
+            F.element_at("months", -1).alias("newest"),
         )
     )
 

@@ -15,6 +15,9 @@ TOLERANCE = 1e-13
 DAMPINGS = np.append(0.25 ** np.arange(12), 1e-12)
 HUBER_SUM_COUNT = 9
 
+# The shares of a Newton step that a search for least weights tries, ending with none of it.
+STEP_SHARES = np.append(0.5 ** np.arange(48), 0)
+
 SEEKERS_AT_ONCE = 64
 
 
@@ -79,6 +82,40 @@ def nonnegative_fit(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
         weights, residual = free, left
 
 
+def dual_sums(columns: np.ndarray, trials: np.ndarray) -> np.ndarray:
+    """Sums for `dual_step`, which add up over blocks of columns.
+
+    They are the squared weights that each trial implies, and the Gram matrix of the columns that the first uses.
+    """
+    weights = trials @ columns
+    used = columns[:, weights[0] >= 0]
+    return np.append((np.maximum(weights, 0) ** 2).sum(axis=1), used @ used.T)
+
+
+def dual_step(trials: np.ndarray, sums: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, bool]:
+    """One Newton step towards the least non-negative weights that reproduce `target`: the next trials, or the answer.
+
+    Those weights are the positive parts of the columns' products with one vector, the dual, which has the length
+    of a column. So the search does not grow with the number of columns.
+    """
+    values = sums[: len(trials)] / 2 - trials @ target
+    best = values.argmin()
+    is_solved = len(trials) > 1 and not values[best] < values[-1] - 1e-15 * abs(values[-1])
+    if is_solved or best:
+        return trials[[best]], is_solved
+    gram = sums[len(trials) :].reshape(len(target), -1)
+    damped = gram + (TOLERANCE * gram.trace() or 1) * np.eye(len(target))
+    return trials[0] + np.outer(STEP_SHARES, np.linalg.solve(damped, target - gram @ trials[0])), False
+
+
+def least_weights_dual(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The dual that `dual_step` ends at, for columns that are all at hand."""
+    trials, is_solved = np.zeros((1, len(target))), False
+    while not is_solved:
+        trials, is_solved = dual_step(trials, dual_sums(columns, trials), target)
+    return trials[0]
+
+
 def best_partners(vectors: np.ndarray, seekers: np.ndarray, offered: np.ndarray) -> np.ndarray:
     """For each row in `seekers`: the sorted `offered` row with the greatest dot product, if possible not itself.
 

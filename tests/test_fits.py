@@ -6,8 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shelfgap.models import robust, shares, solvers
-from tests.compare import stated
+from shelfgap.models import robust, scenarios, shares, solvers
+from tests.compare import assert_rows, stated
+from tests.tables import mart, month
 
 
 @pytest.fixture(scope="module")
@@ -84,3 +85,56 @@ def test_every_category_gets_its_best_shares_however_few_are_fitted_at_once(pres
         assert residual.mean() == pytest.approx(0, abs=1e-7)
         assert_shares_optimal((costs - costs.mean()).to_numpy(), residual.to_numpy(), fit.cost_share.to_numpy())
     assert sorted(zip(found.inflation_category, found.commodity)) == sorted(fitted)
+
+
+def least_by_enumeration(columns: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The least weights of a best non-negative fit, found by trying every set of columns."""
+    fits = []
+    for used in itertools.product([False, True], repeat=columns.shape[1]):
+        weights = np.linalg.pinv(columns * used) @ target
+        if (weights > -1e-12).all():
+            fits.append((np.linalg.norm(target - columns @ weights), weights))
+    least_error = min(error for error, _ in fits)
+    return min((weights for error, weights in fits if error < least_error + 1e-9), key=np.linalg.norm)
+
+
+def test_the_dual_gives_the_least_weights_of_a_wide_fit():
+    dice = np.random.default_rng(0)
+    for _ in range(60):
+        columns = dice.normal(size=(4, 8)).cumsum(axis=0) * 10 ** dice.uniform(-1, 2, 8)
+        columns -= columns.mean(axis=0)
+        target = columns @ (dice.random(8) * (dice.random(8) < 0.4))
+        weights = np.maximum(solvers.least_weights_dual(columns, target) @ columns, 0)
+        assert weights == pytest.approx(least_by_enumeration(columns, target), abs=1e-7)
+
+
+@pytest.mark.parametrize("block_size", [2, 100])
+def test_a_shock_is_shared_among_commodities_that_move_alike(spark, block_size):
+    # Inflation is half of cocoa's change, and oats move twice as far: the least shares are 0.1 and 0.2.
+    moves = {"Cocoa": lambda n: n - 1, "oats": lambda n: 2 * n - 2, "Wheat": lambda n: n % 2, "still": lambda n: 7}
+    rows = [
+        (category, name, month(n), move(n), rate)
+        for name, move in moves.items()
+        for n in range(12)
+        for category, rate in (("rising", n / 2), ("flat", 3), ("short", n or None))
+    ]
+    table = mart(
+        "mart_category_pressure", "inflation_category commodity date commodity_yoy_pct yoy_inflation_pct", rows
+    )
+    effect = 0.1 * 30 * 1.1 + 0.2 * 10 * 1.2
+    assert_rows(
+        scenarios.cost_shock_scenario(spark.createDataFrame(table), {"Cocoa": 30, "Oats": 99}, 10, block_size),
+        [("rising", month(11), 4, 5.5, effect, 5.5 + effect), ("flat", month(11), 4, 3, 0, 3)],
+    )
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_scenario_shares_fit_as_well_as_any_and_are_no_larger(pressures, tables):
+    found = scenarios.least_shares(pressures[tables]).toArrow().to_pandas()
+    for _, fit in found.groupby("inflation_category"):
+        columns, weights = np.column_stack(fit.costs.tolist()), fit.cost_share.to_numpy()
+        target = fit.shelf.iloc[0] - fit.shelf.iloc[0].mean()
+        assert_shares_optimal(columns, target - columns @ weights, weights)
+        assert np.linalg.norm(weights) <= np.linalg.norm(solvers.nonnegative_fit(columns, target)) + 1e-9
+        if len(fit) <= 8:
+            assert weights == pytest.approx(least_by_enumeration(columns, target), abs=1e-7)
