@@ -21,7 +21,9 @@ from shelfgap.llm.words import PART_BYTES, lists, offsets_of, parts, ranges, tex
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
 # The code points with the Unicode property White_Space.
-WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+WHITE_SPACE = [
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000
+]
 # What forms a word of its own with an apostrophe before it.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # The bytes that vocabulary files write as themselves. The others are written as U+0100 and onwards.

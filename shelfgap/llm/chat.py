@@ -16,7 +16,7 @@ from shelfgap.llm.frames import let, running
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
-# The output of a conversation grows with the square of its length, so a long one is dealt out this many examples apiece.
+# The output of a conversation grows with the square of its length, so a long one is dealt out to several tasks.
 EXAMPLES_PER_TASK = 32
 
 

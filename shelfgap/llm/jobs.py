@@ -55,7 +55,8 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document a shard and a slot, so that the shards' row counts are at most one apart."""
     data = F.coalesce("text", F.lit("")).cast("binary")
     size = F.length(data).cast("long") + policy.RECORD_OVERHEAD_BYTES
-    docs = read_table(spark, data_dir, "documents").select("doc_id", size.alias("size"), F.crc32(data).alias("text_crc32"))
+    measures = [size.alias("size"), F.crc32(data).alias("text_crc32")]
+    docs = read_table(spark, data_dir, "documents").select("doc_id", *measures)
     placed = sharding.assign_shards(docs, policy.SHARDS)
     return placed.select(
         *docs.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")

@@ -32,9 +32,10 @@ class Rule:
     group: int = 0
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12, 2),
-    Rule("access", r"AKIA[A-Z0-9]+", 18),
+    Rule("assign", _ASSIGNMENT, min_length=12, group=2),
+    Rule("access", r"AKIA[A-Z0-9]+", min_length=18),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
 # The base rules, and the published formats of further credentials.
@@ -69,11 +70,11 @@ def find_secrets(
         is_candidate = F.col("bitmaps")[number].bitwiseAND(trigrams.bit_of(F.col("key"))) != 0
         found[place] = F.when(is_candidate, found[place]).otherwise(_no_spans())
     spans = F.sort_array(F.concat(_no_spans(), *found))
-    return lookup_join(rows, blocks, "block", spread_by="doc", how="left").select("doc.*", spans.alias(into))
+    return lookup_join(rows, blocks, "block", spread_by="key", how="left").select("doc.*", spans.alias(into))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, marker: str = "[SECRET]") -> DataFrame:
-    """`docs` with each stretch of overlapping secrets replaced by `marker`. Other texts, also null, stay as they are."""
+    """`docs` with each stretch of overlapping secrets replaced by `marker`. Other texts, also null, stay the same."""
     spans = free_name(docs, "spans")
     redacted = F.when(F.size(spans) == 0, F.col("text")).otherwise(_redacted(F.col("text"), F.col(spans), marker))
     return find_secrets(docs, rules, into=spans).withColumn("text", redacted).drop(spans)

@@ -75,7 +75,8 @@ def routes(counts: Sequence[int], owners: Sequence[int], slack: float) -> list[d
 
     def send(arc: int, shard: int) -> None:
         if taken := min(counts[arc] - placed[arc], capacities[shard] - loads[shard]):
-            legs.append(dict(arc=arc, first=placed[arc] + 1, last=placed[arc] + taken, shard=shard, first_slot=loads[shard]))
+            ranks = {"first": placed[arc] + 1, "last": placed[arc] + taken}
+            legs.append({"arc": arc, **ranks, "shard": shard, "first_slot": loads[shard]})
             placed[arc] += taken
             loads[shard] += taken
 

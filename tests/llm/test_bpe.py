@@ -46,7 +46,8 @@ def test_every_character_and_endless_words_are_encoded_alike(vocabulary, library
 
 
 def test_odd_rows_survive_the_round_trip_with_their_columns(spark, vocabulary, library):
-    rows = [(1, None), (2, ""), (None, "it's"), (3, "twice"), (3, "twice"), (4, prose(random.Random(0), 40_000)), (5, "z")]
+    long = prose(random.Random(0), 40_000)
+    rows = [(1, None), (2, ""), (None, "it's"), (3, "twice"), (3, "twice"), (4, long), (5, "z")]
     encoded = bpe.encode(frame(spark, DOCS, rows).selectExpr("*", "'old' AS token_ids").coalesce(1), vocabulary)
     assert_rows(encoded, [(doc_id, ids_of(library, text)) for doc_id, text in rows])
     assert_rows(bpe.decode(encoded, vocabulary), [(doc_id, text or "") for doc_id, text in rows])
@@ -55,7 +56,9 @@ def test_odd_rows_survive_the_round_trip_with_their_columns(spark, vocabulary, l
 
 def test_broken_lists_of_ids_decode_as_in_the_library(spark, vocabulary, library):
     half = ids_of(library, "😀")[:1]
-    decoded = bpe.decode(frame(spark, "token_ids array<long>", [(half,), ([64, None, 10**6, 65],), (None,)]), vocabulary)
+    decoded = bpe.decode(
+        frame(spark, "token_ids array<long>", [(half,), ([64, None, 10**6, 65],), (None,)]), vocabulary
+    )
     assert_rows(decoded, [(library.decode(half),), ("ab",), ("",)])
 
 

@@ -59,5 +59,6 @@ def test_nulls_ties_repeats_and_long_texts_keep_their_places(spark):
 
 
 def test_the_job_trains_on_each_reply_once(spark, sample_dir, sample_sql):
-    replies = jobs.chat_examples(spark, sample_dir).where("loss_end > loss_start").select("conv_id", chat.trained_text())
+    examples = jobs.chat_examples(spark, sample_dir)
+    replies = examples.where("loss_end > loss_start").select("conv_id", chat.trained_text())
     assert_rows(replies, sample_sql("SELECT conv_id, text FROM conversations WHERE role = 'assistant' AND text <> ''"))

@@ -55,7 +55,8 @@ ODD_ROWS = [
     (5, "One Two"), (6, " one\x0b\x0ctwo\r\n"), (7, "one two"), (8, "one two three"), (9, "É"), (10, "é"),
     (11, "a b c d e f g h"), (12, "a b c d e f g"), (13, "a b c d e f"),
     (14, "same row"), (14, "same row"), (14, "same id"), (None, "same id"), (None, "no id"), (None, None),
-    (15, " ".join(LONG)), (-16, " ".join(LONG[40_000:])), (17, " ".join(LONG[:60_000])), (18, "x " * 999), (19, "x " * 5),
+    (15, " ".join(LONG)), (-16, " ".join(LONG[40_000:])), (17, " ".join(LONG[:60_000])),
+    (18, "x " * 999), (19, "x " * 5),
 ]
 
 
@@ -74,7 +75,8 @@ def test_an_empty_table_has_no_classes(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [("a", 3, "p q"), ("b", 2, "P Q"), ("d", 4, "r"), ("c", 4, "r"), ("e", None, "s"), ("f", 5, None), ("g", 6, "")]
+    rows = [("a", 3, "p q"), ("b", 2, "P Q"), ("d", 4, "r"), ("c", 4, "r")]
+    rows += [("e", None, "s"), ("f", 5, None), ("g", 6, "")]
     kept = drop_near_duplicates(frame(spark, f"_stays string, {DOCS}", rows))
     assert_rows(kept, [("b", 2, "P Q"), ("c", 4, "r"), ("f", 5, None), ("g", 6, "")])
 

@@ -40,19 +40,20 @@ def test_each_leaf_takes_the_nearest_prefix_of_its_seeded_epochs(spark, monkeypa
     rows = [(n, "w " * rng.randint(1, 40), None, None, source) for n, source in enumerate(sources)]
     rows += [rows[0], rows[401], (None, "no id", None, None, "hot"), (-1, None, None, None, "rare"), (-2, "", *"xyz")]
     docs = frame(spark, DOCS, rows).selectExpr("*", "'mine' AS path", "-1 AS epoch")
-    draws = F.array(*[F.xxhash64(F.lit(7), F.lit(epoch).cast("long"), F.xxhash64("doc_id", "text")) for epoch in range(4)])
+    key, epochs = F.xxhash64("doc_id", "text"), range(4)
+    draws = F.array(*[F.xxhash64(F.lit(7), F.lit(epoch).cast("long"), key) for epoch in epochs])
     drawn = docs.where(F.length("text") > 0).withColumn("draws", draws).collect()
     expected = []
     for source in set(sources):
         stream = Counter(
-            (epoch, row.draws[epoch], row.doc_id, row.text) for row in drawn if row.source == source for epoch in range(4)
+            (epoch, row.draws[epoch], row.doc_id, row.text) for row in drawn if row.source == source for epoch in epochs
         )
         left = 1500
         for (epoch, _, doc_id, text), copies in sorted(stream.items()):
             size = copies * len(text.split())
             expected += [(doc_id, "mine", epoch)] * copies * (size / 2 < left)
             left -= size
-    mixed = mix(docs.repartition(5), recipe, bucket_rows=16)
+    mixed = mix(docs.repartition(5), recipe)
     assert is_native(mixed)
     assert_rows(mixed.select("doc_id", "path", "epoch"), expected)
 

@@ -21,8 +21,8 @@ def outputs(spark, small_dir):
     twice = (-3, prose(rng), None, None, None)
     # The credential is made up.
     leaky = (-4, prose(rng, 60) + " token=" + "Z" * 20, "en", "src0", 0)
-    odd = [(-1, None, "en", "src0", None), (-2, "", "en", "src0", 0), twice, twice, leaky, (None, prose(rng), *twice[2:])]
-    odd.append((-5, prose(rng, 20_000), "en", None, 1))
+    odd = [(-1, None, "en", "src0", None), (-2, "", "en", "src0", 0), twice, twice, leaky]
+    odd += [(None, prose(rng), None, None, None), (-5, prose(rng, 20_000), "en", None, 1)]
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").unionByName(frame(spark, DOCUMENTS, odd))
     stages = [docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine")))]
     for _, stage in corpus_pipeline.STAGES:

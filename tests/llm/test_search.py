@@ -44,7 +44,8 @@ def test_the_threshold_search_equals_brute_force_across_tiles_with_many_ties(spa
 
 def test_the_walk_stops_early_where_dimensions_agree():
     rng = np.random.default_rng(1)
-    vectors, query = rng.integers(0, 1000, (5000, 1)) * [1, -1, 1] + rng.integers(0, 20, (5000, 3)), np.array([3, -2, 0])
+    vectors = rng.integers(0, 1000, (5000, 1)) * [1, -1, 1] + rng.integers(0, 20, (5000, 3))
+    query = np.array([3, -2, 0])
     met, scores = SortedLists(vectors).walk(query, 5)
     assert len(met) < 200
     assert sorted(scores)[-5:] == sorted(vectors @ query)[-5:]

@@ -15,7 +15,7 @@ from tests.llm.corpus import DOCS, is_native
 from tests.tables import frame
 
 ACCESS, HEX = "AKIA" + "X1" * 7, "0123456789abcdef"
-PIECES = ["Token", "passwd", "API_KEY", "secret", "=", ": ", '"', " ", "\n", "é", "😀", "ſ", "abcdef", "AKIA", ACCESS, HEX]
+PIECES = ["Token", "passwd", "API_KEY", "secret", ": ", *'=" \né😀ſ', "abcdef", "AKIA", ACCESS, HEX]
 
 
 def spans_of(text: str | None) -> list[tuple]:
@@ -37,7 +37,9 @@ def test_the_scan_equals_running_every_rule_on_every_text(spark):
     texts = ["".join(rng.choices(PIECES, k=rng.randrange(14))) for _ in range(1500)]
     texts += [None, "token: password: abcdefghijklmnop", f"{HEX} " * 20_000, "z" * 1_000_000 + ACCESS]
     texts += ["é" * (trigrams.CHUNK_BYTES // 2 - 2) + " " * shift + ACCESS for shift in range(5)]
-    texts += ["ghp_" + "Z" * 36, "xoxb-" + "Z" * 10, "-----BEGIN RSA PRIVATE KEY-----\nZZ\n-----END RSA PRIVATE KEY-----"]
+    texts += [
+        "ghp_" + "Z" * 36, "xoxb-" + "Z" * 10, "-----BEGIN RSA PRIVATE KEY-----\nZZ\n-----END RSA PRIVATE KEY-----"
+    ]
     rows = [(n - 700, text, n) for n, text in enumerate(texts)] + [(None, ACCESS, -1), (0, ACCESS, -2), (0, ACCESS, -2)]
     found = find_secrets(frame(spark, f"{DOCS}, block long", rows).selectExpr("*", "'old' AS spans"))
     assert is_native(found)
