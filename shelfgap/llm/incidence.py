@@ -85,7 +85,7 @@ def tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     tile = tile.sort_by([("is_right", "ascending"), ("row", "ascending")])
     rows, sizes, copies = (tile[name].to_numpy() for name in ("row", "size", "copies"))
     left_count = len(rows) - int(tile["is_right"].to_numpy().sum())
-    right_from = left_count % len(rows)
+    right_from = 0 if tile["left"][0] == tile["right"][0] else left_count
     overlap = overlap_counts(tile["shingles"].combine_chunks().flatten().to_numpy(), sizes, left_count, right_from)
     union = sizes[:left_count, None] + sizes[right_from:] - overlap
     left, right = np.nonzero(overlap * threshold.denominator >= union * threshold.numerator)
@@ -103,7 +103,7 @@ def overlap_counts(shingles: np.ndarray, sizes: np.ndarray, left_count: int, rig
     _, holders = _runs(shingles[order])
     is_dense = holders > max(1, DENSE_SHARE * len(sizes))
     overlap = np.zeros((left_count, len(sizes) - right_from), np.int64)
-    for chosen, accumulate in ((is_dense, _add_dense), (~is_dense & (holders > 1), _add_sparse)):
+    for chosen, accumulate in ((is_dense, _add_dense), (~is_dense, _add_sparse)):
         own, columns = rows[np.repeat(chosen, holders)], np.repeat(np.arange(chosen.sum()), holders[chosen])
         left, right = own < left_count, own >= right_from
         accumulate(overlap, (own[left], columns[left]), (own[right] - right_from, columns[right]), chosen.sum())
