@@ -1,3 +1,3 @@
 """Spark jobs that show where input costs rise faster than shelf prices."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
