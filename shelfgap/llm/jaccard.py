@@ -38,7 +38,9 @@ class Blocking:
     row_block_rows: int = 1_000
 
 
-def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75, blocking: Blocking = Blocking()) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, width: int = 5, threshold: float = 0.75, blocking: Blocking = Blocking()
+) -> DataFrame:
     """For each row of `docs(doc_id, text)`: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
     A document's set holds its distinct runs of `width` words, split at ASCII white space and with A-Z lower-cased;
@@ -76,10 +78,10 @@ def jaccard_join(docs: DataFrame, width: int = 5, threshold: float = 0.75, block
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """The rows of `docs` whose id is the least of its component in `jaccard_join`, with all their columns.
 
-    An id stays once, as the least of its rows. Rows with a null id cannot stand for a component, and go.
+    An id stays once, as the row that is least as text. Rows with a null id cannot stand for a component, and go.
     """
     classes = jaccard_join(docs, width, threshold).where(F.col("doc_id").isNotNull())
-    stays, row = free_name(docs, "stays"), free_name(docs, "row")
+    stays = free_name(docs, "stays")
     unusual = materialize(
         classes.groupBy("doc_id")
         .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias(stays), F.count("*").alias("rows"))
@@ -88,7 +90,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     )
     usual = docs.where(F.col("doc_id").isNotNull()).join(broadcast_if_small(unusual), "doc_id", "left_anti")
     repeated = docs.join(broadcast_if_small(unusual.where(stays)), "doc_id", "left_semi")
-    once = repeated.groupBy("doc_id").agg(F.min(F.struct("*")).alias(row)).select(f"{row}.*")
+    packed = repeated.select(F.struct("*").alias("row"))
+    once = packed.groupBy("row.doc_id").agg(F.min_by("row", F.col("row").cast("string")).alias("row")).select("row.*")
     return docs.limit(0).unionByName(usual).unionByName(once)
 
 
@@ -136,7 +139,8 @@ def _prefixes(matrix: DataFrame, bound: Fraction) -> DataFrame:
     frequencies = entries.groupBy("shingle").count().where(F.col("count") > 1)
     commonest_first = Window.partitionBy("row").orderBy(F.desc("count"), "shingle")
     greatest_overlap = F.row_number().over(commonest_first).cast("long")
-    both_sizes = F.call_function("div", greatest_overlap * (bound.numerator + bound.denominator), F.lit(bound.numerator))
+    scaled = greatest_overlap * (bound.numerator + bound.denominator)
+    both_sizes = F.call_function("div", scaled, F.lit(bound.numerator))
     return materialize(
         salted_join(entries, frequencies, ["shingle"], spread_by=["row"])
         .select("row", "size", "shingle", (both_sizes - F.col("size")).alias("max_partner"))
