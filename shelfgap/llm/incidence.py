@@ -49,32 +49,52 @@ def matrix_rows(docs: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
 def column_blocks(rows: pa.RecordBatch, block_count: int) -> pa.RecordBatch:
     """Some matrix rows, cut into blocks of columns.
 
-    A column is listed once, as a 32-bit key. If several of the rows hold it, its owner is null, so a shingle that
-    most documents have does not swell its block. Keys that collide only make columns look shared.
+    A block lists each of its columns once, as a 32-bit key: first those of each of its `owners` alone, as many as
+    `counts` says, and then those that several rows hold. So a shingle that most documents have does not swell its
+    block. Keys that collide only make columns look shared.
     """
-    shingles = rows["shingles"].flatten().to_numpy().view(np.uint64)
+    shingles, several = rows["shingles"].flatten().to_numpy().view(np.uint64), len(rows)
     order = np.argsort(shingles)
-    shingles, owners = shingles[order], np.repeat(rows["owner"].to_numpy(), rows["size"].to_numpy())[order]
-    starts, holders = _runs(shingles)
-    columns = shingles[starts]
-    blocks = (columns >> np.uint64(32)) * np.uint64(block_count) >> np.uint64(32)
-    firsts, lengths = _runs(blocks)
+    starts, holders = _runs(shingles[order])
+    columns, holder = shingles[order[starts]], np.repeat(np.arange(len(rows)), rows["size"].to_numpy())[order[starts]]
+    blocks = ((columns >> np.uint64(32)) * np.uint64(block_count) >> np.uint64(32)).astype(np.int64)
+    cells = blocks * (several + 1) + np.where(holders > 1, several, holder)
+    order = np.argsort(cells)
+    cell_starts, counts = _runs(cells[order])
+    holder = cells[order[cell_starts]] % (several + 1)
+    (firsts, lengths), is_owned = _runs(blocks), holder < several
+    owner_offsets = np.searchsorted(cell_starts[is_owned], offsets_of(lengths))
     return pa.record_batch(
         {
-            "block": blocks[firsts].astype(np.int64),
-            "keys": lists(offsets_of(lengths), columns.astype(np.int32)),
-            "owners": lists(offsets_of(lengths), np.ma.array(owners[starts], mask=holders > 1)),
+            "block": blocks[firsts],
+            "keys": lists(offsets_of(lengths), columns[order].astype(np.int32)),
+            "owners": lists(owner_offsets, rows["owner"].to_numpy()[holder[is_owned]]),
+            "counts": lists(owner_offsets, counts[is_owned].astype(np.int32)),
         }
     )
 
 
-def private_columns(block: pa.Table) -> pa.Table:
-    """How many columns of a block each owner has all to itself."""
-    keys, owners = (block[name].combine_chunks().flatten() for name in ("keys", "owners"))
-    order = np.argsort(keys.to_numpy())
-    starts, holders = _runs(keys.to_numpy()[order])
-    counts = pc.value_counts(owners.take(np.sort(order[starts[holders == 1]])).drop_null())
-    return pa.table({"owner": counts.field("values"), "private": counts.field("counts")})
+def private_columns(block: pa.Table, block_count: int) -> pa.Table:
+    """How many columns of a block each owner has all to itself, as `owners` and `counts` cut into blocks of rows."""
+    keys, owners, counts = (_flat(block[name]) for name in ("keys", "owners", "counts"))
+    order, is_private = np.argsort(keys), np.zeros(len(keys), bool)
+    starts, holders = _runs(keys[order])
+    is_private[order[starts[holders == 1]]] = True
+    key_counts, owner_counts = (pc.list_value_length(block[name]).to_numpy() for name in ("keys", "owners"))
+    unowned_before = offsets_of(key_counts) - offsets_of(counts)[offsets_of(owner_counts)]
+    firsts = offsets_of(counts)[:-1] + np.repeat(unowned_before[:-1], owner_counts)
+    private = np.diff(offsets_of(is_private)[[firsts, firsts + counts]], axis=0)[0].astype(np.int32)
+    order = np.argsort(owners % block_count)
+    firsts, lengths = _runs(owners[order] % block_count)
+    packed = {"owners": lists(offsets_of(lengths), owners[order]), "counts": lists(offsets_of(lengths), private[order])}
+    return pa.table({"block": owners[order[firsts]] % block_count, **packed})
+
+
+def totals(block: pa.Table) -> pa.Table:
+    """The number of `private` columns of each `owner` in a block of rows, over all blocks of columns."""
+    counts = pa.table({"owner": _flat(block["owners"]), "count": _flat(block["counts"])})
+    sums = counts.group_by("owner", use_threads=False).aggregate([("count", "sum")])
+    return sums.rename_columns({"count_sum": "private"})
 
 
 def tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -86,7 +106,7 @@ def tile_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     rows, sizes, copies = (tile[name].to_numpy() for name in ("row", "size", "copies"))
     left_count = len(rows) - int(tile["is_right"].to_numpy().sum())
     right_from = 0 if tile["left"][0] == tile["right"][0] else left_count
-    overlap = overlap_counts(tile["shingles"].combine_chunks().flatten().to_numpy(), sizes, left_count, right_from)
+    overlap = overlap_counts(_flat(tile["shingles"]), sizes, left_count, right_from)
     union = sizes[:left_count, None] + sizes[right_from:] - overlap
     left, right = np.nonzero(overlap * threshold.denominator >= union * threshold.numerator)
     right += right_from
@@ -145,6 +165,10 @@ def _least_reachable(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
     return least[roots]
 
 
+def _flat(column: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(column).to_numpy()
+
+
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the runs of equal values."""
     is_start = np.ones(len(values), bool)

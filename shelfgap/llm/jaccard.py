@@ -27,6 +27,7 @@ from shelfgap.session import materialize
 
 FINGERPRINT = ["owner", "check"]
 _FIELDS = {"doc_id": "long", "owner": "long", "check": "long", "size": "long", "shingles": "array<long>"}
+_OWNER_COUNTS = "owners array<long>, counts array<int>"
 
 
 @dataclass(frozen=True)
@@ -112,11 +113,11 @@ def _sharing_rows(texts: DataFrame, sets: DataFrame, width: int, bound: Fraction
             yield from (incidence.column_blocks(rows, block_count) for rows in incidence.matrix_rows(batch, width))
 
     private = (
-        texts.mapInArrow(transpose, "block long, keys array<int>, owners array<long>")
+        texts.mapInArrow(transpose, f"block long, keys array<int>, {_OWNER_COUNTS}")
         .groupBy("block")
-        .applyInArrow(incidence.private_columns, "owner long, private long")
-        .groupBy("owner")
-        .agg(F.sum("private").alias("private"))
+        .applyInArrow(lambda block: incidence.private_columns(block, block_count), f"block long, {_OWNER_COUNTS}")
+        .groupBy("block")
+        .applyInArrow(incidence.totals, "owner long, private long")
     )
     # Sets that agree in half of their fingerprint have been counted together, so the count says nothing about them.
     is_ambiguous = F.count("*").over(Window.partitionBy("owner")) > 1
