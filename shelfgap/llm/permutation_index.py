@@ -26,16 +26,19 @@ _VECTORS_AT_ONCE = 1_024
 
 @dataclass(frozen=True)
 class Settings:
-    """`pivot_count` bounds the sample that the index is fitted on. The rest trades time for recall.
+    """`sample_size` bounds the sample that the pivots are chosen from. The rest trades time for recall.
 
-    Of each shard, the best `rerank_share` by footrule distance is reranked: at least `min_reranked`, and all ties.
+    Of each shard, the best `rerank_share` by footrule distance is reranked, and at least `min_reranked`. So is every
+    row within `rerank_margin` of the way from the kth distance to the greatest, however many such rows there are.
     """
 
+    sample_size: int = 4_096
     pivot_count: int = 1_024
     indexed_pivots: int = 64
     searched_pivots: int = 128
     rerank_share: float = 0.1
     min_reranked: int = 100
+    rerank_margin: float = 0.25
     tile_rows: int = TILE_ROWS
     seed: int = 0
 
@@ -50,15 +53,15 @@ class PermutationIndex:
 
     @classmethod
     def build(cls, vectors: DataFrame, settings: Settings = Settings()) -> "PermutationIndex":
-        """Index `vectors(vec_id, embedding)`. The pivots are distinct vectors picked by hash.
+        """Index `vectors(vec_id, embedding)`. The pivots come from distinct vectors picked by hash.
 
         Rows with a null id, and vectors that are null, empty, zero or not finite throughout, take no part. A repeated
         id counts once, with its greatest vector. Shorter vectors count as filled up with zeros. Other columns are
         ignored.
         """
         rows = materialize(usable(vectors, nonzero=True))
-        sample = bounded_sample(rows.select("vector"), settings.pivot_count, settings.seed)
-        pivots = sample.toArrow()["vector"].combine_chunks()
+        sample = bounded_sample(rows.select("vector"), settings.sample_size, settings.seed)
+        pivots = _farthest_first(sample.toArrow()["vector"].combine_chunks(), settings.pivot_count)
         return cls(pivots, materialize(_with_permutation(rows, pivots, settings.indexed_pivots)), settings)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
@@ -100,6 +103,16 @@ class InvertedFiles:
         return disjoint - 2 * np.bincount(self.rows[postings], beyond - later, self.row_count)
 
 
+def _farthest_first(sample: pa.Array, count: int) -> pa.Array:
+    """Each pivot is the vector least like all before it, so that a crowd of near copies cannot fill a permutation."""
+    vectors, norms = _scaled(*matrices(sample))
+    likeness, chosen = np.full(len(sample), -1.0), np.zeros(min(count, len(sample)), np.int64)
+    for number in range(len(chosen)):
+        chosen[number] = pivot = likeness.argmin()
+        likeness = np.maximum(likeness, vectors @ vectors[pivot] / (norms * norms[pivot]))
+    return sample.take(chosen)
+
+
 def _with_permutation(rows: DataFrame, pivots: pa.Array, length: int) -> DataFrame:
     length = min(length, len(pivots))
 
@@ -121,7 +134,8 @@ def _rerank_shortlists(shard: pa.Table, block: pa.Table, k: int, settings: Setti
     last = min(len(shard), max(k, settings.min_reranked, math.ceil(settings.rerank_share * len(shard)))) - 1
     for query, norm, permutation in zip(queries, query_norms, *matrices(block["permutation"])):
         distances = files.footrule(permutation)
-        places = np.flatnonzero(distances <= np.partition(distances, last)[last])
+        kth, cut, greatest = np.sort(distances)[[min(k - 1, last), last, -1]]
+        places = np.flatnonzero(distances <= max(cut, kth + settings.rerank_margin * (greatest - kth)))
         yield places, _cosines(vectors[places], norms[places], query, norm)
 
 
