@@ -30,6 +30,8 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 NO_MERGE = np.iinfo(np.int32).max
+# A text can be cut before this without changing any word on either side.
+_SAFE_CUT = re.compile(rb"(?<=[!-~])\s")
 
 
 @dataclass(frozen=True)
@@ -91,6 +93,14 @@ class Vocabulary:
 
     def _encode_plain(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without special tokens in one array, and each text's offset in it."""
+        cut = [list(_pieces(text)) for text in texts]
+        pieces = [piece for own in cut for piece in own]
+        groups = parts(np.array([len(piece) for piece in pieces]), PART_BYTES)
+        ids, counts = map(np.concatenate, zip(*[self._encode_together(pieces[group]) for group in groups]))
+        return ids, offsets_of(counts)[offsets_of([len(own) for own in cut])]
+
+    def _encode_together(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some texts in one array, and how many each text has. Every distinct word is merged once."""
         data, text_offsets = b"".join(texts), offsets_of([len(text) for text in texts])
         raw, is_start = np.frombuffer(data, np.uint8), word_starts(data, text_offsets)
         # No merge ever joins two bytes that meet in no merge rule. Cutting there shortens even endless words.
@@ -103,7 +113,8 @@ class Vocabulary:
         places[codes] = bounds[:-1]
         ids, counts = self._merge(self.byte_ids[raw[ranges(places, lengths)]], lengths)
         sizes = counts[codes]
-        return ids[ranges(offsets_of(counts)[codes], sizes)], offsets_of(sizes)[np.searchsorted(bounds, text_offsets)]
+        id_offsets = offsets_of(sizes)[np.searchsorted(bounds, text_offsets)]
+        return ids[ranges(offsets_of(counts)[codes], sizes)], np.diff(id_offsets)
 
     def _merge(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge consecutive words of the given lengths to the end. Returns their ids and their new lengths."""
@@ -208,6 +219,15 @@ def _recode(rows: DataFrame, source: str, source_type: str, fields: str, compute
     return rows.mapInArrow(recode, StructType([*rows.drop(source).schema, *made]))
 
 
+def _pieces(text: bytes) -> Iterator[bytes]:
+    """A very long text in pieces of about `PART_BYTES`, which bounds the working arrays; any other whole."""
+    start = 0
+    while cut := _SAFE_CUT.search(text, start + PART_BYTES):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
+
+
 def _list_parts(id_lists: pa.Array) -> Iterator[slice]:
     return parts(pc.list_value_length(id_lists).fill_null(0).to_numpy(), PART_BYTES)
 

@@ -45,6 +45,12 @@ def test_every_character_and_endless_words_are_encoded_alike(vocabulary, library
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
 
 
+def test_cutting_a_long_text_into_pieces_changes_no_id(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(bpe, "PART_BYTES", 30)
+    texts = ["".join(random.Random(seed).choices(PIECES, k=5_000)) for seed in range(3)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
 def test_odd_rows_survive_the_round_trip_with_their_columns(spark, vocabulary, library):
     long = prose(random.Random(0), 40_000)
     rows = [(1, None), (2, ""), (None, "it's"), (3, "twice"), (3, "twice"), (4, long), (5, "z")]
