@@ -22,10 +22,15 @@ def dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def dim_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tag every catalogue row with its commodity exposure. Without a catalogue nothing is written."""
+    """Tag every catalogue row with its commodity exposure. Without a catalogue nothing is written.
+
+    A named `out_dir` also gets `brand_exposures`, which the risk tables read.
+    """
     if find_table(spark, data_dir, "food_products") is None:
         log.warning("%s has no catalogue; skipping dim_product.", data_dir)
         return dimensions.dim_product(spark.createDataFrame([], RAW_TABLES["food_products"]))
+    if out_dir:
+        _rebuild(spark, data_dir, out_dir, "brand_exposures")
     return _rebuild(spark, data_dir, out_dir, "dim_product")
 
 

@@ -54,11 +54,13 @@ class StreamJob:
         A table that a job publishes is delivered again whenever it is replaced. `file_columns` names fields of the
         Parquet files' `_metadata` to add.
         """
-        parts = []
+        # The files of a replaced version are gone, and its successor stands in for them.
+        parts, may_vanish = [], Table(self.spark, self.data_dir, name).exists()
         for path in parquet_paths(self.spark, self.data_dir, name):
             path = self._as_deliveries(name, path) if files.is_file(self.spark, path) else path
             listed = feeds.read_part(self.spark.read, path, name).inputFiles()
-            rows = feeds.read_part(self._reader(len(listed)), path, name, listed)
+            reader = self._reader(len(listed)).option("ignoreMissingFiles", may_vanish)
+            rows = feeds.read_part(reader, path, name, listed)
             parts.append(rows.select("*", *[f"_metadata.{column}" for column in file_columns]))
         if not parts:
             raise MissingTableError(f"{self.data_dir} has no files of {name} to stream.")

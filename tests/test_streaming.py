@@ -142,9 +142,17 @@ def test_a_batch_of_one_row_reads_one_bucket_of_each_state(spark, tmp_path, out_
     assert opened and all(len(buckets) == 1 for buckets in opened)
 
 
-def test_a_stream_follows_the_raw_table_that_an_extract_publishes(spark, tmp_path, out_dir, built_in_code_lists):
-    raw = str(tmp_path / "raw")
-    for number, close in enumerate([4000, 5000]):
-        ingest_prices(spark, write_tables(tmp_path, price_bars=bars(("CC=F", week(number), close))), raw)
-        board = jobs.stream_momentum(spark, raw, out_dir)
-    assert_rows(board.select("price_usd", "wow_change_pct"), [(5000, 25)])
+@pytest.mark.usefixtures("built_in_code_lists")
+def test_a_stream_follows_a_published_table_even_if_it_was_replaced_during_a_stop(
+    spark, tmp_path, out_dir, stop_before_commit
+):
+    def extract_and_stream(*closes: float):
+        quotes = bars(*[("CC=F", week(number), close) for number, close in enumerate(closes)])
+        ingest_prices(spark, write_tables(tmp_path, price_bars=quotes), str(tmp_path / "raw"))
+        return jobs.stream_momentum(spark, str(tmp_path / "raw"), out_dir).select("price_usd", "wow_change_pct")
+
+    assert_rows(extract_and_stream(4000), [(4000, None)])
+    stop_before_commit("board", Table(spark, f"{out_dir}/stream_momentum", "board").next_number())
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        extract_and_stream(4000, 5000)
+    assert_rows(extract_and_stream(4000, 5000, 6000), [(6000, 20)])
