@@ -8,9 +8,11 @@ tiles of the product can hold a link, and only those are computed:
 2. A pass over the column blocks counts each row's private columns. A row that shares less than t of its size is out.
 3. With columns ordered from rare to common, the first column that two linked rows share must leave enough columns
    after it in both (the prefix and positional bounds of Xiao et al., WWW 2008). Boilerplate comes too late to count.
-4. Rows that meet in such columns are put into the same row blocks. A row joins the tile of its own block and
-   another one only if the bounds leave it a partner there.
-5. Each tile accumulates its overlap counts. It returns one link count and one edge per row, never the pairs.
+4. Rows that meet in such columns form a cluster, which is cut into row blocks. A row joins the tile of its own block
+   and another one only if the bounds leave it a partner there.
+5. In a crowd of near copies, a lower bound on the overlap shows most rows to link with each other. Their tiles are
+   skipped too, so the crowd costs linear work.
+6. Each tile accumulates its overlap counts. It returns one link count and one edge per row, never the pairs.
 """
 
 from dataclasses import dataclass
@@ -32,11 +34,12 @@ _OWNER_COUNTS = "owners array<long>, counts array<int>"
 
 @dataclass(frozen=True)
 class Blocking:
-    """About how much of the matrix a task holds at once. It has no effect on results."""
+    """About how much of the matrix a task holds at once, and how many rows are a crowd. No result depends on it."""
 
     column_block_entries: int = 2_000_000
     row_block_entries: int = 500_000
     row_block_rows: int = 1_000
+    crowd_rows: int = 100
 
 
 def jaccard_join(
@@ -65,12 +68,16 @@ def jaccard_join(
         .withColumn("row", F.monotonically_increasing_id())
     )
     matrix = _sharing_rows(texts, sets, width, bound, blocking)
-    links = materialize(
-        _tile_members(matrix, bound, blocking)
+    prefixes = _prefixes(matrix, bound)
+    clusters = _clusters(prefixes)
+    cliques = _cliques(matrix, clusters, bound, blocking)
+    products = (
+        _tile_members(prefixes, clusters, cliques, blocking)
         .join(matrix, "row")
         .groupBy("left", "right")
         .applyInArrow(lambda tile: incidence.tile_links(tile, bound), "row long, links long, root long")
     )
+    links = materialize(products.unionByName(_clique_links(cliques)))
     found = salted_join(worded, _classes(sets, links), FINGERPRINT, spread_by=["doc_id"])
     wordless = members.where(F.col("size") == 0).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
     return found.unionByName(wordless).select("doc_id", F.col("size").alias("n_shingles"), "component_id", "n_links")
@@ -149,25 +156,61 @@ def _prefixes(matrix: DataFrame, bound: Fraction) -> DataFrame:
     )
 
 
-def _tile_members(matrix: DataFrame, bound: Fraction, blocking: Blocking) -> DataFrame:
-    """Which `row` takes part in the tile of the blocks `left` and `right`, and whether it `is_right`.
-
-    A cluster holds the rows whose prefixes meet the same least row. It is cut by hash into blocks of bounded size.
-    """
-    prefixes = _prefixes(matrix, bound)
+def _clusters(prefixes: DataFrame) -> DataFrame:
+    """`row`, `size` and `cluster`, the least row that its prefix meets, for the rows whose prefix meets another."""
     anchors = prefixes.groupBy("shingle").agg(F.min("row").alias("anchor"), F.count("*").alias("rows"))
-    clusters = materialize(
+    return materialize(
         salted_join(prefixes, anchors.where(F.col("rows") > 1), ["shingle"], spread_by=["row"])
         .groupBy("row", "size")
         .agg(F.min("anchor").alias("cluster"))
     )
+
+
+def _cliques(matrix: DataFrame, clusters: DataFrame, bound: Fraction, blocking: Blocking) -> DataFrame:
+    """`row`, `copies` and `cluster` of those rows of crowded clusters that are sure to link with each other.
+
+    The core of a cluster holds the shingles that most of its rows have. Two rows that hold x and y of them overlap in
+    at least x + y - |core|. That is enough if each of them brings its own half of what the sizes require.
+    """
+    crowds = clusters.groupBy("cluster").agg(F.count("*").alias("rows")).where(F.col("rows") >= blocking.crowd_rows)
+    rows = salted_join(clusters.drop("size"), crowds, ["cluster"], spread_by=["row"]).join(matrix, "row")
+    cores = (
+        rows.select("cluster", "rows", F.explode("shingles").alias("shingle"))
+        .groupBy("cluster", "rows", "shingle")
+        .count()
+        .where(2 * F.col("count") > F.col("rows"))
+        .groupBy("cluster")
+        .agg(F.collect_list("shingle").alias("core"))
+    )
+    brought = 2 * F.size(F.array_intersect("shingles", "core")).cast("long") - F.size("core")
+    return materialize(
+        salted_join(rows, cores, ["cluster"], spread_by=["row"], measured_on=clusters)
+        .where(brought * (bound.numerator + bound.denominator) >= 2 * F.col("size") * bound.numerator)
+        .select("row", "copies", "cluster")
+    )
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """What the skipped tiles within each clique would have returned."""
+    totals = cliques.groupBy("cluster").agg(F.sum("copies").alias("documents"), F.min("row").alias("root"))
+    others = (F.col("documents") - F.col("copies")).alias("links")
+    return salted_join(cliques, totals, ["cluster"], spread_by=["row"]).select("row", others, "root")
+
+
+def _tile_members(prefixes: DataFrame, clusters: DataFrame, cliques: DataFrame, blocking: Blocking) -> DataFrame:
+    """Which `row` takes part in the tile of the blocks `left` and `right`, and whether it `is_right`.
+
+    A clique becomes a cluster of its own, with a negative number. Clusters are cut by hash into bounded blocks.
+    """
+    marked = clusters.join(cliques.select("row", (-1 - F.col("cluster")).alias("clique")), "row", "left")
+    clusters = materialize(marked.select("row", "size", F.coalesce("clique", "cluster").alias("cluster")))
     placed = materialize(prefixes.join(clusters.drop("size"), "row"))
     offers = placed.groupBy("shingle", F.col("cluster").alias("other")).agg(
         F.min("size").alias("least_size"), F.max("max_partner").alias("accepts"), F.count("*").alias("rows")
     )
     visits = materialize(
         salted_join(placed, offers, ["shingle"], spread_by=["row"])
-        .where((F.col("other") != F.col("cluster")) | (F.col("rows") > 1))
+        .where((F.col("other") != F.col("cluster")) | ((F.col("rows") > 1) & (F.col("cluster") >= 0)))
         .where((F.col("least_size") <= F.col("max_partner")) & (F.col("size") <= F.col("accepts")))
         .select("row", "cluster", "other")
         .distinct()

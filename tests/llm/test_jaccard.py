@@ -5,7 +5,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from shelfgap.llm import incidence, jobs
+from shelfgap.llm import incidence, jaccard, jobs
 from shelfgap.llm.jaccard import Blocking, drop_near_duplicates, jaccard_join
 from shelfgap.llm.statements import NEAR_DUPLICATES_SQL
 from tests.compare import assert_rows
@@ -62,7 +62,7 @@ ODD_ROWS = [
 
 @pytest.mark.parametrize(
     ("width", "threshold", "blocking"),
-    [(5, Fraction(3, 4), Blocking()), (3, Fraction(3, 5), Blocking(50_000, 100_000, 4))],
+    [(5, Fraction(3, 4), Blocking()), (3, Fraction(3, 5), Blocking(50_000, 100_000, 4, crowd_rows=3))],
 )
 def test_the_join_equals_brute_force_on_tangled_and_odd_rows(spark, width, threshold, blocking):
     docs = tangled_corpus(width) + ODD_ROWS
@@ -70,6 +70,14 @@ def test_the_join_equals_brute_force_on_tangled_and_odd_rows(spark, width, thres
     assert_rows(jaccard_join(clashing, width, float(threshold), blocking), brute_force(docs, width, threshold))
 
 
+def test_a_crowd_of_near_copies_is_linked_without_multiplying_its_tiles(spark, monkeypatch):
+    base, tiled, tile_members = [f"w{n}" for n in range(200)], [], jaccard._tile_members
+    docs = [(n, " ".join([*base[: n % 200], f"edit{n}", *base[n % 200 + 1 :]])) for n in range(3000)]
+    monkeypatch.setattr(jaccard, "_tile_members", lambda *inputs: tiled.append(tile_members(*inputs)) or tiled[0])
+    assert_rows(jaccard_join(frame(spark, DOCS, docs)), [(n, 196, 0, 2999) for n in range(3000)])
+    assert tiled[0].isEmpty()
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert_rows(jaccard_join(frame(spark, DOCS, [])), [])
 
