@@ -1,6 +1,6 @@
 """What the Jaccard join does inside one task: build rows of the incidence matrix, and multiply blocks of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -46,29 +46,39 @@ def matrix_rows(docs: pa.RecordBatch, width: int) -> Iterator[pa.RecordBatch]:
         )
 
 
-def column_blocks(rows: pa.RecordBatch, block_count: int) -> pa.RecordBatch:
-    """Some matrix rows, cut into blocks of columns.
+def column_blocks(matrix: Iterable[pa.RecordBatch], block_count: int) -> Iterator[pa.RecordBatch]:
+    """A task's matrix rows, cut into blocks of columns.
 
-    A block lists each of its columns once, as a 32-bit key: first those of each of its `owners` alone, as many as
-    `counts` says, and then those that several rows hold. So a shingle that most documents have does not swell its
-    block. Keys that collide only make columns look shared.
+    A block lists its columns as 32-bit keys: first those of each of its `owners` alone, as many as `counts` says, and
+    then those that several rows hold. A column listed as shared is never listed again by the task, so a shingle that
+    most documents have does not swell its block. Keys that collide only make columns look shared.
     """
-    shingles, several = rows["shingles"].flatten().to_numpy().view(np.uint64), len(rows)
-    order = np.argsort(shingles)
-    starts, holders = _runs(shingles[order])
-    columns, holder = shingles[order[starts]], np.repeat(np.arange(len(rows)), rows["size"].to_numpy())[order[starts]]
+    shared = np.zeros(0, np.uint64)
+    for rows in matrix:
+        shingles = _flat(rows["shingles"]).view(np.uint64)
+        order = np.argsort(shingles)
+        starts, holders = _runs(shingles[order])
+        columns, holder = shingles[order[starts]], pc.list_parent_indices(rows["shingles"]).to_numpy()[order[starts]]
+        is_new = np.searchsorted(shared, columns, "left") == np.searchsorted(shared, columns, "right")
+        shared = np.sort(np.concatenate([shared, columns[is_new & (holders > 1)]]), kind="stable")
+        holder[holders > 1] = len(rows)
+        yield _packed_columns(columns[is_new], holder[is_new], rows["owner"].to_numpy(), block_count)
+
+
+def _packed_columns(columns: np.ndarray, holder: np.ndarray, owners: np.ndarray, block_count: int) -> pa.RecordBatch:
+    """Sorted `columns` by block and `holder`, which is a place in `owners` or, for a shared column, just beyond."""
     blocks = ((columns >> np.uint64(32)) * np.uint64(block_count) >> np.uint64(32)).astype(np.int64)
-    cells = blocks * (several + 1) + np.where(holders > 1, several, holder)
+    cells = blocks * (len(owners) + 1) + holder
     order = np.argsort(cells)
-    cell_starts, counts = _runs(cells[order])
-    holder = cells[order[cell_starts]] % (several + 1)
-    (firsts, lengths), is_owned = _runs(blocks), holder < several
+    (firsts, lengths), (cell_starts, counts) = _runs(blocks), _runs(cells[order])
+    holder = holder[order[cell_starts]]
+    is_owned = holder < len(owners)
     owner_offsets = np.searchsorted(cell_starts[is_owned], offsets_of(lengths))
     return pa.record_batch(
         {
             "block": blocks[firsts],
             "keys": lists(offsets_of(lengths), columns[order].astype(np.int32)),
-            "owners": lists(owner_offsets, rows["owner"].to_numpy()[holder[is_owned]]),
+            "owners": lists(owner_offsets, owners[holder[is_owned]]),
             "counts": lists(owner_offsets, counts[is_owned].astype(np.int32)),
         }
     )
@@ -165,7 +175,7 @@ def _least_reachable(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
     return least[roots]
 
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
+def _flat(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy()
 
 

@@ -116,8 +116,8 @@ def _sharing_rows(texts: DataFrame, sets: DataFrame, width: int, bound: Fraction
     block_count = entries // blocking.column_block_entries + 1
 
     def transpose(batches):
-        for batch in batches:
-            yield from (incidence.column_blocks(rows, block_count) for rows in incidence.matrix_rows(batch, width))
+        parts = (rows for batch in batches for rows in incidence.matrix_rows(batch, width))
+        return incidence.column_blocks(parts, block_count)
 
     private = (
         texts.mapInArrow(transpose, f"block long, keys array<int>, {_OWNER_COUNTS}")
@@ -173,7 +173,8 @@ def _cliques(matrix: DataFrame, clusters: DataFrame, bound: Fraction, blocking:
     at least x + y - |core|. That is enough if each of them brings its own half of what the sizes require.
     """
     crowds = clusters.groupBy("cluster").agg(F.count("*").alias("rows")).where(F.col("rows") >= blocking.crowd_rows)
-    rows = salted_join(clusters.drop("size"), crowds, ["cluster"], spread_by=["row"]).join(matrix, "row")
+    crowded = materialize(salted_join(clusters.drop("size"), crowds, ["cluster"], spread_by=["row"]))
+    rows = matrix.join(broadcast_if_small(crowded), "row")
     cores = (
         rows.select("cluster", "rows", F.explode("shingles").alias("shingle"))
         .groupBy("cluster", "rows", "shingle")
@@ -184,7 +185,7 @@ def _cliques(matrix: DataFrame, clusters: DataFrame, bound: Fraction, blocking:
     )
     brought = 2 * F.size(F.array_intersect("shingles", "core")).cast("long") - F.size("core")
     return materialize(
-        salted_join(rows, cores, ["cluster"], spread_by=["row"], measured_on=clusters)
+        salted_join(rows, cores, ["cluster"], spread_by=["row"], measured_on=crowded)
         .where(brought * (bound.numerator + bound.denominator) >= 2 * F.col("size") * bound.numerator)
         .select("row", "copies", "cluster")
     )

@@ -3,6 +3,7 @@ import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfgap.llm import incidence, jaccard, jobs
@@ -98,5 +99,13 @@ def test_sparse_and_dense_columns_add_up_to_the_matrix_product(monkeypatch, left
     assert (overlap == matrix[:left_count] @ matrix[right_from:].T).all()
 
 
+def test_a_task_lists_a_common_shingle_once_and_still_counts_the_private_ones():
+    docs = [pa.record_batch({"doc_id": [n, -n], "text": [f"common a{n} pair{n // 2}", "common"]}) for n in range(40)]
+    matrix = [rows for batch in docs for rows in incidence.matrix_rows(batch, width=1)]
+    block = pa.Table.from_batches(incidence.column_blocks(matrix, block_count=1))
+    assert sum(map(len, block["keys"].to_pylist())) == 1 + 40 + 40
+    assert incidence.totals(incidence.private_columns(block, 1))["private"].to_pylist() == [1] * 40
+
+
 def test_the_job_agrees_with_its_statement(spark, sample_dir, sample_sql):
     assert_rows(jobs.near_duplicates(spark, sample_dir), sample_sql(NEAR_DUPLICATES_SQL))
