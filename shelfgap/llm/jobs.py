@@ -10,6 +10,7 @@ from shelfgap.sources.tables import read_table
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its number of shingles, its class of near copies and its number of links."""
+    policy.limit_batches(spark)
     return jaccard.jaccard_join(read_table(spark, data_dir, "documents"))
 
 
@@ -27,6 +28,7 @@ def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels outside the held-out fold."""
+    policy.limit_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     model = toxicity.fit(docs, policy.TOXICITY.training_labels(read_table(spark, data_dir, "labels")))
     return policy.TOXICITY.verdicts(docs, model.score(F.col("text")))
@@ -47,6 +49,7 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, trusting the good labels outside the held-out fold."""
+    policy.limit_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     return policy.QUALITY.verdicts(docs, policy.quality_score(docs, read_table(spark, data_dir, "labels")))
 
@@ -65,6 +68,7 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
+    policy.limit_batches(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return digests.of_tokens(bpe.round_trip(docs, policy.vocabulary(tokenizer_path))).drop("token_ids")
 

@@ -3,7 +3,7 @@
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfgap.llm import bpe, quality
@@ -12,6 +12,7 @@ from shelfgap.llm.mixing import ANY, Recipe
 NEIGHBOURS, QUERY_EVERY = 5, 50
 SHARDS, RECORD_OVERHEAD_BYTES = 24, 8
 TOKENIZER_FILE = "byte_bpe_50k.json"
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 
 # Articles lead the mixture, English weighs as much as three other languages, and all sources count the same.
 RECIPE = Recipe(
@@ -47,6 +48,15 @@ TOXICITY = Task("toxic", folds=3, held_out_fold=1, threshold=0.7)
 QUALITY = Task("quality", folds=5, held_out_fold=0, threshold=0.3)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's default of 64 MB is held outside the heap by each task and again by its worker.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     """The quality of a `text`, as learnt from the documents labelled good. Bad labels are never read."""
     trusted = QUALITY.training_labels(labels).where(F.col("label") == 1)
