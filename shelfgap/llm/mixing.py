@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfgap.llm.frames import lookup_join
-from shelfgap.operators.skew import PIECE_ROWS
 from shelfgap.session import materialize
 
 ANY = "*"
@@ -56,9 +55,7 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
-def mix(
-    docs: DataFrame, recipe: Recipe, tokens: Column | None = None, into: str = "epoch", bucket_rows: int = PIECE_ROWS
-) -> DataFrame:
+def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None, into: str = "epoch") -> DataFrame:
     """Each selected row of `docs(doc_id, text, levels...)` once for every epoch that uses it, numbered in `into`.
 
     `tokens` measures a document, by default in words. A leaf takes the prefix whose size is nearest to its budget.
@@ -72,7 +69,7 @@ def mix(
     rows = _measured(docs.drop(into), recipe, tokens)
     sizes = materialize(rows.drop("doc")).where(F.col("tokens") > 0)
     leaves = materialize(_leaf_budgets(sizes, recipe))
-    plan = materialize(_last_draws(sizes, leaves, recipe, bucket_rows))
+    plan = materialize(_last_draws(sizes, leaves, recipe))
     uses = F.when(F.col("tokens") > 0, F.col("epochs") + (_draw(recipe) <= F.col("last_draw")).cast("int"))
     return (
         lookup_join(rows, plan, "path", spread_by="key")
@@ -132,16 +129,17 @@ def _draw(recipe: Recipe) -> Column:
     return F.xxhash64(F.lit(recipe.seed), "epochs", "key")
 
 
-def _last_draws(sizes: DataFrame, leaves: DataFrame, recipe: Recipe, bucket_rows: int) -> DataFrame:
+def _last_draws(sizes: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """For each leaf, its full `epochs` and the `last_draw` that the next epoch still takes.
 
     No leaf is sorted. Its tokens are summed over ranges of draws, and only the range where the budget ends is opened.
+    A leaf of n documents has √n ranges of √n documents, which bounds both windows.
     """
     targets = leaves.select(
         "path",
         F.expr("budget div tokens").alias("epochs"),
         (F.col("budget") % F.col("tokens")).alias("rest"),
-        F.ceil(F.col("documents") / bucket_rows).alias("buckets"),
+        F.ceil(F.sqrt("documents")).alias("buckets"),
     )
     drawn = (
         lookup_join(sizes, targets, "path", spread_by="key")
