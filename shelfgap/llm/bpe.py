@@ -208,6 +208,8 @@ def _recode(rows: DataFrame, source: str, source_type: str, fields: str, compute
     """Replace the column `source` by the `fields` that `compute` makes of it, a bounded part at a time."""
     made = StructType.fromDDL(fields)
     rows = rows.drop(*made.names).withColumn(source, F.col(source).cast(source_type))
+    # The other columns travel under numbers, because a name with a dot cannot be handed to Python.
+    numbered = rows.toDF(*[name if name == source else f"_{place}" for place, name in enumerate(rows.columns)])
 
     def recode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,7 +218,8 @@ def _recode(rows: DataFrame, source: str, source_type: str, fields: str, compute
                 columns = [*others[part].columns, *compute(values[part])]
                 yield pa.record_batch(columns, names=[*others.schema.names, *made.names])
 
-    return rows.mapInArrow(recode, StructType([*rows.drop(source).schema, *made]))
+    recoded = numbered.mapInArrow(recode, StructType([*numbered.drop(source).schema, *made]))
+    return recoded.toDF(*rows.drop(source).columns, *made.names)
 
 
 def _pieces(text: bytes) -> Iterator[bytes]:

@@ -69,8 +69,9 @@ def find_secrets(
     for number, place in enumerate(queries):
         is_candidate = F.col("bitmaps")[number].bitwiseAND(trigrams.bit_of(F.col("key"))) != 0
         found[place] = F.when(is_candidate, found[place]).otherwise(_no_spans())
-    spans = F.sort_array(F.concat(_no_spans(), *found))
-    return lookup_join(rows, blocks, "block", spread_by="key", how="left").select("doc.*", spans.alias(into))
+    marked = lookup_join(rows, blocks, "block", spread_by="key", how="left")
+    verified = marked.select("doc", F.sort_array(F.concat(_no_spans(), *found)).alias("spans"))
+    return verified.select("doc.*", F.col("spans").alias(into))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, marker: str = "[SECRET]") -> DataFrame:

@@ -11,7 +11,7 @@ from tests.llm.corpus import prose
 from tests.tables import frame
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-CLASHING = ("score", "domain", "epoch", "spans", "path", "_domain", "component_id")
+CLASHING = ("score", "domain", "epoch", "spans", "path", "_domain", "component_id", "doc", "row", "key", "a.b")
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def outputs(spark, small_dir):
 def test_all_stages_but_the_last_return_the_columns_they_got(outputs):
     for rows in outputs[1:-1]:
         assert rows.dtypes == outputs[0].dtypes
-    assert_rows(outputs[-1].select(*CLASHING).distinct(), [("mine",) * len(CLASHING)])
+    assert_rows(outputs[-1].select(*[f"`{name}`" for name in CLASHING]).distinct(), [("mine",) * len(CLASHING)])
 
 
 def test_junk_goes_and_clean_documents_stay(spark, outputs, small_dir):
