@@ -60,10 +60,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
     """The `limit` distinct rows of a narrow table that have the least hash, however the table is partitioned."""
-    distinct, draw = rows.distinct(), F.xxhash64(F.lit(seed), *rows.columns)
-    # Only rows with a chance to be among the least reach the final sort.
-    share = min(1.0, (2 * limit + 100) / max(distinct.count(), 1))
-    return distinct.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, *rows.columns).limit(limit)
+    draw = F.xxhash64(F.lit(seed), *rows.columns)
+    # Only rows with a chance to be among the least are shuffled.
+    share = min(1.0, (2 * limit + 100) / max(rows.agg(F.approx_count_distinct(draw)).first()[0], 1))
+    return rows.where(draw / 2.0**64 + 0.5 <= share).distinct().orderBy(draw, *rows.columns).limit(limit)
 
 
 def texts_of(sample: DataFrame, docs: DataFrame) -> DataFrame:
