@@ -37,20 +37,23 @@ class SortedLists:
     """The rows of an integer matrix in order of each dimension: first all ascending lists, then all descending."""
 
     def __init__(self, vectors: np.ndarray):
-        ascending = np.argsort(vectors, axis=0).T
+        ascending = np.ascontiguousarray(np.argsort(vectors, axis=0).T)
         self.vectors, self.lists = vectors, np.concatenate([ascending, ascending[:, ::-1]])
 
     def walk(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows met until the best k and their ties were certain, and their scores. The depth doubles each step."""
+        """The rows met until the best k and their ties were certain, and their scores.
+
+        The depth grows fourfold between two looks at the threshold, so that the work is done in large pieces.
+        """
         row_count, width = self.vectors.shape
         dimensions = np.flatnonzero(query) if query.any() else np.arange(1)
         lists = dimensions + width * (query[dimensions] > 0)
         is_met, scores, depth = np.zeros(row_count, bool), np.zeros(row_count, np.int64), 0
         while not is_met.all():
-            was_met, start, depth = is_met.copy(), depth, min(row_count, max(k, 2 * depth))
-            is_met[self.lists[lists, start:depth]] = True
+            was_met, start, depth = is_met.copy(), depth, min(row_count, max(k, 4 * depth))
+            is_met[self.lists[lists, start:depth].ravel()] = True
             fresh = np.flatnonzero(is_met & ~was_met)
-            scores[fresh] = self.vectors[fresh] @ query
+            scores[fresh] = self.vectors.take(fresh, axis=0) @ query
             threshold = self.vectors[self.lists[lists, depth - 1], dimensions] @ query[dimensions]
             # A row that only ties with the kth could still win by its id, so the bound must be strictly lower.
             if np.count_nonzero(is_met & (scores > threshold)) >= k:
@@ -60,7 +63,10 @@ class SortedLists:
 
 def _walk_lists(shard: pa.Table, block: pa.Table, k: int) -> Iterator[tuple]:
     vectors, queries = matrices(shard["vector"], block["vector"])
-    if (np.abs(queries.astype(float)) @ np.abs(vectors.astype(float)).max(axis=0)).max() >= 2.0**62:
+    greatest = ((np.abs(queries.astype(float)) + 1) @ (np.abs(vectors.astype(float)).max(axis=0) + 1)).max()
+    if greatest >= 2.0**62:
         raise OverflowError("The inner products might not fit 64 bits; choose a smaller scale.")
-    lists = SortedLists(vectors)
-    return (lists.walk(query, k) for query in queries)
+    # Single precision is several times faster, and holds every integer below 2 ** 24 exactly.
+    kind = np.float32 if greatest < 2**24 else np.int64
+    lists = SortedLists(vectors.astype(kind))
+    return (lists.walk(query, k) for query in queries.astype(kind))

@@ -51,7 +51,9 @@ def test_the_walk_stops_early_where_dimensions_agree():
     assert sorted(scores)[-5:] == sorted(vectors @ query)[-5:]
 
 
-def test_scores_that_could_overflow_are_refused(spark):
+def test_large_scores_are_exact_and_those_that_could_overflow_are_refused(spark):
+    large = frame(spark, VECTORS, [(0, [2**30 + 1]), (1, [2**30 + 3])])
+    assert top_k(large, large, 1, scale=1).first().score == (2**30 + 1) * (2**30 + 3)
     table = frame(spark, VECTORS, [(0, [1e12]), (1, [1e12])])
     with pytest.raises(PythonException, match="64 bits"):
         top_k(table, table, 1).collect()
@@ -63,14 +65,16 @@ def test_the_index_skips_unusable_rows_and_breaks_ties_by_id(spark):
     assert_rows(PermutationIndex.build(table).search(table, 5), ranked(vectors, vectors, 5, cosine))
 
 
-def test_recall_holds_across_shards_when_a_third_of_the_rows_are_copies(spark):
+def test_recall_holds_across_shards_when_a_third_of_the_rows_are_near_copies(spark):
     vectors = np.random.default_rng(2).normal(size=(3000, 32))
-    vectors[::3] = vectors[0]
+    vectors[::3] = vectors[1] + vectors[::3] / 100
+    vectors[::30] = vectors[1]
     table = frame(spark, VECTORS, enumerate(vectors.tolist()))
     index, queries = PermutationIndex.build(table, Settings(tile_rows=1200)), table.where("vec_id % 20 = 0")
     assert index.rows.count() == 3000
     assert index.recall(queries, 5) >= 0.95
-    assert PermutationIndex.build(table, Settings(8, 8, 8, 0.001, 1)).recall(queries, 5) < 0.7
+    coarse = Settings(pivot_count=8, rerank_share=0, min_reranked=1, rerank_margin=0)
+    assert PermutationIndex.build(table, coarse).recall(queries, 5) < 0.7
 
 
 def test_postings_add_up_to_the_footrule_distance():
