@@ -1,6 +1,7 @@
 """Toxicity scores from a logistic regression fitted by FTRL-proximal (McMahan et al., KDD 2013).
 
-A text is the set of its hashed words, bigrams and skip-grams. Each coordinate has its own learning rate, so a rare
+A text is the set of its hashed words, bigrams and skip-grams. Each word also counts by its stems, so what is learnt
+from one form of an insult carries over to its other inflections. Each coordinate has its own learning rate, so a rare
 insult is learnt from a few sightings, and the L1 term holds most weights at exactly zero, so the model is small.
 Weights are kept non-negative: padding a text with harmless prose can then never lower its score.
 """
@@ -30,11 +31,13 @@ INTERCEPT_VALUE = 3.0
 class Settings:
     """How to fit. Learning is sequential, so it runs in one task on at most `examples_per_class` texts per label.
 
-    Pairs far outnumber words and would memorise the examples, so their L1 term is stronger.
+    Pairs far outnumber words and would memorise the examples, so their L1 term is stronger. A word's stems are its
+    first `stem_lengths` letters, which takes no knowledge of its language.
     """
 
     examples_per_class: int = 15_000
     hash_bits: int = 23
+    stem_lengths: tuple[int, ...] = (4, 6)
     alpha: float = 4.0
     beta: float = 1.0
     l1: float = 1.5
@@ -46,9 +49,10 @@ class Settings:
 
 @dataclass(frozen=True)
 class FeatureSpace:
-    """2 ** `bits` coordinates for words, as many again for pairs, and a last one for the intercept."""
+    """2 ** `bits` coordinates for words and their stems, as many again for pairs, and a last one for the intercept."""
 
     bits: int
+    stem_lengths: tuple[int, ...]
 
     @property
     def intercept(self) -> int:
@@ -61,9 +65,12 @@ class FeatureSpace:
             words = Words.of(texts[part])
             words = words.spelled(pc.utf8_trim(pc.utf8_lower(words.vocabulary), PUNCTUATION))
             hashes = words.hashes()
-            for singles, *pairs in zip(*[words.grams(hashes, shape) for shape in ((0,), *PAIR_SHAPES)]):
-                found = (np.concatenate([singles, *pairs]) >> np.uint64(64 - self.bits)).astype(np.int32)
-                found[len(singles) :] += 1 << self.bits
+            stems = [words.stems(length).hashes() for length in self.stem_lengths]
+            all_singles = zip(*[words.grams(forms, (0,)) for forms in (hashes, *stems)])
+            all_pairs = zip(*[words.grams(hashes, shape) for shape in PAIR_SHAPES])
+            for singles, pairs in zip(all_singles, all_pairs):
+                found = (np.concatenate([*singles, *pairs]) >> np.uint64(64 - self.bits)).astype(np.int32)
+                found[sum(map(len, singles)) :] += 1 << self.bits
                 yield np.append(sorted_distinct(found), self.intercept)
 
 
@@ -94,7 +101,7 @@ class Learner:
     """The FTRL-proximal state: per coordinate, the adjusted sum of gradients z and the sum of their squares n."""
 
     def __init__(self, settings: Settings):
-        self.settings, self.space = settings, FeatureSpace(settings.hash_bits)
+        self.settings, self.space = settings, FeatureSpace(settings.hash_bits, settings.stem_lengths)
         self.state = np.zeros((self.space.intercept + 1, 2), np.float32)
 
     def update(self, coordinates: np.ndarray, label: int) -> None:
@@ -153,7 +160,8 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) ->
     )
     weights = learnt["weight"].to_numpy().copy()
     weights[-1:] += math.log(clean_rate / toxic_rate)
-    return ToxicityModel(FeatureSpace(settings.hash_bits), learnt["coordinate"].to_numpy(), weights)
+    space = FeatureSpace(settings.hash_bits, settings.stem_lengths)
+    return ToxicityModel(space, learnt["coordinate"].to_numpy(), weights)
 
 
 def _values(coordinates: np.ndarray) -> np.ndarray:

@@ -76,6 +76,11 @@ class Words:
         kept = (pc.binary_length(vocabulary).to_numpy() > 0)[self.codes]
         return Words(vocabulary, self.codes[kept], offsets_of(kept)[self.offsets])
 
+    def stems(self, length: int) -> "Words":
+        """The same texts with each word cut to its first `length` code points."""
+        encoded = pc.utf8_slice_codeunits(self.vocabulary, 0, length).dictionary_encode()
+        return Words(encoded.dictionary, encoded.indices.to_numpy()[self.codes], self.offsets)
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""

@@ -41,6 +41,16 @@ def test_toxicity_is_learnt_from_words_and_skip_grams_and_found_at_the_end_of_lo
     assert len(model.weights) < 100
 
 
+def test_an_unseen_inflection_of_an_insult_is_found_by_its_stem(spark):
+    rng = random.Random(3)
+    forms = [f"grümph{ending}" if n % 4 == 0 else f"grün{ending}" for n, ending in enumerate(words(rng, 400))]
+    docs = frame(spark, DOCS, [(n, f"{prose(rng, 2)} {form}") for n, form in enumerate(forms)])
+    labels = frame(spark, LABELS, [(n, int(n % 4 == 0)) for n in range(len(forms))])
+    toxic, clean = scores(spark, toxicity.fit(docs, labels), ["Grümphéd!", "Grünéd!"])
+    assert toxic > 0.7 and clean < 0.3
+    assert scores(spark, toxicity.fit(docs, labels, toxicity.Settings(stem_lengths=())), ["Grümphéd!"])[0] < 0.7
+
+
 def test_the_toxicity_model_does_not_depend_on_partitions(spark, insults):
     settings = toxicity.Settings(examples_per_class=50, hash_bits=16)
     first, second = (toxicity.fit(*[rows.repartition(count) for rows in insults], settings) for count in (1, 7))
