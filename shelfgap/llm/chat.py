@@ -31,6 +31,17 @@ def expand(turns: DataFrame, keep_unanswered: bool = True, examples_per_task: in
     are ordered by `turn` with nulls last, and ties by role and text. A repeated row is a further turn. Rows with a
     null `conv_id` form one conversation. Other columns are ignored, and an empty table gives no rows.
     """
+    short, long = expand_by_length(turns, keep_unanswered, examples_per_task)
+    return long.unionByName(short)
+
+
+def expand_by_length(
+    turns: DataFrame, keep_unanswered: bool = True, examples_per_task: int = EXAMPLES_PER_TASK
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of `expand` as two tables: those of the short conversations, and those of the long ones.
+
+    The first is still partitioned by `conv_id`, so grouping it by conversation takes no further shuffle.
+    """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", role, text)))
 
@@ -49,20 +60,7 @@ def expand(turns: DataFrame, keep_unanswered: bool = True, examples_per_task: in
         .repartition("conv_id", "first")
         .drop("first")
     )
-    loss_end = F.col("end") - len(END)
-    return (
-        dealt.unionByName(scripts.where(~is_long).select(*dealt.columns))
-        .select("conv_id", "script", F.inline_outer("targets"))
-        .where(F.col("n_turns").isNotNull())
-        .select(
-            "conv_id",
-            "n_turns",
-            F.left("script", "end").alias("text"),
-            (loss_end - F.col("trained")).alias("loss_start"),
-            loss_end.alias("loss_end"),
-            "is_whole",
-        )
-    )
+    return _examples(scripts.where(~is_long)), _examples(dealt)
 
 
 def escape(text: Column) -> Column:
@@ -91,6 +89,23 @@ def parse(text: Column) -> Column:
     return F.transform(F.filter(F.split(text, re.escape(START)), lambda _, at: at > 0), turn)
 
 
+def _examples(scripts: DataFrame) -> DataFrame:
+    """Cut each `script` at each of its `targets`."""
+    loss_end = F.col("end") - len(END)
+    return (
+        scripts.select("conv_id", "script", F.inline_outer("targets"))
+        .where(F.col("n_turns").isNotNull())
+        .select(
+            "conv_id",
+            "n_turns",
+            F.left("script", "end").alias("text"),
+            (loss_end - F.col("trained")).alias("loss_start"),
+            loss_end.alias("loss_end"),
+            "is_whole",
+        )
+    )
+
+
 def _written(turn: Column) -> Column:
     return F.concat(F.lit(START), F.url_encode(turn["role"]), F.lit("\n"), escape(turn["text"]), F.lit(END))
 

@@ -31,6 +31,12 @@ def of_tokens(encoded: DataFrame) -> DataFrame:
     return encoded.withColumns(digests).drop("decoded")
 
 
+def of_conversations(turns: DataFrame) -> DataFrame:
+    """`of_examples` for the expansion of `turns`. Only the replies of long conversations are shuffled again."""
+    short, long = map(of_examples, chat.expand_by_length(turns))
+    return long.unionByName(short)
+
+
 def of_examples(examples: DataFrame) -> DataFrame:
     """Per conversation, what can be read back from the texts and masks of its examples: its turns and its replies."""
     read = examples.select(
@@ -40,9 +46,10 @@ def of_examples(examples: DataFrame) -> DataFrame:
         F.length("text").alias("chars"),
     )
     transcript = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
-    return read.groupBy("conv_id").agg(
-        F.max(F.size("turns")).cast("long").alias("n_turns"),
-        F.max(F.sha2(transcript, 256)).alias("turns_sha256"),
+    digested = read.withColumns({"n_turns": F.size("turns"), "turns_sha256": F.sha2(transcript, 256)})
+    return digested.groupBy("conv_id").agg(
+        F.max("n_turns").cast("long").alias("n_turns"),
+        F.max("turns_sha256").alias("turns_sha256"),
         F.sum(F.length("reply.text")).alias("loss_chars"),
         F.sha2(F.array_join(F.sort_array(F.collect_list("reply"))["text"], ""), 256).alias("loss_sha256"),
         F.sum("chars").alias("formatted_chars"),

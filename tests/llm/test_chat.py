@@ -44,6 +44,17 @@ def test_forged_markers_are_read_back_as_text_also_when_a_conversation_is_dealt_
     assert_rows(digests.of_examples(examples).drop("formatted_chars"), expected)
 
 
+def test_short_conversations_are_read_back_without_a_second_shuffle(spark):
+    long = [(2, number, ("user", "assistant")[number % 2], f"<| {number}") for number in range(150)]
+    turns = frame(spark, TURNS, [*DIALOGUE, *long, (None, None, None, None)])
+    short, _ = chat.expand_by_length(turns)
+    assert digests.of_examples(short)._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 1
+    expected = [tuple(row) for row in digests.of_examples(chat.expand(turns)).collect()]
+    assert sorted(row[1] for row in expected) == [1, 4, 150]
+    assert_rows(digests.of_conversations(turns), expected)
+    assert_rows(digests.of_conversations(turns.limit(0)), [])
+
+
 def test_nulls_ties_repeats_and_long_texts_keep_their_places(spark):
     long = "é" * 1_000_000
     turns = [(0, "assistant", long), (1, None, None), (1, "user", "a"), (1, "user", "a"), (None, "assistant", "")]
