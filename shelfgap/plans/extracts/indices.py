@@ -26,12 +26,16 @@ def observations(responses: DataFrame) -> DataFrame:
     return items.select("*", typed)
 
 
+def precedence() -> list[str | Column]:
+    """The order of rival observations, of which the last wins: the newest response, and its smallest value."""
+    return ["fetched_at", "response_id", -F.col("cpi_index")]
+
+
 def newest_observations(responses: DataFrame, run_date: date) -> DataFrame:
-    """One index per series code and date. The newest response wins, and the smallest value within it."""
+    """One index per series code and date, chosen by `precedence`."""
     usable = F.col("idbank").isNotNull() & F.col("cpi_index").isNotNull() & in_history(F.col("date"), run_date)
     valid = observations(responses.where(succeeded())).where(usable)
-    order = ["fetched_at", "response_id", -F.col("cpi_index")]
-    return newest(valid, ["idbank", "date"], order, ["cpi_index", "fetched_at", "response_id"])
+    return newest(valid, ["idbank", "date"], precedence(), ["cpi_index", "fetched_at", "response_id"])
 
 
 def monthly_indices(responses: DataFrame, series: DataFrame, run_date: date) -> DataFrame:

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from shelfgap.operators.latest import newest
 from shelfgap.operators.merge import touched_by
 from shelfgap.operators.series import by_date, last_rows, with_changes
+from shelfgap.plans.extracts.indices import precedence
 from shelfgap.plans.history.merges import PRICE_KEY
 from shelfgap.plans.marts.facts import ROLLING_WEEKS, price_rows, with_index_metrics, with_price_metrics
 from shelfgap.plans.marts.pressure import MOMENTUM_LAGS
 from shelfgap.plans.marts.star import TABLES
 from shelfgap.sources.schemas import ARRIVAL
 from shelfgap.sources.store import Table
+from shelfgap.streaming.arrivals import keep_newest
 
 # How many of a commodity's newest weeks its figures on the board depend on.
 WEEKS_NEEDED = max(ROLLING_WEEKS, 1 + max(MOMENTUM_LAGS.values()))
@@ -41,9 +43,9 @@ def update_momentum(board: Table, prices: DataFrame) -> None:
     board.upsert(rows.select("latest.*", "recent_weeks"), ["commodity"])
 
 
-def update_inflation(board: Table, history: Table, series: DataFrame, winners: DataFrame) -> None:
-    """Store the indices that now win their months, and restate the latest figures of their series."""
-    history.upsert(winners, ["idbank", "date"])
+def update_inflation(board: Table, history: Table, series: DataFrame, arrivals: DataFrame) -> None:
+    """Store the arriving indices that win their months, and restate the latest figures of their series."""
+    keep_newest(history, arrivals, ["idbank", "date"], precedence())
     changed = history.last_written()
     indices = touched_by(history.read_near(changed), changed, ["idbank"])
     place = F.row_number().over(by_date(["idbank"])).cast("long")

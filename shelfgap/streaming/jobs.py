@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.defaults import RUN_DATE
 from shelfgap.plans.extracts.indices import newest_observations
-from shelfgap.plans.extracts.prices import label_closes, newest_closes
+from shelfgap.plans.extracts.prices import weekly_prices
 from shelfgap.plans.extracts.rates import daily_rates
 from shelfgap.plans.history.merges import PRICE_KEY
 from shelfgap.plans.marts.facts import fact_fx, monthly_rates
 from shelfgap.session import materialize
+from shelfgap.sources.schemas import ARRIVAL
 from shelfgap.streaming import boards, exposures, monitors, pressure
+from shelfgap.streaming.arrivals import keep_newest
 from shelfgap.streaming.runner import StreamJob
 
 
@@ -26,9 +28,12 @@ def stream_price_ingest(
 ) -> DataFrame:
     """Keep the weekly prices current as bars land, applying corrections and ignoring stale redeliveries."""
     job = StreamJob(spark, "stream_price_ingest", data_dir, out_dir)
-    prices, tickers = job.table("prices"), job.static("commodity_tickers")
-    closes = newest_closes(job.stream("price_bars"), run_date)
-    return job.run(closes, "update", lambda batch: prices.upsert(label_closes(batch, tickers), PRICE_KEY), prices)
+    prices, tickers = job.table("prices", bucket_by="date"), job.static("commodity_tickers")
+
+    def update(bars: DataFrame) -> None:
+        keep_newest(prices, weekly_prices(bars, tickers, run_date), PRICE_KEY, ARRIVAL)
+
+    return job.run(job.stream("price_bars"), "append", update, prices)
 
 
 def stream_fx_monthly(
@@ -49,9 +54,13 @@ def stream_cpi_inflation(
 ) -> DataFrame:
     """Keep every category's latest inflation figures current as releases and revisions land."""
     job = StreamJob(spark, "stream_cpi_inflation", data_dir, out_dir)
-    board = job.table("latest_inflation")
-    update = partial(boards.update_inflation, board, job.table("indices", bucket_by="idbank"), job.static("cpi_series"))
-    return job.run(newest_observations(job.stream("cpi_responses"), run_date), "update", update, board)
+    board, history = job.table("latest_inflation"), job.table("indices", bucket_by="idbank")
+    series = job.static("cpi_series")
+
+    def update(responses: DataFrame) -> None:
+        boards.update_inflation(board, history, series, newest_observations(responses, run_date))
+
+    return job.run(job.stream("cpi_responses"), "append", update, board)
 
 
 def stream_momentum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

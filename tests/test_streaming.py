@@ -113,13 +113,21 @@ def test_a_stop_right_after_a_compaction_counts_nothing_twice(
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_category_pressure", "stream_cpi_inflation", "stream_exposure_counts", "stream_band_alerts"]
+    "name",
+    [
+        "stream_price_ingest",
+        "stream_category_pressure",
+        "stream_cpi_inflation",
+        "stream_exposure_counts",
+        "stream_band_alerts",
+    ],
 )
 def test_a_batch_of_one_row_reads_one_bucket_of_each_state(spark, tmp_path, out_dir, monkeypatch, name):
     def rows(key: int, row_id: int) -> dict:
         fetched = FETCHED + timedelta(key, seconds=row_id)
         body = f'<Series IDBANK="{key}"><Obs TIME_PERIOD="2024-01" OBS_VALUE="{row_id}"/></Series>'
         return {
+            "price_bars": bars((str(key), week(key), 5 + row_id), first_id=row_id)[0],
             "commodity_prices": (row_id, str(key), week(0), 5 + row_id, fetched),
             "cpi_indices": (row_id, str(key), str(key), month(0), 100, fetched),
             "cpi_responses": (row_id, fetched, 200, body),
@@ -140,6 +148,20 @@ def test_a_batch_of_one_row_reads_one_bucket_of_each_state(spark, tmp_path, out_
         assert getattr(jobs, name)(spark, str(tmp_path), out_dir).count() == 40
         monkeypatch.setattr(Table, "read_near", noting_buckets)
     assert opened and all(len(buckets) == 1 for buckets in opened)
+    assert "state" not in {path.name for path in Path(out_dir, name, "_checkpoint").iterdir()}
+
+
+@pytest.mark.usefixtures("built_in_code_lists")
+def test_a_stored_price_yields_to_a_correction_but_not_to_a_stale_or_invalid_bar(spark, tmp_path, out_dir):
+    def land(first_id: int, *closes: float | None):
+        quotes = bars(*[("CC=F", week(number), close) for number, close in enumerate(closes)], first_id=first_id)
+        deliver(tmp_path, "price_bars", arrow("price_bars", quotes))
+        return jobs.stream_price_ingest(spark, str(tmp_path), out_dir).select("price_usd", "row_id")
+
+    assert_rows(land(10, 4000), [(4000, 10)])
+    assert_rows(land(0, 3000, 5000), [(4000, 10), (5000, 1)])
+    assert_rows(land(20, None, 6000), [(4000, 10), (6000, 21)])
+    assert_rows(land(30, None), [(4000, 10), (6000, 21)])
 
 
 @pytest.mark.usefixtures("built_in_code_lists")
