@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.operators.skew import heavy_keys
+
 
 def newest(
     rows: DataFrame, keys: Sequence[str], time: Sequence[str | Column], columns: Sequence[str] | None = None
@@ -17,6 +19,20 @@ def newest(
     return top_row(rows, keys, time, columns)
 
 
+def gather_series(rows: DataFrame, keys: Sequence[str], time: Sequence[str]) -> DataFrame:
+    """Gather fetched rows by their series, the first of `keys`, so that `newest` and later windows share one shuffle.
+
+    A series that is too heavy for that is reduced to its `newest` rows first. Rows are sent sorted, which lets the
+    shuffle compress their names.
+    """
+    series = F.col(keys[0])
+    if names := heavy_keys(rows, keys[0]):
+        is_heavy = series.isNull() | series.isin([name for name in names if name is not None])
+        rows = rows.where(~is_heavy).unionByName(newest(rows.where(is_heavy), keys, time))
+    rows = rows.sortWithinPartitions(*keys)
+    return rows.repartition(series)
+
+
 def top_row(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Sequence[str] | None = None
 ) -> DataFrame:

@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Names are hashed to this many slots, which bounds the broadcast of `possibly_touched_by`.
+NAME_SLOTS = 2**21
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables with the same column names, repeats included."""
@@ -22,12 +25,30 @@ def touched_by(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(changes.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def compare(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], deletes: bool = False) -> DataFrame:
+def possibly_touched_by(rows: DataFrame, key: str, names: DataFrame) -> DataFrame:
+    """All `rows` whose `key` is in a column of `names`, and those few others that share a hash with one.
+
+    The rows are not shuffled, so this spares an exact join most of those that it would only drop.
+    """
+    return _join_slots(rows, key, names, "left_semi")
+
+
+def surely_untouched_by(rows: DataFrame, key: str, names: DataFrame) -> DataFrame:
+    """Exactly the `rows` that `possibly_touched_by` leaves out."""
+    return _join_slots(rows, key, names, "left_anti")
+
+
+def compare(
+    stored: DataFrame, incoming: DataFrame, keys: Sequence[str], deletes: bool = False, series: Sequence[str] = ()
+) -> DataFrame:
     """The incoming rows with `previous`, a struct of the stored values, and the `outcome` of merging them.
 
     The outcome is `inserted`, `updated` or `unchanged`; values compare exactly and null equals only null.
     With `deletes`, stored keys that did not come in are listed too, as `deleted`. Both sides are unique in
     `keys`, so the join has no hot key.
+
+    If no key is null, `series` may name those keys that make up a short series. Its rows then travel together,
+    which lets the shuffle compress their names.
     """
     values = [name for name in incoming.columns if name not in keys]
     before = stored.select(*keys, F.struct(*values).alias("previous"))
@@ -38,7 +59,13 @@ def compare(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], deletes
         .when(F.col("_incoming") == F.col("previous"), "unchanged")
         .otherwise("updated")
     )
-    matched = after.join(before, list(keys), "full" if deletes else "left")
+    if series:
+        order = [*series, *[key for key in keys if key not in series]]
+        both = after.unionByName(before, allowMissingColumns=True).sortWithinPartitions(*order).repartition(*series)
+        sides = [F.first(side, ignorenulls=True).alias(side) for side in ("_incoming", "previous")]
+        matched = both.groupBy(*order).agg(*sides).where(F.lit(deletes) | F.col("_incoming").isNotNull())
+    else:
+        matched = after.join(before, list(keys), "full" if deletes else "left")
     return matched.select(*keys, "_incoming.*", "previous", outcome.alias("outcome"))
 
 
@@ -55,3 +82,9 @@ def side_by_side(values: Mapping[str, DataFrame]) -> DataFrame:
     named = [table.toDF(name) for name, table in values.items()]
     sparse = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), named)
     return sparse.agg(*[F.first(name, ignorenulls=True).alias(name) for name in values])
+
+
+def _join_slots(rows: DataFrame, key: str, names: DataFrame, how: str) -> DataFrame:
+    slot = F.pmod(F.xxhash64(key), NAME_SLOTS)
+    slots = names.toDF(key).select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), slot == F.col("_slot"), how)

@@ -1,7 +1,8 @@
 """Operators on time series in long form, with one row per key and `date`.
 
 The calendar bounds the length of such a series, so a window by key is safe however the raw rows were
-skewed. Operators on the same key share one shuffle.
+skewed. Operators on the same key share one shuffle. Series that are read from a `stored` table have no shuffle to
+share, so the operators that keep few of their rows pick those before anything is moved.
 """
 
 from collections.abc import Mapping, Sequence
@@ -38,15 +39,22 @@ def with_changes(series: DataFrame, keys: Sequence[str], value: str, lags: Mappi
     return series.withColumns(bases).withColumns(changes)
 
 
-def last_rows(series: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+def last_rows(series: DataFrame, keys: Sequence[str], count: int, stored: bool = False) -> DataFrame:
     """The `count` newest rows of each series."""
+    if stored:
+        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("date")))
+        return series.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
     later = F.lead("date", count).over(by_date(keys))
     return series.withColumn("_later", later).where(F.col("_later").isNull()).drop("_later")
 
 
-def month_end_rows(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+def month_end_rows(series: DataFrame, keys: Sequence[str], stored: bool = False) -> DataFrame:
     """Each series' last row of every calendar month, dated the first of that month."""
     month = month_start(F.col("date"))
+    if stored:
+        values = [F.max_by(name, "_day").alias(name) for name in series.columns if name not in (*keys, "date")]
+        dated = series.withColumn("_day", F.col("date")).withColumn("date", month)
+        return dated.groupBy(*keys, "date").agg(*values).select(*series.columns)
     return (
         series.withColumn("_next", F.lead("date").over(by_date(keys)))
         .where(~month.eqNullSafe(month_start(F.col("_next"))))

@@ -14,6 +14,8 @@ PIECE_ROWS = 5_000
 MAX_HOT_KEYS = 10_000
 # More salts than a cluster has tasks would only repeat lookup rows.
 MAX_SALTS = 50_000
+# How many keys `heavy_keys` names at most, and how many rows of a key it must have drawn to name it.
+MAX_NAMED_KEYS, MIN_DRAWS = 1_000, 10
 
 
 def one_in(count: int, draw: Column) -> Column:
@@ -21,6 +23,16 @@ def one_in(count: int, draw: Column) -> Column:
     return draw <= -(2**63) + (2**64 - 1) // count
 
 
+def heavy_keys(rows: DataFrame, key: str) -> list:
+    """The heaviest values of `key` that fill more than a task. This is an estimate, good only for placing work.
+
+    Rows are drawn at random and not by hash, so that one row with very many copies is noticed too.
+    """
+    draws = rows.select(key).sample(MIN_DRAWS / PIECE_ROWS, seed=0).groupBy(key).agg(F.count("*").alias("_draws"))
+    heavy = draws.where(F.col("_draws") >= MIN_DRAWS).orderBy(F.desc("_draws"), key).limit(MAX_NAMED_KEYS)
+    return [row[key] for row in heavy.collect()]
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

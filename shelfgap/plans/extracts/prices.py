@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfgap.functions.dates import wall_clock_day
 from shelfgap.functions.numbers import finite
 from shelfgap.functions.rules import in_dollars
-from shelfgap.operators.latest import newest
+from shelfgap.operators.latest import gather_series, newest
 from shelfgap.plans.extracts.rates import in_lookback
 from shelfgap.sources.schemas import ARRIVAL
 
@@ -20,9 +20,10 @@ def dated_closes(bars: DataFrame) -> DataFrame:
     return closes.select("ticker", day, "close_price", *ARRIVAL).where(F.col("date").isNotNull())
 
 
-def newest_closes(bars: DataFrame, run_date: date) -> DataFrame:
+def newest_closes(bars: DataFrame, run_date: date, gather: bool = False) -> DataFrame:
     """One close per ticker and date of the look-back period: that of the valid bar fetched last."""
-    return newest(dated_closes(bars).where(in_lookback(F.col("date"), run_date)), ["ticker", "date"], ARRIVAL)
+    closes, keys = dated_closes(bars).where(in_lookback(F.col("date"), run_date)), ["ticker", "date"]
+    return newest(gather_series(closes, keys, ARRIVAL) if gather else closes, keys, ARRIVAL)
 
 
 def label_closes(closes: DataFrame, tickers: DataFrame) -> DataFrame:
@@ -31,12 +32,13 @@ def label_closes(closes: DataFrame, tickers: DataFrame) -> DataFrame:
     return closes.join(tickers, "ticker").select("commodity", "date", price, *ARRIVAL)
 
 
-def weekly_prices(bars: DataFrame, tickers: DataFrame, run_date: date) -> DataFrame:
+def weekly_prices(bars: DataFrame, tickers: DataFrame, run_date: date, gather: bool = False) -> DataFrame:
     """One dollar price per commodity and date.
 
     Labelling comes last, when a heavily polled ticker is down to one row per date and cannot skew the join.
+    With `gather`, both steps share one shuffle, at the price of reading the bars more than once.
     """
-    return label_closes(newest_closes(bars, run_date), tickers)
+    return label_closes(newest_closes(bars, run_date, gather), tickers)
 
 
 def skipped_tickers(prices: DataFrame, tickers: DataFrame) -> DataFrame:

@@ -8,19 +8,20 @@ import logging
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfgap.defaults import RUN_TIME_UTC
-from shelfgap.operators.latest import newest
-from shelfgap.operators.merge import compare
+from shelfgap.functions.rules import squeeze_score
+from shelfgap.operators.latest import gather_series, newest
+from shelfgap.operators.merge import compare, possibly_touched_by, stack, surely_untouched_by
 from shelfgap.plans.extracts import indices, prices, products, rates
 from shelfgap.plans.history.merges import INDEX_KEY, PRICE_KEY
 from shelfgap.plans.marts import facts, star
 from shelfgap.plans.marts.dimensions import identified
-from shelfgap.plans.marts.pressure import PAIR, category_pressure
+from shelfgap.plans.marts.pressure import PAIR, category_pressure, in_months_of
 from shelfgap.plans.reports.document import REPORT_FILE, publish
-from shelfgap.session import materialize, run_concurrently
+from shelfgap.session import materialize, run_concurrently, shuffled_once
 from shelfgap.sources import files
 from shelfgap.sources.feeds import has_landed, read_feed
 from shelfgap.sources.schemas import ARRIVAL, CODE_LISTS, RAW_TABLES
@@ -29,6 +30,7 @@ from shelfgap.sources.tables import conform, find_table, read_table
 
 log = logging.getLogger(__name__)
 
+PRICES = "commodity_prices"
 SCORE_KEY = ("date", *PAIR)
 # A score counts as restated if one of these differs. The exchange rates beside it do not enter it.
 SCORE_INPUTS = ("cpi_index", "yoy_inflation_pct", "commodity_price_usd", "commodity_yoy_pct")
@@ -43,48 +45,76 @@ def refresh_history(
     """
     stored = {name: _first_found(spark, name, history_dir, landed_dir) for name in RAW_TABLES}
     codes = {name: _first_found(spark, name, landed_dir, history_dir) for name in CODE_LISTS}
-    merged = _merged(spark, landed_dir, stored, codes, run_date, country)
+    landed = _extracts(spark, landed_dir, codes, run_date, country)
+    merged = _merged(stored, landed)
     baseline, changes = Table(spark, out_dir, "previous_scores"), Table(spark, out_dir, "pressure_changes")
-    if baseline.next_number() == changes.next_number():
-        baseline.replace(_scores(_pressure(stored, codes["category_bridge"])))
 
     def store(name: str) -> DataFrame:
-        rows = conform(merged[name].withColumnRenamed("date", "obs_date"), RAW_TABLES[name])
-        return Table(spark, history_dir, name).publish(rows)
-
-    history = dict(zip(merged, run_concurrently(spark, store, merged)))
-    marts = star.write_all(spark, history | codes, out_dir)
+        return Table(spark, history_dir, name).publish(_as_raw(merged[name], name))
+
+    with shuffled_once(price_versions(facts.price_rows(stored[PRICES]), landed[PRICES])) as versions:
+        old_prices, new_prices = (_as_raw(versions.where(~F.col(flag)), PRICES) for flag in ("landed", "replaced"))
+        if baseline.next_number() == changes.next_number():
+            baseline.replace(_scores(_pressure(old_prices, stored, codes["category_bridge"])))
+        history = dict(zip(merged, run_concurrently(spark, store, merged))) | {PRICES: new_prices}
+        marts = star.write_all(spark, history | codes, out_dir, gathered=[PRICES])
+        # This moves the files that `versions` came from, so it must be their last use.
+        Table(spark, history_dir, PRICES).publish(new_prices)
     publish(spark, out_dir, datetime.combine(run_date, RUN_TIME_UTC), files.join(out_dir, REPORT_FILE))
     return changes.publish(score_changes(baseline.read(), _scores(marts["mart_category_pressure"])))
 
 
 def score_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The scores that were `inserted`, `deleted` or `restated`, each with its `previous_score`."""
-    changed = compare(before, after, SCORE_KEY, deletes=True).where(F.col("outcome") != "unchanged")
-    previous = F.col("previous.cost_squeeze_score").alias("previous_score")
-    return changed.select(*after.columns, previous, "outcome").replace("updated", "restated", "outcome")
+    """The scores that were `inserted`, `deleted` or `restated`, each with its `previous_score`.
+
+    A score follows from its `SCORE_INPUTS`, so only those are compared, and only the rows that differ are scored.
+    """
+
+    def score(prefix: str, unless: str) -> Column:
+        value = squeeze_score(F.col(f"{prefix}commodity_yoy_pct"), F.col(f"{prefix}yoy_inflation_pct"))
+        return F.when(F.col("outcome") != unless, value)
+
+    changed = compare(before, after, SCORE_KEY, deletes=True, series=PAIR).where(F.col("outcome") != "unchanged")
+    scores = score("", "deleted").alias("cost_squeeze_score"), score("previous.", "inserted").alias("previous_score")
+    return changed.select(*SCORE_KEY, *SCORE_INPUTS, *scores, "outcome").replace("updated", "restated", "outcome")
+
+
+def price_versions(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per commodity and date, the newest stored and the `landed` price, of which the first may be `replaced`.
+
+    They are gathered by commodity, so the old facts, the merged history and the new facts need no other shuffle.
+    """
+    keys = [*PRICE_KEY, "landed"]
+    rows = stored.withColumn("landed", F.lit(False)).unionByName(landed.withColumn("landed", F.lit(True)))
+    following = F.lead("date").over(Window.partitionBy("commodity").orderBy("date", "landed"))
+    replaced = F.coalesce(following == F.col("date"), F.lit(False))
+    return newest(gather_series(rows, keys, ARRIVAL), keys, ARRIVAL).withColumn("replaced", replaced)
 
 
 def merge_indices(stored: DataFrame, landed: DataFrame) -> DataFrame:
     """One index per series and date, in which a landed one also prevails over other series of its category.
 
     The facts go by fetch time, so a landed index that a stored rival does not precede is dated just after it.
+    Only the categories that have several series are searched for rivals.
     """
-    kept = _not_landed(newest(stored, INDEX_KEY, ARRIVAL), landed, INDEX_KEY)
-    rivals = kept.groupBy("category", "date").agg(F.max("fetched_at").alias("rival"))
+    kept = materialize(_newest_not_landed(stored, landed, INDEX_KEY))
+    series = stack(rows.select("category", "idbank") for rows in (kept, landed)).distinct()
+    shared = series.groupBy("category").count().where(F.col("count") > 1).select("category")
+    earlier, contested = (possibly_touched_by(rows, "category", shared) for rows in (kept, landed))
+    rivals = earlier.groupBy("category", "date").agg(F.max("fetched_at").alias("rival"))
     later = F.greatest("fetched_at", F.col("rival") + F.expr("INTERVAL 1 MICROSECOND"))
-    dated = landed.join(rivals, ["category", "date"], "left").withColumn("fetched_at", later)
-    return kept.unionByName(dated.drop("rival"))
+    dated = contested.join(rivals, ["category", "date"], "left").withColumn("fetched_at", later)
+    return stack([kept, dated.drop("rival"), surely_untouched_by(landed, "category", shared)])
 
 
-def _merged(
-    spark: SparkSession, landed_dir: str, stored: Mapping, codes: Mapping, run_date: date, country: str
+def _extracts(
+    spark: SparkSession, landed_dir: str, codes: Mapping, run_date: date, country: str
 ) -> dict[str, DataFrame]:
-    """Each raw table with one row per key: the landed one, or else the newest stored."""
+    """The landed rows of each raw table that has a feed."""
     extracts = {
         "fx_rates": rates.daily_rates(read_feed(spark, landed_dir, "fx_responses"), run_date),
         "commodity_prices": prices.weekly_prices(
-            read_feed(spark, landed_dir, "price_bars"), codes["commodity_tickers"], run_date
+            read_feed(spark, landed_dir, "price_bars"), codes["commodity_tickers"], run_date, gather=True
         ),
         "cpi_indices": indices.with_row_ids(
             indices.monthly_indices(read_feed(spark, landed_dir, "cpi_responses"), codes["cpi_series"], run_date)
@@ -96,23 +126,42 @@ def _merged(
         extracts["food_products"] = conform(products.with_row_ids(latest), RAW_TABLES["food_products"])
     else:
         log.warning("No product feed has landed in %s; going on without it.", landed_dir)
-    merged = dict(zip(extracts, run_concurrently(spark, materialize, extracts.values())))
+    return dict(zip(extracts, run_concurrently(spark, materialize, extracts.values())))
+
+
+def _merged(stored: Mapping, landed: Mapping) -> dict[str, DataFrame]:
+    """Rates, indices and products with one row per key: the landed one, or else the newest stored."""
+    merged = {"cpi_indices": merge_indices(facts.index_rows(stored["cpi_indices"]), landed["cpi_indices"])}
 
     def keep(name: str, current: DataFrame, keys: Sequence[str]) -> None:
-        landed = merged.get(name, current.limit(0))
-        merged[name] = _not_landed(current, landed, keys).unionByName(landed)
+        rows = landed.get(name, current.limit(0))
+        merged[name] = _not_landed(current, rows, keys).unionByName(rows)
 
     keep("fx_rates", stored["fx_rates"].withColumnRenamed("obs_date", "date"), ["date"])
-    keep("commodity_prices", newest(facts.price_rows(stored["commodity_prices"]), PRICE_KEY, ARRIVAL), PRICE_KEY)
     if stored["food_products"] is not None:
         keep("food_products", newest(identified(stored["food_products"]), ["product_id"], ARRIVAL), ["product_id"])
-    return merged | {"cpi_indices": merge_indices(facts.index_rows(stored["cpi_indices"]), merged["cpi_indices"])}
+    return merged
+
+
+def _as_raw(rows: DataFrame, name: str) -> DataFrame:
+    return conform(rows.withColumnRenamed("date", "obs_date"), RAW_TABLES[name])
 
 
 def _not_landed(current: DataFrame, landed: DataFrame, keys: Sequence[str]) -> DataFrame:
     return current.join(landed, list(keys), "left_anti")
 
 
+def _newest_not_landed(stored: DataFrame, landed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest stored row of each series and date that has not landed.
+
+    Landed keys take part as empty rows that beat all others, so one shuffle by series settles both questions.
+    """
+    marks = landed.select(*keys).dropna().withColumn("_landed", F.lit(True))
+    rows = stored.withColumn("_landed", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+    order = ["_landed", *ARRIVAL]
+    return newest(gather_series(rows, keys, order), keys, order).where(~F.col("_landed")).drop("_landed")
+
+
 def _first_found(spark: SparkSession, name: str, *folders: str) -> DataFrame | None:
     for folder in folders:
         if (rows := find_table(spark, folder, name)) is not None:
@@ -120,10 +169,13 @@ def _first_found(spark: SparkSession, name: str, *folders: str) -> DataFrame | N
     return None if name in star.OPTIONAL_TABLES else read_table(spark, folders[0], name)
 
 
-def _pressure(raw: Mapping[str, DataFrame], bridge: DataFrame) -> DataFrame:
-    commodities, inflation = facts.fact_commodities(raw["commodity_prices"]), facts.fact_inflation(raw["cpi_indices"])
+def _pressure(gathered_prices: DataFrame, raw: Mapping[str, DataFrame], bridge: DataFrame) -> DataFrame:
+    commodities = facts.fact_commodities(possibly_touched_by(gathered_prices, "commodity", bridge.select("commodity")))
+    paired = possibly_touched_by(raw["cpi_indices"], "category", bridge.select("inflation_category"))
+    inflation = facts.fact_inflation(facts.gathered(paired, "category"))
+    inflation = in_months_of(inflation, gathered_prices.select("obs_date"))
     return category_pressure(commodities, inflation, facts.fact_fx(raw["fx_rates"]), bridge)
 
 
 def _scores(pressure: DataFrame) -> DataFrame:
-    return pressure.select(*SCORE_KEY, *SCORE_INPUTS, "cost_squeeze_score")
+    return pressure.select(*SCORE_KEY, *SCORE_INPUTS)

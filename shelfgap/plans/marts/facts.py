@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import month_start
 from shelfgap.functions.numbers import finite
-from shelfgap.operators.latest import newest
+from shelfgap.operators.latest import gather_series, newest
 from shelfgap.operators.merge import touched_by
 from shelfgap.operators.series import by_date, with_changes
 from shelfgap.sources.schemas import ARRIVAL
@@ -25,6 +25,11 @@ def fetched_before(day: date) -> Column:
     return F.col("fetched_at") < F.lit(day).cast("timestamp_ntz")
 
 
+def gathered(raw: DataFrame, series: str) -> DataFrame:
+    """Raw prices or indices gathered by their `series` column, from where their facts need no further shuffle."""
+    return gather_series(raw, [series, "obs_date"], ARRIVAL)
+
+
 def price_rows(prices: DataFrame) -> DataFrame:
     """All fetched prices under the facts' column names. Those that are not finite become null."""
     price = finite(F.col("price_usd")).alias("price_usd")

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfgap.functions.dates import month_start
 from shelfgap.functions.numbers import finite
 from shelfgap.functions.rules import squeeze_score
+from shelfgap.operators.merge import possibly_touched_by
 from shelfgap.operators.series import last_rows, month_end_rows, with_changes
 from shelfgap.operators.skew import salted_join
 
@@ -32,9 +34,15 @@ def shelf_months(inflation: DataFrame, bridge: DataFrame) -> DataFrame:
     return bridged(shelf, bridge, "inflation_category")
 
 
-def cost_months(commodities: DataFrame) -> DataFrame:
+def in_months_of(inflation: DataFrame, days: DataFrame) -> DataFrame:
+    """The inflation of the months that occur in a column of `days`. The calendar bounds their broadcast."""
+    months = days.toDF("day").select(month_start(F.col("day")).alias("date")).distinct()
+    return inflation.join(F.broadcast(months), "date", "left_semi")
+
+
+def cost_months(commodities: DataFrame, stored: bool = False) -> DataFrame:
     """Each month of a commodity, as the price and yearly change of its last week there, even if they are null."""
-    return month_end_rows(commodities, ["commodity"]).select(
+    return month_end_rows(commodities, ["commodity"], stored).select(
         "date",
         "commodity",
         F.col("price_usd").alias("commodity_price_usd"),
@@ -42,25 +50,36 @@ def cost_months(commodities: DataFrame) -> DataFrame:
     )
 
 
-def score_months(shelf: DataFrame, commodities: DataFrame, fx: DataFrame) -> DataFrame:
+def score_months(shelf: DataFrame, commodities: DataFrame, fx: DataFrame, stored: bool = False) -> DataFrame:
     """Add the commodity's price, the exchange rate and the squeeze score to `shelf_months`.
 
     A month without a price is left out, and one without an exchange rate stays. Costs are joined by month, which
     spreads a commodity that feeds many categories. Only the rates are broadcast: there is one per calendar month.
+    Scores from `stored` facts are dealt into date ranges, ready to be written, while their rows are still narrow.
     """
-    costs = cost_months(commodities)
+    costs = cost_months(commodities, stored)
     rates = fx.select("date", "fx_eur_usd", F.col("yoy_change_pct").alias("fx_yoy_pct"))
     score = squeeze_score(F.col("commodity_yoy_pct"), F.col("yoy_inflation_pct"))
-    return (
-        shelf.join(costs.where(F.col("commodity_price_usd").isNotNull()), ["commodity", "date"])
-        .join(F.broadcast(rates), "date", "left")
-        .select(*SHELF_COLUMNS, *costs.columns[1:], *rates.columns[1:], score.alias("cost_squeeze_score"))
+    priced = shelf.join(costs.where(F.col("commodity_price_usd").isNotNull()), ["commodity", "date"])
+    if stored:
+        priced = priced.repartitionByRange("date", *PAIR)
+    return priced.join(F.broadcast(rates), "date", "left").select(
+        *SHELF_COLUMNS, *costs.columns[1:], *rates.columns[1:], score.alias("cost_squeeze_score")
     )
 
 
-def category_pressure(commodities: DataFrame, inflation: DataFrame, fx: DataFrame, bridge: DataFrame) -> DataFrame:
-    """For each month, category and commodity, how far input costs outran shelf prices."""
-    return score_months(shelf_months(inflation, bridge.select(*PAIR)), commodities, fx)
+def category_pressure(
+    commodities: DataFrame, inflation: DataFrame, fx: DataFrame, bridge: DataFrame, stored: bool = False
+) -> DataFrame:
+    """For each month, category and commodity, how far input costs outran shelf prices.
+
+    Of `stored` facts, the series and months that can find no partner are dropped where they are read.
+    """
+    if stored:
+        inflation = in_months_of(inflation, commodities.select("date"))
+        inflation = possibly_touched_by(inflation, "category", bridge.select("inflation_category"))
+        commodities = possibly_touched_by(commodities, "commodity", bridge.select("commodity"))
+    return score_months(shelf_months(inflation, bridge.select(*PAIR)), commodities, fx, stored)
 
 
 def with_both_changes(pressure: DataFrame) -> DataFrame:
@@ -74,11 +93,11 @@ def with_finite_changes(pressure: DataFrame) -> DataFrame:
     return pressure.where(cost.isNotNull() & shelf.isNotNull())
 
 
-def momentum(commodities: DataFrame) -> DataFrame:
+def momentum(commodities: DataFrame, stored: bool = False) -> DataFrame:
     """Each commodity's last 16 weeks with their 4-week and 12-week changes.
 
     These two look back only within the kept weeks; the weekly change and the mean reflect the full history.
     """
     weeks = commodities.select("date", "commodity", "price_usd", "wow_change_pct", "rolling_13w_avg")
-    recent = last_rows(weeks, ["commodity"], MOMENTUM_WEEKS)
+    recent = last_rows(weeks, ["commodity"], MOMENTUM_WEEKS, stored)
     return with_changes(recent, ["commodity"], "price_usd", MOMENTUM_LAGS)

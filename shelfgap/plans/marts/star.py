@@ -1,7 +1,7 @@
 """The star schema: what each table is made from, how to get one, and how to write them all."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -98,12 +98,17 @@ STORED = TABLES | {
     ),
 }
 
+MARTS = ("mart_category_pressure", "mart_momentum")
+
 # The tables of a layer do not depend on each other, and are written at the same time.
 LAYERS = (
     ("fact_commodities", "fact_inflation", "fact_fx", "dim_date", "dim_product", "brand_exposures"),
-    ("mart_category_pressure", "mart_momentum"),
+    MARTS,
 )
 
+# The facts over many series, with the column that names a series.
+SERIES = {"fact_commodities": "commodity", "fact_inflation": "category"}
+
 REQUIRED_RAW_TABLES = ("commodity_prices", "cpi_indices", "fx_rates")
 
 # The catalogue comes from a service that is often down, and nothing else depends on it.
@@ -165,18 +170,33 @@ def publish(rows: DataFrame, mart_dir: str, name: str, sort: bool = False) -> Da
 
 
 def write(
-    spark: SparkSession, inputs: Mapping[str, DataFrame], mart_dir: str, name: str, sort: bool = False
+    spark: SparkSession,
+    inputs: Mapping[str, DataFrame],
+    mart_dir: str,
+    name: str,
+    sort: bool = False,
+    gathered: Collection[str] = (),
 ) -> DataFrame:
-    """Replace one table. A mart reads the facts written before it, so both agree and none is computed twice."""
+    """Replace one table. A mart reads the facts written before it, so both agree and none is computed twice.
+
+    `gathered` names the inputs that are partitioned by their series already.
+    """
     sources = [read_table(spark, mart_dir, used) if used in STORED else inputs[used] for used in STORED[name].inputs]
-    return publish(STORED[name].build(*sources), mart_dir, name, sort)
+    if name in SERIES and STORED[name].inputs[0] not in gathered:
+        sources = [facts.gathered(raw, SERIES[name]) for raw in sources]
+    options = {"stored": True} if name in MARTS else {}
+    return publish(STORED[name].build(*sources, **options), mart_dir, name, sort)
 
 
 def write_all(
-    spark: SparkSession, inputs: Mapping[str, DataFrame], mart_dir: str, sort: bool = False
+    spark: SparkSession,
+    inputs: Mapping[str, DataFrame],
+    mart_dir: str,
+    sort: bool = False,
+    gathered: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """Replace the whole mart folder, and return the tables of the star schema as read back."""
-    written, write_one = {}, partial(write, spark, inputs, mart_dir, sort=sort)
+    written, write_one = {}, partial(write, spark, inputs, mart_dir, sort=sort, gathered=gathered)
     for layer in buildable_layers(inputs):
         written.update(zip(layer, run_concurrently(spark, write_one, layer)))
     return {name: rows for name, rows in written.items() if name in TABLES}

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfgap.sources import files
@@ -67,6 +67,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def shuffled_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Within the block, all jobs on `rows` share their last shuffle and keep its partitioning.
+
+    Nothing more goes to disk: what does not fit in memory is read from that shuffle again. A lost executor's part is
+    computed anew, so the sources of `rows` must stay in place while they are used.
+    """
+    try:
+        yield rows.persist(StorageLevel.MEMORY_ONLY)
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """What this thread materializes within the block is removed at its end, and not only with the application."""

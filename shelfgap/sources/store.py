@@ -29,6 +29,8 @@ NAME_FILE = "_snapshot"
 MAX_CHANGE_SETS = 16
 # The session setting for the number of buckets. A table adopts it whenever it is written in full.
 BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.shelfgap.buckets", 8
+# Every snapshot is kept, so it is compressed well unless the session names a codec of its own.
+CODEC_SETTING, DEFAULT_CODEC = "spark.sql.parquet.compression.codec", "zstd"
 
 
 class MissingTableError(FileNotFoundError):
@@ -173,6 +175,7 @@ class Table:
 
     def _write_snapshot(self, rows: DataFrame, note: dict | None, buckets: int, **options) -> Version:
         number = self.next_number()
+        options.setdefault("compression", self.spark.conf.get(CODEC_SETTING, DEFAULT_CODEC))
         snapshot = self._write(rows, number, buckets, **options)
         return Version(number, rows.schema.jsonValue(), snapshot, [], [], note or {}, buckets)
 

@@ -73,6 +73,19 @@ def run(spark, tmp_path_factory):
     return lambda name, **tables: all_jobs()[name](spark, write_tables(tmp_path_factory.mktemp("tables"), **tables))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan from which each table was last written, by the table's name."""
+    plans, write = {}, Table._write
+
+    def note_and_write(table, rows, *arguments, **options):
+        plans[Path(table.path).name] = rows._jdf.queryExecution().executedPlan().toString()
+        return write(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "_write", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Arrange for a job to stop once, after it has written a table's version but before that is committed."""

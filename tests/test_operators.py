@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfgap.operators import ordered, series
 from shelfgap.operators.graph import connected_components
-from shelfgap.operators.latest import last_known, newest
-from shelfgap.operators.merge import compare, side_by_side
-from shelfgap.operators.skew import salted_join
+from shelfgap.operators.latest import gather_series, last_known, newest
+from shelfgap.operators.merge import compare, possibly_touched_by, side_by_side, surely_untouched_by
+from shelfgap.operators.skew import PIECE_ROWS, salted_join
 from tests.compare import assert_rows
 from tests.tables import frame, month, week
 
@@ -90,6 +90,37 @@ def test_month_end_rows_leave_empty_months_out(gappy):
     assert_rows(series.month_end_rows(gappy, ["key"]), expected)
 
 
+def test_stored_series_give_the_same_month_ends_and_last_rows(gappy):
+    assert_rows(series.month_end_rows(gappy, ["key"], stored=True), series.month_end_rows(gappy, ["key"]))
+    assert_rows(series.last_rows(gappy, ["key"], 2, stored=True), series.last_rows(gappy, ["key"], 2))
+
+
+@pytest.mark.parametrize("heavy", ["'polled'", "NULL"])
+def test_a_heavy_series_is_reduced_before_it_is_gathered(spark, heavy):
+    name = f"CASE WHEN id >= 60 THEN {heavy} WHEN id >= 10 THEN string(id % 4) END AS key"
+    rows, keys = spark.range(8 * PIECE_ROWS).selectExpr(name, "id % 5 AS day", "id"), ["key", "day"]
+    gathered = gather_series(rows, keys, ["id"])
+    assert gathered.count() <= 60
+    assert_rows(newest(gathered, keys, ["id"]), newest(rows, keys, ["id"]))
+
+
+def test_names_that_share_a_slot_lose_no_row(spark, monkeypatch):
+    monkeypatch.setattr("shelfgap.operators.merge.NAME_SLOTS", 8)
+    rows = frame(spark, "key string", [(None,), *[(str(number),) for number in range(40)]])
+    names = frame(spark, "name string", [("3",), ("3",), ("7",)])
+    touched = possibly_touched_by(rows, "key", names)
+    assert {"3", "7"} < {key for (key,) in touched.collect()}
+    assert_rows(touched.union(surely_untouched_by(rows, "key", names)), rows)
+
+
+@pytest.mark.parametrize("deletes", [False, True])
+def test_comparing_by_series_equals_the_join(spark, deletes):
+    schema, keys = "key string, day int, x double", ["day", "key"]
+    stored = frame(spark, schema, [("a", 1, 1), ("a", 2, None), ("a", 3, None), ("b", 1, None)])
+    incoming = frame(spark, schema, [("a", 1, 1), ("a", 2, None), ("a", 3, 3), ("c", 1, None)])
+    assert_rows(compare(stored, incoming, keys, deletes, series=["key"]), compare(stored, incoming, keys, deletes))
+
+
 def test_packed_arrays_keep_the_places_of_nulls(gappy):
     expected = [("a", ["2024-01-01", "2024-01-08", "2024-03-04"], [7, None, None]), ("b", ["2024-01-01"], [3])]
     assert_rows(series.pack(gappy, ["key"], {"ys": F.col("y")}), expected)
