@@ -19,18 +19,18 @@ def newest(
     return top_row(rows, keys, time, columns)
 
 
-def gather_series(rows: DataFrame, keys: Sequence[str], time: Sequence[str]) -> DataFrame:
+def gather_series(rows: DataFrame, keys: Sequence[str], time: Sequence[str], in_order: bool = False) -> DataFrame:
     """Gather fetched rows by their series, the first of `keys`, so that `newest` and later windows share one shuffle.
 
     A series that is too heavy for that is reduced to its `newest` rows first. Rows are sent sorted, which lets the
-    shuffle compress their names.
+    shuffle compress their names. With `in_order`, each task gets a range of series, so sorting by series is free too.
     """
     series = F.col(keys[0])
     if names := heavy_keys(rows, keys[0]):
         is_heavy = series.isNull() | series.isin([name for name in names if name is not None])
         rows = rows.where(~is_heavy).unionByName(newest(rows.where(is_heavy), keys, time))
     rows = rows.sortWithinPartitions(*keys)
-    return rows.repartition(series)
+    return rows.repartitionByRange(series) if in_order else rows.repartition(series)
 
 
 def top_row(

@@ -183,7 +183,7 @@ def write(
     """
     sources = [read_table(spark, mart_dir, used) if used in STORED else inputs[used] for used in STORED[name].inputs]
     if name in SERIES and STORED[name].inputs[0] not in gathered:
-        sources = [facts.gathered(raw, SERIES[name]) for raw in sources]
+        sources = [facts.gathered(raw, SERIES[name], in_order=sort) for raw in sources]
     options = {"stored": True} if name in MARTS else {}
     return publish(STORED[name].build(*sources, **options), mart_dir, name, sort)
 

@@ -109,3 +109,18 @@ def test_a_stopped_release_is_finished_and_stored_in_order(spark, small_dir, out
         rows = pd.read_parquet(f"{out_dir}/{name}")
         keys = rows[list(definition.order)].values.tolist()
         assert tuple(rows.columns) == definition.columns and keys == sorted(keys)
+
+
+def test_sorted_facts_take_one_shuffle_and_their_files_are_in_order(spark, tmp_path, out_dir, written_plans):
+    names = [f"{letter}{number}" for letter in "bÄA" for number in range(4)]
+    prices = [row for n, name in enumerate(names) for row in weekly_prices(name, range(9), first_id=10 * n)]
+    indices = [row for n, name in enumerate(names) for row in monthly_indices(name, range(9), first_id=10 * n)]
+    raw = write_tables(tmp_path, commodity_prices=prices[::-1], cpi_indices=indices[::-1])
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    inputs = {name: read_table(session, raw, name) for name in ("commodity_prices", "cpi_indices")}
+    for name in ("fact_commodities", "fact_inflation"):
+        assert len(star.write(session, inputs, out_dir, name, sort=True).inputFiles()) > 1
+        assert written_plans[name].count("Exchange") == 1
+        keys = pd.read_parquet(f"{out_dir}/{name}")[list(star.TABLES[name].order)].values.tolist()
+        assert len(keys) == 9 * len(names) and keys == sorted(keys)
