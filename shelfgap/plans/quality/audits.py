@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import month_number
@@ -49,12 +49,13 @@ def gaps(rows: DataFrame, key: str, period: str) -> DataFrame:
 def yoy_base_drift(commodities: DataFrame) -> DataFrame:
     """The yearly changes whose base, 52 rows back, is not 52 weeks old, with the calendar-true change.
 
-    Both bases come from windows on one shuffle; looking the true one up would take a self-join.
+    Both bases come from windows in the facts' own order, so a task holds and sorts its rows only once. The frame
+    is written in SQL because `rangeBetween` takes no date column, and ordering by a day number would sort again.
     """
-    by_day = Window.partitionBy("commodity").orderBy(F.unix_date("date"))
+    a_year_ago = f"RANGE BETWEEN {YEAR_IN_DAYS} PRECEDING AND {YEAR_IN_DAYS} PRECEDING"
     bases = {
         "base_date": F.lag("date", WEEKS_PER_YEAR).over(by_date(["commodity"])),
-        "true_base": F.max("price_usd").over(by_day.rangeBetween(-YEAR_IN_DAYS, -YEAR_IN_DAYS)),
+        "true_base": F.expr(f"max(price_usd) OVER (PARTITION BY commodity ORDER BY date {a_year_ago})"),
     }
     drift = (F.datediff("date", "base_date") - YEAR_IN_DAYS).cast("long")
     true_change = pct_change(F.col("price_usd"), F.col("true_base")).alias("calendar_yoy_pct")

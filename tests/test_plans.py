@@ -89,6 +89,11 @@ def test_price_analyses_reuse_the_facts_partitioning(large, small_dir, name):
     assert shuffles(all_jobs()[name](large, small_dir)) == ["commodity", "commodity, date"]
 
 
+def test_the_drift_audit_sorts_no_more_than_the_facts_do(large, small_dir):
+    drift, facts = all_jobs()["yoy_base_drift"](large, small_dir), star.derive(large, small_dir, "fact_commodities")
+    assert plan(drift).count("Sort [") == plan(facts).count("Sort [")
+
+
 @pytest.mark.parametrize("name", ON_ONE_PAIR_SHUFFLE)
 def test_pair_analyses_need_one_shuffle_and_leave_the_rates_unread(large, small_dir, name):
     result, points = (all_jobs()[job](large, small_dir) for job in (name, "pass_through_points"))
