@@ -11,6 +11,11 @@ from shelfgap.sources.schemas import ARRIVAL, PRODUCT_ATTRIBUTES
 EXPOSURE = "primary_commodity_exposure"
 
 
+def observed_days(raw: DataFrame) -> DataFrame:
+    """Each `obs_date` of raw prices or indices, with the time at which it was first fetched."""
+    return raw.groupBy("obs_date").agg(F.min("fetched_at").alias("fetched_at"))
+
+
 def dim_date(prices: DataFrame, indices: DataFrame) -> DataFrame:
     """The dates on which a price or index was observed, in order. Gaps are not filled."""
     days = prices.select("obs_date").union(indices.select("obs_date")).distinct()

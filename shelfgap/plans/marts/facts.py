@@ -25,9 +25,12 @@ def fetched_before(day: date) -> Column:
     return F.col("fetched_at") < F.lit(day).cast("timestamp_ntz")
 
 
-def gathered(raw: DataFrame, series: str, in_order: bool = False) -> DataFrame:
-    """Raw prices or indices gathered by their `series` column, from where their facts need no further shuffle."""
-    return gather_series(raw, [series, "obs_date"], ARRIVAL, in_order)
+def gathered(raw: DataFrame, series: str, in_order: bool = False, period: Column | None = None) -> DataFrame:
+    """Raw prices or indices gathered by their `series` column, from where their facts need no further shuffle.
+
+    Fetches that differ in their `period` do not displace each other on the way.
+    """
+    return gather_series(raw, [series, "obs_date"], ARRIVAL, in_order, period)
 
 
 def price_rows(prices: DataFrame) -> DataFrame:

@@ -70,8 +70,10 @@ def publish_marts(
 ) -> DataFrame:
     """Release the marts as known before `first_cutoff` and then in full, and compare both releases month by month."""
     inputs, out_dir = star.read_inputs(spark, data_dir), output_folder(spark, out_dir)
-    first = releases.release(spark, releases.known_before(inputs, first_cutoff), out_dir)
-    return releases.compare_releases(first, releases.release(spark, inputs, out_dir))
+    with releases.shared_by_releases(inputs, first_cutoff) as inputs:
+        gathered = ("commodity_prices", "cpi_indices")
+        first = releases.release(spark, releases.known_before(inputs, first_cutoff), out_dir, gathered)
+        return releases.compare_releases(first, releases.release(spark, inputs, out_dir, gathered))
 
 
 def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:

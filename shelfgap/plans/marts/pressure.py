@@ -69,14 +69,21 @@ def score_months(shelf: DataFrame, commodities: DataFrame, fx: DataFrame, stored
 
 
 def category_pressure(
-    commodities: DataFrame, inflation: DataFrame, fx: DataFrame, bridge: DataFrame, stored: bool = False
+    commodities: DataFrame,
+    inflation: DataFrame,
+    fx: DataFrame,
+    bridge: DataFrame,
+    stored: bool = False,
+    price_days: DataFrame | None = None,
 ) -> DataFrame:
     """For each month, category and commodity, how far input costs outran shelf prices.
 
     Of `stored` facts, the series and months that can find no partner are dropped where they are read.
+    `price_days` may list every `obs_date` of the prices, which spares a pass over their facts.
     """
     if stored:
-        inflation = in_months_of(inflation, commodities.select("date"))
+        days = commodities.select("date") if price_days is None else price_days.select("obs_date")
+        inflation = in_months_of(inflation, days)
         inflation = possibly_touched_by(inflation, "category", bridge.select("inflation_category"))
         commodities = possibly_touched_by(commodities, "commodity", bridge.select("commodity"))
     return score_months(shelf_months(inflation, bridge.select(*PAIR)), commodities, fx, stored)

@@ -1,6 +1,7 @@
 """Releases of the marts to outside readers: sorted, plain Parquet at `FOLDER/TABLE`, each replacing the one before."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfgap.functions.dates import month_text
 from shelfgap.operators.merge import labelled
-from shelfgap.plans.marts import star
+from shelfgap.plans.marts import dimensions, facts, star
 from shelfgap.plans.marts.facts import fetched_before
+from shelfgap.session import materialize, shuffled_once
 from shelfgap.sources import files
 from shelfgap.sources.store import Table
 
@@ -17,12 +19,15 @@ PART = ("table_name", "month")
 UNDATED = "(all)"
 
 
-def release(spark: SparkSession, inputs: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def release(
+    spark: SparkSession, inputs: Mapping[str, DataFrame], folder: str, gathered: Collection[str] = ()
+) -> DataFrame:
     """Replace every table, and return the manifest: each month's `row_count` and its first and last position.
 
     The manifest is measured as any reader finds the tables, and is stored last, as `release_manifest`.
+    `gathered` names the inputs that are partitioned into ranges of their series already.
     """
-    names = star.write_all(spark, inputs, folder, sort=True)
+    names = star.write_all(spark, inputs, folder, sort=True, gathered=gathered)
     rows = labelled("table_name", {name: _places(spark.read.parquet(files.join(folder, name))) for name in names})
     # This window sees one row per file and month.
     by_file = Window.partitionBy("table_name").orderBy("file")
@@ -41,6 +46,23 @@ def release(spark: SparkSession, inputs: Mapping[str, DataFrame], folder: str) -
     return Table(spark, folder, "release_manifest").replace(manifest)
 
 
+@contextmanager
+def shared_by_releases(inputs: Mapping[str, DataFrame], cutoff: date) -> Iterator[dict[str, DataFrame]]:
+    """The inputs with prices and indices gathered once, for a release as known before `cutoff` and a full one.
+
+    A heavily polled series keeps its newest fetch on either side of the cutoff, since no other can win in either
+    release. The observed days are listed once too.
+    """
+    shared = dict(inputs)
+    with ExitStack() as kept:
+        for fact, series in star.SERIES.items():
+            (name,) = star.TABLES[fact].inputs
+            rows = facts.gathered(inputs[name], series, in_order=True, period=fetched_before(cutoff))
+            shared[name] = kept.enter_context(shuffled_once(rows, on_disk=True))
+            shared[star.DAYS[name]] = materialize(dimensions.observed_days(shared[name]))
+        yield shared
+
+
 def known_before(inputs: Mapping[str, DataFrame], day: date) -> dict[str, DataFrame]:
     """The inputs of the marts with the rows fetched, and the rates dated, before that day began."""
     fetched = {name: rows.where(fetched_before(day)) for name, rows in inputs.items() if "fetched_at" in rows.columns}

@@ -109,6 +109,9 @@ LAYERS = (
 # The facts over many series, with the column that names a series.
 SERIES = {"fact_commodities": "commodity", "fact_inflation": "category"}
 
+# Under these names the inputs may bring a raw table's `observed_days`, for the steps that need only its dates.
+DAYS = {"commodity_prices": "price_days", "cpi_indices": "index_days"}
+
 REQUIRED_RAW_TABLES = ("commodity_prices", "cpi_indices", "fx_rates")
 
 # The catalogue comes from a service that is often down, and nothing else depends on it.
@@ -184,7 +187,11 @@ def write(
     sources = [read_table(spark, mart_dir, used) if used in STORED else inputs[used] for used in STORED[name].inputs]
     if name in SERIES and STORED[name].inputs[0] not in gathered:
         sources = [facts.gathered(raw, SERIES[name], in_order=sort) for raw in sources]
+    if name == "dim_date":
+        sources = [inputs.get(DAYS[used], inputs[used]) for used in STORED[name].inputs]
     options = {"stored": True} if name in MARTS else {}
+    if name == "mart_category_pressure":
+        options["price_days"] = inputs.get(DAYS["commodity_prices"])
     return publish(STORED[name].build(*sources, **options), mart_dir, name, sort)
 
 

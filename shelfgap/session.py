@@ -68,14 +68,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def shuffled_once(rows: DataFrame) -> Iterator[DataFrame]:
+def shuffled_once(rows: DataFrame, on_disk: bool = False) -> Iterator[DataFrame]:
     """Within the block, all jobs on `rows` share their last shuffle and keep its partitioning.
 
-    Nothing more goes to disk: what does not fit in memory is read from that shuffle again. A lost executor's part is
-    computed anew, so the sources of `rows` must stay in place while they are used.
+    What does not fit in memory is read from that shuffle again; rows kept `on_disk` take no memory. A lost executor's
+    part is computed anew, so the sources of `rows` must stay in place while they are used.
     """
     try:
-        yield rows.persist(StorageLevel.MEMORY_ONLY)
+        yield rows.persist(StorageLevel.DISK_ONLY if on_disk else StorageLevel.MEMORY_ONLY)
     finally:
         rows.unpersist()
 

@@ -1,10 +1,10 @@
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pandas as pd
 import pytest
 
-from shelfgap.plans.marts import facts, jobs, star
+from shelfgap.plans.marts import facts, jobs, releases, star
 from shelfgap.plans.marts.pressure import momentum
 from shelfgap.plans.reports import charts
 from shelfgap.sources.store import MissingTableError
@@ -124,3 +124,42 @@ def test_sorted_facts_take_one_shuffle_and_their_files_are_in_order(spark, tmp_p
         assert written_plans[name].count("Exchange") == 1
         keys = pd.read_parquet(f"{out_dir}/{name}")[list(star.TABLES[name].order)].values.tolist()
         assert len(keys) == 9 * len(names) and keys == sorted(keys)
+
+
+def test_both_releases_share_one_shuffle_and_one_list_of_days(spark, small_dir, out_dir, written_plans):
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    jobs.publish_marts(spark, small_dir, out_dir)
+    for name in star.SERIES:
+        own_steps, shared, source = written_plans[name].partition("InMemoryTableScan")
+        assert shared and "Exchange" not in own_steps
+        assert "StorageLevel(disk, 1 replicas)" in source
+    assert "InMemoryTableScan" not in written_plans["dim_date"] and small_dir not in written_plans["dim_date"]
+    assert "ReadSchema: struct<date:date>" not in written_plans["mart_category_pressure"]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+@pytest.mark.usefixtures("built_in_code_lists")
+def test_shared_inputs_give_both_releases_the_rows_that_their_own_would(spark, tmp_path):
+    cutoff, midnight = date(2025, 11, 1), datetime(2025, 11, 1)
+    early = midnight - timedelta(microseconds=1)
+    polled = [(100 + n, "Cocoa", week(n % 6), n, midnight + timedelta(minutes=n - 9_000)) for n in range(18_000)]
+    odd = [
+        (1, "Wheat", month(0), 1, early),
+        (2, "Wheat", month(0), None, midnight),
+        (3, "Wheat", month(1), 3, early),
+        (4, "Wheat", month(1), 4, None),
+        (5, "Wheat", month(2), 5, None),
+        (6, "Wheat", month(3), 6, midnight),
+        (7, "Wheat", None, 7, early),
+        (8, None, month(4), 8, early),
+    ] * 2
+    indices = [(row_id, name and "Bread & Cereals", "001", *rest) for row_id, name, *rest in odd]
+    raw = write_tables(tmp_path / "raw", commodity_prices=polled + odd, cpi_indices=indices, fx_rates=[])
+    inputs = star.read_inputs(spark, raw)
+    with releases.shared_by_releases(inputs, cutoff) as shared:
+        first = releases.known_before(inputs, cutoff), releases.known_before(shared, cutoff)
+        for own, common in (first, (inputs, shared)):
+            wanted = star.write_all(spark, own, str(tmp_path / "own"), sort=True)
+            found = star.write_all(spark, common, str(tmp_path / "shared"), sort=True, gathered=star.DAYS)
+            for name, rows in wanted.items():
+                assert_rows(found[name], rows)
