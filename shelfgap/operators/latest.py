@@ -20,19 +20,28 @@ def newest(
 
 
 def gather_series(
-    rows: DataFrame, keys: Sequence[str], time: Sequence[str], in_order: bool = False, period: Column | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: Sequence[str],
+    in_order: bool = False,
+    period: Column | None = None,
+    settled: DataFrame | None = None,
 ) -> DataFrame:
     """Gather fetched rows by their series, the first of `keys`, so that `newest` and later windows share one shuffle.
 
     A series that is too heavy for that is reduced to its `newest` rows first, in each `period` of fetches if one is
     given. Rows are sent sorted, which lets the shuffle compress their names. With `in_order`, each task gets a range
     of series, so sorting by series is free too.
+
+    `settled` rows have no refetches left, so they cannot make a series heavy. They are read once, to join the others.
     """
     series = F.col(keys[0])
     if names := heavy_keys(rows, keys[0]):
         is_heavy = series.isNull() | series.isin([name for name in names if name is not None])
         heavy = rows.where(is_heavy).withColumn("_period", F.lit(period))
         rows = rows.where(~is_heavy).unionByName(newest(heavy, [*keys, "_period"], time).drop("_period"))
+    if settled is not None:
+        rows = rows.unionByName(settled, allowMissingColumns=True)
     rows = rows.sortWithinPartitions(*keys)
     return rows.repartitionByRange(series) if in_order else rows.repartition(series)
 

@@ -18,7 +18,7 @@ from shelfgap.operators.merge import compare, possibly_touched_by, stack, surely
 from shelfgap.plans.extracts import indices, prices, products, rates
 from shelfgap.plans.history.merges import INDEX_KEY, PRICE_KEY
 from shelfgap.plans.marts import facts, star
-from shelfgap.plans.marts.dimensions import identified
+from shelfgap.plans.marts.dimensions import identified, observed_days
 from shelfgap.plans.marts.pressure import PAIR, category_pressure, in_months_of
 from shelfgap.plans.reports.document import REPORT_FILE, publish
 from shelfgap.session import materialize, run_concurrently, shuffled_once
@@ -54,10 +54,12 @@ def refresh_history(
 
     with shuffled_once(price_versions(facts.price_rows(stored[PRICES]), landed[PRICES])) as versions:
         old_prices, new_prices = (_as_raw(versions.where(~F.col(flag)), PRICES) for flag in ("landed", "replaced"))
+        # A merge drops no day, so these cover the old prices too.
+        price_days = materialize(observed_days(new_prices))
         if baseline.next_number() == changes.next_number():
-            baseline.replace(_scores(_pressure(old_prices, stored, codes["category_bridge"])))
+            baseline.replace(_scores(_pressure(old_prices, price_days, stored, codes["category_bridge"])))
         history = dict(zip(merged, run_concurrently(spark, store, merged))) | {PRICES: new_prices}
-        marts = star.write_all(spark, history | codes, out_dir, gathered=[PRICES])
+        marts = star.write_all(spark, history | codes | {star.DAYS[PRICES]: price_days}, out_dir, gathered=[PRICES])
         # This moves the files that `versions` came from, so it must be their last use.
         Table(spark, history_dir, PRICES).publish(new_prices)
     publish(spark, out_dir, datetime.combine(run_date, RUN_TIME_UTC), files.join(out_dir, REPORT_FILE))
@@ -85,10 +87,10 @@ def price_versions(stored: DataFrame, landed: DataFrame) -> DataFrame:
     They are gathered by commodity, so the old facts, the merged history and the new facts need no other shuffle.
     """
     keys = [*PRICE_KEY, "landed"]
-    rows = stored.withColumn("landed", F.lit(False)).unionByName(landed.withColumn("landed", F.lit(True)))
+    old, new = stored.withColumn("landed", F.lit(False)), landed.withColumn("landed", F.lit(True))
     following = F.lead("date").over(Window.partitionBy("commodity").orderBy("date", "landed"))
     replaced = F.coalesce(following == F.col("date"), F.lit(False))
-    return newest(gather_series(rows, keys, ARRIVAL), keys, ARRIVAL).withColumn("replaced", replaced)
+    return newest(gather_series(old, keys, ARRIVAL, settled=new), keys, ARRIVAL).withColumn("replaced", replaced)
 
 
 def merge_indices(stored: DataFrame, landed: DataFrame) -> DataFrame:
@@ -157,9 +159,9 @@ def _newest_not_landed(stored: DataFrame, landed: DataFrame, keys: Sequence[str]
     Landed keys take part as empty rows that beat all others, so one shuffle by series settles both questions.
     """
     marks = landed.select(*keys).dropna().withColumn("_landed", F.lit(True))
-    rows = stored.withColumn("_landed", F.lit(False)).unionByName(marks, allowMissingColumns=True)
     order = ["_landed", *ARRIVAL]
-    return newest(gather_series(rows, keys, order), keys, order).where(~F.col("_landed")).drop("_landed")
+    rows = gather_series(stored.withColumn("_landed", F.lit(False)), keys, order, settled=marks)
+    return newest(rows, keys, order).where(~F.col("_landed")).drop("_landed")
 
 
 def _first_found(spark: SparkSession, name: str, *folders: str) -> DataFrame | None:
@@ -169,11 +171,13 @@ def _first_found(spark: SparkSession, name: str, *folders: str) -> DataFrame | N
     return None if name in star.OPTIONAL_TABLES else read_table(spark, folders[0], name)
 
 
-def _pressure(gathered_prices: DataFrame, raw: Mapping[str, DataFrame], bridge: DataFrame) -> DataFrame:
+def _pressure(
+    gathered_prices: DataFrame, price_days: DataFrame, raw: Mapping[str, DataFrame], bridge: DataFrame
+) -> DataFrame:
     commodities = facts.fact_commodities(possibly_touched_by(gathered_prices, "commodity", bridge.select("commodity")))
     paired = possibly_touched_by(raw["cpi_indices"], "category", bridge.select("inflation_category"))
     inflation = facts.fact_inflation(facts.gathered(paired, "category"))
-    inflation = in_months_of(inflation, gathered_prices.select("obs_date"))
+    inflation = in_months_of(inflation, price_days.select("obs_date"))
     return category_pressure(commodities, inflation, facts.fact_fx(raw["fx_rates"]), bridge)
 
 

@@ -102,8 +102,11 @@ def payload(marts: Marts, run_instant: datetime, side_charts: Mapping[str, SideC
         F.struct(F.lit(chart.folder).alias("folder"), F.lit(chart.record_count).alias("record_count")).alias(name)
         for name, chart in side_charts.items()
     ]
+    # These two charts hold each series' newest date with a yearly change, which is all that the coverage needs.
+    costs = side_charts["yoy_commodity"].records.withColumnRenamed("yoy_pct", "yoy_change_pct")
+    shelf = side_charts["yoy_inflation"].records.withColumnRenamed("yoy_pct", "yoy_inflation_pct")
     sections = {
-        "sources": as_record(findings.source_coverage(marts.commodities, marts.inflation, marts.fx)),
+        "sources": as_record(findings.source_coverage(costs, shelf, marts.fx)),
         "kpis": as_record(kpis(marts)),
         "summary": as_record(summary(marts, side_charts["yoy_commodity"].records)),
     }

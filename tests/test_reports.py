@@ -1,4 +1,5 @@
 import json
+import math
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from shelfgap.plans.reports import dashboard, document, findings, jobs, pages
 from shelfgap.sources import files
 from shelfgap.sources.store import MissingTableError
 from tests.compare import assert_as_stated, assert_rows, same, stated
-from tests.tables import FETCHED, frame, month, weekly_prices, write_tables
+from tests.tables import FETCHED, frame, mart, month, week, weekly_prices, write_tables
 
 INSTANT = datetime(2026, 1, 5, 7, tzinfo=timezone(timedelta(hours=1)))
 SCORES = """date date, inflation_category string, commodity string, commodity_yoy_pct double,
@@ -143,3 +144,30 @@ def test_sample_brands_are_the_first_five_to_arrive(spark):
     no_prices = fact_commodities(frame(spark, "commodity_prices", []))
     table = dashboard.risk_table(brand_exposures(frame(spark, "food_products", rows[::-1])), no_prices)
     assert_rows(table, [("Cocoa", 7, "B, A, C, D, E", 0, "Low", 1)])
+
+
+def test_the_report_takes_its_coverage_from_the_charts_and_skips_unusable_changes(spark, tmp_path, monkeypatch):
+    costs = [("A", week(0), 1), ("A", week(3), math.inf), ("A", week(4), None), (None, week(1), 2), ("B", None, 3)]
+    shelf = [("Meat", month(1), 1), ("Meat", month(1), 1), ("Meat", month(2), math.nan), ("Fish", month(0), 2)]
+    folder = write_tables(
+        tmp_path,
+        fact_commodities=mart("fact_commodities", "commodity date yoy_change_pct", costs),
+        fact_inflation=mart("fact_inflation", "category date yoy_inflation_pct", shelf),
+        fact_fx=mart("fact_fx", "date", []),
+        mart_category_pressure=mart("mart_category_pressure", "date", []),
+    )
+    coverage, read = findings.source_coverage, []
+
+    def note_and_cover(*tables):
+        read.extend(file for rows in tables for file in rows.inputFiles())
+        return coverage(*tables)
+
+    monkeypatch.setattr(findings, "source_coverage", note_and_cover)
+    document.publish(spark, folder, FETCHED, f"{folder}/report.json")
+    assert json.loads((tmp_path / "report.json").read_text())["metadata"]["sources"] == {
+        "commodities_as_of": str(week(1)),
+        "inflation_as_of": str(month(1)),
+        "fx_as_of": None,
+        "fx_points": 0,
+    }
+    assert [Path(file).name for file in read if file.endswith(".parquet")] == ["fact_fx.parquet"]
