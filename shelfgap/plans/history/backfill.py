pressure_as_known: stop shuffling every value once per run date

Symptom: pressure_as_known wrote and read 784 MB of shuffle for 0.08 GB of input.
Evidence: each price and index crossed two shuffles with a copy per run date (472 MB), series without a pair included, and the joins moved one row per month and run date (310 MB).
Fix: drop series without a pair at the scan, send each revision once and each month as one row with a column per run date, and repeat rows per run date only within a task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1665 -> 884 s, shuffle 9.22 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.94 GB, longest task 27 -> 12 s, peak JVM execution memory of a task 705 -> 436 MB; at 6 GB of input CPU 7191 -> 3641 s, shuffle 61.27 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 5.68 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 639 -> 472 MB; with hot keys, at 1 GB of input CPU 1240 -> 903 s, shuffle 8.53 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.93 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 738 -> 403 MB.

@@ -6,8 +6,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfgap.functions.numbers import null_to_zero
 from shelfgap.functions.rules import squeeze_score
 from shelfgap.operators.latest import newest
+from shelfgap.operators.merge import possibly_touched_by
 from shelfgap.operators.series import month_end_rows, with_changes
 from shelfgap.plans.marts.facts import MONTHS_PER_YEAR, WEEKS_PER_YEAR, fetched_before, index_rows, price_rows
 from shelfgap.plans.marts.pressure import PAIR, bridged
@@ -22,41 +24,64 @@ def pressure_as_known(
 ) -> DataFrame:
     """Per run date and pair: the newest month and its score as known then, and that month's score today.
 
-    The run date is carried as one more key of every series, so the raw tables are read and shuffled once
-    however many dates are asked for.
+    The raw tables are read once however many dates are asked for. Rows are repeated per run date only within a
+    task; between tasks a month travels as one row, with a column for each run date.
     """
-    views = [*dict.fromkeys(run_dates), FINAL]
+    views = [*sorted(set(run_dates)), FINAL]
     by_commodity, by_category = ["commodity", "run_date"], ["category", "run_date"]
-    weekly = _as_known(price_rows(prices), "commodity", "price_usd", views)
+    paired_prices = possibly_touched_by(price_rows(prices), "commodity", bridge.select("commodity"))
+    weekly = _as_known(paired_prices, "commodity", "price_usd", views)
     weekly = with_changes(weekly, by_commodity, "price_usd", {"cost_yoy": WEEKS_PER_YEAR})
     costs = month_end_rows(weekly, by_commodity).where(F.col("price_usd").isNotNull())
-    monthly = _as_known(index_rows(indices), "category", "cpi_index", views)
+    costs = _one_row_per_month(costs, "commodity", "cost_yoy", views)
+
+    paired_indices = possibly_touched_by(index_rows(indices), "category", bridge.select("inflation_category"))
+    monthly = _as_known(paired_indices, "category", "cpi_index", views)
     shelf = with_changes(monthly, by_category, "cpi_index", {"shelf_yoy": MONTHS_PER_YEAR})
+    shelf = _one_row_per_month(shelf, "category", "shelf_yoy", views)
     shelf = bridged(shelf.withColumnRenamed("category", "inflation_category"), bridge, "inflation_category")
-    months = shelf.join(costs, [*by_commodity, "date"])
 
-    is_final = F.col("run_date") == FINAL
-    final_score = F.max(F.when(is_final, F.col("known_score"))).over(Window.partitionBy(*PAIR, "date"))
+    def score_on(day: date) -> Column:
+        cost, inflation = F.col(f"cost_yoy_{day}"), F.col(f"shelf_yoy_{day}")
+        return F.when(cost.isNotNull() & inflation.isNotNull(), squeeze_score(cost, inflation)).alias(str(day))
+
+    months = shelf.join(costs, ["commodity", "date"]).select(*PAIR, "date", *map(score_on, views))
+    per_view = F.stack(F.lit(len(views)), *[cell for day in views for cell in (F.lit(day), F.col(str(day)))])
     scores = (
-        months.withColumn("known_score", squeeze_score(F.col("cost_yoy"), F.col("shelf_yoy")))
-        .repartition(*PAIR)
-        .withColumn("final_score", final_score)
-        .where(~is_final)
+        _spread(months, PAIR)
+        .select(*PAIR, "date", per_view.alias("run_date", "known_score"), F.col(str(FINAL)).alias("final_score"))
+        .where(F.col("known_score").isNotNull() & (F.col("run_date") != FINAL))
     )
     return newest(scores, ["run_date", *PAIR], ["date"], ["date", "known_score", "final_score"])
 
 
 def _as_known(rows: DataFrame, key: str, value: str, views: Sequence[date]) -> DataFrame:
-    """One row per series, date and `run_date` on which it was known, with the value fetched last by then."""
-
-    def known_on(day: date) -> Column:
-        eligible = F.lit(True) if day == FINAL else fetched_before(day)
-        return F.max_by(F.struct(F.lit(day).alias("run_date"), value), F.when(eligible, F.struct(*ARRIVAL)))
+    """One row per series, date and `run_date` on which it was known, with the value fetched last by then.
 
+    Of the fetches between two of the ascending `views` only the last matters. It holds `since` the later of the two,
+    `until` another one does. A row without a fetch time counts only today, and only if there is no other.
+    """
+    first_views = [F.when(fetched_before(day), day) for day in views[:-1]]
+    since = F.coalesce(*first_views, F.when(F.col("fetched_at").isNotNull(), FINAL))
+    versions = newest(rows.withColumn("since", since), [key, "date", "since"], ARRIVAL, [value])
+    has_begun = F.col("run_date") >= F.coalesce("since", F.lit(FINAL))
+    still_holds = F.col("until").isNull() | (F.col("run_date") < F.col("until"))
     return (
-        rows.groupBy(key, "date")
-        .agg(F.array(*map(known_on, views)).alias("views"))
-        .repartition(key)
-        .select(key, "date", F.inline_outer("views"))
-        .where(F.col("run_date").isNotNull())
+        _spread(versions, [key])
+        .withColumn("until", F.lead("since").over(Window.partitionBy(key, "date").orderBy("since")))
+        .withColumn("run_date", F.explode(F.lit(views)))
+        .where(has_begun & still_holds)
+        .select(key, "date", "run_date", value)
     )
+
+
+def _one_row_per_month(changes: DataFrame, key: str, change: str, views: Sequence[date]) -> DataFrame:
+    """Each month's `change` in a column per view: null if the view lacks the month, 0 if the change is unknown."""
+    known = null_to_zero(F.col(change))
+    columns = [F.max(F.when(F.col("run_date") == day, known)).alias(f"{change}_{day}") for day in views]
+    return changes.groupBy(key, "date").agg(*columns)
+
+
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows multiply after this shuffle, so it gets twice the usual partitions, and Spark must not merge them."""
+    return rows.repartition(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -4,13 +4,15 @@ import re
 
 import pytest
 
-from shelfgap.defaults import RUN_DATE
+from shelfgap.defaults import BACKFILL_DATES, RUN_DATE
 from shelfgap.jobs import all_jobs
 from shelfgap.models import shares
 from shelfgap.plans.extracts import indices, products, rates
+from shelfgap.plans.history import backfill
 from shelfgap.plans.marts import star
 from shelfgap.plans.reports import dashboard
 from shelfgap.sources.feeds import read_feed
+from shelfgap.sources.tables import read_table
 
 # Once the price facts are gathered by commodity, these move no further rows.
 ON_THE_FACTS_SHUFFLE = (
@@ -101,6 +103,16 @@ def test_pair_analyses_need_one_shuffle_and_leave_the_rates_unread(large, small_
     assert "fx_rates" not in plan(result)
 
 
+def test_the_backfill_shuffles_only_paired_series_and_no_row_per_run_date(large, small_dir):
+    inputs = [read_table(large, small_dir, name) for name in ("commodity_prices", "cpi_indices", "category_bridge")]
+    scores = backfill.pressure_as_known(*inputs, BACKFILL_DATES)
+    assert not [keys for keys in shuffles(scores) if "run_date" in keys]
+    for name in ("commodity_prices", "cpi_indices"):
+        above, _ = plan(scores).split(f"{name}.parquet")
+        before_first_shuffle = above.rsplit("Exchange hashpartitioning", 1)[1]
+        assert "LeftSemi" in before_first_shuffle and before_first_shuffle.count("partial_max_by") == 1
+
+
 def test_the_risk_table_reads_only_exposures_and_limits_brands_before_the_shuffle(large, small_dir):
     text = plan(all_jobs()["risk_table"](large, small_dir))
     assert "PushedFilters: [In(commodity, [Cocoa,Coffee,Other,Sugar,Wheat])" in text
